@@ -1,0 +1,114 @@
+"""Paths on whatever file system Spark is configured for: local disk, HDFS or an object store."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Parquet pages carry their own checksums, so on a local disk Hadoop's ".crc" twin of every file only
+# doubles the number of files. These options have no effect on other file systems.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, and the session through which it is reached."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its scheme, such as ``file:/data/bars``."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
+    def exists(self) -> bool:
+        """True if there is a file or folder here."""
+        return self._file_system.exists(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._file_system.mkdirs(self._hadoop_path)
+
+    def move_to(self, target: Location) -> None:
+        """Give this file or folder a new name, which must not be taken."""
+        self._file_system.mkdirs(target._hadoop_path.getParent())
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot move {self.path} to {target.path}")
+
+    def new_temporary_folder(self, label: str) -> Location:
+        """Make a uniquely named folder inside this one. It is removed when the application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        folder.make_folder()
+        folder._file_system.deleteOnExit(folder._hadoop_path)
+        return folder
+
+    def read_text(self) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file. It appears under its name only once it is complete."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def read_table(self, schema: StructType) -> DataFrame:
+        """The Parquet table here with a fixed schema; empty if nothing has been written yet."""
+        if not self.exists():
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+
+    def write_table(self, rows: DataFrame) -> DataFrame:
+        """Write a new Parquet table here and return it as read back. An existing one is an error."""
+        parquet_writer(rows).save(self.path)
+        return self.read_table(rows.schema)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer with the options that all tables share."""
+    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+
+
+def source_path_parts() -> Column:
+    """The segments of the path of the file that each row was read from, without URL escapes."""
+    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    return F.split(F.url_decode(escaped), "/")

@@ -1,0 +1,37 @@
+"""Intermediate results. They live in the cluster's shared checkpoint folder and survive lost executors."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from barvault.sources.location import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """This application's part of the folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="barvault-"))
+    return Location(spark, context.getCheckpointDir())
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new, empty shared folder that lasts until the application ends."""
+    return shared_folder(spark).new_temporary_folder(label)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute narrow ``rows`` once for several readers."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute wide ``rows`` once, into Parquet, so that each reader scans only the columns it needs."""
+    return (scratch_folder(rows.sparkSession, "stage") / "rows").write_table(rows)
