@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from barvault.functions.times import FAR_FUTURE_MS, bounded, column, floor_div, floor_to
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import salted_join
-from barvault.operators.ordered import Ordering, as_of, by_time
+from barvault.operators.ordered import BLOCK_MS, Ordering, as_of, by_time
 from barvault.operators.presence import spread_over
 from barvault.operators.rollup import combined
 from barvault.schema import BAR_COLUMNS, BAR_KEY, PRICES, REPAIR, SERIES
@@ -134,7 +134,7 @@ def merge_ranges(ranges: DataFrame) -> DataFrame:
             F.bool_or(F.col("reason") == REPAIR).alias("has_repair"),
         )
     )
-    ordering = by_time(SERIES, "start_ms")
+    ordering = Ordering(SERIES, ["start_ms"], block=floor_to(bounded(start), BLOCK_MS))
     reached = checkpoint(ordering.running_max(by_start, "reach", end, before=True))
     group_start = F.when(reach.isNull(), start).when(start - 1 > reach, start)
     return (

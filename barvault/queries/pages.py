@@ -22,22 +22,11 @@ def kline_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return klines.withColumns({"cells": F.size("kline"), "kline": F.to_json("kline")})
 
 
-KLINE_PAGE_SCAN_SQL = f"""
-    SELECT batch_id, pos, symbol, "interval", to_json(k.kline)::VARCHAR AS kline, len(k.kline)::INTEGER AS cells
-    FROM {sql.PAGE_KLINES} AS k"""
-
-
 def kline_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first eleven cells of every kline under their names, still as text."""
     return ingest.name_cells(_klines(spark, data_dir))
 
 
-KLINE_PROJECT_SQL = f"""
-    SELECT batch_id, pos, symbol, "interval",
-        {", ".join(f"kline[{place}] AS {name}" for name, place in sql.FIELDS.items())}
-    FROM {sql.PAGE_KLINES}"""
-
-
 def kline_cast_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices and volumes of every kline as doubles; an unusable one is null and keeps its row."""
     return ingest.cast_measures(kline_project(spark, data_dir)).select(*DELIVERY_ORDER, *MEASURES)
