@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barvault.schema import KLINE_SCHEMA
 
-# Spark's casts alone are too generous: they take "1d", "NaN" and hexadecimal floats for numbers.
+# Spark's casts check the form of a number but are too generous: they take "1d", "+7" or "0x1p3".
 _INTEGER_TEXT = r"\A-?[0-9]+\z"
-_DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]+)? *\z"
+_DECIMAL_CHARACTERS = r"\A[-+.0123456789eE ]*+\z"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -43,8 +43,8 @@ def cell(kline: Column, field: str) -> Column:
 
 def to_measure(text: Column) -> Column:
     """A price or volume: a finite decimal number, or null for anything else."""
-    number = F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(F.abs(number) <= sys.float_info.max, number)
+    number = text.try_cast("double")
+    return F.when((F.abs(number) <= sys.float_info.max) & text.rlike(_DECIMAL_CHARACTERS), number)
 
 
 def to_integer(text: Column) -> Column:

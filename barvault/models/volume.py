@@ -9,7 +9,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions.times import MINUTE_MS
@@ -37,15 +37,22 @@ class VolumeForecast:
 def volume_examples(bars: DataFrame) -> DataFrame:
     """The base bars that follow another exactly one minute later, with features from earlier bars only."""
 
-    def mean_between(earliest_ms: int, latest_ms: int) -> Column:
-        return F.avg("actual").over(context_window().rangeBetween(-earliest_ms, -latest_ms))
+    def total_until(value: Column, age_ms: int) -> Column:
+        frame = context_window().rangeBetween(Window.unboundedPreceding, -age_ms)
+        return F.coalesce(F.sum(value).over(frame), F.lit(0))
 
-    level = mean_between(_LEVEL_MINUTES * MINUTE_MS, 1)
-    departures = {name: mean_between(minutes * MINUTE_MS, 1) - level for name, minutes in _RECENT_MINUTES.items()}
+    def mean_of_last(minutes: int) -> Column:
+        beyond_ms = minutes * MINUTE_MS + 1
+        total, count = (total_until(value, 1) - total_until(value, beyond_ms) for value in (F.col("actual"), F.lit(1)))
+        return F.try_divide(total, count)
+
+    level = mean_of_last(_LEVEL_MINUTES)
+    previous = F.max("actual").over(context_window().rangeBetween(-MINUTE_MS, -MINUTE_MS))
+    departures = {name: mean_of_last(minutes) - level for name, minutes in _RECENT_MINUTES.items()}
     volumes = base_rows(bars).where(F.col("volume") >= 0).select("symbol", "open_time", F.log1p("volume").alias("actual"))
     return (
         with_context(volumes, before_ms=_LEVEL_MINUTES * MINUTE_MS)
-        .withColumns({"previous": mean_between(MINUTE_MS, MINUTE_MS), "level": level} | departures)
+        .withColumns({"previous": previous, "level": level} | departures)
         .where(is_original() & F.col("previous").isNotNull())
         .select(*volumes.columns, "previous", "level", *departures)
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.intervals import BASE_INTERVAL
 from barvault.functions.times import column
-from barvault.operators.deliveries import batch_extents
+from barvault.operators.deliveries import batch_sizes
 from barvault.operators.filters import base_rows
 from barvault.operators.gaps import first_gaps
 from barvault.schema import BACKFILL, REPAIR, SERIES, STATE_SCHEMA
@@ -32,7 +32,7 @@ def merge_coverage(state: DataFrame, feed: DataFrame, now_ms: int) -> DataFrame:
     A series without deliveries keeps its row, and merging the same feed again changes nothing.
     """
     delivered = (
-        batch_extents(feed)
+        batch_sizes(feed)
         .groupBy(*SERIES)
         .agg(
             F.min("oldest_open_time").alias("oldest"),

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from barvault.functions.bars import bar_values
 from barvault.functions.times import MINUTE_MS, bounded, ceil_to, floor_div, floor_to
 from barvault.operators.filters import base_rows, with_year
+from barvault.operators.presence import cell_of, presence_masks, slot_bit
 from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PARTITION_KEY, REPAIR, SERIES
 
 # A bar's key with its most selective part first, so that sorts are decided by their prefix.
 SORT_KEY = ["open_time", *SERIES]
 
+_BATCH = [*SERIES, "batch_id"]
+
 
 def _one_per_key(rows: DataFrame, pick: Callable[[Column, Column], Column], *extra: Column) -> DataFrame:
     payload = F.struct(*[name for name in rows.columns if name not in BAR_KEY])
@@ -37,7 +40,8 @@ def first_deliveries(feed: DataFrame) -> DataFrame:
 
 def compact_log(feed: DataFrame) -> DataFrame:
     """The last version of each key, with its number of ``deliveries``. Copied rows count once."""
-    return _one_per_key(feed.dropDuplicates(list(DELIVERY_ORDER)), F.max_by, F.count("*").alias("deliveries"))
+    distinct = feed.dropDuplicates([*SORT_KEY, *DELIVERY_ORDER])
+    return _one_per_key(distinct, F.max_by, F.count("*").alias("deliveries"))
 
 
 def all_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
@@ -52,8 +56,9 @@ def known_at(stored: DataFrame, feed: DataFrame, requests: DataFrame, instant_ms
     """
     answered = requests.where(F.col("fetched_at_ms") <= instant_ms)
     known = base_rows(feed).join(answered, "batch_id", "left_semi")
-    latest = last_deliveries(all_versions(base_rows(stored), known))
-    return latest.select(*BAR_COLUMNS, F.col("batch_id").alias("source_batch_id"))
+    delivered = last_deliveries(known).select(*BAR_COLUMNS, F.col("batch_id").alias("source_batch_id"))
+    kept = base_rows(stored).join(known.select(*SORT_KEY).distinct(), SORT_KEY, "left_anti")
+    return delivered.unionByName(kept, allowMissingColumns=True)
 
 
 def still_open(feed: DataFrame, requests: DataFrame) -> DataFrame:
@@ -67,16 +72,33 @@ def still_open(feed: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def batch_extents(feed: DataFrame) -> DataFrame:
-    """The oldest bar, newest bar, number of deliveries and number of distinct times of each batch."""
-    return feed.groupBy(*SERIES, "batch_id").agg(
-        F.min("open_time").alias("oldest_open_time"),
-        F.max("open_time").alias("newest_open_time"),
-        F.count_distinct("pos").alias("row_count"),
-        F.count_distinct("open_time").alias("distinct_times"),
+def batch_sizes(feed: DataFrame) -> DataFrame:
+    """The oldest bar, newest bar and number of deliveries of each batch. Copied rows count once.
+
+    Positions are counted as bits, which combine before the shuffle as a distinct count would not.
+    """
+    return (
+        feed.groupBy(*_BATCH, cell_of("pos", 1))
+        .agg(
+            F.min("open_time").alias("oldest"),
+            F.max("open_time").alias("newest"),
+            F.bit_count(F.bit_or(slot_bit("pos", 1))).alias("rows"),
+        )
+        .groupBy(*_BATCH)
+        .agg(
+            F.min("oldest").alias("oldest_open_time"),
+            F.max("newest").alias("newest_open_time"),
+            F.sum("rows").alias("row_count"),
+        )
     )
 
 
+def batch_extents(feed: DataFrame) -> DataFrame:
+    """``batch_sizes`` with the number of ``distinct_times`` in each batch."""
+    times = presence_masks(feed, _BATCH, MINUTE_MS).groupBy(*_BATCH)
+    return batch_sizes(feed).join(times.agg(F.sum(F.bit_count("mask")).alias("distinct_times")), _BATCH)
+
+
 def partition_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """What upserting ``incoming``, one row per key, would do to each partition that it touches."""
     old, new = F.col("old"), F.col("new")

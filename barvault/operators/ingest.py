@@ -32,7 +32,7 @@ def is_rejected() -> Column:
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``."""
+    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``. ``pages`` may be a stream."""
     body, klines = F.col("body"), F.col("klines")
 
     def has_integers(kline: Column) -> Column:

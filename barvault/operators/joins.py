@@ -23,6 +23,12 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread rows that are costly to process if they come in fewer splits than there are cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a narrow table and mark it for broadcast if its measured size allows.
 
@@ -30,7 +36,7 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     out. A table beyond the limit is left to a shuffle join, whose skew adaptive execution splits.
     """
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup
+    return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
 
 
 def salted_join(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barvault.functions.times import DAY_MS, column, floor_to
+from barvault.sources.scratch import checkpoint
 
 BLOCK = "_block"
 BLOCK_MS = DAY_MS
@@ -149,6 +150,8 @@ def as_of(
     happened = events.select(*keys, F.col(time).alias(_INSTANT), value.alias("_value"))
     timeline = happened.unionByName(asked.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
     answers = accumulate(by_time(keys, _INSTANT), timeline, "_answer", F.col("_value")).where("_asked")
+    if len(instants) > 1:
+        answers = checkpoint(answers)
     for name, instant in instants.items():
         named = answers.select(*keys, _INSTANT, F.col("_answer").alias(name))
         joined = probes.withColumn(_INSTANT, instant).join(named, [_INSTANT, *keys], "left")
@@ -156,15 +159,15 @@ def as_of(
     return probes
 
 
-def with_context(bars: DataFrame, before_ms: int, after_ms: int = 0) -> DataFrame:
-    """Assign bars to day blocks, with copies wherever another block's frames reach them.
+def with_context(bars: DataFrame, before_ms: int, after_ms: int = 0, block_ms: int = BLOCK_MS) -> DataFrame:
+    """Assign bars to blocks of time, with copies wherever another block's frames reach them.
 
     Frames over ``context_window()`` may then look ``before_ms`` back and ``after_ms`` ahead. Drop the copies
-    afterwards with ``where(is_original())``.
+    afterwards with ``where(is_original(block_ms))``.
     """
     time = F.col("open_time")
-    first, last = floor_to(time - after_ms, BLOCK_MS), floor_to(time + before_ms, BLOCK_MS)
-    return bars.withColumn(BLOCK, F.explode(F.sequence(first, last, column(BLOCK_MS))))
+    first, last = floor_to(time - after_ms, block_ms), floor_to(time + before_ms, block_ms)
+    return bars.withColumn(BLOCK, F.explode(F.sequence(first, last, column(block_ms))))
 
 
 def context_window() -> WindowSpec:
@@ -172,6 +175,6 @@ def context_window() -> WindowSpec:
     return Window.partitionBy(BLOCK, "symbol").orderBy("open_time")
 
 
-def is_original() -> Column:
+def is_original(block_ms: int = BLOCK_MS) -> Column:
     """True for a bar in its own block, false for the copies that ``with_context`` made."""
-    return F.col(BLOCK) == floor_to("open_time", BLOCK_MS)
+    return F.col(BLOCK) == floor_to("open_time", block_ms)

@@ -13,9 +13,10 @@ from barvault.functions.intervals import (
     check_derived,
     each_bucket,
 )
-from barvault.functions.times import MINUTE_MS, floor_div, floor_to
+from barvault.functions.times import HOUR_MS, MINUTE_MS, floor_div, floor_to
 from barvault.operators.deliveries import SORT_KEY
 from barvault.operators.filters import base_rows
+from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import BLOCK, context_window, is_original, with_context
 from barvault.operators.presence import slot_bit
 from barvault.operators.rollup import roll_up
@@ -149,18 +150,28 @@ def median_of(ordered: Column) -> Column:
 def spiking_closes(
     bars: DataFrame, radius_ms: int = 5 * MINUTE_MS, tolerance: float = 0.05, min_neighbours: int = 4
 ) -> DataFrame:
-    """The base bars whose close is further than ``tolerance`` from the median of their neighbours' closes."""
-    close, median = F.col("close"), F.col("median_close")
+    """The base bars whose close is further than ``tolerance`` from the median of their neighbours' closes.
+
+    Most hours are too calm to hold a spike. Their extremes show that, so their bars are never sorted.
+    """
+    close = F.col("close")
+
+    def stands_out(price: Column, beside: Column) -> Column:
+        return (price > (1 + tolerance) * beside) | (price < (1 - tolerance) * beside)
+
     priced = base_rows(bars).where(close > 0).select("symbol", "open_time", close)
-    compared = (
-        with_context(priced, radius_ms, radius_ms)
+    hours = with_context(priced, radius_ms, radius_ms, HOUR_MS)
+    highest, lowest = F.max(close), F.min(close)
+    is_restless = stands_out(highest, lowest) | stands_out(lowest, highest)
+    restless = hours.groupBy(BLOCK, "symbol").agg(is_restless.alias("is_restless")).where("is_restless")
+    return (
+        hours.join(broadcast_if_small(restless), [BLOCK, "symbol"], "left_semi")
         .withColumn("closes", neighbour_closes(radius_ms))
-        .where(is_original())
+        .where(is_original(HOUR_MS))
         .select(
             *priced.columns,
             median_of(F.col("closes")).alias("median_close"),
             F.size("closes").cast("long").alias("neighbours"),
         )
+        .where((F.col("neighbours") >= min_neighbours) & stands_out(close, F.col("median_close")))
     )
-    stands_out = (close > (1 + tolerance) * median) | (close < (1 - tolerance) * median)
-    return compared.where((F.col("neighbours") >= min_neighbours) & stands_out)

@@ -4,9 +4,9 @@ In a bucket, open and close are the earliest and latest value that is not null,
 are extremes, and volumes and trades are sums. A bucket need not be full, but one that ends up without one
 of its four prices gives no bar. Input must hold one row per key.
 
-The rules are associative, so several intervals are built from one set of partial bars instead of from the
-base bars each. Partial bars are never dropped: the volume of five minutes without a price still counts in
-their hour.
+Every interval reflects the base bars directly: the volume of five minutes without a price still counts in
+their hour. The rules are associative, so buckets are merged before the shuffle, which carries little more than
+the result.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,7 +19,7 @@ from barvault.functions.intervals import DERIVED_INTERVALS, bucket_start, check_
 from barvault.functions.times import WEEK_MS, utc_year
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
-from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_VALUES, PARTITION_KEY, SERIES
+from barvault.schema import BAR_COLUMNS, BAR_VALUES, PARTITION_KEY, SERIES
 
 _INTRADAY = DERIVED_INTERVALS[: DERIVED_INTERVALS.index("1d")]
 
@@ -38,21 +38,9 @@ def combined(names: Iterable[str] = BAR_VALUES) -> list[Column]:
     return [rule(name).alias(name) for name in names]
 
 
-def common_grain(intervals: Sequence[str]) -> str:
-    """The coarsest interval whose buckets nest in those of all ``intervals``, given finest first."""
-    straddles_months = intervals[0] == "1w" and len(intervals) > 1
-    return "1d" if straddles_months else intervals[0]
-
-
 def bucket_totals(bars: DataFrame, intervals: Iterable[str] = DERIVED_INTERVALS) -> DataFrame:
     """One row in the bar schema for each bucket that holds a base bar, with or without its prices."""
-    intervals = check_derived(intervals)
-    if not intervals:
-        return bars.select(*BAR_COLUMNS).limit(0)
-    partials = _partial_bars(base_rows(bars), bucket_start("open_time", common_grain(intervals)))
-    if len(intervals) == 1:
-        return partials.withColumn("interval", F.lit(intervals[0])).select(*BAR_COLUMNS)
-    return _merge_partials(partials, intervals)
+    return _merge_into_buckets(base_rows(bars), check_derived(intervals)).select(*BAR_COLUMNS)
 
 
 def drop_incomplete(buckets: DataFrame) -> DataFrame:
@@ -61,17 +49,15 @@ def drop_incomplete(buckets: DataFrame) -> DataFrame:
 
 
 def roll_up(bars: DataFrame, intervals: Iterable[str] = DERIVED_INTERVALS) -> DataFrame:
-    """The derived bars of every symbol, in one scan. An unknown interval raises ``ValueError``."""
+    """The derived bars of every symbol, in one scan and shuffle. An unknown interval raises ``ValueError``."""
     return drop_incomplete(bucket_totals(bars, intervals))
 
 
-def _partial_bars(base: DataFrame, start: Column) -> DataFrame:
-    return base.groupBy(start.alias("bucket"), "symbol").agg(*combined()).withColumnRenamed("bucket", "open_time")
-
-
-def _merge_partials(partials: DataFrame, intervals: Sequence[str]) -> DataFrame:
-    merged = partials.select("*", each_bucket("open_time", intervals)).groupBy("bucket", *SERIES).agg(*combined())
-    return merged.withColumnRenamed("bucket", "open_time").select(*BAR_COLUMNS)
+def _merge_into_buckets(bars: DataFrame, intervals: Sequence[str], *extra: Column) -> DataFrame:
+    if not intervals:
+        raise ValueError("name at least one interval to derive")
+    spread = bars.drop("interval").select("*", each_bucket("open_time", intervals))
+    return spread.groupBy("bucket", *SERIES).agg(*combined(), *extra).withColumnRenamed("bucket", "open_time")
 
 
 def partitions_behind(changed: DataFrame) -> DataFrame:
@@ -89,18 +75,15 @@ def touched_totals(bars: DataFrame, changed: DataFrame, intervals: Iterable[str]
     are reduced to one row each before the shuffle.
     """
     intervals = check_derived(intervals)
-    if not intervals:
-        return bars.select(*BAR_COLUMNS).limit(0)
-    base, changed = base_rows(bars), base_rows(changed)
-    grain = common_grain(intervals)
-    start = bucket_start("open_time", grain)
-    touched = changed.select(start.alias("start"), "symbol").distinct()
-    wanted = touched.select("symbol", each_bucket("start", intervals)).withColumnRenamed("bucket", "open_time")
-    if grain in _INTRADAY:
-        day = bucket_start("open_time", "1d")
-        days = changed.select(day.alias("day"), "symbol", F.lit(True).alias("is_touched")).distinct()
-        base = base.withColumn("day", day).join(broadcast_if_small(days), ["day", "symbol"], "left")
-        start = F.when(F.col("is_touched"), start).otherwise(F.col("day"))
-    totals = _merge_partials(_partial_bars(base, start), intervals)
-    keys = ["open_time", *SERIES]
-    return totals.join(wanted.select(*keys).distinct(), keys, "left_semi").select(*BAR_KEY, *BAR_VALUES)
+    # The changed keys join the bars as rows without values, which mark every bucket that they fall into.
+    marks = base_rows(changed).select("symbol", "open_time", F.lit(True).alias("is_touched"))
+    rows = base_rows(bars).unionByName(marks, allowMissingColumns=True)
+    is_touched = F.max("is_touched").alias("is_touched")
+    start = day = bucket_start("open_time", "1d")
+    if set(intervals) & set(_INTRADAY):
+        days = marks.select(day.alias("day"), "symbol", F.lit(True).alias("needs_detail")).distinct()
+        rows = rows.withColumn("day", day).join(broadcast_if_small(days), ["day", "symbol"], "left")
+        start = F.when(F.col("needs_detail"), bucket_start("open_time", intervals[0])).otherwise(day)
+    partial = rows.groupBy(start.alias("start"), "symbol").agg(*combined(), is_touched)
+    totals = _merge_into_buckets(partial.withColumnRenamed("start", "open_time"), intervals, is_touched)
+    return totals.where("is_touched").select(*BAR_COLUMNS)

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.operators.ingest import accepted_rows, check_pages, decode_pages, is_rejected, page_verdicts, rejected_pages
+from barvault.operators import ingest
+from barvault.operators.joins import use_all_cores
 from barvault.schema import SERIES
 from barvault.sources.location import Location
-from barvault.sources.scratch import materialize
+from barvault.sources.partitions import write_partitions
+from barvault.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,36 +31,32 @@ class Intake:
     rows_received: int
 
 
-def tally(decoded: DataFrame, *, strict: bool = False) -> Intake:
-    """Split and count the result of ``decode_pages``, which should be stored or cached."""
-    rejected_id = F.when(is_rejected(), F.col("batch_id"))
-    used, rejected, received, first_rejected = decoded.agg(
-        F.count_if(F.coalesce("pos", F.lit(0)) == 0), F.count(rejected_id), F.count("pos"), F.min(rejected_id)
-    ).first()
-    if rejected:
-        problem = f"{rejected} of {used} pages are unsound, the first being batch {first_rejected}"
-        if strict:
-            raise UnsoundPageError(problem)
-        log.warning(problem)
-    return Intake(accepted_rows(decoded), rejected_pages(decoded), used, rejected, received)
-
+def ingest_pages(pages: DataFrame, output: Location | None = None, *, strict: bool = False) -> Intake:
+    """Decode pages into a new table at ``output``, or in a scratch folder, in a single pass.
 
-def take_in(pages: DataFrame, *, strict: bool = False) -> Intake:
-    """Parse pages once for all later steps. With ``strict``, an unsound page raises ``UnsoundPageError``."""
-    return tally(materialize(decode_pages(pages)), strict=strict)
+    The typed deliveries land under ``verdict=ok`` and every other page under its own verdict, so the table also
+    names each rejected batch. With ``strict``, an unsound page raises ``UnsoundPageError`` before any write.
+    """
+    pages = use_all_cores(pages)
+    if strict and (unsound := ingest.rejected_pages(ingest.check_pages(pages)).drop("body").first()):
+        raise UnsoundPageError(f"batch {unsound.batch_id} is unsound: {unsound.verdict}")
 
-
-def ingest_pages(pages: DataFrame, output: Location, *, strict: bool = False) -> DataFrame:
-    """Write typed deliveries to ``output/bars`` and rejected pages to ``output/rejected``; return the former."""
-    intake = take_in(pages, strict=strict)
-    (output / "rejected").write_table(intake.rejected)
-    return (output / "bars").write_table(intake.deliveries)
+    output = output or scratch_folder(pages.sparkSession, "intake") / "decoded"
+    decoded = ingest.decode_pages(pages)
+    write_partitions(decoded, output, ["verdict"])
+    written = output.read_table(decoded.schema)
+    begins_page = F.coalesce("pos", F.lit(0)) == 0
+    used, rejected, received = written.agg(F.count_if(begins_page), F.count_if(ingest.is_rejected()), F.count("pos")).first()
+    if rejected:
+        log.warning("rejected %d of %d pages as unsound; see %s", rejected, used, output.path)
+    return Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), used, rejected, received)
 
 
 def validate_pages(pages: DataFrame, quarantine: Location) -> DataFrame:
     """Write the unsound pages to ``quarantine`` and return the verdict on every page."""
     verdict = ["verdict", "klines", "bad_measures"]
-    body = F.when(is_rejected(), F.col("body")).alias("body")
-    judged = materialize(page_verdicts(check_pages(pages)).select("batch_id", *SERIES, *verdict, body))
-    quarantine.write_table(rejected_pages(judged))
+    body = F.when(ingest.is_rejected(), F.col("body")).alias("body")
+    judged = ingest.page_verdicts(ingest.check_pages(use_all_cores(pages)))
+    judged = materialize(judged.select("batch_id", *SERIES, *verdict, body))
+    quarantine.write_table(ingest.rejected_pages(judged))
     return judged.select("batch_id", *verdict)

@@ -11,7 +11,7 @@ from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import base_rows, tracked_rows
 from barvault.operators.paging import catch_up_pages
 from barvault.operators.selection import choose_bars, mark_stored, repair_ranges
-from barvault.plans.intake import Intake, take_in
+from barvault.plans.intake import Intake, ingest_pages
 from barvault.plans.runs import Run, RunSummary, begin_run, unfinished_run
 from barvault.schema import BACKFILL
 from barvault.settings import Settings
@@ -28,7 +28,7 @@ def update_from_pages(
     """The daily run: parse the tracked symbols' base pages, repair, backfill, refresh and save progress."""
     if interrupted := unfinished_run(vault):
         return interrupted.finish()
-    intake = take_in(tracked_rows(pages, symbols), strict=strict)
+    intake = ingest_pages(tracked_rows(pages, symbols), strict=strict)
     return plan_update(vault, intake.deliveries, symbols, settings, intake).finish()
 
 
@@ -51,7 +51,7 @@ def build_from_pages(
     """A first load: apply all of the tracked symbols' base pages, whatever their age, with no allowance."""
     if interrupted := unfinished_run(vault):
         return interrupted.finish()
-    intake = take_in(tracked_rows(pages, symbols), strict=strict)
+    intake = ingest_pages(tracked_rows(pages, symbols), strict=strict)
     chosen = mark_stored(last_deliveries(intake.deliveries), base_rows(vault.bars.read()))
     return begin_run(vault, chosen.withColumn("reason", F.lit(LOAD)), settings, intake=intake).finish()
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.operators import ingest
+from barvault.operators.joins import use_all_cores
 from barvault.plans.intake import ingest_pages, validate_pages
 from barvault.queries import sql
 from barvault.queries.common import output
@@ -11,8 +12,12 @@ from barvault.schema import DELIVERY_ORDER, MEASURES, REQUIRED_INTEGERS, SERIES
 from barvault.sources.tables import Tables
 
 
+def _checked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.check_pages(use_all_cores(Tables(spark, data_dir).kline_pages))
+
+
 def _klines(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = ingest.explode_klines(ingest.check_pages(Tables(spark, data_dir).kline_pages))
+    rows = ingest.explode_klines(_checked_pages(spark, data_dir))
     return rows.where(F.col("verdict") == ingest.OK).select(*DELIVERY_ORDER, *SERIES, "kline")
 
 
@@ -45,7 +50,7 @@ KLINE_CAST_STRICT_SQL = f"SELECT batch_id, pos, {', '.join(sql.INTEGERS)} FROM {
 
 def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the klines of all sound pages as typed deliveries, list the rejected pages, and return the former."""
-    return ingest_pages(Tables(spark, data_dir).kline_pages, output(spark, "ingest"))
+    return ingest_pages(Tables(spark, data_dir).kline_pages, output(spark, "decoded")).deliveries
 
 
 PAGE_INGEST_SQL = f"SELECT batch_id, pos, {sql.BAR} FROM {sql.PAGE_BARS}"
@@ -65,7 +70,7 @@ PAGE_VALIDATION_SQL = f"""
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's requests, rejected pages, rows received, and base plus derived rows to write."""
-    return ingest.run_totals(ingest.check_pages(Tables(spark, data_dir).kline_pages))
+    return ingest.run_totals(_checked_pages(spark, data_dir))
 
 
 RUN_SUMMARY_SQL = f"""

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from barvault.functions.bars import total
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
@@ -70,20 +69,14 @@ class BarArchive:
 
         If ``bars`` has ``batch_id`` and ``pos``, the last delivery of a key counts; otherwise keys must be
         unique. Stored bars with the keys of ``withdrawn`` are taken out. Only the partitions that the input
-        touches are read and written, and no input means no write.
+        touches are read and written, and no input means no write. ``bars`` is read more than once.
         """
-        changes = bars
-        if withdrawn is not None:
-            changes = bars.unionByName(withdrawn.select(*BAR_KEY), allowMissingColumns=True)
-        touched = with_year(changes).groupBy(*PARTITION_KEY).agg(F.count("close_time").alias("rows")).persist()
-        try:
-            partitions, received = touched.agg(F.count("*"), total("rows")).first()
-            if not partitions:
-                return 0
-            stored = self.partitions(touched)
-        finally:
-            touched.unpersist()
-        self.write_merged(stored, changes, has_withdrawals=withdrawn is not None)
+        received = bars.count()
+        has_withdrawals = withdrawn is not None and not withdrawn.isEmpty()
+        if has_withdrawals:
+            bars = bars.unionByName(withdrawn.select(*BAR_KEY), allowMissingColumns=True)
+        if received or has_withdrawals:
+            self.write_merged(self.partitions(with_year(bars)), bars, has_withdrawals=has_withdrawals)
         return received
 
     def write_merged(self, stored: DataFrame, incoming: DataFrame, *, has_withdrawals: bool = False) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.klines import require_integer
-from barvault.sources.location import Location, source_path_parts
+from barvault.sources.location import Location, source_path
 
 _OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 
@@ -24,11 +24,6 @@ def stream_landed_pages(folder: Location, max_files_per_batch: int = 100_000) ->
 
 
 def _tagged(files: DataFrame) -> DataFrame:
-    parts = F.col("parts")
-    stem = F.regexp_replace(F.element_at(parts, -1), r"\.json$", "")
-    return files.withColumn("parts", source_path_parts()).select(
-        require_integer(stem, "batch_id").alias("batch_id"),
-        F.element_at(parts, -3).alias("symbol"),
-        F.element_at(parts, -2).alias("interval"),
-        F.col("value").alias("body"),
-    )
+    symbol, interval, name = (F.split(source_path(3), "/")[place] for place in range(3))
+    batch_id = require_integer(F.regexp_replace(name, r"\.json$", ""), "batch_id")
+    return files.select(batch_id, symbol, interval, "value").toDF("batch_id", "symbol", "interval", "body")

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barvault.schema import VOLUMES
+
 # Parquet pages carry their own checksums, so on a local disk Hadoop's ".crc" twin of every file only
 # doubles the number of files. These options have no effect on other file systems.
 _NO_CHECKSUM_FILES = {
@@ -17,6 +19,11 @@ _NO_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Delta encoding shrinks sorted times to almost nothing, and a dictionary of values that never repeat is wasted.
+_ENCODINGS = {"parquet.writer.version": "v2"} | {
+    f"parquet.enable.dictionary#{name}": "false" for name in ("open_time", "close_time", *VOLUMES)
+}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -100,7 +107,7 @@ class Location:
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer with the options that all tables share."""
-    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES)
+    return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **_ENCODINGS)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -108,7 +115,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def source_path_parts() -> Column:
-    """The segments of the path of the file that each row was read from, without URL escapes."""
-    escaped = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
-    return F.split(F.url_decode(escaped), "/")
+def source_path(segments: int) -> Column:
+    """The last ``segments`` parts of the path of the file that each row was read from, without URL escapes."""
+    tail = F.substring_index("_metadata.file_path", "/", -segments)
+    return F.when(tail.contains("%"), F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))).otherwise(tail)

@@ -3,6 +3,7 @@
 Such a folder can be used without Spark, one file at a time. Its progress travels as one JSON document.
 """
 
+import re
 import sys
 import uuid
 from collections.abc import Iterator
@@ -16,19 +17,20 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from barvault.functions.times import utc_year
+from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import BAR_COLUMNS, BAR_SCHEMA, SERIES, STATE_SCHEMA, TEXT, record
-from barvault.sources.location import Location, empty_table, source_path_parts
+from barvault.schema import BAR_COLUMNS, BAR_SCHEMA, PARTITION_KEY, SERIES, STATE_SCHEMA, TEXT, record
+from barvault.sources.location import Location, empty_table, source_path
 
 # Send this module's task functions along with the job, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BATCHES_PER_ROW_GROUP = 64
+_UNUSABLE_NAME = re.compile(r"\A(?:[._%]|\Z)|[/\\:\x00-\x1f]")
 
 
 def export_year_files(bars: DataFrame, folder: Location) -> int:
@@ -38,11 +40,10 @@ def export_year_files(bars: DataFrame, folder: Location) -> int:
     when it is complete, which makes a repeated task or export harmless.
     """
     root = folder.qualified
-    path = F.format_string("%s/%s/%d.parquet", *map(_folder_name, SERIES), utc_year("open_time"))
     files = (
-        bars.select(*BAR_COLUMNS, path.alias("path"))
-        .repartition(task_count(bars.sparkSession), "path")
-        .sortWithinPartitions(F.xxhash64("path"), "path", "open_time")
+        with_year(bars.select(*BAR_COLUMNS))
+        .repartition(task_count(bars.sparkSession), *PARTITION_KEY)
+        .sortWithinPartitions(F.xxhash64(*PARTITION_KEY), *PARTITION_KEY, "open_time")
         .mapInArrow(lambda batches: _write_files(batches, root), "path string")
     )
     return files.count()
@@ -55,7 +56,7 @@ def import_year_files(folder: Location) -> DataFrame:
     files = folder.spark.read.schema(BAR_SCHEMA).parquet(
         folder.path, recursiveFileLookup=True, pathGlobFilter="*.parquet"
     )
-    return files.withColumn("path", F.array_join(F.slice(source_path_parts(), -3, 3), "/"))
+    return files.withColumn("path", source_path(3))
 
 
 def import_state_file(file: Location) -> DataFrame:
@@ -66,18 +67,17 @@ def import_state_file(file: Location) -> DataFrame:
     return document.select(F.explode("pairs")).select(*series, "value.*")
 
 
-def _folder_name(label: str) -> Column:
+def _folder_name(label: str) -> str:
     """The label itself, or ``%`` and its bytes in hexadecimal if it would be hidden or leave the folder."""
-    unusable = F.col(label).rlike(r"\A(?:[._%]|\z)|[/\\:\p{Cntrl}]")
-    return F.when(unusable, F.concat(F.lit("%"), F.hex(label))).otherwise(F.col(label))
+    return f"%{label.encode().hex()}" if _UNUSABLE_NAME.search(label) else label
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     scheme, _, rest = root.partition(":")
     file_system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-    for path, group in groupby(_split_by_path(batches), key=itemgetter(0)):
-        folder, _, name = f"{base}/{path}".rpartition("/")
-        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    for (symbol, interval, year), group in groupby(_split_by_partition(batches), key=itemgetter(0)):
+        folder = f"{base}/{_folder_name(symbol)}/{_folder_name(interval)}"
+        draft, path = f"{folder}/.{year}.{uuid.uuid4().hex}", f"{folder}/{year}.parquet"
         file_system.create_dir(folder)
         pieces = map(itemgetter(1), group)
         row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
@@ -85,13 +85,13 @@ def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.Re
             while row_group:
                 writer.write_table(pa.Table.from_batches(row_group))
                 row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
-        file_system.move(draft, f"{folder}/{name}")
+        file_system.move(draft, path)
         yield pa.record_batch({"path": [path]})
 
 
-def _split_by_path(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def _split_by_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in batches:
-        paths, bars = batch["path"], batch.drop_columns("path")
-        changes = np.flatnonzero(pc.not_equal(paths[1:], paths[:-1])) + 1
+        keys, bars = batch.select(PARTITION_KEY).columns, batch.select(BAR_COLUMNS)
+        changes = np.flatnonzero(np.any([pc.not_equal(key[1:], key[:-1]) for key in keys], axis=0)) + 1
         for start, end in pairwise([0, *changes.tolist(), len(batch)]):
-            yield paths[start].as_py(), bars[start:end]
+            yield tuple(key[start].as_py() for key in keys), bars[start:end]

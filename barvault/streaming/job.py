@@ -1,8 +1,6 @@
 """What all streaming jobs share: a home folder for progress and tables, and a step per micro-batch."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -38,12 +36,3 @@ class StreamJob(ABC):
             .foreachBatch(self.apply)
             .start()
         )
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block. Their lineage stays, so a lost executor only costs time."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

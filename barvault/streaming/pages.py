@@ -9,16 +9,18 @@ from barvault.functions.bars import total
 from barvault.functions.intervals import DERIVED_INTERVALS, check_derived
 from barvault.operators.coverage import merge_coverage
 from barvault.operators.filters import tracked_rows
-from barvault.operators.ingest import accepted_rows, decode_pages, rejected_pages
-from barvault.plans.intake import take_in
+from barvault.operators.ingest import EMPTY, decode_pages, is_rejected
+from barvault.operators.joins import use_all_cores
+from barvault.plans.intake import ingest_pages
 from barvault.plans.refresh import refresh_buckets
 from barvault.schema import DELIVERY_SCHEMA, REJECTED_PAGE_SCHEMA, SERIES
 from barvault.settings import clock_ms
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.location import Location
+from barvault.sources.partitions import replace_partitions
 from barvault.sources.vault import Vault
-from barvault.streaming.job import StreamJob, cached
+from barvault.streaming.job import StreamJob
 
 
 class PageLogger(StreamJob):
@@ -26,13 +28,14 @@ class PageLogger(StreamJob):
 
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self.log = AppendLog(home / "log", DELIVERY_SCHEMA)
-        self.quarantine = AppendLog(home / "quarantine", REJECTED_PAGE_SCHEMA)
+        self.log = AppendLog(home / "pages" / "table=log", DELIVERY_SCHEMA)
+        self.quarantine = AppendLog(home / "pages" / "table=quarantine", REJECTED_PAGE_SCHEMA)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        with cached(decode_pages(batch)) as decoded:
-            self.log.append(accepted_rows(decoded), epoch)
-            self.quarantine.append(rejected_pages(decoded), epoch)
+        # One write fills both tables, so that the pages are parsed once without being cached.
+        decoded = decode_pages(use_all_cores(batch)).where(F.col("verdict") != EMPTY)
+        place = {"table": F.when(is_rejected(), "quarantine").otherwise("log"), "load": F.lit(epoch)}
+        replace_partitions(decoded.withColumns(place), self.home / "pages", list(place))
 
     def totals(self) -> DataFrame:
         """Per series, what the log and the quarantine hold."""
@@ -70,7 +73,7 @@ class VaultUpdater(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         vault = self.vault
-        intake = take_in(tracked_rows(batch, self.symbols))
+        intake = ingest_pages(tracked_rows(batch, self.symbols))
         if intake.pages_rejected:
             vault.quarantine.append(intake.rejected, f"stream-{epoch}")
         if intake.rows_received:

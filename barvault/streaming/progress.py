@@ -1,10 +1,11 @@
 """Following runs live, by matching the stream of requests with the stream of deliveries."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
 from barvault.operators.joins import broadcast_if_small
+from barvault.operators.presence import cell_of, slot_bit
 from barvault.schema import INTEGER, TEXT, record
 from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.location import Location
@@ -55,23 +56,33 @@ class RunProgress(StreamJob):
 def _difference(arrivals: DataFrame) -> DataFrame:
     """The counters with the new arrivals, less the counters without them."""
     is_request, time = F.col("pos").isNull(), F.col("open_time")
-    requests = arrivals.where(is_request).select("batch_id", *_REQUEST.names, F.col("is_new").alias("asked_now"))
-    deliveries = arrivals.where(~is_request).select("batch_id", *_DELIVERY.names, "is_new")
-    strays = F.coalesce((time < F.col("start_ms")) | (time > F.col("end_ms")), F.lit(False))
     request = ["batch_id", "run_id", "reason", "asked_now"]
-    asked_now, came_now = F.col("asked_now"), F.col("came_now")
-    counts_now = ~is_request & (asked_now | came_now)
-    is_empty, was_empty = F.count("pos") == 0, ~asked_now & (F.count_if(~came_now) == 0)
+    requests = broadcast_if_small(
+        arrivals.where(is_request).withColumnRenamed("is_new", "asked_now").select(*request, "start_ms", "end_ms")
+    )
+    matched = arrivals.where(~is_request).select("batch_id", *_DELIVERY.names, "is_new").join(requests, "batch_id")
+
+    # Positions are counted as bits, so that copies count once and rows combine before the shuffle.
+    def positions(condition: Column) -> Column:
+        return F.coalesce(F.bit_count(F.bit_or(F.when(condition, slot_bit("pos", 1)))), F.lit(0))
+
+    asked_now = F.col("asked_now")
+    counted_before = ~asked_now & ~F.col("is_new")
+    strays = (time < F.col("start_ms")) | (time > F.col("end_ms"))
+    cells = matched.groupBy(*request, cell_of("pos", 1).alias("cell")).agg(
+        positions(F.lit(True)).alias("rows"),
+        positions(counted_before).alias("rows_before"),
+        (positions(strays) - positions(strays & counted_before)).alias("new_strays"),
+    )
+    rows, rows_before = total("rows"), total("rows_before")
     return (
-        requests.join(deliveries, "batch_id", "left")
-        .groupBy(*request, "pos")
-        .agg(F.min("is_new").alias("came_now"), F.max(strays).alias("strays"))
+        cells.unionByName(requests.select(*request), allowMissingColumns=True)
         .groupBy(*request)
         .agg(
             asked_now.cast("long").alias("requests"),
-            (is_empty.cast("long") - was_empty.cast("long")).alias("empty_requests"),
-            F.count_if(counts_now).alias("rows_received"),
-            F.count_if(counts_now & F.col("strays")).alias("rows_out_of_range"),
+            ((rows == 0).cast("long") - (~asked_now & (rows_before == 0)).cast("long")).alias("empty_requests"),
+            (rows - rows_before).alias("rows_received"),
+            total("new_strays").alias("rows_out_of_range"),
         )
         .groupBy("run_id", "reason")
         .agg(*[F.sum(name).alias(name) for name in _COUNTERS.names])
