@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from barvault.functions.times import MINUTE_MS, ceil_to, floor_div, floor_to
 from barvault.operators.filters import base_rows
 from barvault.operators.ordered import by_time
-from barvault.operators.presence import cut_at, minute_masks, presence_masks, runs_of, spread_over, stretches
+from barvault.operators.presence import cut_at, merge_runs, minute_masks, presence_masks, spread_over, stretches
 from barvault.settings import PAGE_SIZE
 from barvault.sources.scratch import checkpoint
 
@@ -28,16 +28,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGES_PER_SECTION = 512
 
 
-def plan_requests(bars: DataFrame, now_ms: int, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The fewest requests of ``page_size`` minutes that cover what each symbol lacks, from its first bar to now.
+def plan_requests(
+    bars: DataFrame, until_ms: int, page_size: int = PAGE_SIZE, starts: DataFrame | None = None
+) -> DataFrame:
+    """The fewest requests of ``page_size`` minutes that cover the minutes each symbol lacks before ``until_ms``.
 
+    A symbol is planned from its first bar on or, given ``starts``, from its ``start_ms`` there. In the result,
     ``start_ms`` and ``end_ms`` are the first and last missing minute of a request.
     """
-    runs = runs_of(minute_masks(base_rows(bars)), ["symbol"], MINUTE_MS)
-    missing = runs.select(
+    present = stretches(minute_masks(base_rows(bars)), ["symbol"], MINUTE_MS)
+    if starts is not None:
+        # Treating the minute before the start as present makes the first hole begin at the start.
+        anchor = ceil_to("start_ms", MINUTE_MS) - MINUTE_MS
+        later = present.join(starts, "symbol").where(F.col("last") >= anchor).drop("start_ms")
+        present = later.unionByName(starts.select("symbol", anchor.alias("first"), anchor.alias("last")))
+    missing = merge_runs(present, ["symbol"], MINUTE_MS).select(
         "symbol",
         (floor_div("last", MINUTE_MS) + 1).alias("first"),
-        (floor_div(F.least("next_first", ceil_to(now_ms, MINUTE_MS)), MINUTE_MS) - 1).alias("last"),
+        (floor_div(F.least("next_first", ceil_to(until_ms, MINUTE_MS)), MINUTE_MS) - 1).alias("last"),
     )
     return cover(missing.where(F.col("first") <= F.col("last")), page_size).select(
         "symbol",

@@ -1,0 +1,52 @@
+"""What a fetcher should ask the source for next. The answers come back as pages."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from barvault.functions.intervals import BASE_INTERVAL
+from barvault.functions.times import MINUTE_MS, column
+from barvault.operators.coverage import base_series
+from barvault.operators.filters import tracked_rows
+from barvault.operators.paging import plan_requests
+from barvault.schema import BACKFILL, REPAIR, SERIES
+from barvault.settings import Settings
+
+_REQUEST_COLUMNS = (*SERIES, "reason", "start_ms", "end_ms")
+
+
+def repair_requests(symbols: DataFrame, settings: Settings) -> DataFrame:
+    """Each symbol's repair window, cut into requests small enough that no answer is truncated."""
+    start_ms, end_ms = settings.repair_window or (0, 0)
+    page_ms = settings.page_size * MINUTE_MS
+    return (
+        base_series(symbols)
+        .where(F.lit(settings.repair_window is not None))
+        .withColumn("start_ms", F.explode(F.sequence(column(start_ms), column(end_ms), column(page_ms))))
+        .withColumns({"end_ms": F.least(F.col("start_ms") + (page_ms - 1), column(end_ms)), "reason": F.lit(REPAIR)})
+        .select(*_REQUEST_COLUMNS)
+    )
+
+
+def backfill_requests(symbols: DataFrame, state: DataFrame, bars: DataFrame, settings: Settings) -> DataFrame:
+    """Each symbol's ration of requests for the oldest minutes that it lacks past its cursor.
+
+    Holes before the cursor were asked for once and not filled, so they never hold backfill up. Minutes in the
+    repair window are left to repair. Without a cursor nobody knows where the history begins, and the symbol gets
+    one request from 0 with no end.
+    """
+    cursor = F.coalesce("backfill_cursor_ms", column(0))
+    cursors = base_series(symbols).join(state, list(SERIES), "left").select("symbol", cursor.alias("start_ms"))
+    until_ms, _ = settings.repair_window or (settings.now_ms, None)
+    is_new = F.col("start_ms") == 0
+    planned = plan_requests(tracked_rows(bars, symbols), until_ms, settings.page_size, starts=cursors.where(~is_new))
+    return (
+        planned.unionByName(cursors.where(is_new).withColumn("request_no", F.lit(1)), allowMissingColumns=True)
+        .where(F.col("request_no") <= settings.backfill_pages)
+        .withColumns({"interval": F.lit(BASE_INTERVAL), "reason": F.lit(BACKFILL)})
+        .select(*_REQUEST_COLUMNS)
+    )
+
+
+def next_requests(symbols: DataFrame, state: DataFrame, bars: DataFrame, settings: Settings) -> DataFrame:
+    """The repair and backfill requests of the next run; both bounds are inclusive."""
+    return repair_requests(symbols, settings).unionByName(backfill_requests(symbols, state, bars, settings))

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from barvault.functions.times import column
-from barvault.operators.coverage import base_series, resume_points
+from barvault.operators.coverage import resume_points
 from barvault.operators.deliveries import SORT_KEY, last_deliveries
 from barvault.operators.filters import base_rows, tracked_rows
 from barvault.operators.gaps import open_times
@@ -19,13 +18,6 @@ from barvault.sources.scratch import materialize
 CHOICE_SCHEMA = record(DELIVERY_SCHEMA, reason=TEXT, was_stored=BooleanType())
 
 
-def repair_ranges(symbols: DataFrame, settings: Settings) -> DataFrame:
-    """The range that a fetcher should ask for to repair each symbol; none if repair is off."""
-    start_ms, end_ms = settings.repair_window or (0, 0)
-    bounds = {"start_ms": column(start_ms), "end_ms": column(end_ms), "reason": F.lit(REPAIR)}
-    return base_series(symbols).withColumns(bounds).where(F.lit(settings.repair_window is not None))
-
-
 def choose_bars(
     feed: DataFrame, stored: DataFrame, state: DataFrame, symbols: DataFrame, settings: Settings
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from barvault.functions.bars import has_all_prices
 from barvault.functions.intervals import DERIVED_INTERVALS
 from barvault.operators.filters import base_rows
-from barvault.operators.rollup import drop_incomplete, partitions_behind, touched_totals
+from barvault.operators.rollup import drop_incomplete, partitions_behind, roll_up, touched_totals
 from barvault.sources.archive import BarArchive
 from barvault.sources.scratch import materialize
 
@@ -25,3 +25,8 @@ def refresh_buckets(
     changed = base_rows(changed)
     totals = materialize(touched_totals(archive.partitions(partitions_behind(changed)), changed, intervals))
     return archive.upsert(drop_incomplete(totals), totals.where(~has_all_prices()) if withdraw else None)
+
+
+def rebuild_derived(archive: BarArchive, intervals: Sequence[str] = DERIVED_INTERVALS) -> int:
+    """Upsert the derived bars of the whole base history, as a newly added interval needs; return their number."""
+    return archive.upsert(materialize(roll_up(archive.read(), intervals)))

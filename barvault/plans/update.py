@@ -7,10 +7,11 @@ scheduler can simply retry. Call the job once more to apply new input.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.operators.coverage import base_series
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import base_rows, tracked_rows
 from barvault.operators.paging import catch_up_pages
-from barvault.operators.selection import choose_bars, mark_stored, repair_ranges
+from barvault.operators.selection import choose_bars, mark_stored
 from barvault.plans.intake import Intake, ingest_pages
 from barvault.plans.runs import Run, RunSummary, begin_run, unfinished_run
 from barvault.schema import BACKFILL
@@ -42,7 +43,8 @@ def plan_update(
 ) -> Run:
     """Choose the bars of a daily run and journal them, without changing the archive yet."""
     chosen = choose_bars(feed, vault.bars.read(), vault.state.read(), symbols, settings)
-    return begin_run(vault, chosen, settings, repaired=repair_ranges(symbols, settings), intake=intake)
+    repaired = base_series(symbols) if settings.repair_window else None
+    return begin_run(vault, chosen, settings, repaired=repaired, intake=intake)
 
 
 def build_from_pages(

@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barvault.operators import gaps
 from barvault.operators.filters import tracked_rows
 from barvault.operators.paging import plan_requests
+from barvault.operators.requests import next_requests
 from barvault.plans.audits import report_skipped
 from barvault.queries import sql
 from barvault.queries.common import NOW_MS, output
 from barvault.schema import SERIES
+from barvault.settings import Settings
 from barvault.sources.tables import Tables
 
 _MINUTE = sql.floor_to("open_time", 60000)
@@ -116,3 +118,9 @@ def gap_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest page-sized requests that cover every minute the tracked symbols still lack."""
     tables = Tables(spark, data_dir)
     return plan_requests(tracked_rows(tables.stored_bars, tables.tracked_symbols), NOW_MS)
+
+
+def next_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next run should ask the source for: the whole repair window, and a ration of backfill."""
+    tables = Tables(spark, data_dir)
+    return next_requests(tables.tracked_symbols, tables.series_state, tables.stored_bars, Settings(now_ms=NOW_MS))

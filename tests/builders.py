@@ -1,14 +1,26 @@
 """Short ways to make the rows that tests work on."""
 
+import json
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from barvault.schema import BAR_SCHEMA, DELIVERY_SCHEMA, MEASURES
+from barvault.schema import (
+    BAR_SCHEMA,
+    DELIVERY_SCHEMA,
+    KLINE_SCHEMA,
+    MEASURES,
+    PAGE_SCHEMA,
+    STATE_SCHEMA,
+    SYMBOL_SCHEMA,
+)
 
 MINUTE, HOUR, DAY = 60_000, 3_600_000, 86_400_000
 
@@ -44,3 +56,43 @@ def values(rows: DataFrame, *names: str) -> list:
     """The sorted values of one column, or tuples of several."""
     found = rows.select(*names).orderBy(*names).collect()
     return [row[0] if len(names) == 1 else tuple(row) for row in found]
+
+
+def symbols(spark: SparkSession, *names: str) -> DataFrame:
+    """A list of tracked symbols."""
+    return table(spark, SYMBOL_SCHEMA, [{"symbol": name} for name in names])
+
+
+def state(spark: SparkSession, **by_symbol: dict) -> DataFrame:
+    """The state of the given symbols' base series."""
+    return table(spark, STATE_SCHEMA, [{"symbol": name, "interval": "1m"} | row for name, row in by_symbol.items()])
+
+
+def body(rows: Iterable[dict]) -> str:
+    """The page with which the source would send some bars."""
+    return json.dumps([[*(row[name] for name in KLINE_SCHEMA.names), "0"] for row in rows])
+
+
+def pages(spark: SparkSession, bodies: dict[int, str | None]) -> DataFrame:
+    """Base pages of the symbol AAA, from the body of each batch id."""
+    rows = [{"batch_id": batch, "symbol": "AAA", "interval": "1m", "body": text} for batch, text in bodies.items()]
+    return table(spark, PAGE_SCHEMA, rows)
+
+
+def land(folder: str, name: str, text: str) -> None:
+    """Save a page as a fetcher would."""
+    path = Path(folder, name)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text(text)
+
+
+def data_files(folder: str) -> set[str]:
+    """The relative paths of the Parquet files under a folder."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame, with nothing abbreviated."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()

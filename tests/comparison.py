@@ -47,3 +47,9 @@ def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.schema.names, kinds)))
+
+
+def read_frame(data_dir: str, name: str, *, base_only: bool = False) -> pd.DataFrame:
+    """An input table in pandas."""
+    frame = pd.read_parquet(Path(data_dir, f"{name}.parquet"))
+    return frame[frame["interval"] == "1m"] if base_only else frame
