@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barvault.functions.times import WEEK_MS, floor_to
+from barvault.functions.times import MINUTE_MS, WEEK_MS, floor_to
 from barvault.operators.filters import base_rows
 from barvault.operators.indicators import with_returns
 
@@ -32,12 +32,14 @@ def correlate_returns(bars: DataFrame, min_shared: int = 20, symbols_per_panel:
     symbols = base_rows(bars).agg(F.approx_count_distinct("symbol")).first()[0]
     panels = symbols // symbols_per_panel + 1
     panel, partner = F.col("panel"), F.col("partner")
+    # Times off the minute grid can only meet times with the same offset, so they get matrices of their own.
+    week, phase = floor_to("open_time", WEEK_MS), F.pmod("open_time", F.lit(MINUTE_MS))
     sums = (
         with_returns(bars)
         .where(F.col("log_return").isNotNull())
         .select("symbol", "open_time", "log_return", F.pmod(F.hash("symbol"), F.lit(panels)).alias("panel"))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(panels - 1))))
-        .groupBy(floor_to("open_time", WEEK_MS), F.least(panel, partner), F.greatest(panel, partner))
+        .groupBy(week, phase, F.least(panel, partner), F.greatest(panel, partner))
         .applyInArrow(_multiply, ", ".join(["a string", "b string", *[f"{name} double" for name in _SUMS]]))
         .groupBy("a", "b")
         .agg(*[F.sum(name).alias(name) for name in _SUMS])
@@ -60,7 +62,7 @@ def correlate_returns(bars: DataFrame, min_shared: int = 20, symbols_per_panel:
 
 def _multiply(key: tuple[pa.Scalar, ...], returns: pa.Table) -> pa.Table:
     """The sums over shared times between the symbols of two panels, or among those of one."""
-    _, left_panel, right_panel = (part.as_py() for part in key)
+    *_, left_panel, right_panel = (part.as_py() for part in key)
     encoded = returns["symbol"].combine_chunks().dictionary_encode()
     names, symbol = encoded.dictionary, encoded.indices.to_numpy()
     times, time = np.unique(returns["open_time"].to_numpy(), return_inverse=True)

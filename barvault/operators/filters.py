@@ -18,7 +18,7 @@ def base_rows(rows: DataFrame) -> DataFrame:
 
 def tracked_rows(rows: DataFrame, symbols: DataFrame) -> DataFrame:
     """The base rows of the given symbols. Symbols match exactly, and one listed twice counts once."""
-    return base_rows(rows).join(symbols, "symbol", "left_semi").select(*rows.columns)
+    return base_rows(rows).join(broadcast_if_small(symbols), "symbol", "left_semi").select(*rows.columns)
 
 
 def with_year(bars: DataFrame) -> DataFrame:

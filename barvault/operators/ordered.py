@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barvault.functions.times import DAY_MS, column, floor_to
+from barvault.operators.joins import broadcast_if_small
 from barvault.sources.scratch import checkpoint
 
 BLOCK = "_block"
@@ -84,11 +85,11 @@ class Ordering:
         )
 
     def head(self, rows: DataFrame, count: int) -> DataFrame:
-        """The first ``count`` rows of each group. Blocks that begin after them are never sorted."""
+        """The first ``count`` rows of each group. Blocks that begin after them are never shuffled or sorted."""
         blocked = self._blocked(rows)
         needed = self._summary(blocked, _rows_before).where(F.col(_CARRY) < count)
         place = F.col(_CARRY) + F.row_number().over(self._block_window)
-        placed = blocked.join(needed, [BLOCK, *self.keys]).withColumn("_place", place)
+        placed = blocked.join(broadcast_if_small(needed), [BLOCK, *self.keys]).withColumn("_place", place)
         return placed.where(F.col("_place") <= count).select(*rows.columns)
 
     @property

@@ -17,8 +17,18 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import MINUTE_MS, ceil_to, floor_div, floor_to
 from barvault.operators.filters import base_rows
+from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import by_time
-from barvault.operators.presence import cut_at, merge_runs, minute_masks, presence_masks, spread_over, stretches
+from barvault.operators.presence import (
+    compare_times,
+    cut_at,
+    merge_runs,
+    minute_masks,
+    presence_masks,
+    spread_over,
+    stretches,
+)
+from barvault.schema import BAR_KEY
 from barvault.settings import PAGE_SIZE
 from barvault.sources.scratch import checkpoint
 
@@ -59,25 +69,18 @@ def plan_requests(
 def catch_up_pages(feed: DataFrame, stored: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Page through the base times of ``feed``, always from the oldest that is not stored, until none is left.
 
-    Returns ``(symbol, open_time, page, is_new)`` for every time on a page. A page holds the next
+    Returns the key, ``page`` and ``was_stored`` of every time on a page. A page holds the next
     ``page_size`` times of the feed, stored or not, so holes in the feed take up no room on it.
     """
-    offered = base_rows(feed).select("open_time", "symbol", F.lit(False).alias("is_stored"))
-    times = (
-        offered.unionByName(base_rows(stored).select("open_time", "symbol", F.lit(True).alias("is_stored")))
-        .groupBy("open_time", "symbol")
-        .agg((~F.max("is_stored")).alias("is_new"), (~F.min("is_stored")).alias("is_offered"))
-        .where("is_offered")
-        .drop("is_offered")
-    )
-    numbered = checkpoint(by_time(["symbol"]).number(checkpoint(times), "position"))
-    new = stretches(presence_masks(numbered.where("is_new"), ["symbol"], 1, "position"), ["symbol"], 1)
+    offered = compare_times(base_rows(feed), base_rows(stored)).where("is_offered")
+    numbered = checkpoint(by_time(["symbol"]).number(offered, "position"))
+    new = stretches(presence_masks(numbered.where(~F.col("was_stored")), ["symbol"], 1, "position"), ["symbol"], 1)
     pages = cover(new, page_size).withColumn("last", F.col("first") + (page_size - 1))
     return (
         numbered.withColumn("shelf", floor_to("position", page_size))
-        .join(spread_over(pages, page_size, "shelf"), ["shelf", "symbol"])
+        .join(broadcast_if_small(spread_over(pages, page_size, "shelf")), ["shelf", "symbol"])
         .where(F.col("position").between(F.col("first"), F.col("last")))
-        .select("symbol", "open_time", "page", "is_new")
+        .select(*BAR_KEY, "page", "was_stored")
     )
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions.times import MINUTE_MS, Operand, ceil_div, column, floor_div, floor_to
+from barvault.schema import BAR_KEY, SERIES
+from barvault.sources.scratch import checkpoint
 
 SLOTS_PER_CELL = 60
 _SLOTS_PER_BLOCK = 24 * SLOTS_PER_CELL
@@ -50,14 +52,40 @@ def minute_masks(bars: DataFrame) -> DataFrame:
     return presence_masks(bars, ["symbol"], MINUTE_MS, floor_to("open_time", MINUTE_MS))
 
 
+def compare_times(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every key of either table once, with ``is_offered`` and ``was_stored``. Only masks are shuffled and kept."""
+    time, bit = F.col("open_time"), slot_bit("open_time", MINUTE_MS)
+    sides = feed.select(*BAR_KEY, bit.alias("offered"), column(0).alias("stored")).union(
+        stored.select(*BAR_KEY, column(0), bit)
+    )
+    origin = cell_of(time, MINUTE_MS) + F.pmod(time, column(MINUTE_MS))
+    masks = sides.groupBy(origin.alias("origin"), *SERIES).agg(
+        F.bit_or("offered").alias("offered"), F.bit_or("stored").alias("stored")
+    )
+    slot = F.col("slot")
+    return (
+        checkpoint(masks)
+        .withColumn("slot", F.explode(_all_slots()))
+        .select(
+            *SERIES,
+            (F.col("origin") + slot * MINUTE_MS).alias("open_time"),
+            (F.bit_get("offered", slot) == 1).alias("is_offered"),
+            (F.bit_get("stored", slot) == 1).alias("was_stored"),
+        )
+        .where(F.col("is_offered") | F.col("was_stored"))
+    )
+
+
+def _all_slots() -> Column:
+    return F.sequence(F.lit(0), F.lit(SLOTS_PER_CELL - 1))
+
+
 def stretches(masks: DataFrame, keys: Sequence[str], step: Operand) -> DataFrame:
     """Decode masks into ``(keys, first, last)``, one row per sequence of set bits."""
     mask, slot = F.col("mask"), F.col("slot")
     heads = mask.bitwiseAND(F.bitwise_not(F.shiftleft(mask, 1)))
     # Most cells hold one stretch, and its slot can be computed instead of searched for.
-    candidates = F.when(F.bit_count(heads) == 1, F.array(F.bit_count(heads - 1))).otherwise(
-        F.sequence(F.lit(0), F.lit(SLOTS_PER_CELL - 1))
-    )
+    candidates = F.when(F.bit_count(heads) == 1, F.array(F.bit_count(heads - 1))).otherwise(_all_slots())
     rest = F.call_function("shiftright", mask, slot)
     length = F.bit_count(rest.bitwiseXOR(rest + 1)) - 1
     first = F.col("cell") + F.col("phase") + slot * column(step)

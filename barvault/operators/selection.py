@@ -1,20 +1,22 @@
-"""Which delivered bars a run applies: everything recent, and a ration of the missing history."""
+"""Which delivered bars a run applies: everything recent, and a ration of the missing history.
 
-from pyspark.sql import Column, DataFrame
+The choice is made on times alone. Only the deliveries of the chosen keys are then shuffled with their values.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from barvault.operators.coverage import resume_points
 from barvault.operators.deliveries import SORT_KEY, last_deliveries
 from barvault.operators.filters import base_rows, tracked_rows
-from barvault.operators.gaps import open_times
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import by_time
+from barvault.operators.presence import compare_times
 from barvault.schema import BACKFILL, DELIVERY_SCHEMA, REPAIR, TEXT, record
 from barvault.settings import Settings
-from barvault.sources.scratch import materialize
 
-# A delivery that a run applies, why it does, and whether it replaces a stored bar.
+# A delivery that a run applies, why it does, and whether it replaces a stored bar (null if nobody looked).
 CHOICE_SCHEMA = record(DELIVERY_SCHEMA, reason=TEXT, was_stored=BooleanType())
 
 
@@ -28,33 +30,26 @@ def choose_bars(
     use up the allowance, so a hole that the source cannot fill never stalls it.
     """
     feed, stored = tracked_rows(feed, symbols), base_rows(stored)
-    is_recent = _is_recent(settings)
+    is_recent = F.col("open_time").between(*settings.repair_window) if settings.repair_window else F.lit(False)
     if not settings.backfill_allowance:
-        return _candidates(feed.where(is_recent), stored.where(is_recent), is_recent)
-
-    candidates = materialize(_candidates(feed, stored, is_recent))
-    repairs = candidates.where(is_recent)
-    resume = resume_points(symbols, state, open_times(stored, repairs), settings.now_ms)
-    missing = (
-        candidates.where(~is_recent)
-        .join(broadcast_if_small(resume.select("symbol", "resume_ms")), "symbol")
-        .where(F.col("open_time") >= F.col("resume_ms"))
-        .drop("resume_ms")
-    )
-    return repairs.unionByName(by_time(["symbol"]).head(missing, settings.backfill_allowance))
-
-
-def _is_recent(settings: Settings) -> Column:
-    window = settings.repair_window
-    return F.col("open_time").between(*window) if window else F.lit(False)
-
-
-def _candidates(feed: DataFrame, stored: DataFrame, is_recent: Column) -> DataFrame:
-    marked = mark_stored(last_deliveries(feed), stored).where(is_recent | ~F.col("was_stored"))
-    return marked.withColumn("reason", F.when(is_recent, REPAIR).otherwise(BACKFILL)).select(*CHOICE_SCHEMA.names)
-
-
-def mark_stored(bars: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``was_stored``: whether ``stored``, which has one row per key, holds a bar's key."""
-    joined = bars.join(stored.select(*SORT_KEY, F.lit(True).alias("was_stored")), SORT_KEY, "left")
-    return joined.withColumn("was_stored", F.col("was_stored").isNotNull())
+        feed, stored = feed.where(is_recent), stored.where(is_recent)
+    times = compare_times(feed, stored)
+    chosen = times.where(F.col("is_offered") & is_recent).withColumn("reason", F.lit(REPAIR))
+
+    if settings.backfill_allowance:
+        is_there_after_repair = F.col("was_stored") | is_recent
+        resume = resume_points(symbols, state, times.where(is_there_after_repair), settings.now_ms)
+        missing = (
+            times.where(~is_there_after_repair)
+            .join(broadcast_if_small(resume.select("symbol", "resume_ms")), "symbol")
+            .where(F.col("open_time") >= F.col("resume_ms"))
+        )
+        oldest = by_time(["symbol"]).head(missing.drop("resume_ms"), settings.backfill_allowance)
+        chosen = chosen.unionByName(oldest.withColumn("reason", F.lit(BACKFILL)))
+    return deliveries_for(chosen, feed)
+
+
+def deliveries_for(chosen: DataFrame, feed: DataFrame) -> DataFrame:
+    """The last delivery of each chosen key, with its ``reason`` and ``was_stored``, in ``CHOICE_SCHEMA``."""
+    keys = broadcast_if_small(chosen.select(*SORT_KEY, "reason", "was_stored"))
+    return last_deliveries(feed.join(keys, SORT_KEY)).select(*CHOICE_SCHEMA.names)

@@ -13,6 +13,8 @@ from barvault.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
+_EXAMPLES = 20
+
 
 def quarantine_offending_bars(bars: DataFrame, quarantine: Location) -> DataFrame:
     """Write each base bar that breaks a rule once, with its rules; return one row per bar and rule."""
@@ -30,7 +32,9 @@ def correct_state(state: SnapshotTable, bars: DataFrame) -> DataFrame:
 
 def report_skipped(rows: DataFrame, report: Location, what: str) -> int:
     """Write the input that a job had to pass over to ``report``, warn if there is any and return its number."""
-    count = report.write_table(rows).count()
+    written = report.write_table(rows)
+    count = written.count()
     if count:
-        log.warning("skipped %d %s; see %s", count, what, report.path)
+        examples = [row[0] for row in written.head(_EXAMPLES)]
+        log.warning("skipped %d %s, such as %s; all are in %s", count, what, examples, report.path)
     return count

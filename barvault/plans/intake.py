@@ -15,6 +15,8 @@ from barvault.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
+_EXAMPLES = 20
+
 
 class UnsoundPageError(ValueError):
     """A page could not be ingested in strict mode."""
@@ -46,10 +48,13 @@ def ingest_pages(pages: DataFrame, output: Location | None = None, *, strict: bo
     write_partitions(decoded, output, ["verdict"])
     written = output.read_table(decoded.schema)
     begins_page = F.coalesce("pos", F.lit(0)) == 0
-    used, rejected, received = written.agg(F.count_if(begins_page), F.count_if(ingest.is_rejected()), F.count("pos")).first()
-    if rejected:
-        log.warning("rejected %d of %d pages as unsound; see %s", rejected, used, output.path)
-    return Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), used, rejected, received)
+    counts = written.agg(F.count_if(begins_page), F.count_if(ingest.is_rejected()), F.count("pos")).first()
+    intake = Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), *counts)
+    if intake.pages_rejected:
+        examples = sorted(row.batch_id for row in intake.rejected.select("batch_id").head(_EXAMPLES))
+        message = "rejected %d of %d pages as unsound, such as batches %s; all are in %s"
+        log.warning(message, intake.pages_rejected, intake.pages_used, examples, output.path)
+    return intake
 
 
 def validate_pages(pages: DataFrame, quarantine: Location) -> DataFrame:

@@ -112,7 +112,7 @@ def begin_run(
     if unfinished_run(vault):
         raise RuntimeError("an earlier run is unfinished; finish it before beginning another")
     entry = vault.journal.next_entry()
-    (entry.location / "chosen").write_table(chosen.select(*CHOICE_SCHEMA.names))
+    (entry.location / "chosen").write_table(chosen.to(CHOICE_SCHEMA))
     if repaired is not None:
         (entry.location / "repaired").write_table(repaired.select(*SERIES))
     if intake and intake.pages_rejected:

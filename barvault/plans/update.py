@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from barvault.operators.coverage import base_series
 from barvault.operators.deliveries import last_deliveries
-from barvault.operators.filters import base_rows, tracked_rows
+from barvault.operators.filters import tracked_rows
 from barvault.operators.paging import catch_up_pages
-from barvault.operators.selection import choose_bars, mark_stored
+from barvault.operators.selection import choose_bars, deliveries_for
 from barvault.plans.intake import Intake, ingest_pages
 from barvault.plans.runs import Run, RunSummary, begin_run, unfinished_run
 from barvault.schema import BACKFILL
@@ -54,8 +54,8 @@ def build_from_pages(
     if interrupted := unfinished_run(vault):
         return interrupted.finish()
     intake = ingest_pages(tracked_rows(pages, symbols), strict=strict)
-    chosen = mark_stored(last_deliveries(intake.deliveries), base_rows(vault.bars.read()))
-    return begin_run(vault, chosen.withColumn("reason", F.lit(LOAD)), settings, intake=intake).finish()
+    chosen = last_deliveries(intake.deliveries).withColumn("reason", F.lit(LOAD))
+    return begin_run(vault, chosen, settings, intake=intake).finish()
 
 
 def catch_up(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settings) -> DataFrame:
@@ -67,11 +67,10 @@ def catch_up(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settin
         interrupted.finish()
     source = tracked_rows(feed, symbols)
     paged = checkpoint(catch_up_pages(source, vault.bars.read(), settings.page_size))
-    fetched = last_deliveries(source).join(paged, ["open_time", "symbol"])
-    begin_run(vault, fetched.withColumns({"reason": F.lit(BACKFILL), "was_stored": ~F.col("is_new")}), settings).finish()
+    begin_run(vault, deliveries_for(paged.withColumn("reason", F.lit(BACKFILL)), source), settings).finish()
     return paged.groupBy("symbol", "page").agg(
         F.min("open_time").alias("start_ms"),
         F.max("open_time").alias("newest_ms"),
         F.count("*").alias("received"),
-        F.count_if("is_new").alias("added"),
+        F.count_if(~F.col("was_stored")).alias("added"),
     )

@@ -7,7 +7,7 @@ from barvault.queries import sql
 from barvault.queries.common import NOW_MS, output, scratch_vault
 from barvault.schema import BAR_COLUMNS
 from barvault.sources.tables import Tables
-from barvault.streaming.bars import GapMonitor, LatestBars, LiveRollup
+from barvault.streaming.bars import DailyBars, GapMonitor, LatestBars
 from barvault.streaming.pages import PageLogger, VaultUpdater
 from barvault.streaming.progress import RunProgress
 from barvault.streaming.replay import replay
@@ -49,7 +49,7 @@ STREAM_PAGE_INGEST_SQL = f"""
 
 def stream_rollup_1d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept current from a stream of minute bars with corrections and arbitrarily late rows."""
-    job = LiveRollup(output(spark, "daily"), ["1d"])
+    job = DailyBars(output(spark, "daily"))
     replay(job, Tables(spark, data_dir).feed_bars)
     return job.bars()
 
@@ -61,7 +61,7 @@ def stream_latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest bar of every series and how far it lags, kept current while old history streams in."""
     job = LatestBars(output(spark, "latest"))
     replay(job, Tables(spark, data_dir).feed_bars)
-    return job.table.read().select(*BAR_COLUMNS, "batch_id", (NOW_MS - F.col("open_time")).alias("lag_ms"))
+    return job.bars().select(*BAR_COLUMNS, "batch_id", (NOW_MS - F.col("open_time")).alias("lag_ms"))
 
 
 STREAM_LATEST_BAR_SQL = f"""

@@ -68,13 +68,6 @@ class Location:
         if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def new_temporary_folder(self, label: str) -> Location:
-        """Make a uniquely named folder inside this one. It is removed when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        folder.make_folder()
-        folder._file_system.deleteOnExit(folder._hadoop_path)
-        return folder
-
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._file_system.open(self._hadoop_path)
@@ -105,6 +98,21 @@ class Location:
         return self.read_table(rows.schema)
 
 
+class TemporaryFolder(Location):
+    """A uniquely named folder that this application made for itself. Nothing else is ever deleted."""
+
+    def __init__(self, parent: Location, label: str) -> None:
+        """Make the folder inside ``parent``. It goes when the application ends, unless it is discarded earlier."""
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").path)
+        self.make_folder()
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer with the options that all tables share."""
     return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **_ENCODINGS)

@@ -1,10 +1,15 @@
 """Intermediate results. They live in the cluster's shared checkpoint folder and survive lost executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.sources.location import Location
+from barvault.sources.location import Location, TemporaryFolder
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -22,8 +27,19 @@ def shared_folder(spark: SparkSession) -> Location:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, empty shared folder that lasts until the application ends."""
-    return shared_folder(spark).new_temporary_folder(label)
+    """A new, empty shared folder that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    folder = TemporaryFolder(shared_folder(spark), label)
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.discard)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made in a block at its end, so that a long-lived job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,18 +1,17 @@
 """Streaming jobs that consume typed deliveries."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from barvault.functions.intervals import check_derived
+from barvault.functions.intervals import bucket_start
 from barvault.functions.times import MINUTE_MS
+from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import base_rows
+from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import holes_between, merge_runs, presence_masks, stretches
-from barvault.plans.refresh import refresh_buckets
-from barvault.schema import DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
-from barvault.sources.archive import BarArchive
-from barvault.sources.bookkeeping import SnapshotTable
+from barvault.operators.rollup import bucket_totals, drop_incomplete
+from barvault.schema import BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
 from barvault.sources.location import Location
 from barvault.sources.partitions import matching_partitions, replace_partitions
 from barvault.streaming.job import StreamJob
@@ -23,38 +22,50 @@ class LatestBars(StreamJob):
 
     output_mode = "complete"
 
-    def __init__(self, home: Location) -> None:
-        super().__init__(home)
-        self.table = SnapshotTable(home / "latest", DELIVERY_SCHEMA)
-
     def prepare(self, *streams: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*DELIVERY_SCHEMA.names), F.struct("open_time", *DELIVERY_ORDER))
         return super().prepare(*streams).groupBy(*SERIES).agg(newest.alias("bar")).select("bar.*")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.table.replace(batch)
+        replace_partitions(batch, self.home / "latest", ["interval"])
+
+    def bars(self) -> DataFrame:
+        """The newest delivery of each series as it stands."""
+        return (self.home / "latest").read_table(DELIVERY_SCHEMA).fillna("", ["interval"])
 
 
-class LiveRollup(StreamJob):
-    """Keeps derived bars current under corrections.
+class DailyBars(StreamJob):
+    """Keeps daily bars current under corrections.
 
-    A correction can lower a high, which no running aggregate can undo. So the last version of every minute
-    is kept, and the buckets that a micro-batch touches are computed again from them.
+    A correction can lower a high, which no running aggregate can undo. So minutes are appended to a log, and the
+    days that a micro-batch touches are computed again from it. Both tables are split by month: the log is never
+    rewritten, and only touched months are read.
     """
 
-    def __init__(self, home: Location, intervals: Iterable[str]) -> None:
+    def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self.intervals = check_derived(intervals)
-        self.archive = BarArchive(home / "bars")
+        self._minutes, self._days = home / "minutes", home / "days"
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        minutes = base_rows(batch)
-        if BarArchive(self.archive.location, keeps_delivery_order=True).upsert(minutes):
-            refresh_buckets(self.archive, minutes, self.intervals, withdraw=True)
+        month, day, day_key = bucket_start("open_time", "1mo"), bucket_start("open_time", "1d"), ["day", "symbol"]
+        arrived = base_rows(batch).withColumns({"month": month, "load": F.lit(epoch)})
+        replace_partitions(arrived.hint("rebalance", "month"), self._minutes, ["month", "load"])
+
+        touched = broadcast_if_small(arrived.select(day.alias("day"), "symbol", "month").distinct())
+
+        def touched_months(table: Location, schema: StructType) -> DataFrame:
+            rows = matching_partitions(table.read_table(record(schema, month=INTEGER)), touched.select("month"))
+            return rows.withColumn("day", day)
+
+        minutes = touched_months(self._minutes, DELIVERY_SCHEMA).join(touched, day_key, "left_semi")
+        kept = touched_months(self._days, BAR_SCHEMA).join(touched, day_key, "left_anti").drop("day")
+        # A day without a price keeps a row, which readers skip, so that no partition ever has to vanish.
+        fresh = bucket_totals(last_deliveries(minutes), ["1d"]).withColumn("month", month)
+        replace_partitions(fresh.unionByName(kept).hint("rebalance", "month"), self._days, ["month"])
 
     def bars(self) -> DataFrame:
-        """The derived bars as they stand."""
-        return self.archive.read(intervals=self.intervals)
+        """The daily bars as they stand."""
+        return drop_incomplete(self._days.read_table(BAR_SCHEMA))
 
 
 class GapMonitor(StreamJob):

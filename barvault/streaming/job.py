@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from barvault.sources.location import Location
+from barvault.sources.scratch import scratch_scope
 
 
 class StreamJob(ABC):
@@ -33,6 +34,10 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", (self.home / "checkpoint").path)
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
             .start()
         )
+
+    def _apply_and_tidy(self, batch: DataFrame, epoch: int) -> None:
+        with scratch_scope():
+            self.apply(batch, epoch)

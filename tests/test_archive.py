@@ -15,7 +15,7 @@ from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, STATE_SCHEMA
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.partitions import matching_partitions
-from barvault.sources.scratch import scratch_folder, shared_folder
+from barvault.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
 from tests.builders import MINUTE, at, bar, bars, data_files, feed, land, state, symbols, values
 from tests.comparison import assert_same_rows
@@ -178,6 +178,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first.path
 
 
+def test_a_scope_discards_only_its_own_scratch_folders(spark):
+    earlier = scratch_folder(spark, "test")
+    with scratch_scope():
+        inner = scratch_folder(spark, "test")
+        assert inner.exists()
+    assert [folder.exists() for folder in (earlier, inner, scratch_folder(spark, "test"))] == [True, False, True]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from barvault.schema import REQUEST_SCHEMA
 from barvault.sources.landed_pages import stream_landed_pages
-from barvault.streaming.bars import GapMonitor, LatestBars, LiveRollup
+from barvault.streaming.bars import DailyBars, GapMonitor, LatestBars
 from barvault.streaming.pages import PageLogger, VaultUpdater
 from barvault.streaming.progress import RunProgress
 from barvault.streaming.replay import replay
@@ -41,8 +41,15 @@ def test_the_vault_follows_delivery_order_rather_than_arrival_order(spark, vault
     assert values(vault.quarantine.read(), "batch_id") == [6]
 
 
+def test_a_bucket_that_loses_its_last_price_loses_its_bar(spark, vault):
+    job = VaultUpdater(vault, symbols(spark, "AAA"), ["5m", "1h"])
+    job.apply(pages(spark, {1: body([bar(0), bar(5 * MINUTE), bar(400 * DAY)])}), 0)
+    job.apply(pages(spark, {2: body([bar(0, low=None), bar(400 * DAY, low=None)])}), 1)
+    assert values(vault.bars.read(intervals=["5m", "1h"]), "interval", "open_time") == [("1h", 0), ("5m", 5 * MINUTE)]
+
+
 def test_corrections_lower_withdraw_and_restore_a_daily_bar(spark, folder):
-    job = LiveRollup(folder, ["1d"])
+    job = DailyBars(folder)
     for batch, (high, expected) in enumerate([(9.0, [9.0]), (3.0, [3.0]), (None, []), (4.0, [4.0])]):
         job.apply(feed(spark, {batch: [bar(0, high=high)]}), batch)
         assert values(job.bars(), "high") == expected
@@ -62,7 +69,7 @@ def test_old_history_never_displaces_the_newest_bar(spark, folder, instalments):
     sent = {1: [bar(DAY, close=1.0), bar(DAY, close=None)]} | {batch: [bar(batch * MINUTE)] for batch in range(2, 20)}
     job = LatestBars(folder)
     replay(job, feed(spark, sent), instalments=instalments)
-    assert values(job.table.read(), "open_time", "close") == [(DAY, None)]
+    assert values(job.bars(), "open_time", "close") == [(DAY, None)]
 
 
 def test_progress_matches_requests_and_bars_whichever_comes_first(spark, folder):
