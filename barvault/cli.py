@@ -9,13 +9,13 @@ from dataclasses import asdict, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.operators.requests import next_requests
+from barvault.location import Location
+from barvault.operators.fetching import next_requests
 from barvault.plans.refresh import rebuild_derived
 from barvault.plans.update import build_from_pages, update_from_pages
 from barvault.session import get_session
 from barvault.settings import Settings
 from barvault.sources.landed_pages import read_landed_pages, stream_landed_pages
-from barvault.sources.location import Location
 from barvault.sources.vault import Vault
 from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
 from barvault.streaming.pages import VaultUpdater

@@ -16,7 +16,7 @@ from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import is_original, with_context
 from barvault.operators.quality import median_of, neighbour_closes
-from barvault.sources.scratch import materialize
+from barvault.scratch import materialize
 
 _RADIUS_MS = 3 * MINUTE_MS
 
@@ -43,8 +43,9 @@ def bar_traits(bars: DataFrame) -> DataFrame:
     def apart(a: Column, b: Column) -> Column:
         return F.try_divide(2 * (a - b), F.abs(a) + F.abs(b))
 
-    high, low, volume, around = F.col("high"), F.col("low"), F.col("volume"), median_of(F.col("closes"))
-    turnover, bought, trades = F.col("quote_asset_volume"), F.col("taker_buy_base_asset_volume"), F.col("number_of_trades")
+    high, low, volume, trades = map(F.col, ("high", "low", "volume", "number_of_trades"))
+    turnover, bought = F.col("quote_asset_volume"), F.col("taker_buy_base_asset_volume")
+    around = median_of(F.col("closes"))
     traits = {
         "close_jump": apart(F.col("close"), around),
         "open_jump": apart(F.col("open"), around),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import HOUR_MS, floor_to
 from barvault.operators.filters import base_rows
-from barvault.sources.scratch import checkpoint
+from barvault.scratch import checkpoint
 
 _FEATURES = ("price_range", "activity")
 
@@ -39,7 +39,7 @@ def assign_regimes(bars: DataFrame, regimes: int = 4) -> DataFrame:
     if not any(spread for _, spread in moments):
         return points.withColumn("regime", F.lit(0))
 
-    scaled = [(F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in zip(_FEATURES, moments)]
+    scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(_FEATURES, moments) if spread]
     vectors = points.withColumn("features", array_to_vector(F.array(*scaled)))
     for seed in _SEEDS:
         model = KMeans(k=regimes, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(vectors)

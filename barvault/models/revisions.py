@@ -13,8 +13,9 @@ from barvault.functions.bars import bar_values, null_measures
 from barvault.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div
 from barvault.models.linear import LinearScore
 from barvault.operators.filters import base_rows
+from barvault.operators.joins import broadcast_if_small
 from barvault.schema import DELIVERY_ORDER, PRICES, REPAIR, VOLUMES
-from barvault.sources.scratch import materialize
+from barvault.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -64,9 +65,10 @@ def revision_examples(feed: DataFrame, requests: DataFrame) -> DataFrame:
         F.max("open_time").alias("batch_newest"),
         F.max("number_of_trades").alias("batch_most_trades"),
     )
+    context = requests.select("batch_id", "reason", "fetched_at_ms").join(batches, "batch_id")
     return (
         ends.select("symbol", "open_time", "first.id.batch_id", "first.bar.*", revised.alias("revised"))
-        .join(requests.select("batch_id", "reason", "fetched_at_ms").join(batches, "batch_id"), "batch_id")
+        .join(broadcast_if_small(context), "batch_id")
         .select(
             "symbol",
             "open_time",

@@ -16,7 +16,7 @@ from barvault.functions.times import MINUTE_MS
 from barvault.models.linear import LinearScore
 from barvault.operators.filters import base_rows
 from barvault.operators.ordered import context_window, is_original, with_context
-from barvault.sources.scratch import materialize
+from barvault.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -49,7 +49,8 @@ def volume_examples(bars: DataFrame) -> DataFrame:
     level = mean_of_last(_LEVEL_MINUTES)
     previous = F.max("actual").over(context_window().rangeBetween(-MINUTE_MS, -MINUTE_MS))
     departures = {name: mean_of_last(minutes) - level for name, minutes in _RECENT_MINUTES.items()}
-    volumes = base_rows(bars).where(F.col("volume") >= 0).select("symbol", "open_time", F.log1p("volume").alias("actual"))
+    traded = base_rows(bars).where(F.col("volume") >= 0)
+    volumes = traded.select("symbol", "open_time", F.log1p("volume").alias("actual"))
     return (
         with_context(volumes, before_ms=_LEVEL_MINUTES * MINUTE_MS)
         .withColumns({"previous": previous, "level": level} | departures)

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import bar_values
-from barvault.functions.times import MINUTE_MS, bounded, ceil_to, floor_div, floor_to
+from barvault.functions.times import MINUTE_MS, bounded, ceil_to, column, floor_div, floor_to
 from barvault.operators.filters import base_rows, with_year
-from barvault.operators.presence import cell_of, presence_masks, slot_bit
+from barvault.operators.joins import broadcast_if_small
+from barvault.operators.presence import cell_of, presence_masks, slot_bit, stretches
 from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PARTITION_KEY, REPAIR, SERIES
 
 # A bar's key with its most selective part first, so that sorts are decided by their prefix.
@@ -54,8 +55,8 @@ def known_at(stored: DataFrame, feed: DataFrame, requests: DataFrame, instant_ms
 
     ``source_batch_id`` names the delivery behind each bar and is null for a stored one.
     """
-    answered = requests.where(F.col("fetched_at_ms") <= instant_ms)
-    known = base_rows(feed).join(answered, "batch_id", "left_semi")
+    answered = requests.where(F.col("fetched_at_ms") <= instant_ms).select("batch_id")
+    known = base_rows(feed).join(broadcast_if_small(answered), "batch_id", "left_semi")
     delivered = last_deliveries(known).select(*BAR_COLUMNS, F.col("batch_id").alias("source_batch_id"))
     kept = base_rows(stored).join(known.select(*SORT_KEY).distinct(), SORT_KEY, "left_anti")
     return delivered.unionByName(kept, allowMissingColumns=True)
@@ -123,10 +124,9 @@ def partition_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 def short_repairs(requests: DataFrame, feed: DataFrame) -> DataFrame:
     """The base repair requests that left some minute of their window undelivered.
 
-    The minutes of a window are counted, never listed. The first missing one is either the window's first
-    minute or follows a delivered one, so only those candidates are looked at.
+    The minutes of a window are counted, never listed, so its length costs nothing.
     """
-    first, last, slot = F.col("first_slot"), F.col("last_slot"), F.col("slot")
+    first_slot, last_slot = F.col("first_slot"), F.col("last_slot")
     repairs = base_rows(requests).where(F.col("reason") == REPAIR)
     windows = repairs.select(
         "batch_id",
@@ -134,33 +134,40 @@ def short_repairs(requests: DataFrame, feed: DataFrame) -> DataFrame:
         ceil_to(bounded("start_ms"), MINUTE_MS).alias("first_slot"),
         floor_to(bounded(F.least("end_ms", "fetched_at_ms")), MINUTE_MS).alias("last_slot"),
     )
-    delivered = (
-        feed.select("batch_id", F.col("open_time").alias("slot"))
-        .where(slot == floor_to(slot, MINUTE_MS))
-        .join(windows, "batch_id")
-        .where(slot.between(first, last))
-    )
-    with_next = F.stack(F.lit(2), slot, F.lit(True), slot + MINUTE_MS, F.lit(False)).alias("slot", "came")
-    came = F.col("came")
-    outcomes = (
-        delivered.select("batch_id", with_next)
-        .groupBy("batch_id", "slot")
-        .agg(F.max(came).alias("came"))
-        .groupBy("batch_id")
-        .agg(
-            F.count_if(came).alias("delivered"),
-            F.min(slot).alias("first_delivered"),
-            F.max(F.when(came, slot)).alias("last_delivered"),
-            F.min(F.when(~came, slot)).alias("first_break"),
-        )
-    )
-    slots = floor_div(last - first, MINUTE_MS) + 1
-    summary = windows.join(outcomes, "batch_id", "left").select(
+    slots = floor_div(last_slot - first_slot, MINUTE_MS) + 1
+    first_missing = F.when(F.col("first_delivered") == first_slot, F.col("first_break")).otherwise(first_slot)
+    summary = windows.join(_delivered_slots(windows, feed), "batch_id", "left").select(
         "batch_id",
         "symbol",
         slots.alias("slots"),
         F.coalesce("delivered", F.lit(0)).alias("delivered"),
-        F.when(F.col("first_delivered") == first, F.col("first_break")).otherwise(first).alias("first_missing_ms"),
-        F.coalesce(floor_div(last - F.col("last_delivered"), MINUTE_MS), slots).alias("missing_tail"),
+        first_missing.alias("first_missing_ms"),
+        F.coalesce(floor_div(last_slot - F.col("last_delivered"), MINUTE_MS), slots).alias("missing_tail"),
     )
     return summary.where(F.col("delivered") < F.col("slots"))
+
+
+def _delivered_slots(windows: DataFrame, feed: DataFrame) -> DataFrame:
+    """How many minutes of its window each batch delivered, their extremes, and where they first break off."""
+    first, last, minutes = F.col("first"), F.col("last"), F.col("minutes")
+    on_grid = presence_masks(feed, ["batch_id"], MINUTE_MS).where(F.col("phase") == 0)
+    within = (
+        stretches(on_grid, ["batch_id"], MINUTE_MS)
+        .join(windows, "batch_id")
+        .withColumns({"first": F.greatest(first, "first_slot"), "last": F.least(last, "last_slot")})
+        .where(first <= last)
+    )
+    # The minute after a stretch is a break unless another stretch begins there.
+    edges = F.stack(F.lit(2), first, floor_div(last - first, MINUTE_MS) + 1, last + MINUTE_MS, column(0))
+    return (
+        within.select("batch_id", edges.alias("edge", "minutes"))
+        .groupBy("batch_id", "edge")
+        .agg(F.sum(minutes).alias("minutes"))
+        .groupBy("batch_id")
+        .agg(
+            F.sum(minutes).alias("delivered"),
+            F.min("edge").alias("first_delivered"),
+            (F.max("edge") - MINUTE_MS).alias("last_delivered"),
+            F.min(F.when(minutes == 0, F.col("edge"))).alias("first_break"),
+        )
+    )

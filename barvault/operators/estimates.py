@@ -45,9 +45,9 @@ def distinct_bars_fetched(feed: DataFrame, requests: DataFrame) -> DataFrame:
     days = requests.select("batch_id", utc_date("fetched_at_ms").alias("day"))
     return (
         base_rows(feed)
-        .join(days, "batch_id")
-        .groupBy("day", "symbol")
+        .groupBy("batch_id", "symbol")
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("open_time", _SKETCH_BITS).alias("sketch"))
+        .join(days, "batch_id")
         .withColumn("fetch_day", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
         .groupBy("symbol", "fetch_day")
         .agg(F.sum("rows").alias("feed_rows"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_bars"))

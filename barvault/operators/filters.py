@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barvault.functions.intervals import BASE_INTERVAL
 from barvault.functions.times import utc_year
 from barvault.operators.joins import broadcast_if_small
+from barvault.schema import REPAIR
 
 # The span of four-digit years. Bounds beyond it say nothing about year partitions.
 _CALENDAR_MS = range(-62_135_596_800_000, 253_402_300_800_000)
@@ -46,10 +47,16 @@ def between_times(bars: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     return bars.where(F.col("open_time").between(start_ms, end_ms))
 
 
-def near_touched_years(bars: DataFrame, changed: DataFrame) -> DataFrame:
-    """The base bars in, just before or just after a year in which their symbol has a changed base bar."""
-    touched = with_year(base_rows(changed)).select("symbol", "year").distinct()
+def near_repaired_years(bars: DataFrame, feed: DataFrame, requests: DataFrame) -> DataFrame:
+    """The base bars in, just before or just after a year in which a logged repair delivered a bar of their symbol."""
     year = F.col("year")
-    wanted = touched.select("symbol", F.explode(F.sequence(year - 1, year + 1)).alias("year"))
+    wanted = (
+        with_year(base_rows(feed))
+        .select("batch_id", "symbol", year)
+        .distinct()
+        .join(requests.where(F.col("reason") == REPAIR).select("batch_id"), "batch_id")
+        .select("symbol", F.explode(F.sequence(year - 1, year + 1)).alias("year"))
+        .distinct()
+    )
     selected = with_year(base_rows(bars)).join(broadcast_if_small(wanted), ["symbol", "year"], "left_semi")
     return selected.select(*bars.columns)

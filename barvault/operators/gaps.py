@@ -22,7 +22,7 @@ from barvault.operators.presence import (
     stretches,
 )
 from barvault.schema import BAR_KEY, PRICES, SERIES
-from barvault.sources.scratch import checkpoint
+from barvault.scratch import checkpoint
 
 _STEPPED_SERIES = (*SERIES, "step")
 

@@ -1,25 +1,13 @@
-"""Figures that readers of the archive compute from each symbol's base bars. None of them looks ahead."""
-
-import math
-from collections.abc import Callable, Sequence
+"""Returns, daily trading figures and drawdowns of each symbol's base bars."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barvault.functions.bars import all_of
-from barvault.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_div, floor_to
+from barvault.functions.times import DAY_MS, MINUTE_MS, floor_to
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import BLOCK, by_time, context_window, is_original, with_context
 
-_PERIODS_PER_BLOCK = 24
-
-# Exponential weights span at most this many powers of ten within a chunk, far from overflowing a double.
-_CHUNK_DECADES = 100
-# A weight this many powers of ten below 1 is zero as a double.
-_UNDERFLOW_DECADES = 324
-_AVERAGE_BLOCK_MS = 32 * DAY_MS
-
 
 def with_returns(bars: DataFrame) -> DataFrame:
     """The base bars with ``day_start`` and ``log_return``, against the bar exactly one minute earlier.
@@ -59,50 +47,13 @@ def daily_stats(bars: DataFrame) -> DataFrame:
     )
 
 
-def trailing_stats(bars: DataFrame, length_ms: int = HOUR_MS) -> DataFrame:
-    """At every base bar: count, mean close, high, low and volume of the bars in the last ``length_ms``.
-
-    Spark adds up a sliding frame afresh for every row. But with time cut into periods of the frame's length,
-    a frame is the head of its own period plus the tail of the one before, and both are running aggregates.
-    So the cost per bar does not depend on how many bars a frame holds, and nothing is ever subtracted.
-    """
-    block_ms = _PERIODS_PER_BLOCK * length_ms
-    period, own_period = F.col("period"), floor_to("open_time", length_ms)
-    # Each bar appears in its own period, and in the next one as part of the tail.
-    rows = (
-        with_context(base_rows(bars).select("symbol", "open_time", "close", "high", "low", "volume"), length_ms, 0, block_ms)
-        .repartition(BLOCK, "symbol")
-        .withColumn("period", F.explode(F.array(own_period, own_period + length_ms)))
-        .where(floor_to(period, block_ms) == F.col(BLOCK))
-        .withColumns({"offset": F.col("open_time") - own_period, "is_own": period == own_period})
-    )
-    in_period = Window.partitionBy("period", BLOCK, "symbol").rowsBetween(Window.unboundedPreceding, 0)
-
-    def over_frame(aggregate: Callable[[Column], Column], value: Column) -> tuple[Column, Column]:
-        head = aggregate(F.when(F.col("is_own"), value)).over(in_period.orderBy("offset", "is_own"))
-        tail = aggregate(F.when(~F.col("is_own"), value)).over(in_period.orderBy(F.desc("offset"), F.desc("is_own")))
-        return head, tail
-
-    def added(aggregate: Callable[[Column], Column], name: str) -> Column:
-        head, tail = over_frame(aggregate, F.col(name))
-        return F.coalesce(head, F.lit(0)) + F.coalesce(tail, F.lit(0))
-
-    stats = {
-        "bars": added(F.count, "open_time"),
-        "mean_close": F.try_divide(added(F.sum, "close"), added(F.count, "close")),
-        "max_high": F.greatest(*over_frame(F.max, F.col("high"))),
-        "min_low": F.least(*over_frame(F.min, F.col("low"))),
-        "volume": added(F.sum, "volume"),
-    }
-    return rows.withColumns(stats).where("is_own").select("symbol", "open_time", *stats)
-
-
 def worst_drawdowns(bars: DataFrame) -> DataFrame:
     """Each symbol's deepest fall of the close from an earlier peak; the earliest on a tie."""
     close, time = F.col("close"), F.col("open_time")
     priced = base_rows(bars).where(close > 0).select("symbol", time, close)
-    peaked = by_time(["symbol"]).running_max(_on_decisive_days(priced), "peak", F.struct(close, (-time).alias("earliness")))
-    fall = F.struct((1 - close / F.col("peak.close")).alias("drawdown"), (-time).alias("earliness"), close, "peak")
+    earliness = (-time).alias("earliness")
+    peaked = by_time(["symbol"]).running_max(_on_decisive_days(priced), "peak", F.struct(close, earliness))
+    fall = F.struct((1 - close / F.col("peak.close")).alias("drawdown"), earliness, close, "peak")
     return (
         peaked.groupBy("symbol")
         .agg(F.max(fall).alias("worst"))
@@ -121,73 +72,13 @@ def _on_decisive_days(priced: DataFrame) -> DataFrame:
     """The bars of the days that set a new peak or, to judge by their extremes, may hold the worst fall."""
     dated = priced.withColumn("day", floor_to("open_time", DAY_MS))
     highest, lowest, peak = F.col("highest"), F.col("lowest"), F.col("peak_before")
-    history = Window.partitionBy("symbol")
+    all_days = Window.partitionBy("symbol")
+    earlier_days = all_days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     decisive = (
         dated.groupBy("day", "symbol")
         .agg(F.max("close").alias("highest"), F.min("close").alias("lowest"))
-        .withColumn("peak_before", F.max(highest).over(history.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)))
-        .withColumn("proven_fall", F.max(1 - lowest / peak).over(history))
+        .withColumn("peak_before", F.max(highest).over(earlier_days))
+        .withColumn("proven_fall", F.max(1 - lowest / peak).over(all_days))
         .where(peak.isNull() | (highest > peak) | (1 - lowest / peak == F.col("proven_fall")))
     )
     return dated.join(broadcast_if_small(decisive.select("day", "symbol")), ["day", "symbol"], "left_semi").drop("day")
-
-
-def smoothed_closes(bars: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
-    """Exponential averages ``ema_<span>`` of the close, one step per bar, through each symbol's whole history.
-
-    With ``decay = 1 - 2 / (span + 1)``, the average ``step`` bars into a chunk is ``decay ** step`` times the
-    sum of the average before the chunk and a running sum of ``(1 - decay) * close / decay ** step``. So
-    chunks are summed in parallel, and the average before each comes from one summary row per chunk.
-    """
-    if not spans or min(spans) < 2:
-        raise ValueError("spans must be at least 2")
-    decays = {f"ema_{span}": 1 - 2 / (span + 1) for span in spans}
-    chunk_size = int(_CHUNK_DECADES / -math.log10(min(decays.values())))
-    memory = math.ceil(_UNDERFLOW_DECADES / -math.log10(max(decays.values())))
-
-    close, step, place = F.col("close"), F.col("step"), F.col("place")
-    chunk_key = [BLOCK, "symbol", "chunk"]
-    terms = {name: (1 - decay) * close / F.pow(decay, step) for name, decay in decays.items()}
-    stepped = (
-        base_rows(bars)
-        .select("symbol", "open_time", close, floor_to("open_time", _AVERAGE_BLOCK_MS).alias(BLOCK))
-        .where(all_of(F.col(name).isNotNull() for name in ("close", "symbol", BLOCK)))
-        .withColumn("place", F.row_number().over(context_window()).cast("long") - 1)
-        .withColumns({"chunk": floor_div(place, chunk_size), "step": place - floor_to(place, chunk_size) + 1})
-    )
-
-    history = Window.partitionBy("symbol").orderBy(BLOCK, "chunk")
-    chunks = (
-        stepped.groupBy(*chunk_key)
-        .agg(
-            F.max(step).alias("steps"),
-            F.min_by(close, step).alias("first_close"),
-            *[(F.sum(terms[name]) * F.pow(decay, F.max(step))).alias(name) for name, decay in decays.items()],
-        )
-        .withColumns({"through": F.sum("steps").over(history), "seed": F.first("first_close").over(history)})
-    )
-    # Chunks further back than ``memory`` steps have a weight of exactly zero.
-    remembered = Window.partitionBy("symbol").orderBy("through").rangeBetween(-memory - chunk_size, -1)
-    before = F.col("through") - F.col("steps")
-
-    def average_before(name: str, decay: float) -> Column:
-        return F.aggregate(
-            "earlier",
-            F.col("seed") * F.pow(decay, before),
-            lambda average, chunk: average + chunk[name] * F.pow(decay, before - chunk["through"]),
-        )
-
-    entries = (
-        chunks.withColumn("earlier", F.collect_list(F.struct("through", *decays)).over(remembered))
-        .select(*chunk_key, F.struct(*[average_before(*item).alias(item[0]) for item in decays.items()]).alias("entry"))
-        .groupBy(BLOCK, "symbol")
-        .agg(F.map_from_entries(F.collect_list(F.struct("chunk", "entry"))).alias("entries"))
-    )
-    entry = F.col("entries")[F.col("chunk")]
-    in_chunk = Window.partitionBy(*chunk_key).orderBy(step).rowsBetween(Window.unboundedPreceding, 0)
-    averages = [((entry[name] + F.col(name)) * F.pow(decay, step)).alias(name) for name, decay in decays.items()]
-    return (
-        stepped.withColumns({name: F.sum(term).over(in_chunk) for name, term in terms.items()})
-        .join(entries, [BLOCK, "symbol"])
-        .select("symbol", "open_time", *averages)
-    )

@@ -5,23 +5,14 @@ trade count. An unsound page delivers nothing, because a source that garbles one
 on the rest. A bad price or volume only becomes null.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import all_of, count_true, total
-from barvault.functions.intervals import BASE_INTERVAL, DERIVED_INTERVALS, check_derived, each_bucket, width_ms
+from barvault.functions.intervals import BASE_INTERVAL, DERIVED_INTERVALS, each_bucket, width_ms
 from barvault.functions.klines import cell, klines_in, parse_envelope, require_integer, to_integer, to_measure
 from barvault.functions.times import column, floor_to
-from barvault.schema import (
-    DELIVERY_SCHEMA,
-    KLINE_SCHEMA,
-    MEASURES,
-    REJECTED_PAGE_SCHEMA,
-    REQUIRED_INTEGERS,
-    SERIES,
-)
+from barvault.schema import DELIVERY_SCHEMA, KLINE_SCHEMA, MEASURES, REJECTED_PAGE_SCHEMA, REQUIRED_INTEGERS, SERIES
 
 OK, EMPTY, MALFORMED, BAD_INTEGER = "ok", "empty", "malformed", "bad_integer"
 
@@ -32,7 +23,7 @@ def is_rejected() -> Column:
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``. ``pages`` may be a stream."""
+    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``."""
     body, klines = F.col("body"), F.col("klines")
 
     def has_integers(kline: Column) -> Column:
@@ -108,7 +99,7 @@ def accepted_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("verdict") == OK).select(*DELIVERY_SCHEMA.names)
 
 
-def run_totals(checked: DataFrame, intervals: Sequence[str] = DERIVED_INTERVALS) -> DataFrame:
+def run_totals(checked: DataFrame) -> DataFrame:
     """Per ``run_id``: pages used and rejected, klines received, and base plus derived rows to write.
 
     Bodies are parsed once. Each page yields a row with its counters and no time, and a row for each
@@ -125,8 +116,8 @@ def run_totals(checked: DataFrame, intervals: Sequence[str] = DERIVED_INTERVALS)
         "rows_received": F.when(ok, F.size("klines")),
     }
     marked = checked.withColumns(counters).select("run_id", "symbol", *counters, F.explode(marks).alias("time"))
-    in_buckets = marked.select("*", each_bucket("time", check_derived(intervals)))
-    once_per_page = F.col("time").isNull() & (F.col("interval") == intervals[0])
+    in_buckets = marked.select("*", each_bucket("time", DERIVED_INTERVALS))
+    once_per_page = F.col("time").isNull() & (F.col("interval") == DERIVED_INTERVALS[0])
     buckets = in_buckets.groupBy("bucket", "run_id", *SERIES).agg(
         *[F.sum(F.when(once_per_page, F.col(name))).alias(name) for name in counters]
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.sources.scratch import checkpoint
+from barvault.scratch import checkpoint
 
 # Lookup rows are a symbol and a few numbers, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -39,6 +39,14 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Dat
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
 
 
+def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Drop the rows that match none of ``keys`` if that takes no shuffle, and otherwise keep all.
+
+    This only saves work: the caller still has to join ``keys``, which should be checkpointed, later on.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if keys.count() <= max_rows else rows
+
+
 def salted_join(
     probes: DataFrame, targets: DataFrame, on: Sequence[str], probe_id: str, probes_per_salt: int = 2_000
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import DAY_MS, column, floor_to
 from barvault.operators.joins import broadcast_if_small
-from barvault.sources.scratch import checkpoint
+from barvault.scratch import checkpoint
 
 BLOCK = "_block"
 BLOCK_MS = DAY_MS

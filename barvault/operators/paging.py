@@ -29,8 +29,8 @@ from barvault.operators.presence import (
     stretches,
 )
 from barvault.schema import BAR_KEY
+from barvault.scratch import checkpoint
 from barvault.settings import PAGE_SIZE
-from barvault.sources.scratch import checkpoint
 
 # Send this module's task functions along with the job, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

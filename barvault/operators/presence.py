@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.times import MINUTE_MS, Operand, ceil_div, column, floor_div, floor_to
 from barvault.schema import BAR_KEY, SERIES
-from barvault.sources.scratch import checkpoint
+from barvault.scratch import checkpoint
 
 SLOTS_PER_CELL = 60
 _SLOTS_PER_BLOCK = 24 * SLOTS_PER_CELL

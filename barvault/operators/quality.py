@@ -6,13 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import all_of, any_of
-from barvault.functions.intervals import (
-    DERIVED_INTERVALS,
-    bucket_length_ms,
-    bucket_start,
-    check_derived,
-    each_bucket,
-)
+from barvault.functions.intervals import DERIVED_INTERVALS, bucket_length_ms, bucket_start, check_derived, each_bucket
 from barvault.functions.times import HOUR_MS, MINUTE_MS, floor_div, floor_to
 from barvault.operators.deliveries import SORT_KEY
 from barvault.operators.filters import base_rows

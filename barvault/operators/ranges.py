@@ -4,6 +4,7 @@ Ranges may be years long and overlap freely, so no operator pairs a range with a
 ends of a range count, a null ``end_ms`` means no end, and an inverted range is empty.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -16,17 +17,17 @@ from barvault.operators.ordered import BLOCK_MS, Ordering, as_of, by_time
 from barvault.operators.presence import spread_over
 from barvault.operators.rollup import combined
 from barvault.schema import BAR_COLUMNS, BAR_KEY, PRICES, REPAIR, SERIES
+from barvault.scratch import checkpoint
 from barvault.settings import PAGE_SIZE
-from barvault.sources.scratch import checkpoint
 
 _LARGEST_LONG = 2**63 - 1
 
 # Requests meet bars in shelves of this many consecutive bars.
 _SHELF_SIZE = 128
 
-# Node widths of the summary tree in milliseconds: single bars, then about 35 minutes, 19 hours, 25 days
-# and 2 years, below a root that is wider than any range.
-_TREE_WIDTHS = (1, 2**21, 2**26, 2**31, 2**36, 2 * FAR_FUTURE_MS)
+# The width of a node and of its parent on each level of the summary tree, in milliseconds: single bars, then
+# about 35 minutes, 19 hours, 25 days and 2 years, below a root that is wider than any range.
+_TREE_LEVELS = tuple(pairwise((1, 2**21, 2**26, 2**31, 2**36, 2 * FAR_FUTURE_MS)))
 _SUMMARY = ("bars", *PRICES, "volume", "number_of_trades")
 
 
@@ -72,40 +73,46 @@ def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     parent does not, and those all sit below the two parents at its ends: a few hundred nodes at most,
     whatever its length.
     """
-    start, end, parent, width = F.col("start_ms"), F.col("end_ms"), F.col("parent"), F.col("width")
-    levels = list(pairwise(_TREE_WIDTHS))
+    start, end = F.col("start_ms"), F.col("end_ms")
 
-    def each_level(chosen: list[tuple[int, int]]) -> Column:
-        widths = [column(size) for level in chosen for size in level]
-        return F.stack(F.lit(len(chosen)), *widths).alias("width", "parent_width")
+    def is_inside(first: str, width: str) -> Column:
+        return (F.col(first) >= start) & (F.col(first) + (F.col(width) - 1) <= end)
 
-    def merge_up(nodes: DataFrame, chosen: list[tuple[int, int]]) -> DataFrame:
-        spread = nodes.select(*BAR_KEY, *_SUMMARY, each_level(chosen))
-        grouped = spread.groupBy(floor_to("open_time", width).alias("node"), *SERIES, width, "parent_width")
-        return grouped.agg(*combined(_SUMMARY)).withColumnRenamed("node", "open_time")
-
-    def inside(first: Column, size: Column) -> Column:
-        return (first >= start) & (first + (size - 1) <= end)
-
-    leaves = bars.withColumn("bars", column(1)).select(*BAR_KEY, *_SUMMARY, each_level(levels[:1]))
-    branches = merge_up(merge_up(leaves, levels[1:2]), levels[1:])
-    tree = leaves.unionByName(branches).withColumn("parent", floor_to("open_time", "parent_width"))
-
-    end_parents = F.array_distinct(F.array(floor_to(start, "parent_width"), floor_to(end, "parent_width")))
+    parents_at_ends = F.array_distinct(F.array(floor_to(start, "parent_width"), floor_to(end, "parent_width")))
     probes = (
         ranges.withColumns({"start_ms": bounded(start), "end_ms": bounded(end)})
         .where(start <= end)
-        .select("range_id", *SERIES, start, end, each_level(levels))
-        .withColumn("parent", F.explode(end_parents))
-        .where(~inside(parent, F.col("parent_width")))
+        .select("range_id", *SERIES, start, end, _each_level(_TREE_LEVELS))
+        .withColumn("parent", F.explode(parents_at_ends))
+        .where(~is_inside("parent", "parent_width"))
+        .drop("parent_width")
     )
     summaries = (
-        salted_join(probes.drop("parent_width"), tree, ["parent", "width", *SERIES], "range_id")
-        .where(inside(F.col("open_time"), width))
+        salted_join(probes, _summary_tree(bars), ["parent", "width", *SERIES], "range_id")
+        .where(is_inside("open_time", "width"))
         .groupBy("range_id")
         .agg(*combined(_SUMMARY))
     )
-    return ranges.select("range_id").join(summaries, "range_id", "left").fillna(0, ["bars", "volume", "number_of_trades"])
+    answered = ranges.select("range_id").join(summaries, "range_id", "left")
+    return answered.fillna(0, [name for name in _SUMMARY if name not in PRICES])
+
+
+def _summary_tree(bars: DataFrame) -> DataFrame:
+    """The nodes of all levels. A node covers ``width`` from its ``open_time`` and lies below ``parent``."""
+
+    def merge_up(nodes: DataFrame, levels: Sequence[tuple[int, int]]) -> DataFrame:
+        spread = nodes.select(*BAR_KEY, *_SUMMARY, _each_level(levels))
+        grouped = spread.groupBy(floor_to("open_time", "width").alias("node"), *SERIES, "width", "parent_width")
+        return grouped.agg(*combined(_SUMMARY)).withColumnRenamed("node", "open_time")
+
+    leaves = bars.withColumn("bars", column(1)).select(*BAR_KEY, *_SUMMARY, _each_level(_TREE_LEVELS[:1]))
+    branches = merge_up(merge_up(leaves, _TREE_LEVELS[1:2]), _TREE_LEVELS[1:])
+    return leaves.unionByName(branches).withColumn("parent", floor_to("open_time", "parent_width"))
+
+
+def _each_level(levels: Sequence[tuple[int, int]]) -> Column:
+    widths = [column(width) for level in levels for width in level]
+    return F.stack(F.lit(len(levels)), *widths).alias("width", "parent_width")
 
 
 def last_closed_prices(requests: DataFrame, bars: DataFrame, instant: str = "start_ms") -> DataFrame:

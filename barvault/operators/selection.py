@@ -10,10 +10,11 @@ from pyspark.sql.types import BooleanType
 from barvault.operators.coverage import resume_points
 from barvault.operators.deliveries import SORT_KEY, last_deliveries
 from barvault.operators.filters import base_rows, tracked_rows
-from barvault.operators.joins import broadcast_if_small
+from barvault.operators.joins import broadcast_if_small, prefilter
 from barvault.operators.ordered import by_time
 from barvault.operators.presence import compare_times
 from barvault.schema import BACKFILL, DELIVERY_SCHEMA, REPAIR, TEXT, record
+from barvault.scratch import checkpoint
 from barvault.settings import Settings
 
 # A delivery that a run applies, why it does, and whether it replaces a stored bar (null if nobody looked).
@@ -51,5 +52,6 @@ def choose_bars(
 
 def deliveries_for(chosen: DataFrame, feed: DataFrame) -> DataFrame:
     """The last delivery of each chosen key, with its ``reason`` and ``was_stored``, in ``CHOICE_SCHEMA``."""
-    keys = broadcast_if_small(chosen.select(*SORT_KEY, "reason", "was_stored"))
-    return last_deliveries(feed.join(keys, SORT_KEY)).select(*CHOICE_SCHEMA.names)
+    keys = checkpoint(chosen.select(*SORT_KEY, "reason", "was_stored"))
+    latest = last_deliveries(prefilter(feed, keys.select(*SORT_KEY)))
+    return latest.join(keys, SORT_KEY).select(*CHOICE_SCHEMA.names)

@@ -13,7 +13,7 @@ from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import Ordering
 from barvault.schema import BAR_COLUMNS, DELIVERY_ORDER
-from barvault.sources.scratch import materialize
+from barvault.scratch import materialize
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_SLICE = 100_000

@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.location import Location
 from barvault.operators.coverage import audit_coverage, restore_extents
 from barvault.operators.quality import offending_bars
+from barvault.scratch import checkpoint
 from barvault.sources.bookkeeping import SnapshotTable
-from barvault.sources.location import Location
-from barvault.sources.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 

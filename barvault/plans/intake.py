@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.location import Location
 from barvault.operators import ingest
 from barvault.operators.joins import use_all_cores
 from barvault.schema import SERIES
-from barvault.sources.location import Location
+from barvault.scratch import materialize, scratch_folder
 from barvault.sources.partitions import write_partitions
-from barvault.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 

@@ -6,8 +6,8 @@ from barvault.operators.deliveries import last_deliveries, partition_changes
 from barvault.operators.filters import with_year
 from barvault.operators.joins import broadcast_if_small
 from barvault.schema import BAR_COLUMNS, PARTITION_KEY
+from barvault.scratch import checkpoint, materialize
 from barvault.sources.archive import BarArchive
-from barvault.sources.scratch import checkpoint, materialize
 
 
 def publish_changes(stored: DataFrame, feed: DataFrame, target: BarArchive) -> DataFrame:

@@ -8,8 +8,8 @@ from barvault.functions.bars import has_all_prices
 from barvault.functions.intervals import DERIVED_INTERVALS
 from barvault.operators.filters import base_rows
 from barvault.operators.rollup import drop_incomplete, partitions_behind, roll_up, touched_totals
+from barvault.scratch import materialize
 from barvault.sources.archive import BarArchive
-from barvault.sources.scratch import materialize
 
 
 def refresh_buckets(

@@ -15,8 +15,8 @@ from barvault.operators.selection import choose_bars, deliveries_for
 from barvault.plans.intake import Intake, ingest_pages
 from barvault.plans.runs import Run, RunSummary, begin_run, unfinished_run
 from barvault.schema import BACKFILL
+from barvault.scratch import checkpoint
 from barvault.settings import Settings
-from barvault.sources.scratch import checkpoint
 from barvault.sources.vault import Vault
 
 # The reason noted for bars of a first load. It moves neither the cursor nor the repair mark.

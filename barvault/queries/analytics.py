@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.operators import indicators
+from barvault.operators import averages, indicators
 from barvault.operators.correlation import correlate_returns
 from barvault.queries import sql
 from barvault.sources.tables import Tables
@@ -25,7 +25,7 @@ DAILY_TRADING_STATS_SQL = f"""
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing hour's mean close, high, low and volume at every base bar."""
-    return indicators.trailing_stats(Tables(spark, data_dir).stored_bars)
+    return averages.trailing_stats(Tables(spark, data_dir).stored_bars)
 
 
 MOVING_AVERAGES_SQL = f"""
@@ -37,7 +37,7 @@ MOVING_AVERAGES_SQL = f"""
 
 def exponential_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fast and slow exponential averages of the close, through each symbol's whole history."""
-    return indicators.smoothed_closes(Tables(spark, data_dir).stored_bars, spans=(12, 26))
+    return averages.smoothed_closes(Tables(spark, data_dir).stored_bars, spans=(12, 26))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.sources.location import Location
-from barvault.sources.scratch import scratch_folder
+from barvault.location import Location
+from barvault.scratch import scratch_folder
 from barvault.sources.vault import Vault
 
 # 2025-01-02 00:00 UTC. A fixed clock makes every query repeatable.

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barvault.operators import gaps
+from barvault.operators.fetching import next_requests
 from barvault.operators.filters import tracked_rows
 from barvault.operators.paging import plan_requests
-from barvault.operators.requests import next_requests
 from barvault.plans.audits import report_skipped
 from barvault.queries import sql
 from barvault.queries.common import NOW_MS, output

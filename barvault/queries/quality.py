@@ -37,15 +37,19 @@ def derived_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.audit_derived(Tables(spark, data_dir).stored_bars)
 
 
+_AGREEMENTS = [
+    *[f"s.{name} = e.{name}" for name in (*PRICES, "close_time", "number_of_trades")],
+    *[f"abs(s.{name} - e.{name}) <= 1e-6 * greatest(abs(s.{name}), abs(e.{name}))" for name in VOLUMES],
+]
+
 DERIVED_AUDIT_SQL = f"""
     SELECT {sql.KEY},
-        CASE WHEN s.close_time IS NULL THEN 'missing' WHEN e.close_time IS NULL THEN 'orphan' ELSE 'stale' END AS status,
+        CASE WHEN s.close_time IS NULL THEN 'missing' WHEN e.close_time IS NULL THEN 'orphan'
+            ELSE 'stale' END AS status,
         s.number_of_trades AS stored_trades, e.number_of_trades AS expected_trades
     FROM {sql.derived_bars("stored_bars")} AS e
     FULL JOIN (SELECT * FROM stored_bars WHERE "interval" IN {sql.DERIVED}) AS s USING ({sql.KEY})
-    WHERE ({" AND ".join(f"s.{name} = e.{name}" for name in (*PRICES, "close_time", "number_of_trades"))}
-        AND {" AND ".join(f"abs(s.{name} - e.{name}) <= 1e-6 * greatest(abs(s.{name}), abs(e.{name}))" for name in VOLUMES)}
-    ) IS NOT TRUE"""
+    WHERE ({" AND ".join(_AGREEMENTS)}) IS NOT TRUE"""
 
 
 def partial_buckets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from barvault.functions.intervals import width_of
 from barvault.operators import filters, ranges
 from barvault.queries import sql
-from barvault.schema import BAR_KEY, REPAIR, SERIES
+from barvault.schema import BAR_KEY, SERIES
 from barvault.sources.tables import Tables
 
 # From 2023-01-01 00:00 through 2025-01-01 00:00 UTC.
@@ -68,8 +68,7 @@ INTERVAL_WIDTH_SQL = f"""
 def touched_year_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored base bars in and next to the years that repairs have touched."""
     tables = Tables(spark, data_dir)
-    repairs = tables.feed_batches.where(F.col("reason") == REPAIR)
-    return filters.near_touched_years(tables.stored_bars, tables.feed_bars.join(repairs, "batch_id", "left_semi"))
+    return filters.near_repaired_years(tables.stored_bars, tables.feed_bars, tables.feed_batches)
 
 
 TOUCHED_YEAR_BARS_SQL = f"""

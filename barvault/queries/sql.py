@@ -46,7 +46,8 @@ def bucket(interval: str) -> str:
 
 def in_buckets(bars: str, intervals: tuple[str, ...] = DERIVED) -> str:
     """Every base row of ``bars`` once per interval, with ``target`` and ``bucket``."""
-    parts = [f"SELECT *, '{name}' AS target, {bucket(name)} AS bucket FROM {bars} WHERE {IS_BASE}" for name in intervals]
+    base = f"{bars} WHERE {IS_BASE}"
+    parts = [f"SELECT *, '{name}' AS target, {bucket(name)} AS bucket FROM {base}" for name in intervals]
     return f"({' UNION ALL '.join(parts)})"
 
 

@@ -12,11 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, SERIES, record
-from barvault.sources.location import Location
+from barvault.schema import (
+    BAR_COLUMNS,
+    BAR_KEY,
+    BAR_SCHEMA,
+    DELIVERY_ORDER,
+    DELIVERY_SCHEMA,
+    PARTITION_KEY,
+    SERIES,
+    record,
+)
 from barvault.sources.partitions import matching_partitions, replace_partitions, write_partitions
 
 

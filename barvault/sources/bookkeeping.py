@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barvault.location import Location, empty_table, parquet_writer
 from barvault.schema import TEXT, record
-from barvault.sources.location import Location, empty_table, parquet_writer
 from barvault.sources.partitions import replace_partitions
 
 

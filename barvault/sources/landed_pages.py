@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.klines import require_integer
-from barvault.sources.location import Location, source_path
+from barvault.location import Location, source_path
 
 _OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
 

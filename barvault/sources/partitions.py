@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from barvault.sources.location import Location, parquet_writer
+from barvault.location import Location, parquet_writer
 
 # Up to this many partitions are named in a scan's filter, so that no other file is opened.
 MAX_NAMED_PARTITIONS = 100_000

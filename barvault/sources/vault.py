@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from barvault.location import Location
 from barvault.schema import REJECTED_PAGE_SCHEMA, STATE_SCHEMA
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog, Journal, SnapshotTable
-from barvault.sources.location import Location
 
 
 @dataclass(frozen=True)

@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
+from barvault.location import Location, empty_table, source_path
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
 from barvault.schema import BAR_COLUMNS, BAR_SCHEMA, PARTITION_KEY, SERIES, STATE_SCHEMA, TEXT, record
-from barvault.sources.location import Location, empty_table, source_path
 
 # Send this module's task functions along with the job, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

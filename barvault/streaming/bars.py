@@ -6,13 +6,13 @@ from pyspark.sql.types import StructType
 
 from barvault.functions.intervals import bucket_start
 from barvault.functions.times import MINUTE_MS
+from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import holes_between, merge_runs, presence_masks, stretches
 from barvault.operators.rollup import bucket_totals, drop_incomplete
 from barvault.schema import BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
-from barvault.sources.location import Location
 from barvault.sources.partitions import matching_partitions, replace_partitions
 from barvault.streaming.job import StreamJob
 

@@ -5,8 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from barvault.sources.location import Location
-from barvault.sources.scratch import scratch_scope
+from barvault.location import Location
+from barvault.scratch import scratch_scope
 
 
 class StreamJob(ABC):

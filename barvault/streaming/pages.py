@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
 from barvault.functions.intervals import DERIVED_INTERVALS, check_derived
+from barvault.location import Location
 from barvault.operators.coverage import merge_coverage
 from barvault.operators.filters import tracked_rows
 from barvault.operators.ingest import EMPTY, decode_pages, is_rejected
@@ -17,7 +18,6 @@ from barvault.schema import DELIVERY_SCHEMA, REJECTED_PAGE_SCHEMA, SERIES
 from barvault.settings import clock_ms
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
-from barvault.sources.location import Location
 from barvault.sources.partitions import replace_partitions
 from barvault.sources.vault import Vault
 from barvault.streaming.job import StreamJob

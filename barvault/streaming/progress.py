@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
+from barvault.location import Location
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import cell_of, slot_bit
 from barvault.schema import INTEGER, TEXT, record
 from barvault.sources.bookkeeping import AppendLog
-from barvault.sources.location import Location
 from barvault.streaming.job import StreamJob
 
 _REQUEST = record(run_id=INTEGER, reason=TEXT, start_ms=INTEGER, end_ms=INTEGER)

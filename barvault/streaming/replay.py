@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.location import parquet_writer
 from barvault.schema import DELIVERY_ORDER
-from barvault.sources.location import parquet_writer
-from barvault.sources.scratch import scratch_folder
+from barvault.scratch import scratch_folder
 from barvault.streaming.job import StreamJob
 
 

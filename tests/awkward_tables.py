@@ -66,9 +66,10 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 def _bar(rng: random.Random, symbol: str, interval: str, time: int, idle: bool = False) -> dict:
     price = 5.0 if symbol == "007" else round(rng.gauss(100, 1) * rng.choice([1] * 40 + [2, 0, -1]), 2) + 0.0
     volume = rng.choice([0.0, -1.0, *[rng.randrange(1, 400) / 4] * 20])
-    values = [price, price + rng.choice([0, 1, 2, -3]), price - 1, price, volume]
-    values += [time + rng.choice([MINUTE - 1] * 20 + [5, 2 * MINUTE - 1]), volume * 100, 0 if idle else rng.randrange(9)]
-    values += [volume / 2, volume * 50]
+    high = price + rng.choice([0, 1, 2, -3])
+    close_time = time + rng.choice([MINUTE - 1] * 20 + [5, 2 * MINUTE - 1])
+    trades = 0 if idle else rng.randrange(9)
+    values = [price, high, price - 1, price, volume, close_time, volume * 100, trades, volume / 2, volume * 50]
     bar = dict(zip(schema.BAR_COLUMNS, [symbol, interval, time, *values]))
     return bar | {name: None for name in schema.MEASURES if rng.random() < 0.08}
 
@@ -162,7 +163,8 @@ def _ranges(rng: random.Random, stored: list[dict]) -> list[dict]:
 
 
 def _state(rng: random.Random, stored: list[dict]) -> list[dict]:
-    spring = [bar["open_time"] for bar in stored if bar["symbol"] == "AAA" and DAY < bar["open_time"] < at("2024-04-01")]
+    times = [bar["open_time"] for bar in stored if bar["symbol"] == "AAA"]
+    spring = [time for time in times if DAY < time < at("2024-04-01")]
     rows = [
         ("AAA", "1m", at("2025-01-01") + 1, rng.choice(spring), 5, 10, NOW_MS + DAY, 6),
         ("B+B =é ", "1m", at("2024-03-01") + 1, None, None, None, None, None),

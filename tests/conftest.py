@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from barvault.location import Location
 from barvault.session import get_session
-from barvault.sources.location import Location
 from barvault.sources.vault import Vault
 from tests.awkward_tables import awkward_tables, write_tables
 

@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException
 from barvault.operators.filters import between_times
 from barvault.plans.publish import publish_changes
 from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, STATE_SCHEMA
+from barvault.scratch import scratch_folder, scratch_scope, shared_folder
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.partitions import matching_partitions
-from barvault.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
 from tests.builders import MINUTE, at, bar, bars, data_files, feed, land, state, symbols, values
 from tests.comparison import assert_same_rows

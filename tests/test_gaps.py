@@ -78,7 +78,8 @@ def test_merging_coverage_twice_changes_nothing(spark):
 
 def test_the_cursor_follows_the_latest_backfill_with_bars_and_other_fields_stay(spark):
     reasons = {1: "backfill", 2: "backfill", 3: "backfill", 4: "repair", 5: "repair", 6: "other"}
-    logged = [{"batch_id": n, "symbol": "AAA", "interval": "1m", "reason": r, "fetched_at_ms": -n} for n, r in reasons.items()]
+    series = {"symbol": "AAA", "interval": "1m"}
+    logged = [series | {"batch_id": n, "reason": reason, "fetched_at_ms": -n} for n, reason in reasons.items()]
     sent = feed(spark, {1: [bar(DAY)], 2: [bar(MINUTE), bar(0)], 4: [bar(2 * DAY)], 6: [bar(3 * DAY)]})
     marks = coverage.marks_from_requests(table(spark, REQUEST_SCHEMA, logged), sent)
     moved = coverage.set_fields(state(spark, AAA={"backfill_cursor_ms": DAY, "updated_at_ms": 7}), marks)

@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from barvault.operators.averages import smoothed_closes
 from barvault.operators.correlation import correlate_returns
-from barvault.operators.indicators import smoothed_closes, worst_drawdowns
+from barvault.operators.indicators import worst_drawdowns
 from barvault.queries.analytics import RETURN_CORRELATION_SQL, exponential_averages
 from barvault.sources.tables import Tables
 from tests.builders import DAY, MINUTE, bar, bars, values
@@ -52,7 +53,7 @@ def test_correlation_does_not_depend_on_the_panels(spark, data_dir):
 
 def test_a_constant_return_correlates_with_nothing(spark):
     closes = {"DOUBLING": lambda i: 2.0**i, "UP": lambda i: 2.0 + i % 3, "down": lambda i: 1 / (2.0 + i % 3)}
-    stored = bars(spark, [bar(i * MINUTE, name, close=close(i)) for name, close in closes.items() for i in range(-15, 15)])
+    stored = bars(spark, [bar(i * MINUTE, name, close=closes[name](i)) for name in closes for i in range(-15, 15)])
     assert values(correlate_returns(stored), "symbol_a", "symbol_b", "shared", "correlation") == [
         ("DOUBLING", "UP", 29, None),
         ("DOUBLING", "down", 29, None),

@@ -6,8 +6,8 @@ import random
 import numpy as np
 import pytest
 
+from barvault.operators.fetching import next_requests
 from barvault.operators.paging import cover
-from barvault.operators.requests import next_requests
 from barvault.queries.common import NOW_MS
 from barvault.queries.gaps import gap_fetch_plan, next_fetch_requests
 from barvault.queries.maintenance import backfill_until_complete
@@ -95,7 +95,8 @@ def test_requests_cover_the_whole_repair_window_and_pass_old_holes(spark):
     stored = bars(spark, [bar(0), bar(5 * MINUTE), bar(6 * MINUTE)])
     saved = state(spark, AAA={"backfill_cursor_ms": 5 * MINUTE + 1})
     settings = Settings(now_ms=2 * DAY, repair_lookback_days=1, backfill_pages=5)
-    assert values(next_requests(symbols(spark, "AAA", "AAA"), saved, stored, settings), "reason", "start_ms", "end_ms") == [
+    requests = next_requests(symbols(spark, "AAA", "AAA"), saved, stored, settings)
+    assert values(requests, "reason", "start_ms", "end_ms") == [
         ("backfill", 7 * MINUTE, 1006 * MINUTE),
         ("backfill", 1007 * MINUTE, DAY - MINUTE),
         ("repair", DAY, DAY + 1000 * MINUTE - 1),

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barvault.operators.joins import broadcast_if_small, salted_join
+from barvault.operators.joins import broadcast_if_small, prefilter, salted_join
 from barvault.operators.ordered import Ordering, as_of, by_time
 from barvault.operators.versions import revision_rates, version_history
 from barvault.queries.deliveries import BAR_VERSION_HISTORY_SQL, REVISIONS_BY_AGE_SQL
@@ -74,6 +74,11 @@ def test_only_a_table_within_the_limit_is_broadcast(events, max_rows, strategy):
     assert joined.count() == events.count()
 
 
+@pytest.mark.parametrize(("max_rows", "kept"), [(5, 5), (4, 156)])
+def test_a_prefilter_applies_only_within_the_limit(events, max_rows, kept):
+    assert prefilter(events, events.where("key = 'quiet'").select("key"), max_rows).count() == kept
+
+
 def test_keys_with_many_deliveries_are_ordered_in_slices(spark, awkward_dir):
     tables = Tables(spark, awkward_dir)
     history = version_history(tables.stored_bars, tables.feed_bars, rows_per_slice=4)
