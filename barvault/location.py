@@ -52,11 +52,11 @@ class Location:
         """True if there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths inside this folder that match a pattern such as ``a=*/b=*``, relative to it."""
+        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

@@ -11,7 +11,7 @@ from barvault.operators import ingest
 from barvault.operators.joins import use_all_cores
 from barvault.schema import SERIES
 from barvault.scratch import materialize, scratch_folder
-from barvault.sources.partitions import write_partitions
+from barvault.sources.partitions import PartitionedTable
 
 log = logging.getLogger(__name__)
 
@@ -45,15 +45,15 @@ def ingest_pages(pages: DataFrame, output: Location | None = None, *, strict: bo
 
     output = output or scratch_folder(pages.sparkSession, "intake") / "decoded"
     decoded = ingest.decode_pages(pages)
-    write_partitions(decoded, output, ["verdict"])
-    written = output.read_table(decoded.schema)
+    table = PartitionedTable(output, decoded.schema, ["verdict"])
+    table.create(decoded)
+    written = table.read()
     begins_page = F.coalesce("pos", F.lit(0)) == 0
     counts = written.agg(F.count_if(begins_page), F.count_if(ingest.is_rejected()), F.count("pos")).first()
     intake = Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), *counts)
     if intake.pages_rejected:
         examples = sorted(row.batch_id for row in intake.rejected.select("batch_id").head(_EXAMPLES))
-        message = "rejected %d of %d pages as unsound, such as batches %s; all are in %s"
-        log.warning(message, intake.pages_rejected, intake.pages_used, examples, output.path)
+        log.warning("rejected %d of %d pages, such as batches %s", intake.pages_rejected, intake.pages_used, examples)
     return intake
 
 

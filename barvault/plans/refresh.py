@@ -23,7 +23,7 @@ def refresh_buckets(
     if not intervals:
         return 0
     changed = base_rows(changed)
-    totals = materialize(touched_totals(archive.partitions(partitions_behind(changed)), changed, intervals))
+    totals = materialize(touched_totals(archive.scan(partitions_behind(changed)), changed, intervals))
     return archive.upsert(drop_incomplete(totals), totals.where(~has_all_prices()) if withdraw else None)
 
 

@@ -1,14 +1,12 @@
 """The archive: Parquet split by symbol, interval and UTC year, each file in time order, one row per key.
 
 Keys are unique, so the calendar bounds a partition (525,600 minute bars a year) however busy its symbol is.
-Changes go through Spark's dynamic partition overwrite. That is safe against lost executors but is no
-transaction across partitions, so an archive takes one writer at a time.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
@@ -16,17 +14,8 @@ from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import (
-    BAR_COLUMNS,
-    BAR_KEY,
-    BAR_SCHEMA,
-    DELIVERY_ORDER,
-    DELIVERY_SCHEMA,
-    PARTITION_KEY,
-    SERIES,
-    record,
-)
-from barvault.sources.partitions import matching_partitions, replace_partitions, write_partitions
+from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, record
+from barvault.sources.partitions import PartitionedTable
 
 
 @dataclass(frozen=True)
@@ -44,12 +33,17 @@ class BarArchive:
     def _schema(self) -> StructType:
         return DELIVERY_SCHEMA if self.keeps_delivery_order else BAR_SCHEMA
 
-    def scan(self) -> DataFrame:
-        """All rows with their ``year``. The files are listed now, so scan again after a write."""
-        # The fixed schema keeps Spark from taking a partition named "1d" for a number.
-        rows = self.location.read_table(record(self._schema, year=IntegerType()))
-        # Spark stores an empty partition value as null, and a row without a close time is a placeholder.
-        return rows.fillna("", list(SERIES)).where(F.col("close_time").isNotNull())
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.location, record(self._schema, year=IntegerType()), PARTITION_KEY)
+
+    def scan(self, partitions: DataFrame | None = None) -> DataFrame:
+        """The rows with their ``year``: all, or those that match the partition columns of some row of ``partitions``.
+
+        The files are listed now, so scan again after a write.
+        """
+        rows = self._table.read() if partitions is None else self._table.matching(partitions)
+        return rows.where(~_is_placeholder())
 
     def read(
         self,
@@ -58,20 +52,16 @@ class BarArchive:
         years: Iterable[int] | None = None,
     ) -> DataFrame:
         """The bars of the chosen symbols, intervals and years; ``None`` chooses all."""
-        rows = self.scan() if symbols is None else self.partitions(symbols)
+        rows = self.scan(symbols)
         for name, chosen in (("interval", intervals), ("year", years)):
             if chosen is not None:
                 rows = rows.where(F.col(name).isin(list(chosen)))
         return rows.select(*BAR_COLUMNS)
 
-    def partitions(self, keys: DataFrame) -> DataFrame:
-        """``scan`` limited to the partitions that match the partition columns of some row of ``keys``."""
-        return matching_partitions(self.scan(), keys.select(*[name for name in PARTITION_KEY if name in keys.columns]))
-
     def create(self, bars: DataFrame) -> None:
         """Write bars, one per key, as a new archive. No bars give no files; an existing archive is an error."""
         rows = _by_partition(with_year(bars.select(*self._schema.names)))
-        write_partitions(_in_file_order(rows), self.location, PARTITION_KEY)
+        self._table.create(_in_file_order(rows))
 
     def upsert(self, bars: DataFrame, withdrawn: DataFrame | None = None) -> int:
         """Add bars or replace stored ones whole, and return how many rows came in, repeats included.
@@ -85,7 +75,8 @@ class BarArchive:
         if has_withdrawals:
             bars = bars.unionByName(withdrawn.select(*BAR_KEY), allowMissingColumns=True)
         if received or has_withdrawals:
-            self.write_merged(self.partitions(with_year(bars)), bars, has_withdrawals=has_withdrawals)
+            self._table.recover()
+            self.write_merged(self.scan(with_year(bars)), bars, has_withdrawals=has_withdrawals)
         return received
 
     def write_merged(self, stored: DataFrame, incoming: DataFrame, *, has_withdrawals: bool = False) -> None:
@@ -104,7 +95,7 @@ class BarArchive:
         )
         if has_withdrawals:
             merged = _without_withdrawn(merged)
-        replace_partitions(_in_file_order(merged), self.location, PARTITION_KEY)
+        self._table.replace(_in_file_order(merged))
 
 
 def _by_partition(rows: DataFrame) -> DataFrame:
@@ -115,11 +106,15 @@ def _in_file_order(rows: DataFrame) -> DataFrame:
     return rows.sortWithinPartitions(*PARTITION_KEY, "open_time")
 
 
+def _is_placeholder() -> Column:
+    return F.col("close_time").isNull()
+
+
 def _without_withdrawn(merged: DataFrame) -> DataFrame:
     """Drop the rows of withdrawn keys, which have no values.
 
     Spark replaces only partitions that it writes to, so where no bar is left those rows stay as placeholders.
     """
     bars_left = F.count("close_time").over(Window.partitionBy(*PARTITION_KEY))
-    keeps = F.col("close_time").isNotNull() | (F.col("bars_left") == 0)
+    keeps = ~_is_placeholder() | (F.col("bars_left") == 0)
     return merged.withColumn("bars_left", bars_left).where(keeps).drop("bars_left")

@@ -10,12 +10,12 @@ from pyspark.sql.types import StructType
 
 from barvault.location import Location, empty_table, parquet_writer
 from barvault.schema import TEXT, record
-from barvault.sources.partitions import replace_partitions
+from barvault.sources.partitions import PartitionedTable
 
 
 def _numbered(folder: Location) -> list[str]:
     """The numbered subfolders, newest first."""
-    return sorted((name for name in folder.names() if name.isdigit()), key=int, reverse=True)
+    return sorted((name for name in folder.glob("*") if name.isdigit()), key=int, reverse=True)
 
 
 def _next_number(folder: Location) -> str:
@@ -54,13 +54,17 @@ class AppendLog:
     location: Location
     schema: StructType
 
+    @property
+    def _table(self) -> PartitionedTable:
+        return PartitionedTable(self.location, record(self.schema, load=TEXT), ["load"])
+
     def append(self, rows: DataFrame, load: str | int) -> None:
         """Add ``rows`` under the name ``load``."""
-        replace_partitions(rows.select(*self.schema.names, F.lit(str(load)).alias("load")), self.location, ["load"])
+        self._table.replace(rows.withColumn("load", F.lit(str(load))))
 
     def read(self) -> DataFrame:
         """All rows, each with the name of its ``load``."""
-        return self.location.read_table(record(self.schema, load=TEXT))
+        return self._table.read()
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,11 @@
-"""Reading and replacing chosen partitions of a Parquet table."""
+"""Parquet tables that are read and replaced partition by partition."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barvault.location import Location, parquet_writer
 
@@ -11,29 +13,61 @@ from barvault.location import Location, parquet_writer
 MAX_NAMED_PARTITIONS = 100_000
 
 
-def matching_partitions(table: DataFrame, keys: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
-    """The rows of ``table`` in the partitions that ``keys`` lists; its columns must be partition columns.
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A table split by ``columns`` of its ``schema``. A folder that does not exist is an empty table.
 
-    Beyond ``max_named`` partitions, a semi join takes the place of the filter.
+    Changes go through Spark's dynamic partition overwrite. That is safe against lost executors but is no
+    transaction across partitions, so a table takes one writer at a time.
     """
-    fingerprint = "xxhash64({})".format(", ".join(f"`{name}`" for name in keys.columns))
-    named = keys.select(F.expr(fingerprint)).distinct().limit(max_named + 1).collect()
-    if len(named) > max_named:
-        return table.join(keys.distinct(), keys.columns, "left_semi")
-    listing = ", ".join(str(row[0]) for row in named)
-    return table.where(f"{fingerprint} IN ({listing})" if named else "false")
 
+    location: Location
+    schema: StructType
+    columns: Sequence[str]
 
-def write_partitions(rows: DataFrame, table: Location, columns: Sequence[str]) -> None:
-    """Write a new partitioned table. No rows give no files; an existing table is an error."""
-    _writer(rows, columns).save(table.path)
+    def read(self) -> DataFrame:
+        """All rows. The files are listed now, so read again after a write."""
+        # The fixed schema keeps Spark from taking a partition named "1d" for a number. An empty name comes back null.
+        return self.location.read_table(self.schema).fillna("", list(self.columns))
 
+    def matching(self, keys: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
+        """The rows of the partitions that agree with some row of ``keys`` on the partition columns that it has.
 
-def replace_partitions(rows: DataFrame, table: Location, columns: Sequence[str]) -> None:
-    """Replace the partitions that occur in ``rows`` and leave all others alone."""
-    _writer(rows, columns).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(table.path)
+        Beyond ``max_named`` partitions, a semi join takes the place of the filter.
+        """
+        if not self.location.exists():
+            return self.read()
+        names = [name for name in self.columns if name in keys.columns]
+        fingerprint = "xxhash64({})".format(", ".join(f"`{name}`" for name in names))
+        named = keys.select(F.expr(fingerprint)).distinct().limit(max_named + 1).collect()
+        if len(named) > max_named:
+            return self.read().join(keys.select(*names).distinct(), names, "left_semi")
+        listing = ", ".join(str(row[0]) for row in named)
+        return self.read().where(f"{fingerprint} IN ({listing})" if named else "false")
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table. No rows give no files; an existing table is an error."""
+        self._writer(rows).save(self.location.path)
 
-def _writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    writer = parquet_writer(rows).partitionBy(*columns)
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    def replace(self, rows: DataFrame) -> None:
+        """Replace the partitions that occur in ``rows`` and leave all others alone."""
+        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.location.path)
+
+    def recover(self) -> None:
+        """Put back what a killed ``replace`` left missing. Call it before reading rows in order to rewrite them.
+
+        Spark stages all new partitions and then, one by one, removes the old folder and moves the new one in. An
+        application that dies in between leaves a partition only in the staging folder.
+        """
+        for staging in self.location.glob(".spark-staging-*"):
+            staged = self.location / staging
+            if (staged / "_temporary").exists() or (staged / "_RECOVERED").exists():
+                continue
+            for partition in staged.glob("/".join(f"{name}=*" for name in self.columns)):
+                if not (self.location / partition).exists():
+                    (staged / partition).move_to(self.location / partition)
+            (staged / "_RECOVERED").write_text("")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = parquet_writer(rows.select(*self.schema.names)).partitionBy(*self.columns)
+        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

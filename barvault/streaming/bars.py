@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from barvault.functions.intervals import bucket_start
 from barvault.functions.times import MINUTE_MS
@@ -13,7 +12,7 @@ from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import holes_between, merge_runs, presence_masks, stretches
 from barvault.operators.rollup import bucket_totals, drop_incomplete
 from barvault.schema import BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
-from barvault.sources.partitions import matching_partitions, replace_partitions
+from barvault.sources.partitions import PartitionedTable
 from barvault.streaming.job import StreamJob
 
 
@@ -22,16 +21,20 @@ class LatestBars(StreamJob):
 
     output_mode = "complete"
 
+    def __init__(self, home: Location) -> None:
+        super().__init__(home)
+        self._latest = PartitionedTable(home / "latest", DELIVERY_SCHEMA, ["interval"])
+
     def prepare(self, *streams: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*DELIVERY_SCHEMA.names), F.struct("open_time", *DELIVERY_ORDER))
         return super().prepare(*streams).groupBy(*SERIES).agg(newest.alias("bar")).select("bar.*")
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        replace_partitions(batch, self.home / "latest", ["interval"])
+        self._latest.replace(batch)
 
     def bars(self) -> DataFrame:
         """The newest delivery of each series as it stands."""
-        return (self.home / "latest").read_table(DELIVERY_SCHEMA).fillna("", ["interval"])
+        return self._latest.read()
 
 
 class DailyBars(StreamJob):
@@ -44,28 +47,26 @@ class DailyBars(StreamJob):
 
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self._minutes, self._days = home / "minutes", home / "days"
+        log_schema = record(DELIVERY_SCHEMA, month=INTEGER, load=INTEGER)
+        self._minutes = PartitionedTable(home / "minutes", log_schema, ["month", "load"])
+        self._days = PartitionedTable(home / "days", record(BAR_SCHEMA, month=INTEGER), ["month"])
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        month, day, day_key = bucket_start("open_time", "1mo"), bucket_start("open_time", "1d"), ["day", "symbol"]
+        month, day = bucket_start("open_time", "1mo"), bucket_start("open_time", "1d")
         arrived = base_rows(batch).withColumns({"month": month, "load": F.lit(epoch)})
-        replace_partitions(arrived.hint("rebalance", "month"), self._minutes, ["month", "load"])
+        self._minutes.replace(arrived.hint("rebalance", "month"))
 
+        self._days.recover()
         touched = broadcast_if_small(arrived.select(day.alias("day"), "symbol", "month").distinct())
-
-        def touched_months(table: Location, schema: StructType) -> DataFrame:
-            rows = matching_partitions(table.read_table(record(schema, month=INTEGER)), touched.select("month"))
-            return rows.withColumn("day", day)
-
-        minutes = touched_months(self._minutes, DELIVERY_SCHEMA).join(touched, day_key, "left_semi")
-        kept = touched_months(self._days, BAR_SCHEMA).join(touched, day_key, "left_anti").drop("day")
+        minutes = self._minutes.matching(touched).withColumn("day", day).join(touched, ["day", "symbol"], "left_semi")
+        kept = self._days.matching(touched).withColumn("day", day).join(touched, ["day", "symbol"], "left_anti")
         # A day without a price keeps a row, which readers skip, so that no partition ever has to vanish.
         fresh = bucket_totals(last_deliveries(minutes), ["1d"]).withColumn("month", month)
-        replace_partitions(fresh.unionByName(kept).hint("rebalance", "month"), self._days, ["month"])
+        self._days.replace(fresh.unionByName(kept.drop("day")).hint("rebalance", "month"))
 
     def bars(self) -> DataFrame:
         """The daily bars as they stand."""
-        return drop_incomplete(self._days.read_table(BAR_SCHEMA))
+        return drop_incomplete(self._days.read().drop("month"))
 
 
 class GapMonitor(StreamJob):
@@ -75,26 +76,22 @@ class GapMonitor(StreamJob):
     last is a hole. Times within a run no longer matter, and the table grows with holes rather than bars.
     """
 
-    _SCHEMA = record(SYMBOL_SCHEMA, first=INTEGER, last=INTEGER, next_first=INTEGER)
-
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self.table = home / "holes"
+        schema = record(SYMBOL_SCHEMA, first=INTEGER, last=INTEGER, next_first=INTEGER)
+        self._runs = PartitionedTable(home / "holes", schema, ["symbol"])
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         self.add(batch)
 
     def add(self, bars: DataFrame) -> None:
         """Make the times of ``bars`` known. Only the rows of their symbols are rewritten."""
+        self._runs.recover()
         bars = base_rows(bars)
         new = stretches(presence_masks(bars, ["symbol"], MINUTE_MS), ["symbol"], MINUTE_MS)
-        known = matching_partitions(self._runs(), bars.select("symbol")).drop("next_first")
-        runs = merge_runs(known.unionByName(new), ["symbol"], MINUTE_MS)
-        replace_partitions(runs.hint("rebalance", "symbol"), self.table, ["symbol"])
+        known = self._runs.matching(bars).drop("next_first")
+        self._runs.replace(merge_runs(known.unionByName(new), ["symbol"], MINUTE_MS).hint("rebalance", "symbol"))
 
     def holes(self) -> DataFrame:
         """The open holes as ``(symbol, gap_start, gap_end, missing_bars)``."""
-        return holes_between(self._runs(), ["symbol"], MINUTE_MS)
-
-    def _runs(self) -> DataFrame:
-        return self.table.read_table(self._SCHEMA).fillna("", ["symbol"])
+        return holes_between(self._runs.read(), ["symbol"], MINUTE_MS)

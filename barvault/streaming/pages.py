@@ -18,7 +18,7 @@ from barvault.schema import DELIVERY_SCHEMA, REJECTED_PAGE_SCHEMA, SERIES
 from barvault.settings import clock_ms
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
-from barvault.sources.partitions import replace_partitions
+from barvault.sources.partitions import PartitionedTable
 from barvault.sources.vault import Vault
 from barvault.streaming.job import StreamJob
 
@@ -35,7 +35,8 @@ class PageLogger(StreamJob):
         # One write fills both tables, so that the pages are parsed once without being cached.
         decoded = decode_pages(use_all_cores(batch)).where(F.col("verdict") != EMPTY)
         place = {"table": F.when(is_rejected(), "quarantine").otherwise("log"), "load": F.lit(epoch)}
-        replace_partitions(decoded.withColumns(place), self.home / "pages", list(place))
+        placed = decoded.withColumns(place)
+        PartitionedTable(self.home / "pages", placed.schema, list(place)).replace(placed)
 
     def totals(self) -> DataFrame:
         """Per series, what the log and the quarantine hold."""

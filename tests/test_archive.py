@@ -15,7 +15,7 @@ from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, STATE_SCHEMA
 from barvault.scratch import scratch_folder, scratch_scope, shared_folder
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
-from barvault.sources.partitions import matching_partitions
+from barvault.sources.partitions import PartitionedTable
 from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
 from tests.builders import MINUTE, at, bar, bars, data_files, feed, land, state, symbols, values
 from tests.comparison import assert_same_rows
@@ -43,7 +43,7 @@ def test_a_missing_archive_is_empty_and_empty_input_writes_nothing(spark, archiv
     assert not archive.location.exists()
     assert_same_rows(archive.read(symbols(spark, "AAA"), ["1m"], [2024]), bars(spark, []))
     archive.create(bars(spark, []))
-    assert archive.location.names() == []
+    assert archive.location.glob("*") == []
     assert archive.read().isEmpty()
 
 
@@ -111,9 +111,23 @@ def test_readers_and_upserts_never_open_other_partitions(spark, archive):
     assert values(between_times(archive.scan(), NEW_YEAR, 2**63 - 1), "open_time") == [NEW_YEAR, NEW_YEAR + MINUTE]
 
 
-def test_too_many_partitions_to_name_are_joined_instead(spark, archive):
-    archive.create(bars(spark, [bar(0, symbol) for symbol in "ABCD"]))
-    assert values(matching_partitions(archive.scan(), symbols(spark, *"AABX"), max_named=2), "symbol") == ["A", "B"]
+def test_too_many_partitions_to_name_are_joined_instead(spark, folder):
+    table = PartitionedTable(folder / "table", BAR_SCHEMA, ["symbol"])
+    table.create(bars(spark, [bar(0, symbol) for symbol in "ABCD"]))
+    assert values(table.matching(symbols(spark, *"AABX"), max_named=2), "symbol") == ["A", "B"]
+
+
+def test_an_upsert_that_was_killed_while_swapping_folders_loses_nothing(spark, archive):
+    # Made up for the test: one write died with the old folder of "A b" gone, and another before it had committed.
+    archive.create(bars(spark, [bar(0, "KEPT")]))
+    staged = [bar(0, "A b"), bar(MINUTE, "A b"), bar(0, "KEPT", close=2.0)]
+    BarArchive(archive.location / ".spark-staging-1").create(bars(spark, staged))
+    BarArchive(archive.location / ".spark-staging-2").create(bars(spark, [bar(0, "PARTIAL")]))
+    (archive.location / ".spark-staging-2" / "_temporary").make_folder()
+
+    archive.upsert(bars(spark, [bar(MINUTE, "A b")]))
+    found = values(archive.read(), "symbol", "open_time", "close")
+    assert found == [("A b", 0, 1.0), ("A b", MINUTE, 1.0), ("KEPT", 0, 1.0)]
 
 
 def test_only_changed_partitions_are_published(spark, archive):
@@ -141,7 +155,7 @@ def test_labels_cannot_hide_a_year_file_or_lead_out_of_the_folder(spark, folder)
     exported = bars(spark, [bar(0, symbol) for symbol in ("..", "../up", "_x", "", "a:b", "%2e2e")])
     assert import_year_files(folder / "export").isEmpty()
     export_year_files(exported, folder / "export")
-    assert folder.names() == ["export"]
+    assert folder.glob("*") == ["export"]
     assert_same_rows(import_year_files(folder / "export").drop("path"), exported)
 
 
