@@ -1,8 +1,8 @@
 """Forecasting a symbol's next minute of volume from its earlier bars.
 
-Log volume is noisy around a level that drifts. The model takes the last hour's mean as that level and
-regresses the departure from it on how far the most recent minutes departed. Being free of scale, one model
-serves all symbols, also those it has never seen.
+Log volume is noisy around a level that drifts, and a market that has fallen idle tends to stay so. The model
+takes the mean over the last hour's active minutes as that level, and regresses the departure from it on recent
+departures and on idleness. Being free of scale, one model serves all symbols, also those it has never seen.
 """
 
 import logging
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 _LEVEL_MINUTES = 60
 _RECENT_MINUTES = {f"last_{minutes}": minutes for minutes in (1, 4, 15)}
+_FEATURES = (*_RECENT_MINUTES, "idle_level", "active_level")
 
 
 @dataclass(frozen=True)
@@ -36,26 +37,34 @@ class VolumeForecast:
 
 def volume_examples(bars: DataFrame) -> DataFrame:
     """The base bars that follow another exactly one minute later, with features from earlier bars only."""
-
-    def total_until(value: Column, age_ms: int) -> Column:
-        frame = context_window().rangeBetween(Window.unboundedPreceding, -age_ms)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0))
-
-    def mean_of_last(minutes: int) -> Column:
-        beyond_ms = minutes * MINUTE_MS + 1
-        total, count = (total_until(value, 1) - total_until(value, beyond_ms) for value in (F.col("actual"), F.lit(1)))
-        return F.try_divide(total, count)
-
-    level = mean_of_last(_LEVEL_MINUTES)
-    previous = F.max("actual").over(context_window().rangeBetween(-MINUTE_MS, -MINUTE_MS))
-    departures = {name: mean_of_last(minutes) - level for name, minutes in _RECENT_MINUTES.items()}
-    traded = base_rows(bars).where(F.col("volume") >= 0)
-    volumes = traded.select("symbol", "open_time", F.log1p("volume").alias("actual"))
+    actual, previous, level = F.col("actual"), F.col("previous"), F.col("level")
+
+    def sum_of_last(minutes: int, value: Column) -> Column:
+        """The difference of two running sums, which costs less than a sliding frame."""
+        frames = [context_window().rangeBetween(Window.unboundedPreceding, -1 - n * MINUTE_MS) for n in (0, minutes)]
+        all_earlier, too_early = (F.coalesce(F.sum(value).over(frame), F.lit(0)) for frame in frames)
+        return all_earlier - too_early
+
+    def active_mean(minutes: int) -> Column:
+        return F.try_divide(sum_of_last(minutes, actual), sum_of_last(minutes, (actual > 0).cast("int")))
+
+    traded = base_rows(bars).where(F.col("volume") >= 0).withColumn("actual", F.log1p("volume"))
+    history = {
+        "previous": F.max(actual).over(context_window().rangeBetween(-MINUTE_MS, -MINUTE_MS)),
+        "level": F.coalesce(active_mean(_LEVEL_MINUTES), F.lit(0.0)),
+        **{name: active_mean(minutes) for name, minutes in _RECENT_MINUTES.items()},
+    }
+    features = {
+        "idle_level": F.when(previous == 0, level).otherwise(0.0),
+        "active_level": F.when(previous > 0, level).otherwise(0.0),
+        **{name: F.coalesce(F.col(name) - level, F.lit(0.0)) for name in _RECENT_MINUTES},
+    }
     return (
-        with_context(volumes, before_ms=_LEVEL_MINUTES * MINUTE_MS)
-        .withColumns({"previous": previous, "level": level} | departures)
-        .where(is_original() & F.col("previous").isNotNull())
-        .select(*volumes.columns, "previous", "level", *departures)
+        with_context(traded, before_ms=_LEVEL_MINUTES * MINUTE_MS)
+        .withColumns(history)
+        .where(is_original() & previous.isNotNull())
+        .withColumns(features)
+        .select("symbol", "open_time", actual, previous, level, *_FEATURES)
     )
 
 
@@ -70,7 +79,7 @@ def forecast_volume(bars: DataFrame, split_ms: int) -> VolumeForecast:
     model = LinearScore()
     if not training.isEmpty():
         estimator = LinearRegression(solver="normal", regParam=1e-3)
-        model = LinearScore.fit(estimator, training, list(_RECENT_MINUTES), actual - level)
+        model = LinearScore.fit(estimator, training, _FEATURES, actual - level)
 
     forecast = (level + model.column()).alias("forecast")
     rows = examples.where(~is_earlier).select("symbol", "open_time", actual, "previous", forecast)

@@ -29,4 +29,4 @@ def refresh_buckets(
 
 def rebuild_derived(archive: BarArchive, intervals: Sequence[str] = DERIVED_INTERVALS) -> int:
     """Upsert the derived bars of the whole base history, as a newly added interval needs; return their number."""
-    return archive.upsert(materialize(roll_up(archive.read(), intervals)))
+    return archive.upsert(materialize(roll_up(archive.read(), intervals))) if intervals else 0

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barvault.operators.coverage import cursors_after, merge_coverage, set_fields
 from barvault.operators.selection import CHOICE_SCHEMA
 from barvault.plans.intake import Intake
-from barvault.plans.refresh import refresh_buckets
+from barvault.plans.refresh import rebuild_derived, refresh_buckets
 from barvault.schema import BACKFILL, BAR_COLUMNS, SERIES, SERIES_SCHEMA
 from barvault.settings import Settings
 from barvault.sources.bookkeeping import JournalEntry
@@ -71,7 +71,11 @@ class Run:
     def write_derived(self) -> None:
         """Recompute the buckets that hold a chosen bar. Call it after ``write_base``."""
         if not self.entry.has("derived"):
-            rows = refresh_buckets(self.vault.bars, self.chosen, self.settings.derived_intervals)
+            archive, intervals = self.vault.bars, self.settings.derived_intervals
+            if self.entry.facts("plan")["is_first_load"]:
+                rows = rebuild_derived(archive, intervals)
+            else:
+                rows = refresh_buckets(archive, self.chosen, intervals)
             self.entry.record("derived", rows=rows)
 
     def finish(self) -> RunSummary:
@@ -118,7 +122,7 @@ def begin_run(
     if intake and intake.pages_rejected:
         vault.quarantine.append(intake.rejected, f"run-{entry.number}")
     counters = {name: getattr(intake, name) if intake else 0 for name in _INTAKE_COUNTERS}
-    entry.record("plan", settings=asdict(settings), intake=counters)
+    entry.record("plan", settings=asdict(settings), intake=counters, is_first_load=not vault.bars.location.exists())
     return Run(vault, entry)
 
 

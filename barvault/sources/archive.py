@@ -10,13 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
+from barvault.functions.bars import total
 from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
 from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, record
+from barvault.scratch import checkpoint
 from barvault.sources.partitions import PartitionedTable
 
+# A year of minute bars has this many rows only with repeats, which are then reduced first in a shuffle of their own.
+MAX_INCOMING_PER_PARTITION = 1_000_000
+
 
 @dataclass(frozen=True)
 class BarArchive:
@@ -68,30 +73,33 @@ class BarArchive:
 
         If ``bars`` has ``batch_id`` and ``pos``, the last delivery of a key counts; otherwise keys must be
         unique. Stored bars with the keys of ``withdrawn`` are taken out. Only the partitions that the input
-        touches are read and written, and no input means no write. ``bars`` is read more than once.
+        touches are read and written, and no input means no write. ``bars`` is read twice.
         """
-        received = bars.count()
-        has_withdrawals = withdrawn is not None and not withdrawn.isEmpty()
-        if has_withdrawals:
+        if withdrawn is not None:
             bars = bars.unionByName(withdrawn.select(*BAR_KEY), allowMissingColumns=True)
-        if received or has_withdrawals:
-            self._table.recover()
-            self.write_merged(self.scan(with_year(bars)), bars, has_withdrawals=has_withdrawals)
+        sizes = checkpoint(with_year(bars).groupBy(*PARTITION_KEY, _is_placeholder().alias("is_withdrawn")).count())
+        received, has_withdrawals, largest = sizes.agg(
+            total(F.when(~F.col("is_withdrawn"), F.col("count"))), F.max("is_withdrawn"), F.max("count")
+        ).first()
+        if largest is None:
+            return 0
+        if largest > MAX_INCOMING_PER_PARTITION:
+            bars = last_deliveries(bars.to(DELIVERY_SCHEMA))
+        self._table.recover()
+        self.write_merged(self.scan(sizes), bars, has_withdrawals=has_withdrawals)
         return received
 
     def write_merged(self, stored: DataFrame, incoming: DataFrame, *, has_withdrawals: bool = False) -> None:
         """Replace partitions by their whole ``stored`` content, with ``year``, overlaid with ``incoming``."""
-        if set(DELIVERY_ORDER) <= set(incoming.columns):
-            incoming = last_deliveries(incoming)
-        incoming = with_year(incoming.select(*self._schema.names)).withColumn("is_incoming", F.lit(True))
-        precedence = [*(DELIVERY_ORDER if self.keeps_delivery_order else ()), "is_incoming"]
+        incoming = with_year(incoming.to(DELIVERY_SCHEMA)).withColumn("is_incoming", F.lit(True))
+        # Nulls sort last: a stored row that has no delivery on record loses to every incoming one.
+        precedence = [*DELIVERY_ORDER, "is_incoming"]
         # This window needs exactly the partitioning and order of the files: one shuffle and one sort do both.
         versions = Window.partitionBy(*PARTITION_KEY, "open_time").orderBy(*map(F.desc, precedence))
         merged = (
             _by_partition(stored.unionByName(incoming, allowMissingColumns=True))
             .withColumn("rank", F.row_number().over(versions))
             .where(F.col("rank") == 1)
-            .drop("rank", "is_incoming")
         )
         if has_withdrawals:
             merged = _without_withdrawn(merged)

@@ -69,7 +69,9 @@ def test_each_partition_is_one_file_in_time_order(spark, archive):
     assert folders == ["symbol=AAA/interval=1m/year=2024", "symbol=AAA/interval=1m/year=2025"]
 
 
-def test_the_last_delivery_replaces_a_bar_whole_and_other_partitions_stay(spark, archive):
+@pytest.mark.parametrize("max_incoming", [3, 4])
+def test_the_last_delivery_replaces_a_bar_whole_and_other_partitions_stay(spark, archive, monkeypatch, max_incoming):
+    monkeypatch.setattr("barvault.sources.archive.MAX_INCOMING_PER_PARTITION", max_incoming)
     archive.create(bars(spark, [bar(0), bar(MINUTE), bar(NEW_YEAR), bar(0, "BBB")]))
     before = data_files(archive.location.path)
     sent = feed(spark, {2: [bar(0, open=3.0), bar(0, open=4.0, close=None)], 1: [bar(2 * MINUTE), bar(0, open=2.0)]})
