@@ -23,6 +23,7 @@ def spark() -> SparkSession:
             # A zone with daylight saving and a half-hour offset shows up any dependence on local time.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
         },
     )
 

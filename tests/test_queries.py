@@ -2,6 +2,7 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,16 +11,25 @@ from tests.comparison import assert_same_rows, run_sql
 
 MODULES = [importlib.import_module(found.name) for found in pkgutil.iter_modules(queries.__path__, "barvault.queries.")]
 
-STATED = [
-    pytest.param(getattr(module, name[:-4].lower()), statement, id=name[:-4].lower())
+STATEMENTS = {
+    getattr(module, name.removesuffix("_SQL").lower()): statement
     for module in MODULES
     for name, statement in vars(module).items()
     if name.endswith("_SQL")
-]
+}
 
 
-@pytest.mark.parametrize(("query", "statement"), STATED)
-def test_query_agrees_with_its_sql(spark, data_dir, query, statement):
-    expected = run_sql(statement, data_dir)
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The coming result of each selected query. On small tables one query leaves most cores idle, so several run."""
+    selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_agrees_with_its_sql(results, data_dir, query):
+    expected = run_sql(STATEMENTS[query], data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query].result(), expected)
