@@ -16,7 +16,7 @@ from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import is_original, with_context
 from barvault.operators.quality import median_of, neighbour_closes
-from barvault.scratch import materialize
+from barvault.scratch import checkpoint, materialize
 
 _RADIUS_MS = 3 * MINUTE_MS
 
@@ -85,7 +85,7 @@ def score_bars(bars: DataFrame) -> DataFrame:
         return F.when(F.col(name).isNotNull(), F.struct(score.alias("score"), F.lit(name).alias("cause")))
 
     return (
-        traits.join(broadcast_if_small(learn_profiles(traits)), "symbol")
+        traits.join(broadcast_if_small(checkpoint(learn_profiles(traits))), "symbol")
         .withColumn("worst", F.greatest(*map(departure, _MIN_SPREADS)))
         .select("symbol", "open_time", F.coalesce("worst.score", F.lit(0.0)).alias("score"), "worst.cause")
     )

@@ -15,7 +15,7 @@ from barvault.models.linear import LinearScore
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.schema import DELIVERY_ORDER, PRICES, REPAIR, VOLUMES
-from barvault.scratch import materialize
+from barvault.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,7 @@ def revision_examples(feed: DataFrame, requests: DataFrame) -> DataFrame:
     context = requests.select("batch_id", "reason", "fetched_at_ms").join(batches, "batch_id")
     return (
         ends.select("symbol", "open_time", "first.id.batch_id", "first.bar.*", revised.alias("revised"))
-        .join(broadcast_if_small(context), "batch_id")
+        .join(broadcast_if_small(checkpoint(context)), "batch_id")
         .select(
             "symbol",
             "open_time",

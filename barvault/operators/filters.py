@@ -7,6 +7,7 @@ from barvault.functions.intervals import BASE_INTERVAL
 from barvault.functions.times import utc_year
 from barvault.operators.joins import broadcast_if_small
 from barvault.schema import REPAIR
+from barvault.scratch import checkpoint
 
 # The span of four-digit years. Bounds beyond it say nothing about year partitions.
 _CALENDAR_MS = range(-62_135_596_800_000, 253_402_300_800_000)
@@ -58,5 +59,5 @@ def near_repaired_years(bars: DataFrame, feed: DataFrame, requests: DataFrame) -
         .select("symbol", F.explode(F.sequence(year - 1, year + 1)).alias("year"))
         .distinct()
     )
-    selected = with_year(base_rows(bars)).join(broadcast_if_small(wanted), ["symbol", "year"], "left_semi")
-    return selected.select(*bars.columns)
+    years = broadcast_if_small(checkpoint(wanted))
+    return with_year(base_rows(bars)).join(years, ["symbol", "year"], "left_semi").select(*bars.columns)

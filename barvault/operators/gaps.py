@@ -98,7 +98,7 @@ def confirmed_gaps(stored: DataFrame, feed: DataFrame) -> DataFrame:
     sides = holes.select(*hole, F.explode(F.array(F.col("gap_start") - MINUTE_MS, "gap_end")).alias("open_time"))
     return (
         base_rows(feed)
-        .join(broadcast_if_small(sides), ["open_time", "symbol"])
+        .join(broadcast_if_small(checkpoint(sides)), ["open_time", "symbol"])
         .groupBy(*hole, "batch_id")
         .agg((F.min("open_time") < F.max("open_time")).alias("has_both_sides"))
         .where("has_both_sides")
@@ -128,13 +128,13 @@ def completeness_by_month(stored: DataFrame, feed: DataFrame) -> DataFrame:
     cell, first, last = F.col("cell"), F.col("first"), F.col("last")
     kept = checkpoint(minute_masks(base_rows(stored)))
     extents = stretches(kept, ["symbol"], MINUTE_MS).groupBy("symbol")
-    spans = broadcast_if_small(extents.agg(F.min(first).alias("first"), F.max(last).alias("last")))
+    spans = checkpoint(extents.agg(F.min(first).alias("first"), F.max(last).alias("last")))
 
     hours = (
         kept.unionByName(minute_masks(base_rows(feed)).withColumnRenamed("mask", "fed"), allowMissingColumns=True)
         .groupBy("cell", "symbol")
         .agg(total("mask").alias("kept"), total("fed").alias("fed"))
-        .join(spans, "symbol")
+        .join(broadcast_if_small(spans), "symbol")
         .where(cell.between(cell_of(first, MINUTE_MS), last))
     )
     # In two's complement, minus a bit sets that bit and all higher ones; -1 sets every bit.

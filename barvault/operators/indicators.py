@@ -7,6 +7,7 @@ from barvault.functions.times import DAY_MS, MINUTE_MS, floor_to
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import BLOCK, by_time, context_window, is_original, with_context
+from barvault.scratch import checkpoint
 
 
 def with_returns(bars: DataFrame) -> DataFrame:
@@ -80,5 +81,6 @@ def _on_decisive_days(priced: DataFrame) -> DataFrame:
         .withColumn("peak_before", F.max(highest).over(earlier_days))
         .withColumn("proven_fall", F.max(1 - lowest / peak).over(all_days))
         .where(peak.isNull() | (highest > peak) | (1 - lowest / peak == F.col("proven_fall")))
+        .select("day", "symbol")
     )
-    return dated.join(broadcast_if_small(decisive.select("day", "symbol")), ["day", "symbol"], "left_semi").drop("day")
+    return dated.join(broadcast_if_small(checkpoint(decisive)), ["day", "symbol"], "left_semi").drop("day")

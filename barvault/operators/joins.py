@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barvault.scratch import checkpoint
 
 # Lookup rows are a symbol and a few numbers, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -30,12 +29,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table and mark it for broadcast if its measured size allows.
+    """Count a narrow table, which should be cheap or checkpointed, and mark it for broadcast if its size allows.
 
     The optimizer overestimates aggregates of big tables and would shuffle the other side before finding
     out. A table beyond the limit is left to a shuffle join, whose skew adaptive execution splits.
     """
-    lookup = checkpoint(lookup)
     return F.broadcast(lookup) if lookup.count() <= max_rows else lookup.hint("merge")
 
 

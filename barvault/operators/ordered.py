@@ -87,7 +87,7 @@ class Ordering:
     def head(self, rows: DataFrame, count: int) -> DataFrame:
         """The first ``count`` rows of each group. Blocks that begin after them are never shuffled or sorted."""
         blocked = self._blocked(rows)
-        needed = self._summary(blocked, _rows_before).where(F.col(_CARRY) < count)
+        needed = checkpoint(self._summary(blocked, _rows_before).where(F.col(_CARRY) < count))
         place = F.col(_CARRY) + F.row_number().over(self._block_window)
         placed = blocked.join(broadcast_if_small(needed), [BLOCK, *self.keys]).withColumn("_place", place)
         return placed.where(F.col("_place") <= count).select(*rows.columns)

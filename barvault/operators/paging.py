@@ -50,7 +50,7 @@ def plan_requests(
     if starts is not None:
         # Treating the minute before the start as present makes the first hole begin at the start.
         anchor = ceil_to("start_ms", MINUTE_MS) - MINUTE_MS
-        later = present.join(starts, "symbol").where(F.col("last") >= anchor).drop("start_ms")
+        later = present.join(broadcast_if_small(starts), "symbol").where(F.col("last") >= anchor).drop("start_ms")
         present = later.unionByName(starts.select("symbol", anchor.alias("first"), anchor.alias("last")))
     missing = merge_runs(present, ["symbol"], MINUTE_MS).select(
         "symbol",
@@ -78,7 +78,7 @@ def catch_up_pages(feed: DataFrame, stored: DataFrame, page_size: int = PAGE_SIZ
     pages = cover(new, page_size).withColumn("last", F.col("first") + (page_size - 1))
     return (
         numbered.withColumn("shelf", floor_to("position", page_size))
-        .join(broadcast_if_small(spread_over(pages, page_size, "shelf")), ["shelf", "symbol"])
+        .join(broadcast_if_small(checkpoint(spread_over(pages, page_size, "shelf"))), ["shelf", "symbol"])
         .where(F.col("position").between(F.col("first"), F.col("last")))
         .select(*BAR_KEY, "page", "was_stored")
     )

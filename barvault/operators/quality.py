@@ -15,6 +15,7 @@ from barvault.operators.ordered import BLOCK, context_window, is_original, with_
 from barvault.operators.presence import slot_bit
 from barvault.operators.rollup import roll_up
 from barvault.schema import BAR_KEY, BAR_VALUES, MEASURES, PRICES, SERIES, VOLUMES
+from barvault.scratch import checkpoint
 
 # Sums of doubles depend on the order of their terms, so volumes may differ by this share and still agree.
 VOLUME_TOLERANCE = 1e-6
@@ -159,7 +160,7 @@ def spiking_closes(
     is_restless = stands_out(highest, lowest) | stands_out(lowest, highest)
     restless = hours.groupBy(BLOCK, "symbol").agg(is_restless.alias("is_restless")).where("is_restless")
     return (
-        hours.join(broadcast_if_small(restless), [BLOCK, "symbol"], "left_semi")
+        hours.join(broadcast_if_small(checkpoint(restless)), [BLOCK, "symbol"], "left_semi")
         .withColumn("closes", neighbour_closes(radius_ms))
         .where(is_original(HOUR_MS))
         .select(

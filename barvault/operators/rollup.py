@@ -20,6 +20,7 @@ from barvault.functions.times import WEEK_MS, utc_year
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.schema import BAR_COLUMNS, BAR_VALUES, PARTITION_KEY, SERIES
+from barvault.scratch import checkpoint
 
 _INTRADAY = DERIVED_INTERVALS[: DERIVED_INTERVALS.index("1d")]
 
@@ -82,7 +83,7 @@ def touched_totals(bars: DataFrame, changed: DataFrame, intervals: Iterable[str]
     start = day = bucket_start("open_time", "1d")
     if set(intervals) & set(_INTRADAY):
         days = marks.select(day.alias("day"), "symbol", F.lit(True).alias("needs_detail")).distinct()
-        rows = rows.withColumn("day", day).join(broadcast_if_small(days), ["day", "symbol"], "left")
+        rows = rows.withColumn("day", day).join(broadcast_if_small(checkpoint(days)), ["day", "symbol"], "left")
         start = F.when(F.col("needs_detail"), bucket_start("open_time", intervals[0])).otherwise(day)
     partial = rows.groupBy(start.alias("start"), "symbol").agg(*combined(), is_touched)
     totals = _merge_into_buckets(partial.withColumnRenamed("start", "open_time"), intervals, is_touched)

@@ -42,7 +42,7 @@ def choose_bars(
         resume = resume_points(symbols, state, times.where(is_there_after_repair), settings.now_ms)
         missing = (
             times.where(~is_there_after_repair)
-            .join(broadcast_if_small(resume.select("symbol", "resume_ms")), "symbol")
+            .join(broadcast_if_small(checkpoint(resume.select("symbol", "resume_ms"))), "symbol")
             .where(F.col("open_time") >= F.col("resume_ms"))
         )
         oldest = by_time(["symbol"]).head(missing.drop("resume_ms"), settings.backfill_allowance)

@@ -13,7 +13,7 @@ from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import Ordering
 from barvault.schema import BAR_COLUMNS, DELIVERY_ORDER
-from barvault.scratch import materialize
+from barvault.scratch import checkpoint, materialize
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_SLICE = 100_000
@@ -72,11 +72,11 @@ def _in_delivery_order(
     rows = all_versions(stored, feed)
     whole = Ordering(SORT_KEY, DELIVERY_ORDER, block=None)
     key_hash = F.xxhash64(*SORT_KEY).alias("key_hash")
-    crowded_keys = broadcast_if_small(feed.groupBy(key_hash).count().where(F.col("count") > rows_per_slice))
+    crowded_keys = checkpoint(feed.groupBy(key_hash).count().where(F.col("count") > rows_per_slice))
     if crowded_keys.isEmpty():
         return work(rows, whole)
 
-    hashed = rows.select("*", key_hash)
+    hashed, crowded_keys = rows.select("*", key_hash), broadcast_if_small(crowded_keys)
     ordinary = hashed.join(crowded_keys, "key_hash", "left_anti")
     crowded = hashed.join(crowded_keys, "key_hash", "left_semi").dropDuplicates([*DELIVERY_ORDER, *SORT_KEY])
     sliced = _with_slices(materialize(crowded), rows_per_slice)

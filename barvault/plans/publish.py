@@ -16,13 +16,13 @@ def publish_changes(stored: DataFrame, feed: DataFrame, target: BarArchive) -> D
     Returns the inserted, updated and unchanged keys of every partition that the feed touches.
     """
     incoming = materialize(last_deliveries(feed).select(*BAR_COLUMNS))
-    touched = broadcast_if_small(with_year(incoming).select(*PARTITION_KEY).distinct())
+    touched = checkpoint(with_year(incoming).select(*PARTITION_KEY).distinct())
     changes = checkpoint(partition_changes(_within(stored, touched), incoming))
-    changed = broadcast_if_small(changes.where("changed").select(*PARTITION_KEY))
+    changed = changes.where("changed").select(*PARTITION_KEY)
     if not changed.isEmpty():
         target.write_merged(_within(stored, changed), _within(incoming, changed))
     return changes
 
 
 def _within(bars: DataFrame, partitions: DataFrame) -> DataFrame:
-    return with_year(bars).join(partitions, list(PARTITION_KEY), "left_semi")
+    return with_year(bars).join(broadcast_if_small(partitions), list(PARTITION_KEY), "left_semi")

@@ -12,6 +12,7 @@ from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import holes_between, merge_runs, presence_masks, stretches
 from barvault.operators.rollup import bucket_totals, drop_incomplete
 from barvault.schema import BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
+from barvault.scratch import checkpoint
 from barvault.sources.partitions import PartitionedTable
 from barvault.streaming.job import StreamJob
 
@@ -57,9 +58,10 @@ class DailyBars(StreamJob):
         self._minutes.replace(arrived.hint("rebalance", "month"))
 
         self._days.recover()
-        touched = broadcast_if_small(arrived.select(day.alias("day"), "symbol", "month").distinct())
-        minutes = self._minutes.matching(touched).withColumn("day", day).join(touched, ["day", "symbol"], "left_semi")
-        kept = self._days.matching(touched).withColumn("day", day).join(touched, ["day", "symbol"], "left_anti")
+        touched = checkpoint(arrived.select(day.alias("day"), "symbol", "month").distinct())
+        days = broadcast_if_small(touched)
+        minutes = self._minutes.matching(touched).withColumn("day", day).join(days, ["day", "symbol"], "left_semi")
+        kept = self._days.matching(touched).withColumn("day", day).join(days, ["day", "symbol"], "left_anti")
         # A day without a price keeps a row, which readers skip, so that no partition ever has to vanish.
         fresh = bucket_totals(last_deliveries(minutes), ["1d"]).withColumn("month", month)
         self._days.replace(fresh.unionByName(kept.drop("day")).hint("rebalance", "month"))

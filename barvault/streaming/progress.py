@@ -8,6 +8,7 @@ from barvault.location import Location
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import cell_of, slot_bit
 from barvault.schema import INTEGER, TEXT, record
+from barvault.scratch import checkpoint
 from barvault.sources.bookkeeping import AppendLog
 from barvault.streaming.job import StreamJob
 
@@ -47,20 +48,22 @@ class RunProgress(StreamJob):
     def _touched_arrivals(self, epoch: int) -> DataFrame:
         """All that ever arrived for the batches of this epoch, marked ``is_new`` if it arrived in it."""
         arrivals = self.arrivals.read().withColumn("is_new", F.col("load") == str(epoch))
-        touched = broadcast_if_small(arrivals.where("is_new").select("batch_id").distinct())
+        touched = checkpoint(arrivals.where("is_new").select("batch_id").distinct())
         # Batch ids rise with time, so their range lets Parquet statistics skip most of the log.
         lowest, highest = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        return arrivals.where(F.col("batch_id").between(lowest, highest)).join(touched, "batch_id", "left_semi")
+        nearby = arrivals.where(F.col("batch_id").between(lowest, highest))
+        return nearby.join(broadcast_if_small(touched), "batch_id", "left_semi")
 
 
 def _difference(arrivals: DataFrame) -> DataFrame:
     """The counters with the new arrivals, less the counters without them."""
     is_request, time = F.col("pos").isNull(), F.col("open_time")
     request = ["batch_id", "run_id", "reason", "asked_now"]
-    requests = broadcast_if_small(
+    requests = checkpoint(
         arrivals.where(is_request).withColumnRenamed("is_new", "asked_now").select(*request, "start_ms", "end_ms")
     )
-    matched = arrivals.where(~is_request).select("batch_id", *_DELIVERY.names, "is_new").join(requests, "batch_id")
+    deliveries = arrivals.where(~is_request).select("batch_id", *_DELIVERY.names, "is_new")
+    matched = deliveries.join(broadcast_if_small(requests), "batch_id")
 
     # Positions are counted as bits, so that copies count once and rows combine before the shuffle.
     def positions(condition: Column) -> Column:

@@ -10,6 +10,7 @@ from barvault.operators.joins import broadcast_if_small, prefilter, salted_join
 from barvault.operators.ordered import Ordering, as_of, by_time
 from barvault.operators.versions import revision_rates, version_history
 from barvault.queries.deliveries import BAR_VERSION_HISTORY_SQL, REVISIONS_BY_AGE_SQL
+from barvault.scratch import checkpoint
 from barvault.sources.tables import Tables
 from tests.builders import HOUR, plan_of, values
 from tests.comparison import assert_same_rows, run_sql
@@ -69,7 +70,7 @@ def test_a_salted_join_spreads_a_busy_key_and_loses_nothing(spark, events):
 
 @pytest.mark.parametrize(("max_rows", "strategy"), [(3, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_only_a_table_within_the_limit_is_broadcast(events, max_rows, strategy):
-    joined = events.join(broadcast_if_small(events.groupBy("key").count(), max_rows), "key")
+    joined = events.join(broadcast_if_small(checkpoint(events.groupBy("key").count()), max_rows), "key")
     assert strategy in plan_of(joined)
     assert joined.count() == events.count()
 
