@@ -9,6 +9,8 @@ _DEFAULTS = {
     # Split a skewed join even where the next step has to shuffle again because of it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more stages than Spark's default cache of 100 generated classes can hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
