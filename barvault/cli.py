@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from barvault.location import Location
 from barvault.operators.fetching import next_requests
+from barvault.plans.intake import ingest_pages
 from barvault.plans.refresh import rebuild_derived
 from barvault.plans.update import build_from_pages, update_from_pages
 from barvault.session import get_session
@@ -57,7 +58,8 @@ def _follow(vault: Vault, settings: Settings, options: argparse.Namespace) -> di
 
 def _requests(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
     """Write the requests that the fetcher should make next."""
-    requests = next_requests(_symbols(vault, options), vault.state.read(), vault.bars.read(), settings)
+    feed = ingest_pages(read_landed_pages(_location(vault, options.pages))).deliveries
+    requests = next_requests(_symbols(vault, options), vault.state.read(), vault.bars.read(), feed, settings)
     return {"requests": _location(vault, options.output).write_table(requests).count()}
 
 
@@ -110,7 +112,7 @@ _COMMANDS = {
     "update": (_update, f"{_LOADING} strict {_RATIONS}"),
     "build": (_build, f"{_LOADING} strict now-ms"),
     "follow": (_follow, f"{_LOADING} every"),
-    "requests": (_requests, f"symbols output {_RATIONS}"),
+    "requests": (_requests, f"pages symbols output {_RATIONS}"),
     "derive": (_derive, "derived-intervals"),
     "export": (_export, "folder"),
     "import": (_import, "folder state-file"),

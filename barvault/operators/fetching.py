@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.intervals import BASE_INTERVAL
-from barvault.functions.times import MINUTE_MS, column
+from barvault.functions.times import MINUTE_MS, column, floor_to
 from barvault.operators.coverage import base_series
 from barvault.operators.filters import tracked_rows
+from barvault.operators.gaps import confirmed_gaps
 from barvault.operators.paging import plan_requests
 from barvault.schema import BACKFILL, REPAIR, SERIES
 from barvault.settings import Settings
@@ -27,26 +28,37 @@ def repair_requests(symbols: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def backfill_requests(symbols: DataFrame, state: DataFrame, bars: DataFrame, settings: Settings) -> DataFrame:
-    """Each symbol's ration of requests for the oldest minutes that it lacks past its cursor.
+def backfill_requests(
+    symbols: DataFrame, state: DataFrame, stored: DataFrame, feed: DataFrame, settings: Settings
+) -> DataFrame:
+    """Each symbol's ration of requests for the oldest minutes that it lacks before the repair window.
 
-    Holes before the cursor were asked for once and not filled, so they never hold backfill up. Minutes in the
-    repair window are left to repair. Without a cursor nobody knows where the history begins, and the symbol gets
-    one request from 0 with no end.
+    A request begins one minute early and has no end. If the source has nothing for a hole, its answer then holds
+    the bars on both sides, and once ``feed`` shows that, the hole is not asked for again. A symbol that has never
+    been backfilled also gets a request from 0, because nobody knows where its history begins.
     """
-    cursor = F.coalesce("backfill_cursor_ms", column(0))
-    cursors = base_series(symbols).join(state, list(SERIES), "left").select("symbol", cursor.alias("start_ms"))
+    stored, feed = tracked_rows(stored, symbols), tracked_rows(feed, symbols)
+    skipped_by_source = confirmed_gaps(stored, feed).select(
+        "symbol", floor_to("gap_start", MINUTE_MS).alias("first"), floor_to("gap_end", MINUTE_MS).alias("last")
+    )
     until_ms, _ = settings.repair_window or (settings.now_ms, None)
-    is_new = F.col("start_ms") == 0
-    planned = plan_requests(tracked_rows(bars, symbols), until_ms, settings.page_size, starts=cursors.where(~is_new))
-    return (
-        planned.unionByName(cursors.where(is_new).withColumn("request_no", F.lit(1)), allowMissingColumns=True)
+    for_holes = (
+        plan_requests(stored, until_ms, max(settings.page_size - 1, 1), settled=skipped_by_source)
         .where(F.col("request_no") <= settings.backfill_pages)
-        .withColumns({"interval": F.lit(BASE_INTERVAL), "reason": F.lit(BACKFILL)})
+        .select("symbol", (F.col("start_ms") - MINUTE_MS).alias("start_ms"))
+    )
+    untried = base_series(symbols).join(state.where(F.col("backfill_cursor_ms") != 0), list(SERIES), "left_anti")
+    return (
+        for_holes.unionByName(untried.select("symbol", column(0).alias("start_ms")))
+        .where(F.lit(settings.backfill_pages > 0))
+        .distinct()
+        .withColumns({"interval": F.lit(BASE_INTERVAL), "reason": F.lit(BACKFILL), "end_ms": F.lit(None).cast("long")})
         .select(*_REQUEST_COLUMNS)
     )
 
 
-def next_requests(symbols: DataFrame, state: DataFrame, bars: DataFrame, settings: Settings) -> DataFrame:
-    """The repair and backfill requests of the next run; both bounds are inclusive."""
-    return repair_requests(symbols, settings).unionByName(backfill_requests(symbols, state, bars, settings))
+def next_requests(
+    symbols: DataFrame, state: DataFrame, stored: DataFrame, feed: DataFrame, settings: Settings
+) -> DataFrame:
+    """The repair and backfill requests of the next run. Both bounds are inclusive, and a null end means none."""
+    return repair_requests(symbols, settings).unionByName(backfill_requests(symbols, state, stored, feed, settings))

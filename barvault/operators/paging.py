@@ -39,19 +39,16 @@ PAGES_PER_SECTION = 512
 
 
 def plan_requests(
-    bars: DataFrame, until_ms: int, page_size: int = PAGE_SIZE, starts: DataFrame | None = None
+    bars: DataFrame, until_ms: int, page_size: int = PAGE_SIZE, settled: DataFrame | None = None
 ) -> DataFrame:
     """The fewest requests of ``page_size`` minutes that cover the minutes each symbol lacks before ``until_ms``.
 
-    A symbol is planned from its first bar on or, given ``starts``, from its ``start_ms`` there. In the result,
-    ``start_ms`` and ``end_ms`` are the first and last missing minute of a request.
+    A symbol is planned from its first bar on. Minutes in the ``(symbol, first, last)`` spans of ``settled`` do not
+    count as missing. ``start_ms`` and ``end_ms`` are the first and last missing minute of a request.
     """
     present = stretches(minute_masks(base_rows(bars)), ["symbol"], MINUTE_MS)
-    if starts is not None:
-        # Treating the minute before the start as present makes the first hole begin at the start.
-        anchor = ceil_to("start_ms", MINUTE_MS) - MINUTE_MS
-        later = present.join(broadcast_if_small(starts), "symbol").where(F.col("last") >= anchor).drop("start_ms")
-        present = later.unionByName(starts.select("symbol", anchor.alias("first"), anchor.alias("last")))
+    if settled is not None:
+        present = present.unionByName(settled)
     missing = merge_runs(present, ["symbol"], MINUTE_MS).select(
         "symbol",
         (floor_div("last", MINUTE_MS) + 1).alias("first"),

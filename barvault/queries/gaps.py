@@ -123,4 +123,5 @@ def gap_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run should ask the source for: the whole repair window, and a ration of backfill."""
     tables = Tables(spark, data_dir)
-    return next_requests(tables.tracked_symbols, tables.series_state, tables.stored_bars, Settings(now_ms=NOW_MS))
+    settings = Settings(now_ms=NOW_MS)
+    return next_requests(tables.tracked_symbols, tables.series_state, tables.stored_bars, tables.feed_bars, settings)

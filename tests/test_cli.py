@@ -33,7 +33,8 @@ def test_the_life_of_a_vault(spark, run, tmp_path):
     assert run("update", vault, settings, "--backfill-pages", 1, "--page-size", 1)["base_rows_written"] == 1
     assert [run("follow", vault, settings)["micro_batches"] for _ in range(2)] == [1, 0]
     assert run("derive", vault, "--derived-intervals", "1d") == {"derived_rows_written": 1}
-    asked = run("requests", vault, "--output", tmp_path / "requests", "--now-ms", 9 * DAY, "--symbols", "AAA", "BBB")
+    places = ("--pages", landing, "--output", tmp_path / "requests")
+    asked = run("requests", vault, *places, "--now-ms", 9 * DAY, "--symbols", "AAA", "BBB")
     assert asked == {"requests": 2 * 5 + 2 + 1}
 
     assert run("export", vault, "--folder", export) == {"files": 3}

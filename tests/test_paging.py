@@ -6,14 +6,14 @@ import random
 import numpy as np
 import pytest
 
-from barvault.operators.fetching import next_requests
+from barvault.operators.fetching import backfill_requests, repair_requests
 from barvault.operators.paging import cover
 from barvault.queries.common import NOW_MS
-from barvault.queries.gaps import gap_fetch_plan, next_fetch_requests
+from barvault.queries.gaps import UNFILLABLE_GAPS_SQL, gap_fetch_plan, next_fetch_requests
 from barvault.queries.maintenance import backfill_until_complete
 from barvault.settings import Settings
-from tests.builders import DAY, MINUTE, bar, bars, state, symbols, values
-from tests.comparison import read_frame
+from tests.builders import DAY, MINUTE, bar, bars, feed, state, symbols, values
+from tests.comparison import read_frame, run_sql
 
 
 def pages_by_loop(wanted, size):
@@ -78,27 +78,35 @@ def test_catching_up_equals_fetching_page_after_page(spark, data_dir):
     assert values(pages, *pages.columns) == expected
 
 
-def test_backfill_requests_begin_at_the_cursor(spark, data_dir):
+def test_backfill_asks_for_the_oldest_holes_that_the_source_has_not_skipped(spark, data_dir):
     cursors = read_frame(data_dir, "series_state", base_only=True).set_index("symbol")["backfill_cursor_ms"].dropna()
-    expected = []
-    for symbol, times in tracked_times(data_dir, "stored_bars").items():
-        if cursor := int(cursors.get(symbol, 0)):
-            wanted = missing_minutes(times, -(-cursor // MINUTE), (NOW_MS - 3 * DAY) // MINUTE)
-            expected += [(symbol, page[1] * MINUTE, page[2] * MINUTE) for page in pages_by_loop(wanted, 1000)[:2]]
-        else:
-            expected.append((symbol, 0, None))
+    known = tracked_times(data_dir, "stored_bars")
+    for hole in run_sql(UNFILLABLE_GAPS_SQL, data_dir).to_pylist():
+        if hole["symbol"] in known:
+            known[hole["symbol"]].update(range(hole["gap_start"], hole["gap_end"], MINUTE), [hole["gap_end"]])
+
+    expected = {(symbol, 0, None) for symbol in known if not cursors.get(symbol)}
+    for symbol, times in known.items():
+        if times:
+            wanted = missing_minutes(times, min(times) // MINUTE, (NOW_MS - 3 * DAY) // MINUTE)
+            expected |= {(symbol, (page[1] - 1) * MINUTE, None) for page in pages_by_loop(wanted, 999)[:2]}
     requests = next_fetch_requests(spark, data_dir).where("reason = 'backfill'")
-    assert values(requests, "symbol", "start_ms", "end_ms") == expected
-
-
-def test_requests_cover_the_whole_repair_window_and_pass_old_holes(spark):
-    stored = bars(spark, [bar(0), bar(5 * MINUTE), bar(6 * MINUTE)])
-    saved = state(spark, AAA={"backfill_cursor_ms": 5 * MINUTE + 1})
-    settings = Settings(now_ms=2 * DAY, repair_lookback_days=1, backfill_pages=5)
-    requests = next_requests(symbols(spark, "AAA", "AAA"), saved, stored, settings)
-    assert values(requests, "reason", "start_ms", "end_ms") == [
-        ("backfill", 7 * MINUTE, 1006 * MINUTE),
-        ("backfill", 1007 * MINUTE, DAY - MINUTE),
-        ("repair", DAY, DAY + 1000 * MINUTE - 1),
-        ("repair", DAY + 1000 * MINUTE, 2 * DAY),
-    ]
+    assert values(requests, "symbol", "start_ms", "end_ms") == sorted(expected)
+
+
+def test_a_hole_behind_the_cursor_is_asked_for_until_the_source_skips_it(spark):
+    def starts(answers):
+        stored = bars(spark, [bar(MINUTE), bar(5 * MINUTE), bar(DAY)])
+        saved = state(spark, AAA={"backfill_cursor_ms": DAY + 1})
+        settings = Settings(now_ms=9 * DAY, backfill_pages=1)
+        requests = backfill_requests(symbols(spark, "AAA"), saved, stored, feed(spark, answers), settings)
+        return values(requests, "start_ms")
+
+    assert starts({1: [bar(MINUTE)], 2: [bar(5 * MINUTE)]}) == [MINUTE]
+    assert starts({3: [bar(MINUTE), bar(5 * MINUTE)]}) == [5 * MINUTE]
+
+
+def test_repair_requests_cover_the_whole_window_in_pages(spark):
+    requests = repair_requests(symbols(spark, "AAA", "AAA"), Settings(now_ms=2 * DAY, repair_lookback_days=1))
+    cut = DAY + 1000 * MINUTE
+    assert values(requests, "reason", "start_ms", "end_ms") == [("repair", DAY, cut - 1), ("repair", cut, 2 * DAY)]
