@@ -4,16 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
+from barvault.functions.times import MINUTE_MS
 from barvault.location import Location
 from barvault.operators.joins import broadcast_if_small
-from barvault.operators.presence import cell_of, slot_bit
+from barvault.operators.presence import SLOTS_PER_CELL, cell_of, has_slot, slot_bit
 from barvault.schema import INTEGER, TEXT, record
 from barvault.scratch import checkpoint
 from barvault.sources.bookkeeping import AppendLog
 from barvault.streaming.job import StreamJob
 
-_REQUEST = record(run_id=INTEGER, reason=TEXT, start_ms=INTEGER, end_ms=INTEGER)
-_DELIVERY = record(pos=INTEGER, open_time=INTEGER)
+_REQUEST = record(batch_id=INTEGER, run_id=INTEGER, reason=TEXT, start_ms=INTEGER, end_ms=INTEGER)
+
+# Deliveries of consecutive minutes share a row: a mask of positions, and the time that position 0 would have.
+_PACKED_DELIVERIES = record(cell=INTEGER, mask=INTEGER, origin=INTEGER)
+
 _COUNTERS = record(requests=INTEGER, empty_requests=INTEGER, rows_received=INTEGER, rows_out_of_range=INTEGER)
 
 
@@ -21,23 +25,22 @@ class RunProgress(StreamJob):
     """Counts requests and delivered rows per run and reason. Start it with both streams, requests first.
 
     Either side may come first with any delay, so a stream-stream join could never drop a row from its state.
-    Instead arrivals are logged in a narrow table, and each micro-batch appends the difference that it makes to
-    the totals of the batches it touches.
+    Instead arrivals are logged in a packed table, and each micro-batch appends the difference that it makes to
+    the totals of the batches it touches. Packing also absorbs copied rows before they reach a join.
     """
 
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self.arrivals = AppendLog(home / "arrivals", record(_REQUEST, _DELIVERY, batch_id=INTEGER))
+        self.arrivals = AppendLog(home / "arrivals", record(_REQUEST, _PACKED_DELIVERIES))
         self.differences = AppendLog(home / "differences", record(_COUNTERS, run_id=INTEGER, reason=TEXT))
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         requests, deliveries = streams
-        return requests.select("batch_id", *_REQUEST.names).unionByName(
-            deliveries.select("batch_id", *_DELIVERY.names), allowMissingColumns=True
-        )
+        places = deliveries.select("batch_id", "pos", "open_time")
+        return requests.select(*_REQUEST.names).unionByName(places, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.arrivals.append(batch, epoch)
+        self.arrivals.append(_pack(batch), epoch)
         self.differences.append(_difference(self._touched_arrivals(epoch)), epoch)
 
     def totals(self) -> DataFrame:
@@ -55,31 +58,42 @@ class RunProgress(StreamJob):
         return nearby.join(broadcast_if_small(touched), "batch_id", "left_semi")
 
 
+def _pack(batch: DataFrame) -> DataFrame:
+    origin = F.col("open_time") - F.col("pos") * MINUTE_MS
+    grouped = batch.groupBy(*_REQUEST.names, cell_of("pos", 1).alias("cell"), origin.alias("origin"))
+    return grouped.agg(F.bit_or(slot_bit("pos", 1)).alias("mask"))
+
+
+def _unpack(packed: DataFrame) -> DataFrame:
+    return (
+        packed.withColumn("pos", F.explode(F.sequence("cell", F.col("cell") + (SLOTS_PER_CELL - 1))))
+        .where(has_slot("mask", "pos", 1))
+        .withColumn("open_time", F.col("origin") + F.col("pos") * MINUTE_MS)
+    )
+
+
 def _difference(arrivals: DataFrame) -> DataFrame:
     """The counters with the new arrivals, less the counters without them."""
-    is_request, time = F.col("pos").isNull(), F.col("open_time")
+    is_request, asked_now, time = F.col("mask").isNull(), F.col("asked_now"), F.col("open_time")
     request = ["batch_id", "run_id", "reason", "asked_now"]
-    requests = checkpoint(
-        arrivals.where(is_request).withColumnRenamed("is_new", "asked_now").select(*request, "start_ms", "end_ms")
-    )
-    deliveries = arrivals.where(~is_request).select("batch_id", *_DELIVERY.names, "is_new")
-    matched = deliveries.join(broadcast_if_small(requests), "batch_id")
+    requests = arrivals.where(is_request).select(*_REQUEST.names, F.col("is_new").alias("asked_now"))
+    packed = arrivals.where(~is_request).select("batch_id", *_PACKED_DELIVERIES.names, "is_new")
 
-    # Positions are counted as bits, so that copies count once and rows combine before the shuffle.
-    def positions(condition: Column) -> Column:
+    def distinct_positions(condition: Column) -> Column:
         return F.coalesce(F.bit_count(F.bit_or(F.when(condition, slot_bit("pos", 1)))), F.lit(0))
 
-    asked_now = F.col("asked_now")
     counted_before = ~asked_now & ~F.col("is_new")
     strays = (time < F.col("start_ms")) | (time > F.col("end_ms"))
-    cells = matched.groupBy(*request, cell_of("pos", 1).alias("cell")).agg(
-        positions(F.lit(True)).alias("rows"),
-        positions(counted_before).alias("rows_before"),
-        (positions(strays) - positions(strays & counted_before)).alias("new_strays"),
-    )
     rows, rows_before = total("rows"), total("rows_before")
     return (
-        cells.unionByName(requests.select(*request), allowMissingColumns=True)
+        _unpack(packed.join(requests, "batch_id"))
+        .groupBy(*request, "cell")
+        .agg(
+            distinct_positions(F.lit(True)).alias("rows"),
+            distinct_positions(counted_before).alias("rows_before"),
+            (distinct_positions(strays) - distinct_positions(strays & counted_before)).alias("new_strays"),
+        )
+        .unionByName(requests.select(*request), allowMissingColumns=True)
         .groupBy(*request)
         .agg(
             asked_now.cast("long").alias("requests"),
