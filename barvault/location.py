@@ -52,6 +52,10 @@ class Location:
         """True if there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def size(self) -> int:
+        """The number of bytes in this file."""
+        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths inside this folder that match a pattern such as ``a=*/b=*``, relative to it."""
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
@@ -90,7 +94,7 @@ class Location:
         """The Parquet table here with a fixed schema; empty if nothing has been written yet."""
         if not self.exists():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(_quoted, schema.names))
 
     def write_table(self, rows: DataFrame) -> DataFrame:
         """Write a new Parquet table here and return it as read back. An existing one is an error."""
@@ -113,6 +117,11 @@ class TemporaryFolder(Location):
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
 
 
+def _quoted(name: str) -> str:
+    """A column name in a form in which a dot is only a dot."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer with the options that all tables share."""
     return rows.write.format("parquet").options(**_NO_CHECKSUM_FILES, **_ENCODINGS)

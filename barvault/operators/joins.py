@@ -1,11 +1,11 @@
 """Join strategies for sides of unknown size and for keys that hold a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 # Lookup rows are a symbol and a few numbers, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
@@ -46,9 +46,14 @@ def prefilter(rows: DataFrame, keys: DataFrame, max_rows: int = BROADCAST_ROWS)
 
 
 def salted_join(
-    probes: DataFrame, targets: DataFrame, on: Sequence[str], probe_id: str, probes_per_salt: int = 2_000
+    probes: DataFrame,
+    targets: DataFrame,
+    on: Sequence[str],
+    probe_id: str,
+    probes_per_salt: int = 2_000,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """An inner join in which each probe matches a bounded number of targets, but many may share a key.
+    """A join in which each probe matches a bounded number of targets, but many may share a key.
 
     Such skew shows only in the output, where adaptive execution cannot see it. So the probes of a busy key
     are dealt out over as many salts as their number needs, and the key's targets are copied to each salt.
@@ -70,4 +75,4 @@ def salted_join(
 
     dealt = spread(probes, F.pmod(F.xxhash64(probe_id), salts))
     copied = spread(targets, F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return dealt.hint("merge").join(copied, keys).drop("_salt")
+    return dealt.hint("merge").join(copied, keys, how).drop("_salt")
