@@ -12,8 +12,10 @@ from barvault.llm import decontamination, language, lines, pieces, simhash
 from barvault.llm.queries import load_piece_model, read_table
 from barvault.scratch import scratch_folder, scratch_scope
 
-# Unrelated profiles have a cosine of about 0.02, so below this a text resembles no language that was learned.
-MIN_LANGUAGE_SCORE = 0.05
+# A long text has a cosine near 1 to its own language and must reach this much. A short one shows only a part of its
+# language's n-grams, so its bar is lower: the squared cosine of prose is halved at a few hundred characters.
+MIN_LANGUAGE_SCORE = 0.4
+HALF_PROFILE_CHARACTERS = 400
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language.identify_languages(docs.select(F.struct("*").alias("doc"), "text"), model)
     labelled = F.col("doc").withField("lang", F.coalesce("doc.lang", "lang_pred"))
-    return judged.where(F.col("score") >= MIN_LANGUAGE_SCORE).select(labelled.alias("doc")).select("doc.*")
+    bar = MIN_LANGUAGE_SCORE * F.sqrt(F.length("text") / (F.length("text") + HALF_PROFILE_CHARACTERS))
+    return judged.where(F.col("score") > bar).select(labelled.alias("doc")).select("doc.*")
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
