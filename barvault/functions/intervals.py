@@ -16,6 +16,7 @@ from barvault.functions.times import (
     date_start_ms,
     floor_to,
     utc_date,
+    within_cycle,
 )
 
 BASE_INTERVAL = "1m"
@@ -60,7 +61,8 @@ def bucket_start(time_ms: Operand, interval: str) -> Column:
     """The start of the bucket that holds an instant: weeks from Monday, months and years by the calendar."""
     if interval in _CALENDAR_UNITS:
         unit, _ = _CALENDAR_UNITS[interval]
-        return date_start_ms(F.trunc(utc_date(time_ms), unit))
+        near = within_cycle(time_ms)
+        return column(time_ms) - near + date_start_ms(F.trunc(utc_date(near), unit))
     if interval == "1w":
         return floor_to(column(time_ms) - _FIRST_MONDAY_MS, WEEK_MS) + _FIRST_MONDAY_MS
     return floor_to(time_ms, width_ms(interval))
@@ -68,10 +70,10 @@ def bucket_start(time_ms: Operand, interval: str) -> Column:
 
 def bucket_length_ms(start_ms: Operand = "open_time", interval: Column | str = "interval") -> Column:
     """The full length of each row's bucket, which for months and years depends on its start."""
-    length = width_of(interval)
+    length, start_ms = width_of(interval), within_cycle(start_ms)
     for label, (_, months) in _CALENDAR_UNITS.items():
         end_ms = date_start_ms(F.add_months(utc_date(start_ms), months))
-        length = F.when(column(interval) == label, end_ms - column(start_ms)).otherwise(length)
+        length = F.when(column(interval) == label, end_ms - start_ms).otherwise(length)
     return length
 
 

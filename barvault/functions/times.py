@@ -9,6 +9,9 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 
+# The calendar repeats every 400 years. Dates have only 32 bits, so far-off times are first reduced by whole cycles.
+CYCLE_MS = 146_097 * DAY_MS
+
 # Stands in for "no end". It lies beyond any calendar date and leaves room for sums and differences.
 FAR_FUTURE_MS = 2**61
 
@@ -54,8 +57,14 @@ def utc_date(time_ms: Operand) -> Column:
 
 
 def utc_year(time_ms: Operand) -> Column:
-    """The UTC calendar year of an instant."""
-    return F.year(utc_date(time_ms))
+    """The UTC calendar year of any instant."""
+    cycles = F.call_function("div", column(time_ms), column(CYCLE_MS)).cast("int")
+    return F.year(utc_date(within_cycle(time_ms))) + 400 * cycles
+
+
+def within_cycle(time_ms: Operand) -> Column:
+    """The instant less than 400 years from 1970 that has the same place in the calendar."""
+    return column(time_ms) % column(CYCLE_MS)
 
 
 def date_start_ms(date: Column | str) -> Column:

@@ -63,3 +63,11 @@ def test_default_settings():
     assert settings.derived_intervals == ("5m", "1yr")
     assert settings.repair_window == (at("2026-07-06"), at("2026-07-09"))
     assert settings.backfill_allowance == 2000
+
+
+@pytest.mark.parametrize("cycles", [-700_000, -1, 137_000, 700_000])
+def test_the_calendar_reaches_far_beyond_dates(spark, cycles):
+    shift = cycles * 146_097 * DAY
+    time = at("2024-02-29 12:00") + shift
+    found = spark.range(1).select(utc_year(time), bucket_start(time, "1mo"), bucket_start(time, "1yr")).first()
+    assert tuple(found) == (2024 + 400 * cycles, at("2024-02-01") + shift, at("2024-01-01") + shift)
