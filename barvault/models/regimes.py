@@ -1,5 +1,7 @@
 """Grouping the hours of all symbols into regimes by how far prices ranged and how busy trading was."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -9,9 +11,11 @@ from barvault.functions.times import HOUR_MS, floor_to
 from barvault.operators.filters import base_rows
 from barvault.scratch import checkpoint
 
+log = logging.getLogger(__name__)
+
 _FEATURES = ("price_range", "activity")
 
-# K-means can leave a cluster empty; it is then started again from other points.
+# K-means can leave a cluster empty or fail to converge; it is then started again from other points.
 _SEEDS = (1, 2, 3)
 
 
@@ -32,21 +36,29 @@ def hourly_points(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
-def assign_regimes(bars: DataFrame, regimes: int = 4) -> DataFrame:
-    """``hourly_points`` with a ``regime`` from k-means on standardised features, numbered by rising activity."""
+def assign_regimes(bars: DataFrame, regimes: int = 4, max_iterations: int = 100) -> DataFrame:
+    """``hourly_points`` with a ``regime`` from k-means on standardised features, numbered by rising activity.
+
+    If no start gives a converged fit in which every regime has hours, the last is used and a warning says so.
+    """
     points = checkpoint(hourly_points(bars))
     moments = points.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in _FEATURES]).first()
     if not any(spread for _, spread in moments):
+        log.warning("the hours do not differ, so all are in regime 0")
         return points.withColumn("regime", F.lit(0))
 
     scaled = [(F.col(name) - mean) / spread for name, (mean, spread) in zip(_FEATURES, moments) if spread]
     vectors = points.withColumn("features", array_to_vector(F.array(*scaled)))
     for seed in _SEEDS:
-        model = KMeans(k=regimes, seed=seed, maxIter=100, tol=2e-3, predictionCol="cluster").fit(vectors)
+        model = KMeans(k=regimes, seed=seed, maxIter=max_iterations, tol=2e-3, predictionCol="cluster").fit(vectors)
         clustered = model.transform(vectors)
         ranking = clustered.groupBy("cluster").agg(F.avg("activity").alias("activity")).collect()
-        if len(ranking) == len(model.clusterCenters()):
+        has_converged = model.summary.numIter < max_iterations
+        if len(ranking) == regimes and has_converged:
             break
+    else:
+        outcome = "converged" if has_converged else f"not converged after {max_iterations} iterations"
+        log.warning("%d of %d regimes have hours, and the fit has %s", len(ranking), regimes, outcome)
     by_activity = F.lit([row.cluster for row in sorted(ranking, key=lambda row: (row.activity, row.cluster))])
     regime = F.array_position(by_activity, F.col("cluster")) - 1
     return clustered.select(*points.columns, regime.cast("int").alias("regime"))

@@ -30,7 +30,9 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
-    """The folder that holds the sample tables in several sizes."""
+    """The folder that holds the sample tables in several sizes. Without it, only the tests that need none run."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -40,8 +42,8 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session", params=["awkward", "sample"])
-def data_dir(request: pytest.FixtureRequest, awkward_dir: str, sample_root: Path) -> str:
-    return awkward_dir if request.param == "awkward" else str(sample_root / "sf0.01")
+def data_dir(request: pytest.FixtureRequest, awkward_dir: str) -> str:
+    return awkward_dir if request.param == "awkward" else str(request.getfixturevalue("sample_root") / "sf0.01")
 
 
 @pytest.fixture

@@ -24,8 +24,8 @@ def large_dir(sample_root) -> str:
 
 
 @pytest.fixture(scope="module", params=["awkward", "large"])
-def either_dir(request, awkward_dir, large_dir) -> str:
-    return awkward_dir if request.param == "awkward" else large_dir
+def either_dir(request, awkward_dir) -> str:
+    return awkward_dir if request.param == "awkward" else request.getfixturevalue("large_dir")
 
 
 def assert_quantiles(rows, groups) -> None:
@@ -101,6 +101,20 @@ def test_a_forecast_does_not_depend_on_its_own_or_later_bars(spark):
     assert forecasts(0.0) == pytest.approx(forecasts(1e6))
 
 
+def test_the_forecast_reports_its_own_error_and_the_baseline_error(spark):
+    history = [bar(i * MINUTE, volume=float(i * 7 % 11)) for i in range(200)]
+    result = forecast_volume(bars(spark, history), split_ms=100 * MINUTE)
+    found = result.rows.toPandas()
+    expected = [((found[name] - found["actual"]) ** 2).mean() for name in ("forecast", "previous")]
+    assert [result.error, result.baseline_error] == pytest.approx(expected)
+
+
+def test_regimes_that_stay_empty_or_do_not_converge_are_reported(spark, caplog):
+    two_kinds = [bar(i * MINUTE, number_of_trades=i // 60 % 2) for i in range(360)]
+    assert set(values(assign_regimes(bars(spark, two_kinds), max_iterations=1), "regime")) == {0, 1}
+    assert "2 of 4 regimes have hours, and the fit has not converged" in caplog.text
+
+
 def test_revision_labels(spark, either_dir):
     ordered = in_delivery_order(either_dir)
     first, last = (ordered.drop_duplicates(KEY, keep=end).set_index(KEY).sort_index() for end in ("first", "last"))
