@@ -7,12 +7,12 @@ ends of a range count, a null ``end_ms`` means no end, and an inverted range is
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barvault.functions.times import FAR_FUTURE_MS, bounded, column, floor_div, floor_to
+from barvault.functions.times import DAY_MS, FAR_FUTURE_MS, bounded, column, floor_div, floor_to
 from barvault.operators.filters import base_rows
-from barvault.operators.joins import salted_join
+from barvault.operators.joins import broadcast_if_small, prefilter, salted_join
 from barvault.operators.ordered import BLOCK_MS, Ordering, as_of, by_time
 from barvault.operators.presence import spread_over
 from barvault.operators.rollup import combined
@@ -40,9 +40,11 @@ def number_bars(bars: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 def first_pages(ranges: DataFrame, bars: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The earliest ``page_size`` bars of each range, with their place ``pos`` from 0.
 
-    Counting the bars before a range's two ends turns it into a short span of positions in its series, and
-    spans of positions can be joined by equality.
+    Only the days that some page can reach are shuffled. Counting their bars before a range's two ends turns it
+    into a short span of positions, and spans of positions can be joined by equality.
     """
+    days = broadcast_if_small(checkpoint(_days_in_reach(ranges, bars, page_size)))
+    bars = bars.withColumn("day", floor_to("open_time", DAY_MS)).join(days, ["day", *SERIES], "left_semi").drop("day")
     counted = as_of(
         ranges,
         {"bars_before": bounded("start_ms") - 1, "bars_through": bounded("end_ms")},
@@ -66,12 +68,35 @@ def first_pages(ranges: DataFrame, bars: DataFrame, page_size: int = PAGE_SIZE)
     )
 
 
+def _days_in_reach(ranges: DataFrame, bars: DataFrame, page_size: int) -> DataFrame:
+    """The days that can hold a bar of some range's first page, found on one row per series and day.
+
+    A page is full at the latest ``page_size`` bars after the day on which its range starts.
+    """
+    start, end = bounded("start_ms"), bounded("end_ms")
+    asked = ranges.where(start <= end).select(*SERIES, start.alias("open_time"), end.alias("end"))
+    days = (
+        bars.select(*BAR_KEY)
+        .unionByName(asked, allowMissingColumns=True)
+        .groupBy(floor_to("open_time", DAY_MS).alias("day"), *SERIES)
+        .agg(F.count_if(F.col("end").isNull()).alias("bars"), F.max("end").alias("end"))
+    )
+    so_far, through = Window.partitionBy(*SERIES).orderBy("day"), F.col("through")
+    has_room = F.max(F.when(F.col("end").isNotNull(), through)).over(so_far) + page_size > through - F.col("bars")
+    return (
+        days.withColumn("through", F.sum("bars").over(so_far))
+        .withColumn("is_reached", has_room & (F.max("end").over(so_far) >= F.col("day")))
+        .where(F.col("is_reached") & (F.col("bars") > 0))
+        .select("day", *SERIES)
+    )
+
+
 def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     """One bar for each range, with the number of ``bars`` in it. An empty range has zeros and null prices.
 
     Bars are summarised in a tree over time. A range is the union of the nodes that lie inside it while their
     parent does not, and those all sit below the two parents at its ends: a few hundred nodes at most,
-    whatever its length.
+    whatever its length. Single bars are shuffled only if they lie below such a parent.
     """
     start, end = F.col("start_ms"), F.col("end_ms")
 
@@ -79,7 +104,7 @@ def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
         return (F.col(first) >= start) & (F.col(first) + (F.col(width) - 1) <= end)
 
     parents_at_ends = F.array_distinct(F.array(floor_to(start, "parent_width"), floor_to(end, "parent_width")))
-    probes = (
+    probes = checkpoint(
         ranges.withColumns({"start_ms": bounded(start), "end_ms": bounded(end)})
         .where(start <= end)
         .select("range_id", *SERIES, start, end, _each_level(_TREE_LEVELS))
@@ -88,7 +113,7 @@ def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
         .drop("parent_width")
     )
     summaries = (
-        salted_join(probes, _summary_tree(bars), ["parent", "width", *SERIES], "range_id")
+        salted_join(probes, _summary_tree(bars, probes), ["parent", "width", *SERIES], "range_id")
         .where(is_inside("open_time", "width"))
         .groupBy("range_id")
         .agg(*combined(_SUMMARY))
@@ -97,8 +122,8 @@ def summarise_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     return answered.fillna(0, [name for name in _SUMMARY if name not in PRICES])
 
 
-def _summary_tree(bars: DataFrame) -> DataFrame:
-    """The nodes of all levels. A node covers ``width`` from its ``open_time`` and lies below ``parent``."""
+def _summary_tree(bars: DataFrame, probes: DataFrame) -> DataFrame:
+    """All branches and the leaves that ``probes`` may ask for. A node covers ``width`` and lies below ``parent``."""
 
     def merge_up(nodes: DataFrame, levels: Sequence[tuple[int, int]]) -> DataFrame:
         spread = nodes.select(*BAR_KEY, *_SUMMARY, _each_level(levels))
@@ -107,7 +132,9 @@ def _summary_tree(bars: DataFrame) -> DataFrame:
 
     leaves = bars.withColumn("bars", column(1)).select(*BAR_KEY, *_SUMMARY, _each_level(_TREE_LEVELS[:1]))
     branches = merge_up(merge_up(leaves, _TREE_LEVELS[1:2]), _TREE_LEVELS[1:])
-    return leaves.unionByName(branches).withColumn("parent", floor_to("open_time", "parent_width"))
+    parent = floor_to("open_time", "parent_width")
+    at_ends = checkpoint(probes.where(F.col("width") == 1).select("parent", *SERIES).distinct())
+    return prefilter(leaves.withColumn("parent", parent), at_ends).unionByName(branches.withColumn("parent", parent))
 
 
 def _each_level(levels: Sequence[tuple[int, int]]) -> Column:
