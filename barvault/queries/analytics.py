@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barvault.operators import averages, indicators
+from barvault.operators import averages, indicators, strategies
 from barvault.operators.correlation import correlate_returns
 from barvault.queries import sql
 from barvault.sources.tables import Tables
@@ -65,3 +65,46 @@ RETURN_CORRELATION_SQL = f"""
         CASE WHEN min(a.r) < max(a.r) AND min(b.r) < max(b.r) THEN corr(a.r, b.r) END AS correlation
     FROM moves AS a JOIN moves AS b ON a.open_time = b.open_time AND a.symbol < b.symbol
     GROUP BY a.symbol, b.symbol HAVING shared >= 20"""
+
+
+def breakout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of buying above and selling below the last 20 closes, over each symbol's whole history."""
+    return strategies.breakout_trades(Tables(spark, data_dir).stored_bars, lookback=20)
+
+
+BREAKOUT_BACKTEST_SQL = f"""
+    WITH signals AS (
+        SELECT symbol, lead(open_time) OVER bars AS fill_time, lead(open) OVER bars AS fill_price,
+            CASE WHEN close > max(close) OVER past THEN 'buy' WHEN close < min(close) OVER past THEN 'sell' END AS side
+        FROM {sql.STORED_BASE} WHERE open > 0 AND close > 0
+        WINDOW bars AS (PARTITION BY symbol ORDER BY open_time),
+            past AS (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+        QUALIFY count(*) OVER past = 20 AND side IS NOT NULL AND fill_time IS NOT NULL),
+    orders AS (
+        SELECT * FROM signals QUALIFY side <> lag(side, 1, 'sell') OVER (PARTITION BY symbol ORDER BY fill_time)),
+    trades AS (
+        SELECT symbol, fill_time AS entry_time, fill_price AS entry_price,
+            lead(fill_time) OVER fills AS exit_time, lead(fill_price) OVER fills AS exit_price
+        FROM orders WINDOW fills AS (PARTITION BY symbol ORDER BY fill_time) QUALIFY side = 'buy')
+    SELECT symbol, row_number() OVER so_far AS trade_no, entry_time, entry_price, exit_time, exit_price,
+        exit_price / entry_price AS growth,
+        CASE WHEN exit_time IS NOT NULL THEN product(exit_price / entry_price) OVER so_far END AS equity
+    FROM trades WINDOW so_far AS (PARTITION BY symbol ORDER BY entry_time)"""
+
+
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One hourly index of all symbols, weighted by traded money, with the number of those that rose and fell."""
+    return strategies.turnover_index(Tables(spark, data_dir).stored_bars)
+
+
+MARKET_INDEX_SQL = f"""
+    WITH hours AS (
+        SELECT symbol, {sql.bucket("1h")} AS hour_start, arg_max(close, open_time) AS price,
+            sum(quote_asset_volume) FILTER (quote_asset_volume > 0) AS turnover
+        FROM {sql.STORED_BASE} WHERE close > 0 GROUP BY ALL)
+    SELECT *, 100 * product(growth) OVER (ORDER BY hour_start) AS level FROM (
+        SELECT h.hour_start, count(*) AS members, count(*) FILTER (h.price > e.price) AS risers,
+            count(*) FILTER (h.price < e.price) AS fallers,
+            sum(e.turnover * (h.price / e.price)) / sum(e.turnover) AS growth
+        FROM hours AS h JOIN hours AS e ON e.symbol = h.symbol AND e.hour_start = h.hour_start - 3600000
+        WHERE e.turnover > 0 GROUP BY ALL)"""

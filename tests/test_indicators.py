@@ -1,5 +1,7 @@
 """Market figures that plain SQL cannot state, and the corners of those that it can."""
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,6 +9,7 @@ import pytest
 from barvault.operators.averages import smoothed_closes
 from barvault.operators.correlation import correlate_returns
 from barvault.operators.indicators import worst_drawdowns
+from barvault.operators.strategies import breakout_trades
 from barvault.queries.analytics import RETURN_CORRELATION_SQL, exponential_averages
 from barvault.sources.tables import Tables
 from tests.builders import DAY, MINUTE, bar, bars, values
@@ -59,3 +62,19 @@ def test_a_constant_return_correlates_with_nothing(spark):
         ("DOUBLING", "down", 29, None),
         ("UP", "down", 29, pytest.approx(-1)),
     ]
+
+
+def test_breakout_trades_equal_a_walk_through_the_bars(spark, monkeypatch):
+    monkeypatch.setattr("barvault.operators.strategies._BLOCK", 4)
+    closes = [100 + 10 * math.sin(n / 3) + n % 3 for n in range(150)]
+    history = [bar(n * 500 * MINUTE, open=close + 0.5, close=close) for n, close in enumerate(closes)]
+    fills = []
+    for n in range(5, len(closes) - 1):
+        if closes[n] < min(closes[n - 5 : n]) if len(fills) % 2 else closes[n] > max(closes[n - 5 : n]):
+            fills.append(history[n + 1])
+    skipped = [bar(1, close=None), bar(9001 * MINUTE, open=0.0, close=999.0)]
+    trades = breakout_trades(bars(spark, history + skipped), lookback=5).orderBy("trade_no").collect()
+    times = [time for trade in trades for time in (trade.entry_time, trade.exit_time) if time is not None]
+    assert times == [fill["open_time"] for fill in fills] and len(trades) > 4
+    growth = [sell["open"] / buy["open"] for buy, sell in zip(fills[::2], fills[1::2])]
+    assert trades[len(growth) - 1].equity == pytest.approx(math.prod(growth))
