@@ -48,6 +48,10 @@ class Location:
         """The absolute path with its scheme, such as ``file:/data/bars``."""
         return self._file_system.makeQualified(self._hadoop_path).toString()
 
+    def hadoop_settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names start with ``prefix``, without it."""
+        return dict(self.spark._jsparkSession.sessionState().newHadoopConf().getPropsWithPrefix(prefix))
+
     def exists(self) -> bool:
         """True if there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
@@ -62,6 +66,15 @@ class Location:
         depth = pattern.count("/") + 1
         return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside this one; none if it does not exist."""
+        entries = self._file_system.listStatus(self._hadoop_path) if self.exists() else []
+        return [entry.getPath().getName() for entry in entries]
+
+    def has_match(self, pattern: str) -> bool:
+        """True if ``glob`` would find something."""
+        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         self._file_system.mkdirs(self._hadoop_path)
@@ -132,7 +145,15 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def source_path(segments: int) -> Column:
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for ``rows``, empty ones included. The list stays in the JVM."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")
+
+
+def source_path(segments: int, url: str = "_metadata.file_path") -> Column:
     """The last ``segments`` parts of the path of the file that each row was read from, without URL escapes."""
-    tail = F.substring_index("_metadata.file_path", "/", -segments)
+    tail = F.substring_index(url, "/", -segments)
     return F.when(tail.contains("%"), F.url_decode(F.replace(tail, F.lit("+"), F.lit("%2B")))).otherwise(tail)

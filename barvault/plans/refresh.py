@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barvault.functions.bars import has_all_prices
 from barvault.functions.intervals import DERIVED_INTERVALS
 from barvault.operators.filters import base_rows
 from barvault.operators.rollup import drop_incomplete, partitions_behind, roll_up, touched_totals
-from barvault.scratch import materialize
+from barvault.schema import BAR_KEY
+from barvault.scratch import checkpoint, materialize
 from barvault.sources.archive import BarArchive
 
 
@@ -28,5 +30,14 @@ def refresh_buckets(
 
 
 def rebuild_derived(archive: BarArchive, intervals: Sequence[str] = DERIVED_INTERVALS) -> int:
-    """Upsert the derived bars of the whole base history, as a newly added interval needs; return their number."""
-    return archive.upsert(materialize(roll_up(archive.read(), intervals))) if intervals else 0
+    """Derive ``intervals`` anew from the whole base history and return the number of bars.
+
+    A stored bar of those intervals whose bucket no longer gives one is withdrawn.
+    """
+    if not intervals:
+        return 0
+    archive.recover()
+    stored = archive.read()
+    derived = materialize(roll_up(stored, intervals))
+    earlier = stored.where(F.col("interval").isin(*intervals)).select(*BAR_KEY)
+    return archive.upsert(derived, withdrawn=checkpoint(earlier.join(derived, list(BAR_KEY), "left_anti")))

@@ -46,6 +46,9 @@ PAGE_SCHEMA = record(REQUEST_SCHEMA, body=TEXT)
 
 REJECTED_PAGE_SCHEMA = record(record(batch_id=INTEGER), SERIES_SCHEMA, verdict=TEXT, body=TEXT)
 
+# One row per kline of a sound page, and one without a kline for any other page.
+DECODED_SCHEMA = record(DELIVERY_SCHEMA, verdict=TEXT, body=TEXT)
+
 RANGE_SCHEMA = record(record(range_id=INTEGER), SERIES_SCHEMA, start_ms=INTEGER, end_ms=INTEGER, reason=TEXT)
 
 # The progress that is remembered for each series between runs.
@@ -64,6 +67,7 @@ SYMBOL_SCHEMA = record(symbol=TEXT)
 SERIES = ("symbol", "interval")
 BAR_KEY = (*SERIES, "open_time")
 PARTITION_KEY = (*SERIES, "year")
+PAGE_KEY = ("batch_id", *SERIES)
 DELIVERY_ORDER = ("batch_id", "pos")
 
 BAR_COLUMNS = tuple(BAR_SCHEMA.names)

@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A run has more stages than Spark's default cache of 100 generated classes can hold.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Listing takes one task per named partition folder unless it is capped.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording the Python call site of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,14 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import IntegerType
 
 from barvault.functions.bars import total
 from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, record
+from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, record
 from barvault.scratch import checkpoint
 from barvault.sources.partitions import PartitionedTable
 
@@ -27,28 +27,30 @@ MAX_INCOMING_PER_PARTITION = 1_000_000
 class BarArchive:
     """The bars under one folder. A folder that does not exist is an empty archive.
 
-    With ``keeps_delivery_order`` the files also record the delivery behind each bar, and an upsert never
-    replaces a bar by an earlier delivery. Pages may then arrive in any order.
+    The files record the delivery behind each bar, where it is known, whoever writes them. With
+    ``keeps_delivery_order`` an upsert never replaces a bar by an earlier delivery, so pages may arrive in any order.
     """
 
     location: Location
     keeps_delivery_order: bool = False
 
-    @property
-    def _schema(self) -> StructType:
-        return DELIVERY_SCHEMA if self.keeps_delivery_order else BAR_SCHEMA
-
     @property
     def _table(self) -> PartitionedTable:
-        return PartitionedTable(self.location, record(self._schema, year=IntegerType()), PARTITION_KEY)
+        return PartitionedTable(self.location, record(DELIVERY_SCHEMA, year=IntegerType()), PARTITION_KEY)
 
-    def scan(self, partitions: DataFrame | None = None) -> DataFrame:
-        """The rows with their ``year``: all, or those that match the partition columns of some row of ``partitions``.
+    def recover(self) -> None:
+        """Restore what a killed upsert left missing. A job calls this before it decides anything from the bars."""
+        self._table.recover()
 
-        The files are listed now, so scan again after a write.
+    def scan(self, partitions: DataFrame | None = None, *, later_years: bool = False) -> DataFrame:
+        """The bars with their ``year``: all, or those that match the partition columns of some row of ``partitions``.
+
+        With ``later_years``, the ``year`` of such a row is only the first. Files are listed now, so scan again
+        after a write.
         """
-        rows = self._table.read() if partitions is None else self._table.matching(partitions)
-        return rows.where(~_is_placeholder())
+        onward = "year" if later_years else None
+        rows = self._table.read() if partitions is None else self._table.matching(partitions, onward=onward)
+        return rows.where(~_is_placeholder()).drop(*DELIVERY_ORDER)
 
     def read(
         self,
@@ -65,8 +67,7 @@ class BarArchive:
 
     def create(self, bars: DataFrame) -> None:
         """Write bars, one per key, as a new archive. No bars give no files; an existing archive is an error."""
-        rows = _by_partition(with_year(bars.select(*self._schema.names)))
-        self._table.create(_in_file_order(rows))
+        self._table.create(_in_file_order(_by_partition(with_year(bars.to(DELIVERY_SCHEMA)))))
 
     def upsert(self, bars: DataFrame, withdrawn: DataFrame | None = None) -> int:
         """Add bars or replace stored ones whole, and return how many rows came in, repeats included.
@@ -85,15 +86,15 @@ class BarArchive:
             return 0
         if largest > MAX_INCOMING_PER_PARTITION:
             bars = last_deliveries(bars.to(DELIVERY_SCHEMA))
-        self._table.recover()
-        self.write_merged(self.scan(sizes), bars, has_withdrawals=has_withdrawals)
+        self.recover()
+        self.write_merged(self._table.matching(sizes).where(~_is_placeholder()), bars, has_withdrawals=has_withdrawals)
         return received
 
     def write_merged(self, stored: DataFrame, incoming: DataFrame, *, has_withdrawals: bool = False) -> None:
         """Replace partitions by their whole ``stored`` content, with ``year``, overlaid with ``incoming``."""
         incoming = with_year(incoming.to(DELIVERY_SCHEMA)).withColumn("is_incoming", F.lit(True))
         # Nulls sort last: a stored row that has no delivery on record loses to every incoming one.
-        precedence = [*DELIVERY_ORDER, "is_incoming"]
+        precedence = [*DELIVERY_ORDER, "is_incoming"] if self.keeps_delivery_order else ["is_incoming", *DELIVERY_ORDER]
         # This window needs exactly the partitioning and order of the files: one shuffle and one sort do both.
         versions = Window.partitionBy(*PARTITION_KEY, "open_time").orderBy(*map(F.desc, precedence))
         merged = (

@@ -1,5 +1,7 @@
 """Parquet tables that are read and replaced partition by partition."""
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -7,11 +9,17 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barvault.location import Location, parquet_writer
+from barvault.location import Location, empty_table, parquet_writer
 
-# Up to this many partitions are named in a scan's filter, so that no other file is opened.
+# Up to this many partitions are named in a scan, so that no other folder is listed.
 MAX_NAMED_PARTITIONS = 100_000
 
+# What Spark may escape in a folder name or a pattern may misread, and the empty name, which Spark replaces.
+_NOT_LITERAL = re.compile(r"[^A-Za-z0-9_.-]+|\A\Z")
+
+# All files of one write have the same UUID in their names.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -30,20 +38,36 @@ class PartitionedTable:
         # The fixed schema keeps Spark from taking a partition named "1d" for a number. An empty name comes back null.
         return self.location.read_table(self.schema).fillna("", list(self.columns))
 
-    def matching(self, keys: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
+    def matching(self, keys: DataFrame, max_named: int = MAX_NAMED_PARTITIONS, onward: str | None = None) -> DataFrame:
         """The rows of the partitions that agree with some row of ``keys`` on the partition columns that it has.
 
-        Beyond ``max_named`` partitions, a semi join takes the place of the filter.
+        The integer column ``onward`` only has to reach the value in ``keys``. No other partition is listed or opened,
+        unless there are more than ``max_named`` keys; then the whole table is listed and semi-joined.
         """
         if not self.location.exists():
             return self.read()
-        names = [name for name in self.columns if name in keys.columns]
+        names = [name for name in self.columns if name in keys.columns and name != onward]
         fingerprint = "xxhash64({})".format(", ".join(f"`{name}`" for name in names))
-        named = keys.select(F.expr(fingerprint)).distinct().limit(max_named + 1).collect()
+        wanted = keys.select(*names, F.expr(fingerprint).alias("_hash"), F.expr(onward or "0").alias("_from"))
+        named = wanted.distinct().limit(max_named + 1).collect()
         if len(named) > max_named:
-            return self.read().join(keys.select(*names).distinct(), names, "left_semi")
-        listing = ", ".join(str(row[0]) for row in named)
-        return self.read().where(f"{fingerprint} IN ({listing})" if named else "false")
+            bounds = wanted.groupBy(*names).agg(F.min("_from").alias("_from"))
+            return self.read().join(bounds, names).where(f"{onward or 0} >= _from").select(*self.schema.names)
+
+        folders = "{" + ",".join(sorted({self._pattern(row.asDict()) for row in named})) + "}"
+        if not named or not self.location.has_match(folders):
+            return empty_table(self.location.spark, self.schema)
+        hashes = defaultdict(list)
+        for row in named:
+            hashes[row["_from"]].append(str(row["_hash"]))
+        exact = [f"{onward or 0} >= {least} AND {fingerprint} IN ({','.join(own)})" for least, own in hashes.items()]
+        reader = self.location.spark.read.schema(self.schema).option("basePath", self.location.path)
+        rows = reader.parquet((self.location / folders).path).select(*self.schema.names)
+        return rows.fillna("", list(self.columns)).where(" OR ".join(exact))
+
+    def _pattern(self, key: dict) -> str:
+        """A pattern for the folders of a key. It may match a few more where a value has unusual characters."""
+        return "/".join(f"{name}={_NOT_LITERAL.sub('*', str(key.get(name, '')))}" for name in self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write a new table. No rows give no files; an existing table is an error."""
@@ -57,17 +81,29 @@ class PartitionedTable:
         """Put back what a killed ``replace`` left missing. Call it before reading rows in order to rewrite them.
 
         Spark stages all new partitions and then, one by one, removes the old folder and moves the new one in. An
-        application that dies in between leaves a partition only in the staging folder.
+        application that dies in between leaves a partition in the staging folder: all of it, or on a store that
+        moves a folder file by file, a part. A partition that still has its old files is left alone.
         """
         for staging in self.location.glob(".spark-staging-*"):
             staged = self.location / staging
             if (staged / "_temporary").exists() or (staged / "_RECOVERED").exists():
                 continue
-            for partition in staged.glob("/".join(f"{name}=*" for name in self.columns)):
-                if not (self.location / partition).exists():
-                    (staged / partition).move_to(self.location / partition)
+            for partition in staged.glob(self._pattern({})):
+                source, target = staged / partition, self.location / partition
+                waiting, arrived = _data_files(source), _data_files(target)
+                if _write_ids(arrived) <= _write_ids(waiting):
+                    for name in waiting - arrived:
+                        (source / name).move_to(target / name)
             (staged / "_RECOVERED").write_text("")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = parquet_writer(rows.select(*self.schema.names)).partitionBy(*self.columns)
         return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def _data_files(folder: Location) -> set[str]:
+    return {name for name in folder.names() if name.startswith("part-")}
+
+
+def _write_ids(names: set[str]) -> set[str]:
+    return set(_WRITE_ID.findall(" ".join(names)))
