@@ -1,13 +1,71 @@
-"""Handing on only what an upsert really changes, so that a refetch of equal bars costs readers nothing."""
+"""Handing on only what has really changed, so that a refetch of equal bars costs readers nothing."""
+
+import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries, partition_changes
 from barvault.operators.filters import with_year
 from barvault.operators.joins import broadcast_if_small
-from barvault.schema import BAR_COLUMNS, PARTITION_KEY
+from barvault.schema import BAR_COLUMNS, KLINE_SCHEMA, MEASURES, PARTITION_KEY
 from barvault.scratch import checkpoint, materialize
 from barvault.sources.archive import BarArchive
+from barvault.sources.year_files import export_state_file, import_state_file, import_year_files, write_year_files
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Publication:
+    """What one publication wrote: the ``symbol, interval, year, path`` of its year files, and maybe the state."""
+
+    files: DataFrame
+    state_written: bool
+
+
+@dataclass(frozen=True)
+class PublicFolder:
+    """An archive for readers without Spark: ``data/<symbol>/<interval>/<year>.parquet`` and ``metadata/state.json``."""
+
+    root: Location
+
+    @property
+    def state_file(self) -> Location:
+        """The progress of every series. It is written last, so it never claims bars that are not there."""
+        return self.root / "metadata" / "state.json"
+
+    def bars(self) -> DataFrame:
+        """The published bars, each with the ``path`` of its file."""
+        return import_year_files(self.root / "data")
+
+    def state(self) -> DataFrame:
+        """The published state."""
+        return import_state_file(self.state_file)
+
+    def publish(self, bars: DataFrame, state: DataFrame) -> Publication:
+        """Bring the folder in step with an archive, and touch no file that already is.
+
+        The folder itself is what the archive is compared with, so a killed publication is mended by the next.
+        Only the bars of changed files are shuffled. A file whose bars have all been withdrawn is emptied.
+        """
+        changed = checkpoint(_differing_partitions(bars, self.bars()))
+        rows = _within(bars, changed).unionByName(changed, allowMissingColumns=True)
+        publication = Publication(write_year_files(rows, self.root / "data"), export_state_file(state, self.state_file))
+        state_outcome = "written" if publication.state_written else "unchanged"
+        log.info("published %d year files to %s; state %s", publication.files.count(), self.root.path, state_outcome)
+        return publication
+
+
+def _differing_partitions(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The partitions in which the 64-bit hashes of the two tables' bars do not add up to the same."""
+    # A hash passes over nulls, so their places are hashed too.
+    digest = F.xxhash64(*KLINE_SCHEMA.names, *[F.isnull(name) for name in MEASURES]).cast("decimal(20, 0)")
+    added = with_year(new).select(*PARTITION_KEY, digest.alias("digest"))
+    sides = added.union(with_year(old).select(*PARTITION_KEY, -digest))
+    return sides.groupBy(*PARTITION_KEY).agg(F.sum("digest").alias("balance")).where("balance <> 0").drop("balance")
 
 
 def publish_changes(stored: DataFrame, feed: DataFrame, target: BarArchive) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from barvault.functions.bars import null_measures, total
 from barvault.functions.intervals import BASE_INTERVAL
-from barvault.plans.publish import publish_changes
+from barvault.operators.coverage import merge_coverage
+from barvault.plans.publish import PublicFolder, publish_changes
 from barvault.queries import sql
-from barvault.queries.common import output, scratch_vault
-from barvault.schema import BAR_KEY, PARTITION_KEY
+from barvault.queries.common import NOW_MS, output, scratch_vault
+from barvault.schema import BAR_KEY, PARTITION_KEY, SERIES, STATE_SCHEMA
 from barvault.sources.archive import BarArchive
 from barvault.sources.tables import Tables
 from barvault.sources.year_files import export_year_files, import_year_files
@@ -106,3 +107,40 @@ PUBLISH_CHANGED_PARTITIONS_SQL = f"""
         GROUP BY ALL)
     LEFT JOIN (SELECT symbol, "interval", {sql.YEAR} AS year, count(*) AS bars_before FROM stored_bars GROUP BY ALL)
         USING (symbol, "interval", year)"""
+
+
+def publish_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish bars and state, merge the deliveries in and publish twice more; describe each series as imported."""
+    tables, public = Tables(spark, data_dir), PublicFolder(output(spark, "public"))
+    vault = scratch_vault(spark, tables.stored_bars, tables.series_state)
+    public.publish(vault.bars.read(), vault.state.read())
+    vault.bars.upsert(tables.feed_bars)
+    vault.state.replace(merge_coverage(vault.state.read(), tables.feed_bars, NOW_MS))
+    rewrites = [
+        public.publish(vault.bars.read(), vault.state.read()).files.groupBy(*SERIES).agg(F.count("*").alias(name))
+        for name in ("written_second", "written_third")
+    ]
+
+    series = public.bars().groupBy(*SERIES)
+    found = series.agg(F.count_distinct("path"), F.count("*"), F.sum("number_of_trades"))
+    found = found.toDF(*SERIES, "files", "bars", "trades")
+    for other in (*rewrites, public.state().withColumn("has_state", F.lit(True))):
+        found = found.join(other, list(SERIES), "full")
+    defaults = dict.fromkeys(["files", "written_second", "written_third", "bars", "trades"], 0) | {"has_state": False}
+    return found.fillna(defaults).select(*SERIES, *defaults, *STATE_SCHEMA.names[len(SERIES) :])
+
+
+PUBLISH_WITH_STATE_SQL = f"""
+    WITH merged AS MATERIALIZED {sql.upsert("stored_bars", sql.last_deliveries("feed_bars"))},
+    totals AS (
+        SELECT symbol, "interval", count(DISTINCT {sql.YEAR}) AS years, count(*) AS counted,
+            sum(number_of_trades)::BIGINT AS traded
+        FROM merged GROUP BY ALL),
+    changes AS (
+        SELECT symbol, "interval", count(DISTINCT {sql.YEAR}) AS changed_years
+        FROM (SELECT * FROM merged EXCEPT SELECT {sql.BAR} FROM stored_bars) GROUP BY ALL)
+    SELECT symbol, "interval", coalesce(years, 0) AS files, coalesce(changed_years, 0) AS written_second,
+        0::BIGINT AS written_third, coalesce(counted, 0) AS bars, coalesce(traded, 0) AS trades,
+        s.symbol IS NOT NULL AS has_state, s.* EXCLUDE (symbol, "interval")
+    FROM totals LEFT JOIN changes USING (symbol, "interval")
+    FULL JOIN {sql.merged_state(NOW_MS)} AS s USING (symbol, "interval")"""

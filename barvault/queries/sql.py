@@ -113,19 +113,34 @@ def first_gaps(ranges: str, bars: str) -> str:
         GROUP BY id, step, start_ms)"""
 
 
-def resume_points(bars: str, now_ms: int) -> str:
-    """Where backfill goes on for each tracked symbol, given ``series_state``."""
+def resume_points(bars: str, now_ms: int, state: str = "series_state") -> str:
+    """Where backfill goes on for each tracked symbol."""
     return f"""(
         WITH searches AS (
             SELECT symbol AS id, symbol, '1m' AS "interval", 60000 AS step, {now_ms} AS end_ms,
                 coalesce(backfill_cursor_ms, 0) AS cursor_ms, coalesce(first_open_time_ms, cursor_ms) AS start_ms
             FROM (SELECT DISTINCT symbol FROM tracked_symbols)
-            LEFT JOIN (SELECT * FROM series_state WHERE {IS_BASE}) USING (symbol))
+            LEFT JOIN (SELECT * FROM {state} WHERE {IS_BASE}) USING (symbol))
         SELECT symbol, cursor_ms, CASE WHEN cursor_ms <> 0 THEN gap_start END AS gap_ms,
             CASE WHEN cursor_ms <> 0 THEN least(cursor_ms, gap_start) ELSE 0 END AS resume_ms
         FROM searches JOIN {first_gaps("searches", bars)} USING (id))"""
 
 
+def merged_state(now_ms: int) -> str:
+    """``series_state`` with the extents of ``feed_bars`` folded in."""
+    return f"""(
+        SELECT symbol, "interval", backfill_cursor_ms, least(s.first_open_time_ms, oldest) AS first_open_time_ms,
+            last_repaired_through_ms, coalesce(last_rows, s.last_rows_written) AS last_rows_written,
+            CASE WHEN newest IS NULL THEN s.latest_open_time_ms
+                ELSE greatest(coalesce(s.latest_open_time_ms, 0), newest) END AS latest_open_time_ms,
+            CASE WHEN newest IS NULL THEN s.updated_at_ms ELSE {now_ms} END AS updated_at_ms
+        FROM series_state AS s FULL JOIN (
+            SELECT symbol, "interval", min(open_time) AS oldest, max(open_time) AS newest,
+                count(DISTINCT pos) FILTER (batch_id = last_batch) AS last_rows
+            FROM (SELECT *, max(batch_id) OVER (PARTITION BY symbol, "interval") AS last_batch FROM feed_bars)
+            GROUP BY ALL) USING (symbol, "interval"))"""
+
+
 def integer(text: str) -> str:
     """A kline's cell as a 64-bit integer, or null."""
     return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN try_cast({text} AS BIGINT) END"

@@ -17,17 +17,7 @@ def coverage_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.read()
 
 
-COVERAGE_MERGE_SQL = f"""
-    SELECT symbol, "interval", backfill_cursor_ms, least(s.first_open_time_ms, oldest) AS first_open_time_ms,
-        last_repaired_through_ms, coalesce(last_rows, s.last_rows_written) AS last_rows_written,
-        CASE WHEN newest IS NULL THEN s.latest_open_time_ms
-            ELSE greatest(coalesce(s.latest_open_time_ms, 0), newest) END AS latest_open_time_ms,
-        CASE WHEN newest IS NULL THEN s.updated_at_ms ELSE {NOW_MS} END AS updated_at_ms
-    FROM series_state AS s FULL JOIN (
-        SELECT symbol, "interval", min(open_time) AS oldest, max(open_time) AS newest,
-            count(DISTINCT pos) FILTER (batch_id = last_batch) AS last_rows
-        FROM (SELECT *, max(batch_id) OVER (PARTITION BY symbol, "interval") AS last_batch FROM feed_bars)
-        GROUP BY ALL) USING (symbol, "interval")"""
+COVERAGE_MERGE_SQL = f"SELECT * FROM {sql.merged_state(NOW_MS)}"
 
 
 def progress_marks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,18 @@
 Such a folder can be used without Spark, one file at a time. Its progress travels as one JSON document.
 """
 
+import json
 import re
 import sys
-import uuid
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby, islice, pairwise
 from operator import itemgetter
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,19 @@ from pyspark.sql.types import MapType, StructType
 from barvault.location import Location, empty_table, source_path
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import BAR_COLUMNS, BAR_SCHEMA, PARTITION_KEY, SERIES, STATE_SCHEMA, TEXT, record
+from barvault.schema import (
+    BAR_COLUMNS,
+    BAR_SCHEMA,
+    INTEGER,
+    PARTITION_KEY,
+    SERIES,
+    SERIES_SCHEMA,
+    STATE_SCHEMA,
+    TEXT,
+    record,
+)
+from barvault.scratch import materialize
+from barvault.sources.arrow_files import ArrowFolder, replace_file
 
 # Send this module's task functions along with the job, so that executors need not have it installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,19 +45,23 @@ _UNUSABLE_NAME = re.compile(r"\A(?:[._%]|\Z)|[/\\:\x00-\x1f]")
 
 
 def export_year_files(bars: DataFrame, folder: Location) -> int:
-    """Write each symbol, interval and year of ``bars`` as one file in time order; return the number of files.
+    """Write each symbol, interval and year of ``bars`` as one file in time order; return the number of files."""
+    return write_year_files(with_year(bars), folder).count()
 
-    Spark's writer cannot name its files, so the tasks write them through Arrow. A file gets its name only
-    when it is complete, which makes a repeated task or export harmless.
+
+def write_year_files(rows: DataFrame, folder: Location) -> DataFrame:
+    """Write bars that have their ``year``, and return ``symbol, interval, year, path`` of each file.
+
+    A row without an ``open_time`` is not written; it stands for a file without bars. Spark's writer cannot name its
+    files, so the tasks write them through Arrow.
     """
-    root = folder.qualified
-    files = (
-        with_year(bars.select(*BAR_COLUMNS))
-        .repartition(task_count(bars.sparkSession), *PARTITION_KEY)
+    target = ArrowFolder.of(folder)
+    return materialize(
+        rows.select(*BAR_COLUMNS, "year")
+        .repartition(task_count(rows.sparkSession), *PARTITION_KEY)
         .sortWithinPartitions(F.xxhash64(*PARTITION_KEY), *PARTITION_KEY, "open_time")
-        .mapInArrow(lambda batches: _write_files(batches, root), "path string")
+        .mapInArrow(lambda batches: _write_files(batches, target), record(SERIES_SCHEMA, year=INTEGER, path=TEXT))
     )
-    return files.count()
 
 
 def import_year_files(folder: Location) -> DataFrame:
@@ -59,11 +74,27 @@ def import_year_files(folder: Location) -> DataFrame:
     return files.withColumn("path", source_path(3))
 
 
+def export_state_file(state: DataFrame, file: Location) -> bool:
+    """Write the document of ``import_state_file``, without null fields, unless it is there already; True if written.
+
+    The document is one file with a few lines per series, and so is put together in this process.
+    """
+    pairs = {}
+    for row in state.select(*STATE_SCHEMA.names).toLocalIterator():
+        known = {name: value for name, value in row.asDict().items() if name not in SERIES and value is not None}
+        pairs[f"{row.symbol}:{row.interval}"] = known
+    document = json.dumps({"pairs": pairs}, indent=2, sort_keys=True) + "\n"
+    if file.exists() and file.read_text() == document:
+        return False
+    replace_file(*ArrowFolder.of(file).connect(), lambda stream: stream.write(document.encode()))
+    return True
+
+
 def import_state_file(file: Location) -> DataFrame:
     """Series state from a JSON document ``{"pairs": {"<symbol>:<interval>": {<field>: <number>}}}``."""
     fields = StructType([field for field in STATE_SCHEMA if field.name not in SERIES])
     document = file.spark.read.json(file.path, record(pairs=MapType(TEXT, fields)), multiLine=True, mode="FAILFAST")
-    series = [F.regexp_extract("key", "^(.*):(.*)$", group).alias(name) for group, name in enumerate(SERIES, 1)]
+    series = [F.regexp_extract("key", r"(?s)\A(.*):(.*)\z", group).alias(name) for group, name in enumerate(SERIES, 1)]
     return document.select(F.explode("pairs")).select(*series, "value.*")
 
 
@@ -72,21 +103,21 @@ def _folder_name(label: str) -> str:
     return f"%{label.encode().hex()}" if _UNUSABLE_NAME.search(label) else label
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    scheme, _, rest = root.partition(":")
-    file_system, base = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+def _write_files(batches: Iterator[pa.RecordBatch], target: ArrowFolder) -> Iterator[pa.RecordBatch]:
+    file_system, base = target.connect()
     for (symbol, interval, year), group in groupby(_split_by_partition(batches), key=itemgetter(0)):
-        folder = f"{base}/{_folder_name(symbol)}/{_folder_name(interval)}"
-        draft, path = f"{folder}/.{year}.{uuid.uuid4().hex}", f"{folder}/{year}.parquet"
-        file_system.create_dir(folder)
-        pieces = map(itemgetter(1), group)
-        row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
-        with pq.ParquetWriter(draft, row_group[0].schema, filesystem=file_system) as writer:
-            while row_group:
-                writer.write_table(pa.Table.from_batches(row_group))
-                row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
-        file_system.move(draft, path)
-        yield pa.record_batch({"path": [path]})
+        path = f"{_folder_name(symbol)}/{_folder_name(interval)}/{year}.parquet"
+        replace_file(file_system, f"{base}/{path}", partial(_write_parquet, map(itemgetter(1), group)))
+        yield pa.record_batch({"symbol": [symbol], "interval": [interval], "year": [year], "path": [path]})
+
+
+def _write_parquet(pieces: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
+    row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
+    with pq.ParquetWriter(stream, row_group[0].schema) as writer:
+        while row_group:
+            rows = pa.Table.from_batches(row_group)
+            writer.write_table(rows.filter(rows["open_time"].is_valid()))
+            row_group = list(islice(pieces, _BATCHES_PER_ROW_GROUP))
 
 
 def _split_by_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.RecordBatch]]:

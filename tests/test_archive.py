@@ -2,6 +2,7 @@
 
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,11 +10,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from barvault.operators.filters import between_times
-from barvault.plans.publish import publish_changes
+from barvault.operators.filters import between_times, with_year
+from barvault.plans.publish import PublicFolder, publish_changes
 from barvault.schema import BAR_COLUMNS, BAR_KEY, BAR_SCHEMA, STATE_SCHEMA
 from barvault.scratch import scratch_folder, scratch_scope, shared_folder
 from barvault.sources.archive import BarArchive
+from barvault.sources.arrow_files import ArrowFolder
 from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.partitions import PartitionedTable
 from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
@@ -113,6 +115,13 @@ def test_readers_and_upserts_never_open_other_partitions(spark, archive):
     assert values(between_times(archive.scan(), NEW_YEAR, 2**63 - 1), "open_time") == [NEW_YEAR, NEW_YEAR + MINUTE]
 
 
+def test_only_the_named_folders_are_listed(spark, archive):
+    archive.create(bars(spark, [bar(NEW_YEAR), bar(0), bar(0, "BBB"), bar(0, "a,{b}"), bar(0, interval="5m")]))
+    named = archive.scan(with_year(bars(spark, [bar(0), bar(0, "a,{b}"), bar(0, "ABSENT")])))
+    assert len(named.inputFiles()) == 2
+    assert values(named, *BAR_KEY) == [("AAA", "1m", 0), ("a,{b}", "1m", 0)]
+
+
 def test_too_many_partitions_to_name_are_joined_instead(spark, folder):
     table = PartitionedTable(folder / "table", BAR_SCHEMA, ["symbol"])
     table.create(bars(spark, [bar(0, symbol) for symbol in "ABCD"]))
@@ -132,6 +141,47 @@ def test_an_upsert_that_was_killed_while_swapping_folders_loses_nothing(spark, a
     assert found == [("A b", 0, 1.0), ("A b", MINUTE, 1.0), ("KEPT", 0, 1.0)]
 
 
+def test_a_partition_that_was_killed_halfway_through_its_move_is_completed(spark, folder):
+    table, staged = (PartitionedTable(folder / name, BAR_SCHEMA, ["symbol"]) for name in ("t", "t/.spark-staging-1"))
+    staged.create(bars(spark, [bar(i * MINUTE) for i in range(4)]).repartitionByRange(2, "open_time"))
+    # Made up for the test: a store without folder renames had moved one of two files when the write died.
+    moved, _ = sorted(data_files(staged.location.path))
+    (staged.location / moved).move_to(table.location / moved)
+    table.recover()
+    assert table.read().count() == 4
+
+
+def test_a_publication_rewrites_only_what_differs_and_can_be_imported(spark, folder):
+    public = PublicFolder(folder / "public")
+
+    def publish(rows, saved):
+        before = {path: path.stat().st_ino for path in Path(folder.path).rglob("*.*")}
+        written = public.publish(bars(spark, rows), saved)
+        touched = {path for path in Path(folder.path).rglob("*.*") if before.get(path) != path.stat().st_ino}
+        assert len(touched) == written.files.count() + written.state_written
+        assert_same_rows(public.bars().drop("path"), bars(spark, rows))
+        assert_same_rows(public.state(), saved)
+        return values(written.files, "path"), written.state_written
+
+    first = [bar(0, open=None), bar(NEW_YEAR), bar(0, "GONE")]
+    second, moved = [bar(0, high=None), bar(NEW_YEAR)], state(spark, AAA={"backfill_cursor_ms": 7}, BLANK={})
+    assert len(publish(first, state(spark, AAA={}))[0]) == 3
+    assert publish(second, moved) == (["AAA/1m/1970.parquet", "GONE/1m/1970.parquet"], True)
+    assert publish(second, moved) == ([], False)
+    assert json.loads(public.state_file.read_text()) == {"pairs": {"AAA:1m": {"backfill_cursor_ms": 7}, "BLANK:1m": {}}}
+
+
+def test_exports_use_the_store_settings_of_the_session(spark, folder):
+    # The settings and credentials are made up for the test.
+    given = {"fs.s3a.access.key": "any", "fs.s3a.bucket.bars.access.key": "own", "dfs.nameservices": "cluster"}
+    session = spark.newSession()
+    for name, value in given.items():
+        session.conf.set(name, value)
+    settings = replace(folder, spark=session).hadoop_settings
+    assert ArrowFolder.configured("s3a://bars/public", settings).options["access_key"] == "own"
+    assert ArrowFolder.configured("hdfs://cluster/public", settings).options["dfs.nameservices"] == "cluster"
+
+
 def test_only_changed_partitions_are_published(spark, archive):
     stored = bars(spark, [bar(0, close=None), bar(NEW_YEAR), bar(NEW_YEAR + MINUTE)])
     assert values(publish_changes(stored, feed(spark, {1: [bar(0, close=None)]}), archive), "changed") == [False]
