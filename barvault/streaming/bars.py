@@ -8,11 +8,11 @@ from barvault.functions.times import MINUTE_MS
 from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import base_rows
-from barvault.operators.joins import broadcast_if_small
+from barvault.operators.joins import broadcast_if_small, task_count
 from barvault.operators.presence import holes_between, merge_runs, presence_masks, stretches
 from barvault.operators.rollup import bucket_totals, drop_incomplete
 from barvault.schema import BAR_SCHEMA, DELIVERY_ORDER, DELIVERY_SCHEMA, INTEGER, SERIES, SYMBOL_SCHEMA, record
-from barvault.scratch import checkpoint
+from barvault.scratch import checkpoint, materialize
 from barvault.sources.partitions import PartitionedTable
 from barvault.streaming.job import StreamJob
 
@@ -41,29 +41,30 @@ class LatestBars(StreamJob):
 class DailyBars(StreamJob):
     """Keeps daily bars current under corrections.
 
-    A correction can lower a high, which no running aggregate can undo. So minutes are appended to a log, and the
-    days that a micro-batch touches are computed again from it. Both tables are split by month: the log is never
-    rewritten, and only touched months are read.
+    A correction can lower a high, which no running aggregate can undo. So the last delivery of every minute is kept,
+    split by symbol and month, and the days that a micro-batch touches are computed again from those. The calendar
+    bounds what a micro-batch reads, however many came before it.
     """
 
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        log_schema = record(DELIVERY_SCHEMA, month=INTEGER, load=INTEGER)
-        self._minutes = PartitionedTable(home / "minutes", log_schema, ["month", "load"])
+        self.minutes = PartitionedTable(home / "minutes", record(DELIVERY_SCHEMA, month=INTEGER), ["symbol", "month"])
         self._days = PartitionedTable(home / "days", record(BAR_SCHEMA, month=INTEGER), ["month"])
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         month, day = bucket_start("open_time", "1mo"), bucket_start("open_time", "1d")
-        arrived = base_rows(batch).withColumns({"month": month, "load": F.lit(epoch)})
-        self._minutes.replace(arrived.hint("rebalance", "month"))
+        arrived = base_rows(batch).withColumn("month", month)
+        touched = checkpoint(arrived.select(day.alias("day"), "symbol", "month").distinct())
+        self.minutes.recover()
+        merged = materialize(last_deliveries(self.minutes.matching(touched).unionByName(arrived)))
+        self.minutes.replace(merged.repartition(task_count(batch.sparkSession), "symbol", "month"))
 
         self._days.recover()
-        touched = checkpoint(arrived.select(day.alias("day"), "symbol", "month").distinct())
         days = broadcast_if_small(touched)
-        minutes = self._minutes.matching(touched).withColumn("day", day).join(days, ["day", "symbol"], "left_semi")
+        minutes = merged.withColumn("day", day).join(days, ["day", "symbol"], "left_semi")
         kept = self._days.matching(touched).withColumn("day", day).join(days, ["day", "symbol"], "left_anti")
         # A day without a price keeps a row, which readers skip, so that no partition ever has to vanish.
-        fresh = bucket_totals(last_deliveries(minutes), ["1d"]).withColumn("month", month)
+        fresh = bucket_totals(minutes, ["1d"]).withColumn("month", month)
         self._days.replace(fresh.unionByName(kept.drop("day")).hint("rebalance", "month"))
 
     def bars(self) -> DataFrame:

@@ -4,35 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
-from barvault.functions.times import MINUTE_MS
+from barvault.functions.times import MINUTE_MS, floor_div
 from barvault.location import Location
-from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import SLOTS_PER_CELL, cell_of, has_slot, slot_bit
 from barvault.schema import INTEGER, TEXT, record
 from barvault.scratch import checkpoint
-from barvault.sources.bookkeeping import AppendLog
+from barvault.sources.partitions import PartitionedTable
 from barvault.streaming.job import StreamJob
 
 _REQUEST = record(batch_id=INTEGER, run_id=INTEGER, reason=TEXT, start_ms=INTEGER, end_ms=INTEGER)
 
 # Deliveries of consecutive minutes share a row: a mask of positions, and the time that position 0 would have.
-_PACKED_DELIVERIES = record(cell=INTEGER, mask=INTEGER, origin=INTEGER)
+_PACKED = record(cell=INTEGER, mask=INTEGER, origin=INTEGER)
 
 _COUNTERS = record(requests=INTEGER, empty_requests=INTEGER, rows_received=INTEGER, rows_out_of_range=INTEGER)
 
+_BATCHES_PER_SHELF = 16_384
+
 
 class RunProgress(StreamJob):
     """Counts requests and delivered rows per run and reason. Start it with both streams, requests first.
 
     Either side may come first with any delay, so a stream-stream join could never drop a row from its state.
-    Instead arrivals are logged in a packed table, and each micro-batch appends the difference that it makes to
-    the totals of the batches it touches. Packing also absorbs copied rows before they reach a join.
+    Instead arrivals are kept in a packed table, in shelves of neighbouring batch ids. A micro-batch compacts the
+    shelves that it touches and counts them again, so its cost does not grow with the number of earlier ones.
+    Packing also absorbs copied rows before they reach a join, and makes a repeated micro-batch harmless.
     """
 
     def __init__(self, home: Location) -> None:
         super().__init__(home)
-        self.arrivals = AppendLog(home / "arrivals", record(_REQUEST, _PACKED_DELIVERIES))
-        self.differences = AppendLog(home / "differences", record(_COUNTERS, run_id=INTEGER, reason=TEXT))
+        self.arrivals = PartitionedTable(home / "arrivals", record(_REQUEST, _PACKED, shelf=INTEGER), ["shelf"])
+        counts = record(_COUNTERS, run_id=INTEGER, reason=TEXT, shelf=INTEGER)
+        self._counts = PartitionedTable(home / "counts", counts, ["shelf"])
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         requests, deliveries = streams
@@ -40,28 +43,31 @@ class RunProgress(StreamJob):
         return requests.select(*_REQUEST.names).unionByName(places, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        self.arrivals.append(_pack(batch), epoch)
-        self.differences.append(_difference(self._touched_arrivals(epoch)), epoch)
+        arrived = checkpoint(_compact(_as_masks(batch)))
+        self.arrivals.recover()
+        shelves = checkpoint(_compact(self.arrivals.matching(arrived).unionByName(arrived)))
+        self.arrivals.replace(shelves.hint("rebalance", "shelf"))
+        self._counts.replace(_count(shelves).hint("rebalance", "shelf"))
 
     def totals(self) -> DataFrame:
         """The counters of every run and reason as they stand."""
         sums = [total(name).alias(name) for name in _COUNTERS.names]
-        return self.differences.read().groupBy("run_id", "reason").agg(*sums)
+        return self._counts.read().groupBy("run_id", "reason").agg(*sums)
+
 
-    def _touched_arrivals(self, epoch: int) -> DataFrame:
-        """All that ever arrived for the batches of this epoch, marked ``is_new`` if it arrived in it."""
-        arrivals = self.arrivals.read().withColumn("is_new", F.col("load") == str(epoch))
-        touched = checkpoint(arrivals.where("is_new").select("batch_id").distinct())
-        # Batch ids rise with time, so their range lets Parquet statistics skip most of the log.
-        lowest, highest = touched.agg(F.min("batch_id"), F.max("batch_id")).first()
-        nearby = arrivals.where(F.col("batch_id").between(lowest, highest))
-        return nearby.join(broadcast_if_small(touched), "batch_id", "left_semi")
+def _as_masks(batch: DataFrame) -> DataFrame:
+    return batch.withColumns(
+        {
+            "shelf": floor_div("batch_id", _BATCHES_PER_SHELF),
+            "cell": cell_of("pos", 1),
+            "origin": F.col("open_time") - F.col("pos") * MINUTE_MS,
+            "mask": slot_bit("pos", 1),
+        }
+    )
 
 
-def _pack(batch: DataFrame) -> DataFrame:
-    origin = F.col("open_time") - F.col("pos") * MINUTE_MS
-    grouped = batch.groupBy(*_REQUEST.names, cell_of("pos", 1).alias("cell"), origin.alias("origin"))
-    return grouped.agg(F.bit_or(slot_bit("pos", 1)).alias("mask"))
+def _compact(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(*_REQUEST.names, "shelf", "cell", "origin").agg(F.bit_or("mask").alias("mask"))
 
 
 def _unpack(packed: DataFrame) -> DataFrame:
@@ -72,35 +78,29 @@ def _unpack(packed: DataFrame) -> DataFrame:
     )
 
 
-def _difference(arrivals: DataFrame) -> DataFrame:
-    """The counters with the new arrivals, less the counters without them."""
-    is_request, asked_now, time = F.col("mask").isNull(), F.col("asked_now"), F.col("open_time")
-    request = ["batch_id", "run_id", "reason", "asked_now"]
-    requests = arrivals.where(is_request).select(*_REQUEST.names, F.col("is_new").alias("asked_now"))
-    packed = arrivals.where(~is_request).select("batch_id", *_PACKED_DELIVERIES.names, "is_new")
+def _count(arrivals: DataFrame) -> DataFrame:
+    """The counters of each shelf, run and reason. Deliveries count once their request has come."""
+    is_request, time = F.col("mask").isNull(), F.col("open_time")
+    request = ["batch_id", "shelf", "run_id", "reason"]
+    requests = arrivals.where(is_request).select(*_REQUEST.names, "shelf")
+    packed = arrivals.where(~is_request).select("batch_id", *_PACKED.names)
 
     def distinct_positions(condition: Column) -> Column:
         return F.coalesce(F.bit_count(F.bit_or(F.when(condition, slot_bit("pos", 1)))), F.lit(0))
 
-    counted_before = ~asked_now & ~F.col("is_new")
     strays = (time < F.col("start_ms")) | (time > F.col("end_ms"))
-    rows, rows_before = total("rows"), total("rows_before")
     return (
         _unpack(packed.join(requests, "batch_id"))
         .groupBy(*request, "cell")
-        .agg(
-            distinct_positions(F.lit(True)).alias("rows"),
-            distinct_positions(counted_before).alias("rows_before"),
-            (distinct_positions(strays) - distinct_positions(strays & counted_before)).alias("new_strays"),
-        )
+        .agg(distinct_positions(F.lit(True)).alias("rows"), distinct_positions(strays).alias("strays"))
         .unionByName(requests.select(*request), allowMissingColumns=True)
         .groupBy(*request)
+        .agg(total("rows").alias("rows"), total("strays").alias("strays"))
+        .groupBy("shelf", "run_id", "reason")
         .agg(
-            asked_now.cast("long").alias("requests"),
-            ((rows == 0).cast("long") - (~asked_now & (rows_before == 0)).cast("long")).alias("empty_requests"),
-            (rows - rows_before).alias("rows_received"),
-            total("new_strays").alias("rows_out_of_range"),
+            F.count("*").alias("requests"),
+            F.count_if(F.col("rows") == 0).alias("empty_requests"),
+            F.sum("rows").alias("rows_received"),
+            F.sum("strays").alias("rows_out_of_range"),
         )
-        .groupBy("run_id", "reason")
-        .agg(*[F.sum(name).alias(name) for name in _COUNTERS.names])
     )
