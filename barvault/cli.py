@@ -10,15 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.location import Location
+from barvault.operators.coverage import base_series
 from barvault.operators.fetching import next_requests
-from barvault.plans.intake import ingest_pages
+from barvault.plans.publish import PublicFolder
 from barvault.plans.refresh import rebuild_derived
-from barvault.plans.update import build_from_pages, update_from_pages
+from barvault.plans.runs import RunSummary, unfinished_run
+from barvault.plans.update import build_from_pages, feed_so_far, update_from_pages
 from barvault.session import get_session
 from barvault.settings import Settings
-from barvault.sources.landed_pages import read_landed_pages, stream_landed_pages
+from barvault.sources.landed_pages import read_landed_pages
 from barvault.sources.vault import Vault
-from barvault.sources.year_files import export_year_files, import_state_file, import_year_files
+from barvault.sources.year_files import import_state_file, import_year_files
 from barvault.streaming.pages import VaultUpdater
 
 
@@ -39,27 +41,35 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _update(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
     """Repair recent bars and backfill history from landed pages."""
     pages = read_landed_pages(_location(vault, options.pages))
-    return asdict(update_from_pages(vault, pages, _symbols(vault, options), settings, strict=options.strict))
+    return _totals(update_from_pages(vault, pages, _symbols(vault, options), settings, strict=options.strict))
 
 
 def _build(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
     """Load all landed pages, whatever their age."""
     pages = read_landed_pages(_location(vault, options.pages))
-    return asdict(build_from_pages(vault, pages, _symbols(vault, options), settings, strict=options.strict))
+    return _totals(build_from_pages(vault, pages, _symbols(vault, options), settings, strict=options.strict))
+
+
+def _abandon(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
+    """Give up an interrupted run that cannot finish."""
+    if run := unfinished_run(vault):
+        run.abandon(options.reason)
+    return {"abandoned_run": run.entry.number if run else None}
 
 
 def _follow(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
     """Apply the pages that have landed since the last time, as a stream."""
     updater = VaultUpdater(vault, _symbols(vault, options), settings.derived_intervals)
-    query = updater.start(stream_landed_pages(_location(vault, options.pages)), every=options.every)
-    query.awaitTermination()
-    return {"micro_batches": sum(progress.numInputRows > 0 for progress in query.recentProgress)}
+    updater.follow(_location(vault, options.pages), every=options.every).awaitTermination()
+    return {"micro_batches": updater.batches_applied}
 
 
 def _requests(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
     """Write the requests that the fetcher should make next."""
-    feed = ingest_pages(read_landed_pages(_location(vault, options.pages))).deliveries
-    requests = next_requests(_symbols(vault, options), vault.state.read(), vault.bars.read(), feed, settings)
+    symbols = _symbols(vault, options)
+    feed = feed_so_far(vault, read_landed_pages(_location(vault, options.pages)), symbols)
+    vault.bars.recover()
+    requests = next_requests(symbols, vault.state.read(), vault.bars.scan(base_series(symbols)), feed, settings)
     return {"requests": _location(vault, options.output).write_table(requests).count()}
 
 
@@ -69,18 +79,29 @@ def _derive(vault: Vault, settings: Settings, options: argparse.Namespace) -> di
 
 
 def _export(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
-    """Write the archive as files named <symbol>/<interval>/<year>.parquet."""
-    return {"files": export_year_files(vault.bars.read(), _location(vault, options.folder))}
+    """Publish the changed year files as data/<symbol>/<interval>/<year>.parquet, and then metadata/state.json."""
+    vault.bars.recover()
+    written = PublicFolder(_location(vault, options.folder)).publish(vault.bars.read(), vault.state.read())
+    if options.report:
+        _location(vault, options.report).write_table(written.files)
+    return {"files": written.files.count(), "state_written": written.state_written}
 
 
 def _import(vault: Vault, settings: Settings, options: argparse.Namespace) -> dict:
-    """Upsert files named <symbol>/<interval>/<year>.parquet, and take over their state."""
-    rows = vault.bars.upsert(import_year_files(_location(vault, options.folder)))
+    """Upsert the year files under a folder, and take over the state that was published with them."""
+    folder = _location(vault, options.folder)
+    rows = vault.bars.upsert(import_year_files(folder))
     if options.state_file:
         vault.state.replace(import_state_file(_location(vault, options.state_file)))
+    elif (published := PublicFolder(folder)).state_file.exists():
+        vault.state.replace(published.state())
     return {"rows_written": rows}
 
 
+def _totals(summary: RunSummary) -> dict:
+    return asdict(summary) | {"rows_written": summary.rows_written}
+
+
 def _location(vault: Vault, path: str) -> Location:
     return Location(vault.root.spark, path)
 
@@ -94,7 +115,9 @@ _OPTIONS = {
     "symbols": {"required": True, "nargs": "+", "help": "the tracked symbols"},
     "folder": {"required": True, "help": "folder of year files"},
     "output": {"required": True, "help": "new folder for the result"},
-    "state-file": {"help": "JSON document with the state of each series"},
+    "state-file": {"help": "JSON document with the state of each series (default: the folder's own)"},
+    "report": {"help": "new folder for the list of the files that were written"},
+    "reason": {"required": True, "help": "why the run is given up, for the journal"},
     "strict": {"action": "store_true", "help": "fail on an unsound page instead of quarantining it"},
     "every": {"help": "keep running and look for pages this often, such as '1 minute'"},
     "now-ms": {"type": int, "help": "the clock, in epoch milliseconds (default: the current time)"},
@@ -111,10 +134,11 @@ _LOADING = "pages symbols base-interval derived-intervals"
 _COMMANDS = {
     "update": (_update, f"{_LOADING} strict {_RATIONS}"),
     "build": (_build, f"{_LOADING} strict now-ms"),
+    "abandon": (_abandon, "reason"),
     "follow": (_follow, f"{_LOADING} every"),
     "requests": (_requests, f"pages symbols output {_RATIONS}"),
     "derive": (_derive, "derived-intervals"),
-    "export": (_export, "folder"),
+    "export": (_export, "folder report"),
     "import": (_import, "folder state-file"),
 }
 

@@ -7,7 +7,7 @@ from barvault.functions.intervals import BASE_INTERVAL
 from barvault.functions.times import column
 from barvault.operators.deliveries import batch_sizes
 from barvault.operators.filters import base_rows
-from barvault.operators.gaps import first_gaps
+from barvault.operators.gaps import first_gaps_in_masks, series_masks
 from barvault.schema import BACKFILL, REPAIR, SERIES, STATE_SCHEMA
 
 
@@ -83,23 +83,25 @@ def resume_points(symbols: DataFrame, state: DataFrame, bars: DataFrame, now_ms:
 
     A symbol without a cursor starts from 0, however many bars repairs have stored for it.
     """
-    cursor = F.coalesce("backfill_cursor_ms", column(0))
-    searches = (
-        base_series(symbols)
-        .join(state, list(SERIES), "left")
-        .select(
-            *SERIES,
-            cursor.alias("cursor_ms"),
-            F.coalesce("first_open_time_ms", cursor).alias("start_ms"),
-            column(now_ms).alias("end_ms"),
-        )
-    )
+    return resume_points_in_masks(symbols, state, series_masks(base_rows(bars)), now_ms)
+
+
+def resume_points_in_masks(symbols: DataFrame, state: DataFrame, masks: DataFrame, now_ms: int) -> DataFrame:
+    """``resume_points`` for bars that are given as their ``series_masks``."""
+    searches = hole_searches(symbols, state).withColumn("end_ms", column(now_ms))
     gap = F.when(F.col("cursor_ms") != 0, F.col("gap_start"))
-    return first_gaps(searches, base_rows(bars), now_ms).select(
+    return first_gaps_in_masks(searches, masks, now_ms).select(
         "symbol", "cursor_ms", gap.alias("gap_ms"), F.least("cursor_ms", gap).alias("resume_ms")
     )
 
 
+def hole_searches(symbols: DataFrame, state: DataFrame) -> DataFrame:
+    """Each base series' ``cursor_ms``, 0 if it has none, and ``start_ms``, from where its first hole is sought."""
+    cursor = F.coalesce("backfill_cursor_ms", column(0))
+    known = base_series(symbols).join(state, list(SERIES), "left")
+    return known.select(*SERIES, cursor.alias("cursor_ms"), F.coalesce("first_open_time_ms", cursor).alias("start_ms"))
+
+
 def audit_coverage(state: DataFrame, bars: DataFrame) -> DataFrame:
     """Each base series' saved extent beside its true one, as ``ok``, ``drifted``, ``no_state`` or ``no_bars``."""
     saved = base_rows(state).select(

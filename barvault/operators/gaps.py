@@ -60,9 +60,18 @@ def first_gaps(ranges: DataFrame, bars: DataFrame, now_ms: int) -> DataFrame:
 
     A range is answered from the cells at its two ends, so its length costs nothing.
     """
+    return first_gaps_in_masks(ranges, series_masks(bars), now_ms)
+
+
+def series_masks(bars: DataFrame) -> DataFrame:
+    """The checkpointed presence masks of every fixed-width series, with its ``step``."""
+    return checkpoint(presence_masks(with_step(bars), _STEPPED_SERIES, "step"))
+
+
+def first_gaps_in_masks(ranges: DataFrame, masks: DataFrame, now_ms: int) -> DataFrame:
+    """``first_gaps`` for bars that are given as their ``series_masks``."""
     start, end, step = F.col("_start"), F.col("_end"), F.col("step")
     cell_keys = ["cell", *_STEPPED_SERIES]
-    masks = checkpoint(presence_masks(with_step(bars), _STEPPED_SERIES, "step"))
     runs = spread_over(runs_of(masks, _STEPPED_SERIES, "step"), step * SLOTS_PER_CELL, "cell")
     cells = masks.unionByName(runs.drop("next_first"), allowMissingColumns=True)
 

@@ -14,25 +14,38 @@ from barvault.functions.klines import cell, klines_in, parse_envelope, require_i
 from barvault.functions.times import column, floor_to
 from barvault.schema import DELIVERY_SCHEMA, KLINE_SCHEMA, MEASURES, REJECTED_PAGE_SCHEMA, REQUIRED_INTEGERS, SERIES
 
-OK, EMPTY, MALFORMED, BAD_INTEGER = "ok", "empty", "malformed", "bad_integer"
+OK, EMPTY, MALFORMED, BAD_INTEGER, OUT_OF_RANGE = "ok", "empty", "malformed", "bad_integer", "out_of_range"
+
+# About 127 million years. Up to this distance from 1970, buckets, cursors and differences of times fit into 64 bits.
+ARCHIVE_REACH_MS = 4 * 10**18
+
+# The earliest time whose year still starts within 64 bits, rounded up.
+_EARLIEST_BUCKETED_MS = -(2**63) + 2**36
 
 
 def is_rejected() -> Column:
     """True for the pages that ``check_pages`` found unsound."""
-    return F.col("verdict").isin(MALFORMED, BAD_INTEGER)
+    return F.col("verdict").isin(MALFORMED, BAD_INTEGER, OUT_OF_RANGE)
+
 
+def check_pages(pages: DataFrame, *, for_archive: bool = False) -> DataFrame:
+    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``.
 
-def check_pages(pages: DataFrame) -> DataFrame:
-    """Add each page's ``klines``, as arrays of text cells, and its ``verdict``."""
+    With ``for_archive``, an open time beyond ``ARCHIVE_REACH_MS`` rejects its page too.
+    """
     body, klines = F.col("body"), F.col("klines")
 
     def has_integers(kline: Column) -> Column:
         return all_of(to_integer(cell(kline, name)).isNotNull() for name in REQUIRED_INTEGERS)
 
+    def is_in_reach(kline: Column) -> Column:
+        return cell(kline, "open_time").try_cast("long").between(-ARCHIVE_REACH_MS, ARCHIVE_REACH_MS)
+
+    sound = F.when(F.forall(klines, is_in_reach), OK).otherwise(OUT_OF_RANGE) if for_archive else OK
     verdict = (
         F.when(klines.isNull(), MALFORMED)
         .when(F.size(klines) == 0, EMPTY)
-        .when(F.forall(klines, has_integers), OK)
+        .when(F.forall(klines, has_integers), sound)
         .otherwise(BAD_INTEGER)
     )
     parsed = _computed_once(pages, "envelope", parse_envelope(body))
@@ -87,9 +100,9 @@ def cast_integers(cells: DataFrame) -> DataFrame:
     return cells.withColumns({name: require_integer(F.col(name), name) for name in REQUIRED_INTEGERS})
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
+def decode_pages(pages: DataFrame, *, for_archive: bool = False) -> DataFrame:
     """Everything that pages hold, from one parse: split it with ``accepted_rows`` and ``rejected_pages``."""
-    cells = cast_measures(name_cells(explode_klines(check_pages(pages))))
+    cells = cast_measures(name_cells(explode_klines(check_pages(pages, for_archive=for_archive))))
     # The verdict has vouched for every integer, so they need no second look.
     return cells.withColumns({name: F.col(name).cast("long") for name in REQUIRED_INTEGERS})
 
@@ -99,15 +112,27 @@ def accepted_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("verdict") == OK).select(*DELIVERY_SCHEMA.names)
 
 
+def page_counters() -> list[Column]:
+    """The aggregates that count pages and klines among the rows of ``decode_pages``."""
+    return [
+        F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("pages_used"),
+        F.count_if(is_rejected()).alias("pages_rejected"),
+        F.count("pos").alias("rows_received"),
+    ]
+
+
 def run_totals(checked: DataFrame) -> DataFrame:
     """Per ``run_id``: pages used and rejected, klines received, and base plus derived rows to write.
 
     Bodies are parsed once. Each page yields a row with its counters and no time, and a row for each
     five minutes in which it has a base kline; every derived bucket is made of whole five minutes.
     """
-    ok = F.col("verdict") == OK
-    grain_ms = width_ms(DERIVED_INTERVALS[0])
-    times = F.transform("klines", lambda kline: floor_to(cell(kline, "open_time").cast("long"), grain_ms))
+
+    def grain_of(kline: Column) -> Column:
+        time = F.greatest(cell(kline, "open_time").cast("long"), column(_EARLIEST_BUCKETED_MS))
+        return floor_to(time, width_ms(DERIVED_INTERVALS[0]))
+
+    ok, times = F.col("verdict") == OK, F.transform("klines", grain_of)
     no_time = F.array(F.lit(None).cast("long"))
     marks = F.when(ok & (F.col("interval") == BASE_INTERVAL), F.array_union(no_time, times)).otherwise(no_time)
     counters = {

@@ -20,13 +20,14 @@ from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import by_time
 from barvault.operators.presence import (
-    compare_times,
+    compare_masks,
     cut_at,
     merge_runs,
     minute_masks,
     presence_masks,
     spread_over,
     stretches,
+    times_in,
 )
 from barvault.schema import BAR_KEY
 from barvault.scratch import checkpoint
@@ -69,7 +70,7 @@ def catch_up_pages(feed: DataFrame, stored: DataFrame, page_size: int = PAGE_SIZ
     Returns the key, ``page`` and ``was_stored`` of every time on a page. A page holds the next
     ``page_size`` times of the feed, stored or not, so holes in the feed take up no room on it.
     """
-    offered = compare_times(base_rows(feed), base_rows(stored)).where("is_offered")
+    offered = times_in(compare_masks(base_rows(feed), base_rows(stored)), "offered")
     numbered = checkpoint(by_time(["symbol"]).number(offered, "position"))
     new = stretches(presence_masks(numbered.where(~F.col("was_stored")), ["symbol"], 1, "position"), ["symbol"], 1)
     pages = cover(new, page_size).withColumn("last", F.col("first") + (page_size - 1))

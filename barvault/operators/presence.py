@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barvault.functions.times import MINUTE_MS, Operand, ceil_div, column, floor_div, floor_to
+from barvault.functions.times import MINUTE_MS, Operand, bounded, ceil_div, column, floor_div, floor_to
 from barvault.schema import BAR_KEY, SERIES
 from barvault.scratch import checkpoint
 
@@ -52,27 +52,34 @@ def minute_masks(bars: DataFrame) -> DataFrame:
     return presence_masks(bars, ["symbol"], MINUTE_MS, floor_to("open_time", MINUTE_MS))
 
 
-def compare_times(feed: DataFrame, stored: DataFrame) -> DataFrame:
-    """Every key of either table once, with ``is_offered`` and ``was_stored``. Only masks are shuffled and kept."""
+def compare_masks(feed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The minute times of both tables side by side, as the checkpointed masks ``offered`` and ``stored``."""
     time, bit = F.col("open_time"), slot_bit("open_time", MINUTE_MS)
     sides = feed.select(*BAR_KEY, bit.alias("offered"), column(0).alias("stored")).union(
         stored.select(*BAR_KEY, column(0), bit)
     )
-    origin = cell_of(time, MINUTE_MS) + F.pmod(time, column(MINUTE_MS))
-    masks = sides.groupBy(origin.alias("origin"), *SERIES).agg(
-        F.bit_or("offered").alias("offered"), F.bit_or("stored").alias("stored")
-    )
+    cell, phase = cell_of(time, MINUTE_MS).alias("cell"), F.pmod(time, column(MINUTE_MS)).alias("phase")
+    masks = [F.bit_or(name).alias(name) for name in ("offered", "stored")]
+    return checkpoint(sides.groupBy(cell, phase, *SERIES).agg(*masks))
+
+
+def slots_from(time_ms: Operand) -> Column:
+    """The bits of a row's minute mask that stand for ``time_ms`` or later."""
+    earlier = ceil_div(bounded(time_ms) - F.col("cell") - F.col("phase"), MINUTE_MS)
+    skipped = F.least(F.greatest(earlier, column(0)), column(SLOTS_PER_CELL))
+    return F.call_function("shiftleft", column(-1), skipped.cast("int"))
+
+
+def times_in(masks: DataFrame, mask: Operand) -> DataFrame:
+    """The key of every bit of ``mask`` in the rows of ``compare_masks``, and whether it ``was_stored``."""
     slot = F.col("slot")
+    time = F.col("cell") + F.col("phase") + slot * MINUTE_MS
     return (
-        checkpoint(masks)
+        masks.withColumn("mask", column(mask))
+        .where(F.col("mask") != 0)
         .withColumn("slot", F.explode(_all_slots()))
-        .select(
-            *SERIES,
-            (F.col("origin") + slot * MINUTE_MS).alias("open_time"),
-            (F.bit_get("offered", slot) == 1).alias("is_offered"),
-            (F.bit_get("stored", slot) == 1).alias("was_stored"),
-        )
-        .where(F.col("is_offered") | F.col("was_stored"))
+        .where(F.bit_get("mask", slot) == 1)
+        .select(*SERIES, time.alias("open_time"), (F.bit_get("stored", slot) == 1).alias("was_stored"))
     )
 
 

@@ -1,19 +1,21 @@
 """Which delivered bars a run applies: everything recent, and a ration of the missing history.
 
-The choice is made on times alone. Only the deliveries of the chosen keys are then shuffled with their values.
+The choice is made on presence masks, and only the chosen cells are expanded to times. Only the deliveries of the
+chosen keys are then shuffled with their values.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from barvault.operators.coverage import resume_points
+from barvault.functions.times import column, utc_year
+from barvault.operators.coverage import hole_searches, resume_points_in_masks
 from barvault.operators.deliveries import SORT_KEY, last_deliveries
-from barvault.operators.filters import base_rows, tracked_rows
+from barvault.operators.filters import base_rows, between_times, tracked_rows
+from barvault.operators.gaps import with_step
 from barvault.operators.joins import broadcast_if_small, prefilter
-from barvault.operators.ordered import by_time
-from barvault.operators.presence import compare_times
-from barvault.schema import BACKFILL, DELIVERY_SCHEMA, REPAIR, TEXT, record
+from barvault.operators.presence import compare_masks, slots_from, times_in
+from barvault.schema import BACKFILL, DELIVERY_SCHEMA, REPAIR, SERIES, TEXT, record
 from barvault.scratch import checkpoint
 from barvault.settings import Settings
 
@@ -31,25 +33,41 @@ def choose_bars(
     use up the allowance, so a hole that the source cannot fill never stalls it.
     """
     feed, stored = tracked_rows(feed, symbols), base_rows(stored)
-    is_recent = F.col("open_time").between(*settings.repair_window) if settings.repair_window else F.lit(False)
+    start_ms, end_ms = settings.repair_window or (0, -1)
     if not settings.backfill_allowance:
-        feed, stored = feed.where(is_recent), stored.where(is_recent)
-    times = compare_times(feed, stored)
-    chosen = times.where(F.col("is_offered") & is_recent).withColumn("reason", F.lit(REPAIR))
+        feed, stored = between_times(feed, start_ms, end_ms), between_times(stored, start_ms, end_ms)
+    recent = slots_from(start_ms).bitwiseXOR(slots_from(end_ms + 1))
+    masks = compare_masks(feed, stored).withColumn("repaired", F.col("offered").bitwiseAND(recent))
+    chosen = times_in(masks, "repaired").withColumn("reason", F.lit(REPAIR))
 
     if settings.backfill_allowance:
-        is_there_after_repair = F.col("was_stored") | is_recent
-        resume = resume_points(symbols, state, times.where(is_there_after_repair), settings.now_ms)
-        missing = (
-            times.where(~is_there_after_repair)
-            .join(broadcast_if_small(checkpoint(resume.select("symbol", "resume_ms"))), "symbol")
-            .where(F.col("open_time") >= F.col("resume_ms"))
-        )
-        oldest = by_time(["symbol"]).head(missing.drop("resume_ms"), settings.backfill_allowance)
-        chosen = chosen.unionByName(oldest.withColumn("reason", F.lit(BACKFILL)))
+        after_repair = F.col("stored").bitwiseOR(F.col("repaired"))
+        present = with_step(masks.select("cell", "phase", *SERIES, after_repair.alias("mask")).where("mask <> 0"))
+        resume = checkpoint(resume_points_in_masks(symbols, state, present, settings.now_ms))
+        wanted = F.col("offered").bitwiseAND(F.bitwise_not(after_repair)).bitwiseAND(slots_from("resume_ms"))
+        missing = masks.join(broadcast_if_small(resume), "symbol").withColumn("mask", wanted).where("mask <> 0")
+        chosen = chosen.unionByName(_oldest(missing, settings.backfill_allowance).withColumn("reason", F.lit(BACKFILL)))
     return deliveries_for(chosen, feed)
 
 
+def first_years(symbols: DataFrame, state: DataFrame, settings: Settings) -> DataFrame:
+    """Each tracked base series with the earliest ``year`` whose stored bars ``choose_bars`` needs."""
+    cursor = F.col("cursor_ms")
+    since = column(settings.repair_window[0] if settings.repair_window else settings.now_ms)
+    if settings.backfill_allowance:
+        since = F.least(since, cursor, F.when(cursor != 0, F.col("start_ms")))
+    return hole_searches(symbols, state).select(*SERIES, utc_year(since).alias("year"))
+
+
+def _oldest(masks: DataFrame, count: int) -> DataFrame:
+    """Each symbol's ``count`` oldest times. Its windows see a row per hour, and then little more than ``count``."""
+    earlier_cells = Window.partitionBy("symbol").orderBy("cell").rangeBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum(F.bit_count("mask")).over(earlier_cells), F.lit(0))
+    times = times_in(masks.withColumn("before", before).where(F.col("before") < count), "mask")
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy("open_time"))
+    return times.withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
 def deliveries_for(chosen: DataFrame, feed: DataFrame) -> DataFrame:
     """The last delivery of each chosen key, with its ``reason`` and ``was_stored``, in ``CHOICE_SCHEMA``."""
     keys = checkpoint(chosen.select(*SORT_KEY, "reason", "was_stored"))

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from barvault.location import Location
 from barvault.operators import ingest
-from barvault.operators.joins import use_all_cores
-from barvault.schema import SERIES
-from barvault.scratch import materialize, scratch_folder
+from barvault.operators.joins import broadcast_if_small, use_all_cores
+from barvault.schema import DECODED_SCHEMA, PAGE_KEY, SERIES
+from barvault.scratch import checkpoint, materialize, scratch_folder
+from barvault.sources.bookkeeping import AppendLog
 from barvault.sources.partitions import PartitionedTable
+from barvault.sources.vault import Vault
 
 log = logging.getLogger(__name__)
 
-_EXAMPLES = 20
-
 
 class UnsoundPageError(ValueError):
     """A page could not be ingested in strict mode."""
@@ -39,24 +39,59 @@ def ingest_pages(pages: DataFrame, output: Location | None = None, *, strict: bo
     The typed deliveries land under ``verdict=ok`` and every other page under its own verdict, so the table also
     names each rejected batch. With ``strict``, an unsound page raises ``UnsoundPageError`` before any write.
     """
-    pages = use_all_cores(pages)
-    if strict and (unsound := ingest.rejected_pages(ingest.check_pages(pages)).drop("body").first()):
-        raise UnsoundPageError(f"batch {unsound.batch_id} is unsound: {unsound.verdict}")
-
     output = output or scratch_folder(pages.sparkSession, "intake") / "decoded"
-    decoded = ingest.decode_pages(pages)
-    table = PartitionedTable(output, decoded.schema, ["verdict"])
-    table.create(decoded)
-    written = table.read()
-    begins_page = F.coalesce("pos", F.lit(0)) == 0
-    counts = written.agg(F.count_if(begins_page), F.count_if(ingest.is_rejected()), F.count("pos")).first()
-    intake = Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), *counts)
+    intake = _decode(pages, output, strict=strict, for_archive=False)
+    _report(intake, output)
+    return intake
+
+
+def take_in(pages: DataFrame, output: Location, quarantine: AppendLog, load: str, *, strict: bool = False) -> Intake:
+    """``ingest_pages`` for an archive: the rejected pages also go to its ``quarantine``, under the name ``load``."""
+    intake = _decode(pages, output, strict=strict, for_archive=True)
     if intake.pages_rejected:
-        examples = sorted(row.batch_id for row in intake.rejected.select("batch_id").head(_EXAMPLES))
-        log.warning("rejected %d of %d pages, such as batches %s", intake.pages_rejected, intake.pages_used, examples)
+        quarantine.append(intake.rejected, load)
+    _report(intake, quarantine.location / f"load={load}")
     return intake
 
 
+def log_new_pages(vault: Vault, pages: DataFrame, *, strict: bool = False) -> None:
+    """Parse the pages that the vault has not seen into its page log, and quarantine the unsound among them.
+
+    Known pages are told by their key alone. After a crash the same pages come again and replace their quarantine load.
+    """
+    loads = vault.pages.loads()
+    if loads:
+        seen = vault.pages.read().where(F.coalesce("pos", F.lit(0)) == 0)
+        new = checkpoint(pages.select(*PAGE_KEY).join(seen, list(PAGE_KEY), "left_anti"))
+        lowest, highest = new.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if lowest is None:
+            return
+        # Batch ids rise with time, so their range keeps most old files and row groups from being read at all.
+        nearby = pages.where(F.col("batch_id").between(lowest, highest))
+        pages = nearby.join(broadcast_if_small(new), list(PAGE_KEY), "left_semi")
+    load = vault.pages.next_load()
+    take_in(pages, load, vault.quarantine, f"pages-{max(loads, default=0) + 1}", strict=strict)
+    vault.pages.seal(load)
+
+
+def _decode(pages: DataFrame, output: Location, *, strict: bool, for_archive: bool) -> Intake:
+    pages = use_all_cores(pages)
+    if strict:
+        unsound = ingest.rejected_pages(ingest.check_pages(pages, for_archive=for_archive)).drop("body").first()
+        if unsound:
+            raise UnsoundPageError(f"batch {unsound.batch_id} is unsound: {unsound.verdict}")
+    table = PartitionedTable(output, DECODED_SCHEMA, ["verdict"])
+    table.create(ingest.decode_pages(pages, for_archive=for_archive))
+    written = table.read()
+    counts = written.agg(*ingest.page_counters()).first()
+    return Intake(ingest.accepted_rows(written), ingest.rejected_pages(written), *counts)
+
+
+def _report(intake: Intake, place: Location) -> None:
+    if intake.pages_rejected:
+        log.warning("rejected %d of %d pages; all are in %s", intake.pages_rejected, intake.pages_used, place.path)
+
+
 def validate_pages(pages: DataFrame, quarantine: Location) -> DataFrame:
     """Write the unsound pages to ``quarantine`` and return the verdict on every page."""
     verdict = ["verdict", "klines", "bad_measures"]

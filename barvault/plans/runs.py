@@ -12,28 +12,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.operators.coverage import cursors_after, merge_coverage, set_fields
+from barvault.operators.ingest import page_counters
 from barvault.operators.selection import CHOICE_SCHEMA
-from barvault.plans.intake import Intake
 from barvault.plans.refresh import rebuild_derived, refresh_buckets
-from barvault.schema import BACKFILL, BAR_COLUMNS, SERIES, SERIES_SCHEMA
+from barvault.schema import BACKFILL, DELIVERY_SCHEMA, SERIES, SERIES_SCHEMA
 from barvault.settings import Settings
 from barvault.sources.bookkeeping import JournalEntry
 from barvault.sources.vault import Vault
 
 log = logging.getLogger(__name__)
 
-_INTAKE_COUNTERS = ("pages_used", "pages_rejected", "rows_received")
-
 
 @dataclass(frozen=True)
 class RunSummary:
-    """The totals of a run. The first three count raw pages and are 0 for a run fed with typed bars."""
+    """The totals of a run. The first three count the raw pages that no earlier run has counted.
+
+    ``resumed`` means that an interrupted run was finished, and that the job's own input is still to be applied.
+    """
 
     pages_used: int
     pages_rejected: int
     rows_received: int
     base_rows_written: int
     derived_rows_written: int
+    resumed: bool = False
 
     @property
     def rows_written(self) -> int:
@@ -58,6 +60,11 @@ class Run:
         """The settings with which the run began."""
         return Settings(**self.entry.facts("plan")["settings"])
 
+    @property
+    def last_load(self) -> int:
+        """The newest load of the page log that this run or an earlier one has counted."""
+        return self.entry.facts("plan").get("last_load", 0)
+
     @property
     def is_finished(self) -> bool:
         """True once the last step is done."""
@@ -66,7 +73,7 @@ class Run:
     def write_base(self) -> None:
         """Upsert the chosen bars."""
         if not self.entry.has("base"):
-            self.entry.record("base", rows=self.vault.bars.upsert(self.chosen.select(*BAR_COLUMNS)))
+            self.entry.record("base", rows=self.vault.bars.upsert(self.chosen.select(*DELIVERY_SCHEMA.names)))
 
     def write_derived(self) -> None:
         """Recompute the buckets that hold a chosen bar. Call it after ``write_base``."""
@@ -78,7 +85,7 @@ class Run:
                 rows = refresh_buckets(archive, self.chosen, intervals)
             self.entry.record("derived", rows=rows)
 
-    def finish(self) -> RunSummary:
+    def finish(self, *, resumed: bool = False) -> RunSummary:
         """Do all outstanding steps. State comes last, so it never claims bars that are not stored."""
         self.write_base()
         self.write_derived()
@@ -89,10 +96,16 @@ class Run:
             **self.entry.facts("plan")["intake"],
             base_rows_written=self.entry.facts("base")["rows"],
             derived_rows_written=self.entry.facts("derived")["rows"],
+            resumed=resumed,
         )
         log.info("run %d finished: %s", self.entry.number, summary)
         return summary
 
+    def abandon(self, reason: str) -> None:
+        """Give up a run that cannot finish, so that others may begin. What it has written stays."""
+        self.entry.record("abandoned", reason=reason)
+        log.warning("run %d abandoned (%s); rebuild the derived bars to be sure of them", self.entry.number, reason)
+
     def _next_state(self) -> DataFrame:
         chosen, now_ms = self.chosen, self.settings.now_ms
         repaired = (self.entry.location / "repaired").read_table(SERIES_SCHEMA)
@@ -101,38 +114,34 @@ class Run:
         return set_fields(state, repaired.withColumn("last_repaired_through_ms", F.lit(now_ms).cast("long")))
 
 
-def begin_run(
-    vault: Vault,
-    chosen: DataFrame,
-    settings: Settings,
-    *,
-    repaired: DataFrame | None = None,
-    intake: Intake | None = None,
-) -> Run:
-    """Write a run's plan to the journal, and its rejected pages to the quarantine. No bar changes yet.
+def begin_run(vault: Vault, chosen: DataFrame, settings: Settings, *, repaired: DataFrame | None = None) -> Run:
+    """Write a run's plan to the journal. No bar changes yet.
 
     ``repaired`` lists the series whose repair mark the run moves.
     """
     if unfinished_run(vault):
-        raise RuntimeError("an earlier run is unfinished; finish it before beginning another")
+        raise RuntimeError("an earlier run is unfinished; finish or abandon it before beginning another")
+    counted = previous.last_load if (previous := latest_run(vault)) else 0
     entry = vault.journal.next_entry()
     (entry.location / "chosen").write_table(chosen.to(CHOICE_SCHEMA))
     if repaired is not None:
         (entry.location / "repaired").write_table(repaired.select(*SERIES))
-    if intake and intake.pages_rejected:
-        vault.quarantine.append(intake.rejected, f"run-{entry.number}")
-    counters = {name: getattr(intake, name) if intake else 0 for name in _INTAKE_COUNTERS}
-    entry.record("plan", settings=asdict(settings), intake=counters, is_first_load=not vault.bars.location.exists())
+    entry.record(
+        "plan",
+        settings=asdict(settings),
+        intake=vault.pages.read(after=counted).agg(*page_counters()).first().asDict(),
+        last_load=max(vault.pages.loads(), default=counted),
+        is_first_load=not vault.bars.location.exists(),
+    )
     return Run(vault, entry)
 
 
 def latest_run(vault: Vault) -> Run | None:
-    """The run that began last, unless it stopped before its plan was complete and so changed nothing."""
-    entry = vault.journal.latest()
-    return Run(vault, entry) if entry and entry.has("plan") else None
+    """The run that began last. One that stopped before its plan was complete changed nothing and does not count."""
+    return next((Run(vault, entry) for entry in vault.journal.entries() if entry.has("plan")), None)
 
 
 def unfinished_run(vault: Vault) -> Run | None:
-    """The run that was interrupted between its steps, if there is one."""
+    """The run that was interrupted between its steps and has not been abandoned, if there is one."""
     run = latest_run(vault)
-    return run if run and not run.is_finished else None
+    return run if run and not run.is_finished and not run.entry.has("abandoned") else None

@@ -1,7 +1,7 @@
 """The batch jobs that change a vault.
 
 If the vault holds an interrupted run, each job finishes that run instead of beginning a new one, so a
-scheduler can simply retry. Call the job once more to apply new input.
+scheduler can simply retry. The summary then says ``resumed``; call the job once more to apply new input.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from barvault.operators.coverage import base_series
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import tracked_rows
+from barvault.operators.ingest import accepted_rows
 from barvault.operators.paging import catch_up_pages
-from barvault.operators.selection import choose_bars, deliveries_for
-from barvault.plans.intake import Intake, ingest_pages
+from barvault.operators.selection import choose_bars, deliveries_for, first_years
+from barvault.plans.intake import log_new_pages
 from barvault.plans.runs import Run, RunSummary, begin_run, unfinished_run
 from barvault.schema import BACKFILL
 from barvault.scratch import checkpoint
@@ -26,25 +27,38 @@ LOAD = "load"
 def update_from_pages(
     vault: Vault, pages: DataFrame, symbols: DataFrame, settings: Settings, *, strict: bool = False
 ) -> RunSummary:
-    """The daily run: parse the tracked symbols' base pages, repair, backfill, refresh and save progress."""
+    """The daily run: parse the tracked symbols' new base pages, repair, backfill, refresh and save progress.
+
+    It chooses from all pages so far, so bars beyond one run's allowance are left for the next.
+    """
     if interrupted := unfinished_run(vault):
-        return interrupted.finish()
-    intake = ingest_pages(tracked_rows(pages, symbols), strict=strict)
-    return plan_update(vault, intake.deliveries, symbols, settings, intake).finish()
+        return interrupted.finish(resumed=True)
+    return plan_update(vault, feed_so_far(vault, pages, symbols, strict=strict), symbols, settings).finish()
 
 
 def update_from_feed(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settings) -> RunSummary:
     """The daily run over deliveries that are typed already."""
-    return (unfinished_run(vault) or plan_update(vault, feed, symbols, settings)).finish()
+    if interrupted := unfinished_run(vault):
+        return interrupted.finish(resumed=True)
+    return plan_update(vault, feed, symbols, settings).finish()
+
 
+def feed_so_far(vault: Vault, pages: DataFrame, symbols: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Add the tracked symbols' new base pages to the vault's page log, and return all deliveries in it."""
+    log_new_pages(vault, tracked_rows(pages, symbols), strict=strict)
+    return accepted_rows(vault.pages.read())
 
-def plan_update(
-    vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settings, intake: Intake | None = None
-) -> Run:
+
+def plan_update(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settings) -> Run:
     """Choose the bars of a daily run and journal them, without changing the archive yet."""
-    chosen = choose_bars(feed, vault.bars.read(), vault.state.read(), symbols, settings)
-    repaired = base_series(symbols) if settings.repair_window else None
-    return begin_run(vault, chosen, settings, repaired=repaired, intake=intake)
+    chosen = choose_bars(feed, bars_in_reach(vault, symbols, settings), vault.state.read(), symbols, settings)
+    return begin_run(vault, chosen, settings, repaired=base_series(symbols) if settings.repair_window else None)
+
+
+def bars_in_reach(vault: Vault, symbols: DataFrame, settings: Settings) -> DataFrame:
+    """The tracked symbols' stored base bars, without the years that can matter to neither repair nor backfill."""
+    vault.bars.recover()
+    return vault.bars.scan(first_years(symbols, vault.state.read(), settings), later_years=True)
 
 
 def build_from_pages(
@@ -52,10 +66,9 @@ def build_from_pages(
 ) -> RunSummary:
     """A first load: apply all of the tracked symbols' base pages, whatever their age, with no allowance."""
     if interrupted := unfinished_run(vault):
-        return interrupted.finish()
-    intake = ingest_pages(tracked_rows(pages, symbols), strict=strict)
-    chosen = last_deliveries(intake.deliveries).withColumn("reason", F.lit(LOAD))
-    return begin_run(vault, chosen, settings, intake=intake).finish()
+        return interrupted.finish(resumed=True)
+    feed = tracked_rows(feed_so_far(vault, pages, symbols, strict=strict), symbols)
+    return begin_run(vault, last_deliveries(feed).withColumn("reason", F.lit(LOAD)), settings).finish()
 
 
 def catch_up(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settings) -> DataFrame:
@@ -64,9 +77,10 @@ def catch_up(vault: Vault, feed: DataFrame, symbols: DataFrame, settings: Settin
     All pages are worked out together and applied in one run, after any interrupted run has been finished.
     """
     if interrupted := unfinished_run(vault):
-        interrupted.finish()
+        interrupted.finish(resumed=True)
+    vault.bars.recover()
     source = tracked_rows(feed, symbols)
-    paged = checkpoint(catch_up_pages(source, vault.bars.read(), settings.page_size))
+    paged = checkpoint(catch_up_pages(source, vault.bars.scan(base_series(symbols)), settings.page_size))
     begin_run(vault, deliveries_for(paged.withColumn("reason", F.lit(BACKFILL)), source), settings).finish()
     return paged.groupBy("symbol", "page").agg(
         F.min("open_time").alias("start_ms"),

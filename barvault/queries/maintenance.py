@@ -1,16 +1,22 @@
 """Queries that run the batch jobs on a scratch vault and return what those wrote."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
 from barvault.functions.intervals import BASE_INTERVAL, DERIVED_INTERVALS
+from barvault.functions.times import DAY_MS
 from barvault.operators.filters import base_rows
+from barvault.operators.ingest import page_counters
 from barvault.plans import update
 from barvault.plans.refresh import refresh_buckets
+from barvault.plans.runs import latest_run
 from barvault.queries import sql
 from barvault.queries.common import NOW_MS, scratch_vault
-from barvault.schema import BAR_COLUMNS, BAR_KEY, PARTITION_KEY
+from barvault.schema import BACKFILL, BAR_COLUMNS, BAR_KEY, PARTITION_KEY
+from barvault.scratch import materialize
 from barvault.settings import Settings
 from barvault.sources.tables import Tables
 from barvault.sources.vault import Vault
@@ -19,10 +25,10 @@ _IS_RECENT = f"open_time BETWEEN {NOW_MS} - 3 * 86400000 AND {NOW_MS}"
 _IS_AMONG_OLDEST = "row_number() OVER (PARTITION BY symbol ORDER BY open_time) <= 2000"
 
 
-def _backfill_sql(feed: str, bars: str) -> str:
+def _backfill_sql(feed: str, bars: str, now_ms: int = NOW_MS, state: str = "series_state") -> str:
     return f"""(
         SELECT {sql.BAR} FROM {feed} ANTI JOIN {bars} USING ({sql.KEY})
-        JOIN {sql.resume_points(bars, NOW_MS)} USING (symbol)
+        JOIN {sql.resume_points(bars, now_ms, state)} USING (symbol)
         WHERE open_time >= resume_ms QUALIFY {_IS_AMONG_OLDEST})"""
 
 
@@ -44,6 +50,81 @@ ARCHIVE_UPDATE_SQL = f"""
     SELECT * FROM {sql.upsert("merged", "refreshed")}"""
 
 
+def incremental_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three runs in a row on one vault, the last without new pages; what each did for each tracked symbol.
+
+    Every run is offered all pages that have landed so far, and has only the vault to tell which of them are new.
+    """
+    tables = Tables(spark, data_dir)
+    root = scratch_vault(spark, tables.stored_bars, tables.series_state).root.path
+    pages, symbols = tables.kline_pages, tables.tracked_symbols
+    schedule = [(NOW_MS - DAY_MS, pages.where(F.col("fetched_at_ms") < NOW_MS)), (NOW_MS, pages), (NOW_MS, pages)]
+    reports = []
+    for number, (now_ms, landed) in enumerate(schedule, 1):
+        vault = Vault.at(spark, root)
+        known = max(vault.pages.loads(), default=0)
+        update.update_from_pages(vault, landed, symbols, Settings(now_ms=now_ms))
+        report = _last_run_by_symbol(vault, symbols, known)
+        reports.append(materialize(report.select(F.lit(number).alias("run_no"), "*")))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _last_run_by_symbol(vault: Vault, symbols: DataFrame, loads_before: int) -> DataFrame:
+    is_backfill = F.col("reason") == BACKFILL
+    parts = [
+        vault.pages.read(after=loads_before).groupBy("symbol").agg(*page_counters()),
+        latest_run(vault).chosen.groupBy("symbol").agg(F.count_if(is_backfill).alias("backfilled")),
+        base_rows(vault.state.read()).select("symbol", F.col("backfill_cursor_ms").alias("cursor_ms")),
+        vault.bars.read().groupBy("symbol").agg(F.count("*").alias("bars"), F.sum("number_of_trades").alias("trades")),
+    ]
+    report = reduce(lambda rows, part: rows.join(part, "symbol", "left"), parts, symbols.distinct())
+    return report.fillna(0, report.drop("symbol", "cursor_ms").columns)
+
+
+def _daily_run_sql(n: int, now_ms: int, is_new: str, has_landed: str) -> str:
+    """The steps from ``bars_<n-1>`` and ``state_<n-1>`` to ``bars_<n>``, ``state_<n>`` and ``report_<n>``."""
+    return f"""
+    feed_{n} AS MATERIALIZED {sql.last_deliveries(f"(SELECT * FROM klines WHERE {has_landed})")},
+    repairs_{n} AS (SELECT {sql.BAR} FROM feed_{n} WHERE open_time BETWEEN {now_ms} - 3 * 86400000 AND {now_ms}),
+    repaired_{n} AS MATERIALIZED {sql.upsert(f"bars_{n - 1}", f"repairs_{n}")},
+    added_{n} AS MATERIALIZED {_backfill_sql(f"feed_{n}", f"repaired_{n}", now_ms, f"state_{n - 1}")},
+    applied_{n} AS MATERIALIZED (SELECT * FROM repairs_{n} UNION ALL SELECT * FROM added_{n}),
+    merged_{n} AS MATERIALIZED {sql.upsert(f"bars_{n - 1}", f"applied_{n}")},
+    refreshed_{n} AS MATERIALIZED {sql.refreshed_bars(f"merged_{n}", f"applied_{n}")},
+    bars_{n} AS MATERIALIZED {sql.upsert(f"merged_{n}", f"refreshed_{n}")},
+    state_{n} AS MATERIALIZED (
+        SELECT symbol, '1m' AS "interval", coalesce(newest + 1, s.backfill_cursor_ms) AS backfill_cursor_ms,
+            least(s.first_open_time_ms, oldest) AS first_open_time_ms, coalesce(added, 0) AS backfilled
+        FROM (SELECT DISTINCT symbol FROM tracked_symbols)
+        LEFT JOIN (SELECT * FROM state_{n - 1} WHERE {sql.IS_BASE}) AS s USING (symbol)
+        LEFT JOIN (SELECT symbol, max(open_time) AS newest, count(*) AS added FROM added_{n} GROUP BY ALL)
+            USING (symbol)
+        LEFT JOIN (SELECT symbol, min(open_time) AS oldest FROM applied_{n} GROUP BY ALL) USING (symbol)),
+    report_{n} AS (
+        SELECT {n} AS run_no, symbol, coalesce(used, 0) AS pages_used, coalesce(rejected, 0) AS pages_rejected,
+            coalesce(received, 0)::BIGINT AS rows_received, backfilled, backfill_cursor_ms AS cursor_ms,
+            coalesce(counted, 0) AS bars, coalesce(traded, 0)::BIGINT AS trades
+        FROM state_{n} LEFT JOIN (
+            SELECT symbol, count(*) AS used, count(*) FILTER (verdict NOT IN ('ok', 'empty')) AS rejected,
+                sum(size) FILTER (verdict = 'ok') AS received
+            FROM checked WHERE {is_new} GROUP BY ALL) USING (symbol)
+        LEFT JOIN (SELECT symbol, count(*) AS counted, sum(number_of_trades) AS traded FROM bars_{n} GROUP BY ALL)
+            USING (symbol))"""
+
+
+INCREMENTAL_DAILY_RUNS_SQL = f"""
+    WITH checked AS MATERIALIZED (
+        SELECT batch_id, symbol, fetched_at_ms < {NOW_MS} AS is_early, verdict, len(klines) AS size
+        FROM {sql.CHECKED_PAGES} WHERE {sql.IS_TRACKED}),
+    klines AS MATERIALIZED (SELECT b.*, is_early FROM {sql.PAGE_BARS} AS b JOIN checked USING (batch_id)),
+    bars_0 AS (SELECT * FROM stored_bars),
+    state_0 AS (SELECT * FROM series_state),
+    {_daily_run_sql(1, NOW_MS - DAY_MS, is_new="is_early", has_landed="is_early")},
+    {_daily_run_sql(2, NOW_MS, is_new="NOT is_early", has_landed="true")},
+    {_daily_run_sql(3, NOW_MS, is_new="false", has_landed="true")}
+    SELECT * FROM report_1 UNION ALL SELECT * FROM report_2 UNION ALL SELECT * FROM report_3"""
+
+
 def archive_update_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a backfill run after its base bars, start it again, and describe the archive's partitions."""
     tables = Tables(spark, data_dir)

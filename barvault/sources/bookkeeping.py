@@ -1,6 +1,7 @@
 """Tables beside the archive whose writes can be interrupted or repeated without harm."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barvault.location import Location, empty_table, parquet_writer
-from barvault.schema import TEXT, record
+from barvault.schema import DECODED_SCHEMA, INTEGER, TEXT, record
 from barvault.sources.partitions import PartitionedTable
 
 
@@ -67,6 +68,36 @@ class AppendLog:
         return self._table.read()
 
 
+@dataclass(frozen=True)
+class PageLog:
+    """Every page that a vault's batch jobs have parsed, decoded, in numbered loads. Only a sealed load counts."""
+
+    location: Location
+
+    def loads(self) -> list[int]:
+        """The numbers of the sealed loads, oldest first."""
+        return self._numbers("load=*/_SEALED")
+
+    def next_load(self) -> Location:
+        """The folder for a new table of decoded pages, split by verdict."""
+        return self.location / f"load={max(self._numbers('load=*'), default=0) + 1}"
+
+    def seal(self, load: Location) -> None:
+        """Declare a load complete."""
+        (load / "_SEALED").write_text("")
+
+    def read(self, after: int = 0) -> DataFrame:
+        """The decoded pages of the sealed loads with a number above ``after``."""
+        loads = [number for number in self.loads() if number > after]
+        if not loads:
+            return empty_table(self.location.spark, DECODED_SCHEMA)
+        table = PartitionedTable(self.location, record(DECODED_SCHEMA, load=INTEGER), ["load", "verdict"])
+        return table.read().where(F.col("load").isin(loads)).drop("load")
+
+    def _numbers(self, pattern: str) -> list[int]:
+        return sorted(int(path.partition("/")[0].removeprefix("load=")) for path in self.location.glob(pattern))
+
+
 @dataclass(frozen=True)
 class JournalEntry:
     """What one run decided to write, and which of its steps are done."""
@@ -93,9 +124,9 @@ class Journal:
 
     location: Location
 
-    def latest(self) -> JournalEntry | None:
-        """The entry of the run that began last."""
-        return next((JournalEntry(self.location / name, int(name)) for name in _numbered(self.location)), None)
+    def entries(self) -> Iterator[JournalEntry]:
+        """The entries of all runs, newest first."""
+        return (JournalEntry(self.location / name, int(name)) for name in _numbered(self.location))
 
     def next_entry(self) -> JournalEntry:
         """The entry for a new run."""

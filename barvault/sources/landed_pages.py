@@ -1,29 +1,65 @@
 """Raw pages that a fetcher has saved as files named ``<symbol>/<interval>/<batch_id>.json``.
 
-Spark's file sources pass over files of zero bytes, so those are neither read nor rejected.
+Left to itself, Spark passes over files of zero bytes and over folders whose names start with ``_`` or ``.``. Both hold
+pages here: an empty file is what a fetcher leaves when it dies, and a symbol may have any name. Only a file whose own
+name is hidden, or does not end in ``.json``, is taken for a draft.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
 from barvault.functions.klines import require_integer
-from barvault.location import Location, source_path
+from barvault.location import Location, empty_table, listed_files, source_path
+from barvault.schema import INTEGER, PAGE_KEY, PAGE_SCHEMA, TEXT, record
 
-_OPTIONS = {"wholetext": True, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+_FILE_SCHEMA = record(path=TEXT, modificationTime=TimestampType(), length=INTEGER, content=BinaryType())
+_OPTIONS = {"format": "binaryFile", "schema": _FILE_SCHEMA, "recursiveFileLookup": True, "pathGlobFilter": "*.json"}
+
+# Folders that a pattern names are read whatever they are called.
+_SERIES_FOLDERS = "*/*"
 
 
 def read_landed_pages(folder: Location) -> DataFrame:
-    """One row ``(batch_id, symbol, interval, body)`` per file. A name that is no number fails the job."""
-    return _tagged(folder.spark.read.text(folder.path, **_OPTIONS))
+    """One row ``(batch_id, symbol, interval, body)`` per file. A name that is no number fails the job.
+
+    A file is opened only if its body is used, and a filter on the other columns applies to the listing.
+    """
+    if folder.exists() and not folder.has_match(_SERIES_FOLDERS):
+        return empty_table(folder.spark, PAGE_SCHEMA).select(*PAGE_KEY, "body")
+    files = _files(folder)
+    return _with_content(files).unionByName(_without_content(files))
 
 
 def stream_landed_pages(folder: Location, max_files_per_batch: int = 100_000) -> DataFrame:
-    """``read_landed_pages`` as a stream. Files must appear whole, as they do when they are moved in."""
+    """The files that have content, as a stream. They must appear whole, as they do when they are moved in.
+
+    An empty file starts a micro-batch but has no row in it; ``empty_pages`` has those.
+    """
     reader = folder.spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    return _tagged(reader.text(folder.path, **_OPTIONS))
+    return _with_content(reader.load((folder / _SERIES_FOLDERS).path, **_OPTIONS))
+
+
+def empty_pages(folder: Location) -> DataFrame:
+    """The rows of ``read_landed_pages`` for files of zero bytes, in a folder that holds some page."""
+    return _without_content(_files(folder))
+
+
+def _files(folder: Location) -> DataFrame:
+    return folder.spark.read.load((folder / _SERIES_FOLDERS).path, **_OPTIONS)
+
+
+def _with_content(files: DataFrame) -> DataFrame:
+    return files.select(*_tags(source_path(3)), F.col("content").cast("string").alias("body"))
+
+
+def _without_content(files: DataFrame) -> DataFrame:
+    listed = listed_files(files).select(source_path(3, "path").alias("path"))
+    empty = listed.join(files.select(source_path(3).alias("path")), "path", "left_anti")
+    return empty.select(*_tags(F.col("path")), F.lit("").alias("body"))
 
 
-def _tagged(files: DataFrame) -> DataFrame:
-    symbol, interval, name = (F.split(source_path(3), "/")[place] for place in range(3))
+def _tags(path: Column) -> list[Column]:
+    symbol, interval, name = (F.split(path, "/")[place] for place in range(3))
     batch_id = require_integer(F.regexp_replace(name, r"\.json$", ""), "batch_id")
-    return files.select(batch_id, symbol, interval, "value").toDF("batch_id", "symbol", "interval", "body")
+    return [tag.alias(label) for tag, label in zip((batch_id, symbol, interval), PAGE_KEY)]

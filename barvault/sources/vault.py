@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from barvault.location import Location
 from barvault.schema import REJECTED_PAGE_SCHEMA, STATE_SCHEMA
 from barvault.sources.archive import BarArchive
-from barvault.sources.bookkeeping import AppendLog, Journal, SnapshotTable
+from barvault.sources.bookkeeping import AppendLog, Journal, PageLog, SnapshotTable
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,11 @@ class Vault:
         """Extent, backfill cursor and repair mark of each series."""
         return SnapshotTable(self.root / "state", STATE_SCHEMA)
 
+    @property
+    def pages(self) -> PageLog:
+        """The pages that have been parsed, with the bars that runs choose from."""
+        return PageLog(self.root / "pages")
+
     @property
     def quarantine(self) -> AppendLog:
         """The pages that were rejected, with their bodies."""

@@ -10,12 +10,13 @@ from barvault.scratch import scratch_scope
 
 
 class StreamJob(ABC):
-    """A job that keeps tables under ``home`` current. It holds nothing in memory; each start resumes from disk."""
+    """A job that keeps tables under ``home`` current. Each start resumes from what is on disk alone."""
 
     output_mode = "append"
 
     def __init__(self, home: Location) -> None:
         self.home = home
+        self.batches_applied = 0
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming transformation whose micro-batches ``apply`` receives."""
@@ -41,3 +42,4 @@ class StreamJob(ABC):
     def _apply_and_tidy(self, batch: DataFrame, epoch: int) -> None:
         with scratch_scope():
             self.apply(batch, epoch)
+        self.batches_applied += 1

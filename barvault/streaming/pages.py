@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from barvault.functions.bars import total
 from barvault.functions.intervals import DERIVED_INTERVALS, check_derived
@@ -12,28 +13,51 @@ from barvault.operators.coverage import merge_coverage
 from barvault.operators.filters import tracked_rows
 from barvault.operators.ingest import EMPTY, decode_pages, is_rejected
 from barvault.operators.joins import use_all_cores
-from barvault.plans.intake import ingest_pages
+from barvault.plans.intake import take_in
 from barvault.plans.refresh import refresh_buckets
-from barvault.schema import DELIVERY_SCHEMA, REJECTED_PAGE_SCHEMA, SERIES
+from barvault.schema import DELIVERY_SCHEMA, PAGE_KEY, REJECTED_PAGE_SCHEMA, SERIES
+from barvault.scratch import scratch_folder
 from barvault.settings import clock_ms
 from barvault.sources.archive import BarArchive
 from barvault.sources.bookkeeping import AppendLog
+from barvault.sources.landed_pages import empty_pages, stream_landed_pages
 from barvault.sources.partitions import PartitionedTable
 from barvault.sources.vault import Vault
 from barvault.streaming.job import StreamJob
 
 
-class PageLogger(StreamJob):
+class PageJob(StreamJob):
+    """A job that consumes pages and keeps the unsound ones in its ``quarantine``."""
+
+    def __init__(self, home: Location, quarantine: AppendLog) -> None:
+        super().__init__(home)
+        self.quarantine = quarantine
+        self._landing: Location | None = None
+
+    def follow(self, landing: Location, every: str | None = None) -> StreamingQuery:
+        """Start the job on a folder of landed pages, accounting for its empty files too."""
+        self._landing = landing
+        return self.start(stream_landed_pages(landing), every=every)
+
+    def _with_empty_files(self, batch: DataFrame, load: str) -> DataFrame:
+        """Add the empty files that no other ``load`` has quarantined, so that a repeated micro-batch has them again."""
+        if self._landing is None:
+            return batch
+        known = self.quarantine.read().where(F.col("load") != load)
+        return batch.unionByName(empty_pages(self._landing).join(known, list(PAGE_KEY), "left_anti"))
+
+
+class PageLogger(PageJob):
     """Appends the deliveries of sound pages to a log and the other pages to a quarantine, exactly once."""
 
     def __init__(self, home: Location) -> None:
-        super().__init__(home)
+        super().__init__(home, AppendLog(home / "pages" / "table=quarantine", REJECTED_PAGE_SCHEMA))
         self.log = AppendLog(home / "pages" / "table=log", DELIVERY_SCHEMA)
-        self.quarantine = AppendLog(home / "pages" / "table=quarantine", REJECTED_PAGE_SCHEMA)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
+        pages = use_all_cores(self._with_empty_files(batch, str(epoch)))
         # One write fills both tables, so that the pages are parsed once without being cached.
-        decoded = decode_pages(use_all_cores(batch)).where(F.col("verdict") != EMPTY)
+        decoded = decode_pages(pages).where(F.col("verdict") != EMPTY)
         place = {"table": F.when(is_rejected(), "quarantine").otherwise("log"), "load": F.lit(epoch)}
         placed = decoded.withColumns(place)
         PartitionedTable(self.home / "pages", placed.schema, list(place)).replace(placed)
@@ -54,7 +78,7 @@ class PageLogger(StreamJob):
         )
 
 
-class VaultUpdater(StreamJob):
+class VaultUpdater(PageJob):
     """Applies the tracked symbols' base pages to a vault: base bars, then derived bars, then state.
 
     Bars of any age are applied, with no allowance. The archive records the delivery behind each bar, so a
@@ -69,14 +93,13 @@ class VaultUpdater(StreamJob):
         intervals: Iterable[str] = DERIVED_INTERVALS,
         clock: Callable[[], int] = clock_ms,
     ) -> None:
-        super().__init__(vault.root / "stream")
+        super().__init__(vault.root / "stream", vault.quarantine)
         self.vault, self.symbols, self.intervals, self.clock = vault, symbols, check_derived(intervals), clock
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        vault = self.vault
-        intake = ingest_pages(tracked_rows(batch, self.symbols))
-        if intake.pages_rejected:
-            vault.quarantine.append(intake.rejected, f"stream-{epoch}")
+        vault, load = self.vault, f"stream-{epoch}"
+        pages = tracked_rows(self._with_empty_files(batch, load), self.symbols)
+        intake = take_in(pages, scratch_folder(batch.sparkSession, "intake") / "decoded", self.quarantine, load)
         if intake.rows_received:
             BarArchive(vault.bars.location, keeps_delivery_order=True).upsert(intake.deliveries)
             refresh_buckets(vault.bars, intake.deliveries, self.intervals, withdraw=True)

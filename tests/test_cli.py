@@ -28,7 +28,8 @@ def test_the_life_of_a_vault(spark, run, tmp_path):
 
     land(landing, "AAA/1m/1.json", body([bar(0), bar(MINUTE)]))
     land(landing, "OTHER/1m/2.json", body([bar(0)]))
-    assert run("build", vault, settings)["base_rows_written"] == 2
+    built = run("build", vault, settings)
+    assert (built["base_rows_written"], built["rows_written"], built["resumed"]) == (2, 3, False)
     land(landing, "AAA/1m/3.json", body([bar(2 * MINUTE), bar(3 * MINUTE)]))
     assert run("update", vault, settings, "--backfill-pages", 1, "--page-size", 1)["base_rows_written"] == 1
     assert [run("follow", vault, settings)["micro_batches"] for _ in range(2)] == [1, 0]
@@ -36,13 +37,17 @@ def test_the_life_of_a_vault(spark, run, tmp_path):
     places = ("--pages", landing, "--output", tmp_path / "requests")
     asked = run("requests", vault, *places, "--now-ms", 9 * DAY, "--symbols", "AAA", "BBB")
     assert asked == {"requests": 2 * 5 + 2 + 1}
+    assert run("abandon", vault, "--reason", "none is open") == {"abandoned_run": None}
 
-    assert run("export", vault, "--folder", export) == {"files": 3}
-    land(tmp_path, "state.json", '{"pairs": {"AAA:1m": {"backfill_cursor_ms": 9}}}')
-    assert run("import", copy, "--folder", export, "--state-file", tmp_path / "state.json") == {"rows_written": 6}
+    assert run("export", vault, "--folder", export) == {"files": 3, "state_written": True}
+    assert run("export", vault, "--folder", export) == {"files": 0, "state_written": False}
+    assert run("import", copy, "--folder", export) == {"rows_written": 6}
     original, imported = Vault.at(spark, str(vault)), Vault.at(spark, str(copy))
     assert_same_rows(imported.bars.read(), original.bars.read())
     assert values(imported.bars.read(intervals=["1h", "1d"]), "volume") == [4.0, 4.0]
+    assert_same_rows(imported.state.read(), original.state.read())
+    land(tmp_path, "state.json", '{"pairs": {"AAA:1m": {"backfill_cursor_ms": 9}}}')
+    run("import", copy, "--folder", export / "data", "--state-file", tmp_path / "state.json")
     assert values(imported.state.read(), "backfill_cursor_ms") == [9]
 
 

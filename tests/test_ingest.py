@@ -88,6 +88,29 @@ def test_landed_files_take_their_tags_from_the_path(folder):
     assert found == [(3, 0, "007", "1d"), (12, 0, "A+B é", "1m"), (12, 1, "A+B é", "1m")]
 
 
+def test_empty_files_and_hidden_looking_symbols_are_accounted_for(folder):
+    for name in ("AAA/1m/1.json", "_AA/1m/3.json", ".AA/1m/4.json"):
+        land(folder.path, name, f"[{KLINE}]")
+    for name in ("AAA/1m/2.json", "_A %é/1m/5.json"):
+        land(folder.path, name, "")
+    intake = ingest_pages(read_landed_pages(folder))
+    assert values(intake.deliveries, "batch_id", "symbol") == [(1, "AAA"), (3, "_AA"), (4, ".AA")]
+    assert values(intake.rejected, "batch_id", "symbol") == [(2, "AAA"), (5, "_A %é")]
+    assert values(intake.rejected, "verdict") == ["malformed"] * 2
+    with pytest.raises(UnsoundPageError):
+        ingest_pages(read_landed_pages(folder), strict=True)
+
+
+def test_a_folder_in_which_nothing_has_landed_has_no_pages(folder):
+    assert ingest_pages(read_landed_pages(folder)).pages_used == 0
+
+
+def test_the_strict_cast_fails_the_job_on_a_bad_cell(spark):
+    cells = spark.createDataFrame([("1", "2", "3"), ("1", "2", "3.0")], ["open_time", "close_time", "number_of_trades"])
+    with pytest.raises(PySparkException, match="number_of_trades"):
+        ingest.cast_integers(cells).collect()
+
+
 def test_bodies_are_parsed_once_and_without_python(spark, sample_root):
     raw = spark.read.parquet(str(sample_root / "sf0.001" / "kline_pages.parquet"))
     plan = plan_of(ingest.accepted_rows(ingest.decode_pages(raw)))

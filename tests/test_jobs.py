@@ -1,17 +1,22 @@
 """The batch jobs: what they store, what they remember and how they recover."""
 
+import re
 from dataclasses import replace
 
 import pytest
 
+from barvault.operators import ingest
+from barvault.operators.quality import audit_derived
 from barvault.operators.rollup import roll_up
 from barvault.plans import update
-from barvault.plans.refresh import refresh_buckets
+from barvault.plans.refresh import rebuild_derived, refresh_buckets
 from barvault.plans.runs import RunSummary, unfinished_run
 from barvault.schema import STATE_SCHEMA
 from barvault.settings import Settings
-from barvault.sources.bookkeeping import JournalEntry
-from tests.builders import DAY, MINUTE, at, bar, bars, body, feed, pages, state, symbols, values
+from barvault.sources.bookkeeping import JournalEntry, PageLog
+from barvault.sources.landed_pages import read_landed_pages
+from barvault.streaming.pages import VaultUpdater
+from tests.builders import DAY, MINUTE, at, bar, bars, body, feed, land, pages, plan_of, state, symbols, values
 from tests.comparison import assert_same_rows
 
 NOW = at("2025-01-02")
@@ -72,7 +77,8 @@ def test_a_run_that_dies_after_any_write_ends_like_one_that_did_not(spark, vault
         patch.setattr(JournalEntry, "record", record_or_die)
         run()
 
-    assert run().rows_written == 3
+    summary = run()
+    assert (summary.rows_written, summary.resumed) == (3, step != "plan")
     assert unfinished_run(vault) is None
     stored = values(vault.bars.read(), "interval", "open_time", "volume")
     assert stored == [("1h", 0, 2.0), ("1m", 0, 1.0), ("1m", MINUTE, 1.0)]
@@ -113,3 +119,88 @@ def test_a_refresh_never_replaces_a_whole_week_by_a_part_of_it(spark, vault):
         assert refresh_buckets(vault.bars, changed, ["1w"]) == 1
     weeks = values(vault.bars.scan().where("interval = '1w'"), "year", "open_time", "volume")
     assert weeks == [(2024, monday, 7.0), (2026, monday + 399 * DAY, 1.0)]
+
+
+def test_a_rebuild_withdraws_bars_that_have_lost_their_basis(spark, vault):
+    vault.bars.create(bars(spark, [bar(0), bar(DAY), bar(NOW, interval="1h"), bar(NOW, interval="4h")]))
+    assert rebuild_derived(vault.bars) == 13
+    vault.bars.upsert(bars(spark, [bar(0, high=None)]))
+    assert rebuild_derived(vault.bars) == 8
+    assert audit_derived(vault.bars.read()).isEmpty()
+    assert values(vault.bars.read(intervals=["1h", "4h"]), "interval", "open_time") == [("1h", DAY), ("4h", NOW)]
+
+
+def test_each_run_parses_only_new_pages_and_backfills_what_was_left_over(spark, vault, folder, caplog):
+    def run():
+        return update.update_from_pages(vault, read_landed_pages(landing), symbols(spark, "AAA"), BASE_ONLY)
+
+    landing = folder / "landing"
+    land(landing.path, "AAA/1m/1.json", body(bar(i * MINUTE) for i in range(5)))
+    for batch in range(100, 125):
+        land(landing.path, f"AAA/1m/{batch}.json", "")
+    assert run() == RunSummary(26, 25, 5, 2, 0)
+    report = re.search(r"rejected 25 of 26 pages; all are in (\S+)", caplog.text)[1]
+    assert values(spark.read.parquet(report), "batch_id") == list(range(100, 125))
+
+    # The first page is spoiled on purpose: to parse it again would be to reject it.
+    land(landing.path, "AAA/1m/1.json", "[[")
+    land(landing.path, "AAA/1m/0.json", "[]")
+    land(landing.path, "AAA/1m/2.json", body([bar(4 * MINUTE, close=2.0)]))
+    assert [run(), run()] == [RunSummary(2, 0, 1, 2, 0), RunSummary(0, 0, 0, 1, 0)]
+    assert values(vault.bars.read(), "close") == [1.0] * 4 + [2.0]
+    assert values(vault.quarantine.read(), "batch_id") == list(range(100, 125))
+
+
+@pytest.mark.parametrize("step", [(PageLog, "seal"), (JournalEntry, "record")], ids=["unsealed", "unplanned"])
+def test_pages_are_counted_and_quarantined_once_although_a_run_dies(spark, vault, monkeypatch, step):
+    def run():
+        landed = pages(spark, {1: body([bar(0)]), 2: None})
+        return update.build_from_pages(vault, landed, symbols(spark, "AAA"), BASE_ONLY)
+
+    def die(*arguments, **facts):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(*step, die)
+        run()
+    assert run() == RunSummary(2, 1, 1, 1, 0)
+    assert values(vault.quarantine.read(), "batch_id") == [2]
+
+
+@pytest.mark.parametrize("job", ["update", "build", "stream"])
+def test_no_open_time_blocks_a_vault(spark, vault, job):
+    in_nanoseconds, tracked, settings = NOW * 1_000_000, symbols(spark, "AAA"), Settings(now_ms=NOW)
+    times = [in_nanoseconds, -(2**63), 2**63 - 1]
+    landed = pages(spark, {batch: body([bar(time, close_time=0)]) for batch, time in enumerate(times)})
+    if job == "stream":
+        VaultUpdater(vault, tracked).apply(landed, 0)
+    else:
+        {"update": update.update_from_pages, "build": update.build_from_pages}[job](vault, landed, tracked, settings)
+    assert vault.bars.read().count() == 9
+    assert values(vault.quarantine.read(), "batch_id", "verdict") == [(1, "out_of_range"), (2, "out_of_range")]
+    assert ingest.run_totals(ingest.check_pages(landed)).first().rows_written == 27
+
+    update.update_from_pages(vault, pages(spark, {9: body([bar(NOW)])}), tracked, BASE_ONLY)
+    assert values(vault.bars.read(intervals=["1m"]), "open_time") == [NOW, in_nanoseconds]
+
+
+def test_an_abandoned_run_makes_way_for_the_next(spark, vault, caplog):
+    tracked, settings = symbols(spark, "AAA"), replace(BASE_ONLY, backfill_pages=0)
+    update.plan_update(vault, feed(spark, {1: [bar(NOW)]}), tracked, settings).abandon("wrong input")
+    assert "run 1 abandoned (wrong input)" in caplog.text
+    assert not update.update_from_feed(vault, feed(spark, {2: [bar(NOW - DAY)]}), tracked, settings).resumed
+    assert values(vault.bars.read(), "open_time") == [NOW - DAY]
+
+
+def test_a_run_reads_only_the_symbols_and_years_that_can_matter(spark, vault):
+    years = [at("2010-06-01"), at("2020-06-01"), NOW]
+    vault.bars.create(bars(spark, [bar(time, symbol) for time in years for symbol in ("AAA", "NEW", "OTHER")]))
+    vault.state.replace(state(spark, AAA={"backfill_cursor_ms": NOW, "first_open_time_ms": years[1]}))
+    tracked = symbols(spark, "AAA", "NEW")
+
+    for_repair = update.bars_in_reach(vault, tracked, replace(BASE_ONLY, backfill_pages=0))
+    filters = re.search("PartitionFilters: (.*)", plan_of(for_repair))[1]
+    assert "symbol" in filters and re.search(r"year#\d+ >= 2024", filters)
+    assert not any("OTHER" in path for path in for_repair.inputFiles())
+    for_both = values(update.bars_in_reach(vault, tracked, BASE_ONLY), "symbol", "year")
+    assert for_both == [("AAA", 2020), ("AAA", 2025), ("NEW", 2010), ("NEW", 2020), ("NEW", 2025)]

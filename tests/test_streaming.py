@@ -41,6 +41,24 @@ def test_the_vault_follows_delivery_order_rather_than_arrival_order(spark, vault
     assert values(vault.quarantine.read(), "batch_id") == [6]
 
 
+def test_a_batch_write_does_not_make_the_vault_forget_delivery_order(spark, vault):
+    job = VaultUpdater(vault, symbols(spark, "AAA"), [])
+    job.apply(pages(spark, {5: body([bar(0, high=2.0)])}), 0)
+    vault.bars.upsert(bars(spark, [bar(MINUTE)]))
+    job.apply(pages(spark, {4: body([bar(0, high=9.0)])}), 1)
+    assert values(vault.bars.read(), "open_time", "high") == [(0, 2.0), (MINUTE, 1.0)]
+
+
+def test_a_followed_folder_has_its_empty_files_and_hidden_looking_symbols_accounted_for(folder):
+    landing, job = folder / "landing", PageLogger(folder / "job")
+    land(landing.path, "_AA/1m/1.json", body([bar(0)]))
+    for empty in ("AAA/1m/2.json", "_AA/1m/3.json"):
+        land(landing.path, empty, "")
+        job.follow(landing).awaitTermination()
+    assert values(job.log.read(), "batch_id", "symbol") == [(1, "_AA")]
+    assert values(job.quarantine.read(), "batch_id", "verdict") == [(2, "malformed"), (3, "malformed")]
+
+
 def test_a_bucket_that_loses_its_last_price_loses_its_bar(spark, vault):
     job = VaultUpdater(vault, symbols(spark, "AAA"), ["5m", "1h"])
     job.apply(pages(spark, {1: body([bar(0), bar(5 * MINUTE), bar(400 * DAY)])}), 0)
@@ -53,6 +71,7 @@ def test_corrections_lower_withdraw_and_restore_a_daily_bar(spark, folder):
     for batch, (high, expected) in enumerate([(9.0, [9.0]), (3.0, [3.0]), (None, []), (4.0, [4.0])]):
         job.apply(feed(spark, {batch: [bar(0, high=high)]}), batch)
         assert values(job.bars(), "high") == expected
+        assert len(job.minutes.read().inputFiles()) == job.minutes.read().count() == 1
 
 
 def test_late_bars_split_shrink_and_close_holes(spark, folder):
@@ -87,3 +106,4 @@ def test_progress_matches_requests_and_bars_whichever_comes_first(spark, folder)
         for _ in range(2):
             job.apply(batch, epoch)
         assert [tuple(row) for row in job.totals().collect()] == [(1, "repair", *expected)]
+    assert len(job.arrivals.read().inputFiles()) == 1
