@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.intervals import BASE_INTERVAL
-from barvault.functions.times import MINUTE_MS, column, floor_to
-from barvault.operators.coverage import base_series
+from barvault.functions.times import MINUTE_MS, bounded, column, floor_to
+from barvault.operators.coverage import base_series, resume_points
 from barvault.operators.filters import tracked_rows
 from barvault.operators.gaps import confirmed_gaps
+from barvault.operators.joins import broadcast_if_small
 from barvault.operators.paging import plan_requests
 from barvault.schema import BACKFILL, REPAIR, SERIES
+from barvault.scratch import checkpoint
 from barvault.settings import Settings
 
 _REQUEST_COLUMNS = (*SERIES, "reason", "start_ms", "end_ms")
@@ -31,25 +33,38 @@ def repair_requests(symbols: DataFrame, settings: Settings) -> DataFrame:
 def backfill_requests(
     symbols: DataFrame, state: DataFrame, stored: DataFrame, feed: DataFrame, settings: Settings
 ) -> DataFrame:
-    """Each symbol's ration of requests for the oldest minutes that it lacks before the repair window.
+    """Each symbol's ration of requests for the oldest minutes that it lacks between resume point and repair window.
 
-    A request begins one minute early and has no end. If the source has nothing for a hole, its answer then holds
-    the bars on both sides, and once ``feed`` shows that, the hole is not asked for again. A symbol that has never
-    been backfilled also gets a request from 0, because nobody knows where its history begins.
+    Backfill stores nothing before the resume point, so nothing there is asked for. A request for a hole begins one
+    minute early and has no end. If the source has nothing for the hole, its answer then holds the bars on both sides,
+    and once ``feed`` shows that, the hole is not asked for again.
+
+    Where no bar leads up to the resume point, nobody knows when the source's history goes on. One request from that
+    point finds out. It comes on top of the ration, so that it holds up no hole if it never brings a new bar.
     """
     stored, feed = tracked_rows(stored, symbols), tracked_rows(feed, symbols)
-    skipped_by_source = confirmed_gaps(stored, feed).select(
-        "symbol", floor_to("gap_start", MINUTE_MS).alias("first"), floor_to("gap_end", MINUTE_MS).alias("last")
+    resume_ms = F.col("resume_ms")
+    points = resume_points(symbols, state, stored, settings.now_ms)
+    resume = checkpoint(points.select("symbol", bounded(resume_ms).alias("resume_ms")))
+    lookup = broadcast_if_small(resume)
+    ahead = stored.join(lookup, "symbol").where(F.col("open_time") >= resume_ms - MINUTE_MS)
+
+    skipped_by_source = (
+        confirmed_gaps(stored, feed)
+        .join(lookup, "symbol")
+        .where(F.col("gap_end") >= resume_ms)
+        .select("symbol", floor_to("gap_start", MINUTE_MS).alias("first"), floor_to("gap_end", MINUTE_MS).alias("last"))
     )
     until_ms, _ = settings.repair_window or (settings.now_ms, None)
     for_holes = (
-        plan_requests(stored, until_ms, max(settings.page_size - 1, 1), settled=skipped_by_source)
+        plan_requests(ahead, until_ms, max(settings.page_size - 1, 1), settled=skipped_by_source)
         .where(F.col("request_no") <= settings.backfill_pages)
         .select("symbol", (F.col("start_ms") - MINUTE_MS).alias("start_ms"))
     )
-    untried = base_series(symbols).join(state.where(F.col("backfill_cursor_ms") != 0), list(SERIES), "left_anti")
+    leading_up = ahead.where(F.col("open_time") <= resume_ms).select("symbol")
+    unexplored = resume.where(resume_ms < until_ms).join(leading_up, "symbol", "left_anti")
     return (
-        for_holes.unionByName(untried.select("symbol", column(0).alias("start_ms")))
+        for_holes.unionByName(unexplored.withColumnRenamed("resume_ms", "start_ms"))
         .where(F.lit(settings.backfill_pages > 0))
         .distinct()
         .withColumns({"interval": F.lit(BASE_INTERVAL), "reason": F.lit(BACKFILL), "end_ms": F.lit(None).cast("long")})

@@ -8,9 +8,11 @@ import pytest
 
 from barvault.operators.fetching import backfill_requests, repair_requests
 from barvault.operators.paging import cover
+from barvault.plans.update import update_from_feed
 from barvault.queries.common import NOW_MS
 from barvault.queries.gaps import UNFILLABLE_GAPS_SQL, gap_fetch_plan, next_fetch_requests
 from barvault.queries.maintenance import backfill_until_complete
+from barvault.queries.state import RESUME_POINT_SQL
 from barvault.settings import Settings
 from tests.builders import DAY, MINUTE, bar, bars, feed, state, symbols, values
 from tests.comparison import read_frame, run_sql
@@ -78,26 +80,54 @@ def test_catching_up_equals_fetching_page_after_page(spark, data_dir):
     assert values(pages, *pages.columns) == expected
 
 
-def test_backfill_asks_for_the_oldest_holes_that_the_source_has_not_skipped(spark, data_dir):
-    cursors = read_frame(data_dir, "series_state", base_only=True).set_index("symbol")["backfill_cursor_ms"].dropna()
-    known = tracked_times(data_dir, "stored_bars")
+def test_backfill_asks_for_the_oldest_holes_from_the_resume_point_on(spark, data_dir):
+    resume = {row["symbol"]: row["resume_ms"] for row in run_sql(RESUME_POINT_SQL, data_dir).to_pylist()}
+    stored, until = tracked_times(data_dir, "stored_bars"), NOW_MS - 3 * DAY
+    known = {symbol: {time for time in stored[symbol] if time >= point - MINUTE} for symbol, point in resume.items()}
+    expected = {(symbol, point, None) for symbol, point in resume.items() if point < min({until, *known[symbol]})}
     for hole in run_sql(UNFILLABLE_GAPS_SQL, data_dir).to_pylist():
-        if hole["symbol"] in known:
+        if hole["symbol"] in known and hole["gap_end"] >= resume[hole["symbol"]]:
             known[hole["symbol"]].update(range(hole["gap_start"], hole["gap_end"], MINUTE), [hole["gap_end"]])
 
-    expected = {(symbol, 0, None) for symbol in known if not cursors.get(symbol)}
     for symbol, times in known.items():
         if times:
-            wanted = missing_minutes(times, min(times) // MINUTE, (NOW_MS - 3 * DAY) // MINUTE)
+            wanted = missing_minutes(times, min(times) // MINUTE, until // MINUTE)
             expected |= {(symbol, (page[1] - 1) * MINUTE, None) for page in pages_by_loop(wanted, 999)[:2]}
-    requests = next_fetch_requests(spark, data_dir).where("reason = 'backfill'")
-    assert values(requests, "symbol", "start_ms", "end_ms") == sorted(expected)
+    requests = values(next_fetch_requests(spark, data_dir).where("reason = 'backfill'"), "symbol", "start_ms", "end_ms")
+    assert requests == sorted(expected)
+    assert all(start > resume[symbol] - 2 * MINUTE for symbol, start, _ in requests)
+
+
+def test_asking_and_updating_in_turn_fetches_all_that_the_source_has(spark, vault):
+    def minutes(*numbers):
+        return [number * MINUTE for number in numbers]
+
+    source = {"LAGS": minutes(*range(10, 38)), "BARE": minutes(*range(20, 34))}
+    source["SKIPS"] = minutes(1, 2, 20, 21, 30, 31, 32)
+    resume = {"LAGS": 30 * MINUTE, "BARE": 26 * MINUTE + 1, "SKIPS": 0}
+    vault.bars.create(bars(spark, [bar(time, "LAGS") for time in minutes(10, 20, 30, 33)] + [bar(MINUTE, "SKIPS")]))
+    lagging = {"backfill_cursor_ms": 33 * MINUTE + 1, "first_open_time_ms": resume["LAGS"]}
+    vault.state.replace(state(spark, LAGS=lagging, BARE={"backfill_cursor_ms": resume["BARE"]}))
+    settings = Settings(40 * MINUTE, derived_intervals=(), repair_lookback_days=None, backfill_pages=1, page_size=4)
+    tracked, answers = symbols(spark, *source), []
+
+    def lacking():
+        stored = set(values(vault.bars.read(), "symbol", "open_time"))
+        return {name: sum(t >= resume[name] and (name, t) not in stored for t in source[name]) for name in source}
+
+    while any((before := lacking()).values()):
+        so_far = feed(spark, dict(enumerate(answers)))
+        asked = backfill_requests(tracked, vault.state.read(), vault.bars.read(), so_far, settings)
+        for name, start in values(asked, "symbol", "start_ms"):
+            answers.append([bar(time, name) for time in source[name] if time >= start][: settings.page_size])
+        update_from_feed(vault, feed(spark, dict(enumerate(answers))), tracked, settings)
+        assert all(count < before[name] or count == 0 for name, count in lacking().items())
 
 
 def test_a_hole_behind_the_cursor_is_asked_for_until_the_source_skips_it(spark):
     def starts(answers):
         stored = bars(spark, [bar(MINUTE), bar(5 * MINUTE), bar(DAY)])
-        saved = state(spark, AAA={"backfill_cursor_ms": DAY + 1})
+        saved = state(spark, AAA={"backfill_cursor_ms": DAY + 1, "first_open_time_ms": MINUTE})
         settings = Settings(now_ms=9 * DAY, backfill_pages=1)
         requests = backfill_requests(symbols(spark, "AAA"), saved, stored, feed(spark, answers), settings)
         return values(requests, "start_ms")
