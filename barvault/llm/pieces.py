@@ -8,10 +8,9 @@ exactly. Both directions are a single pass over the rows, without a shuffle.
 from __future__ import annotations
 
 import math
-import re
-from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barvault.llm.batches import bounds_of, to_lists
+from barvault.llm.batches import bounds_of, filter_lists, text_slices, to_lists
 from barvault.llm.trie import DoubleArrayTrie
 
 MARKER = "▁"
@@ -28,24 +27,28 @@ MARKER = "▁"
 # A character without a piece scores this much below the rarest piece, as it does in SentencePiece.
 _FALLBACK_PENALTY = 10.0
 
-# If every piece fits inside such a word, then words can be encoded on their own and remembered.
-_WORD = re.compile(rb" *[^ \n]+| +|\n")
-_WHOLE_TEXT = re.compile(rb".+", re.DOTALL)
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_BYTES = 64
+# Words up to this many bytes are searched side by side. Longer ones are too few for that and are searched alone.
+_SHORT_WORD = 96
+
+# The length of a UTF-8 character by its first byte.
+_CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. By id, ``surfaces`` has the bytes that a piece decodes to and ``scores`` its log probability."""
+    """A vocabulary. By id, ``surfaces`` has the bytes that a piece decodes to and ``scores`` its log probability.
+
+    ``breaks[a, b]`` is true if neither a piece nor a character has the byte ``b`` after ``a``. Every path passes
+    between such bytes, so the *words* into which they cut a text can be searched on their own.
+    """
 
     surfaces: Sequence[bytes]
-    scores: Sequence[float]
-    byte_ids: Sequence[int]
+    scores: np.ndarray
+    byte_ids: np.ndarray
     unknown_id: int
     fallback_score: float
     trie: DoubleArrayTrie
-    word: re.Pattern[bytes]
+    breaks: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> PieceModel:
@@ -70,24 +73,72 @@ class PieceModel:
         if all(scores[id_].is_integer() for id_ in plain):
             harmonic = sum(1 / rank for rank in range(1, len(plain) + 1))
             for rank, id_ in enumerate(plain, 1):
-                scores[id_] = -math.log(rank * harmonic)
+                # Like stored scores these have 32 bits, so that their sums are exact and a tie is a tie.
+                scores[id_] = float(np.float32(-math.log(rank * harmonic)))
 
         entries = {surfaces[id_]: id_ for id_ in plain}
-        word = _WORD if all(map(_WORD.fullmatch, entries)) else _WHOLE_TEXT
-        fallback_score = min(scores) - _FALLBACK_PENALTY
-        return cls(surfaces, scores, byte_ids, model.unk_id(), fallback_score, DoubleArrayTrie.of(entries), word)
+        breaks = np.tile(np.arange(256) & 0xC0 != 0x80, (256, 1))
+        for pair in {pair for surface in entries for pair in pairwise(surface)}:
+            breaks[pair] = False
+        trie, fallback = DoubleArrayTrie.of(entries), min(scores) - _FALLBACK_PENALTY
+        return cls(surfaces, np.array(scores), np.array(byte_ids, np.int32), model.unk_id(), fallback, trie, breaks)
+
+    def token_ids(self, texts: Sequence[bytes | None]) -> pa.ListArray:
+        """The ids of some UTF-8 texts. Each distinct word among them is searched once."""
+        marked = [b" " + text if text else b"" for text in texts]
+        data, text_bounds = np.frombuffer(b"".join(marked), np.uint8), bounds_of([len(text) for text in marked])
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = self.breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+        paths = self.best_paths(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+        return to_lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)])
+
+    def best_paths(self, words: list[bytes]) -> pa.ListArray:
+        """``best_path`` of many words, whose searches advance together, one character at a time."""
+        data, bounds = np.frombuffer(b"".join(words), np.uint8), bounds_of(list(map(len, words)))
+        is_short = np.diff(bounds) <= _SHORT_WORD
+        # For each byte, the best path that ends with it: its score, and the id and length of its last piece.
+        best, last_id, last_length = np.full(len(data), -np.inf), self.byte_ids[data], np.ones(len(data), np.uint8)
+
+        def improve(places: np.ndarray, totals: np.ndarray, ids: np.ndarray, length: int) -> None:
+            better = np.flatnonzero(totals > best[places])
+            places = places[better]
+            best[places], last_id[places], last_length[places] = totals[better], ids[better], length
+
+        starts, ends = firsts, lasts = bounds[:-1][is_short], bounds[1:][is_short]
+        so_far = np.zeros(len(starts))
+        while len(starts):
+            for length, found, ids in self.trie.prefixes_at(data, starts, ends):
+                improve(starts[found] + (length - 1), so_far[found] + self.scores[ids], ids, length)
+            places = starts + _CHARACTER_BYTES[data[starts]] - 1
+            improve(places, so_far + self.fallback_score, self.byte_ids[data[places]], 1)
+            going = np.flatnonzero(places + 1 < ends)
+            starts, ends, so_far = places[going] + 1, ends[going], best[places[going]]
+
+        on_path = np.zeros(len(data), bool)
+        while len(lasts):
+            on_path[lasts - 1] = True
+            lasts = lasts - last_length[lasts - 1]
+            firsts, lasts = firsts[lasts > firsts], lasts[lasts > firsts]
+        for word in np.flatnonzero(~is_short):
+            ids = self.best_path(words[word])
+            places = slice(bounds[word], bounds[word] + len(ids))
+            last_id[places], on_path[places] = ids, True
+        return filter_lists(last_id, bounds, on_path)
 
     def best_path(self, text: bytes) -> list[int]:
         """The ids of the split of UTF-8 ``text`` with the highest total score. In a tie the longer last piece wins."""
-        scores, prefixes = self.scores, self.trie.prefixes
+        scores, widths, prefixes = self.scores.data, _CHARACTER_BYTES.data, self.trie.prefixes
         best, step = [0.0] + [-math.inf] * len(text), [None] * (len(text) + 1)
         start = 0
         while start < len(text):
             for end, id_ in prefixes(text, start):
                 if (total := best[start] + scores[id_]) > best[end]:
                     best[end], step[end] = total, (start, id_)
-            lead = text[start]
-            end = start + (1 if lead < 0x80 else 2 if lead < 0xE0 else 3 if lead < 0xF0 else 4)
+            end = start + widths[text[start]]
             if (total := best[start] + self.fallback_score) > best[end]:
                 best[end], step[end] = total, (start, None)
             start = end
@@ -99,24 +150,6 @@ class PieceModel:
         return ids[::-1]
 
 
-class _WordIds(dict):
-    """The packed ids of the words that a task has met lately. Most words repeat, and are split only once."""
-
-    def __init__(self, model: PieceModel) -> None:
-        self.model = model
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = array("i", self.model.best_path(word)).tobytes()
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        if len(word) <= _REMEMBERED_BYTES:
-            self[word] = ids
-        return ids
-
-    def of_text(self, text: bytes | None) -> bytes:
-        return b"".join(map(self.__getitem__, self.model.word.findall(b" " + text))) if text else b""
-
-
 def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` with ``token_ids``, the pieces of the whole ``text``, and ``n_tokens``; such columns are replaced.
 
@@ -126,11 +159,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words = _WordIds(model)
         for texts in batches:
-            for start in range(0, len(texts), 256):
-                packed = [words.of_text(text) for text in texts[start : start + 256].to_pylist()]
-                yield to_lists(np.frombuffer(b"".join(packed), np.int32), bounds_of([len(ids) // 4 for ids in packed]))
+            for rows in text_slices(texts, max_bytes=4 << 20):
+                yield model.token_ids(texts[rows].to_pylist())
 
     encoded = docs.withColumn("token_ids", F.when(F.col("text").isNotNull(), token_ids(F.col("text").cast("binary"))))
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))

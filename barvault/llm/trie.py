@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
+
 _NONE = -1
 
 
@@ -13,9 +15,9 @@ _NONE = -1
 class DoubleArrayTrie:
     """From state ``s``, byte ``b`` leads to ``t = base[s] + b`` if ``check[t] == s``. The root is state 0."""
 
-    base: list[int]
-    check: list[int]
-    value: list[int]
+    base: np.ndarray
+    check: np.ndarray
+    value: np.ndarray
 
     @classmethod
     def of(cls, entries: Mapping[bytes, int]) -> DoubleArrayTrie:
@@ -46,11 +48,11 @@ class DoubleArrayTrie:
                 child = base[state] + byte
                 taken[child], check[child] = 1, state
                 pending.append((child, depth + 1, below))
-        return cls(base[:end], check[:end], value[:end])
+        return cls(np.array(base[:end]), np.array(check[:end]), np.array(value[:end]))
 
     def prefixes(self, text: bytes, start: int) -> list[tuple[int, int]]:
         """The end and the value of every key that ``text`` has at ``start``, shortest first."""
-        base, check, value = self.base, self.check, self.value
+        base, check, value = self.base.data, self.check.data, self.value.data
         state, found = 0, []
         for place in range(start, len(text)):
             child = base[state] + text[place]
@@ -60,3 +62,21 @@ class DoubleArrayTrie:
             if value[state] != _NONE:
                 found.append((place + 1, value[state]))
         return found
+
+    def prefixes_at(
+        self, text: np.ndarray, starts: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """``prefixes`` from many starts at once, each up to its limit.
+
+        For each length, shortest first, yields it, the indexes of the starts that have such a key, and its values.
+        """
+        walkers, states, length = np.arange(len(starts)), np.zeros(len(starts), np.intp), 0
+        room = limits - starts
+        while len(walkers):
+            children = self.base[states] + text.take(starts[walkers] + length, mode="clip")
+            length += 1
+            alive = np.flatnonzero((self.check[children] == states) & (room[walkers] >= length))
+            walkers, states = walkers[alive], children[alive]
+            values = self.value[states]
+            at_key = np.flatnonzero(values != _NONE)
+            yield length, walkers[at_key], values[at_key]

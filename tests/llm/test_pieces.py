@@ -66,6 +66,14 @@ def test_no_split_scores_higher_than_the_one_found(piece_model):
 def test_a_tie_goes_to_the_longer_last_piece(tmp_path):
     model = PieceModel.load(model_file(tmp_path / "tie.model", {"a": -1.5, "aa": -2.5}))
     assert [model.surfaces[id_] for id_ in model.best_path(b"aaa")] == [b"a", b"aa"]
+    assert model.best_paths([b"aaa"]).to_pylist() == [model.best_path(b"aaa")]
+
+
+def test_searching_words_side_by_side_gives_the_paths_of_whole_texts(piece_model):
+    rng = random.Random(3)
+    texts = [prose(rng, 200, lang).encode() for lang in ("aa", "bb", "cc")] + ["x𒀀y, 12\n日本".encode(), b"schein" * 40]
+    assert piece_model.token_ids(texts).to_pylist() == [piece_model.best_path(b" " + text) for text in texts]
+    assert piece_model.token_ids([None, b""]).to_pylist() == [[], []]
 
 
 def test_every_text_comes_back_exactly(spark, piece_model):
@@ -81,7 +89,7 @@ def test_every_text_comes_back_exactly(spark, piece_model):
 
 def test_ids_that_no_text_gives_still_decode(spark, piece_model):
     word, stray_byte = piece_model.best_path(b" word"), piece_model.byte_ids[0xC3]
-    lists = table(spark, [([1, *word, 2],), ([*word, stray_byte],), ([*word, -1, None, 10**6],)], "token_ids array<int>")
+    lists = table(spark, zip([[1, *word, 2], [*word, stray_byte], [*word, -1, None, 10**6]]), "token_ids array<int>")
     assert [row.text for row in decode(lists, piece_model).collect()] == ["word", "word�", "word" + " ⁇ " * 3]
 
 
