@@ -6,6 +6,9 @@ seeds, and the windows around each hit are then compared token by token.
 
 A seed carries the tokens around it, so the corpus is tokenised once and its text is never shuffled. A bit filter of
 fixed size holds back the seeds that no item has. It only saves work: whatever passes by chance finds no partner.
+
+A seed that many items share, as in a common instruction, is never paired with each of them. The windows around it are
+hashed once for every way to place the substitutions, and joined on those hashes, which is just as exact.
 """
 
 import re
@@ -30,6 +33,9 @@ _TOKEN = re.compile(r"\w+")
 # The filter has 2**27 bits, or 16 MB. With ten million benchmark seeds it still holds back 93 % of all others.
 _FILTER_BITS = 27
 
+# A hit is compared with at most this many item contexts. Beyond that, hashing all variants of its windows is cheaper.
+_CROWD = 64
+
 
 def _selected(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -99,8 +105,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
     doc_seeds = materialize(_seeds(docs.select(row_key(), "text"), rule, _seed_filter(item_seeds)).drop("length"))
     windows = (
-        lookup(doc_seeds, item_seeds, ["seed"], "row_key", "inner")
-        .select("row_key", "item_id", "length", F.explode(_verified_starts(rule)).alias("start"))
+        _matching_windows(doc_seeds, item_seeds, rule)
         .groupBy("row_key", "start")
         .agg(F.min("item_id").alias("item_id"), F.max(F.col("start") + F.col("length")).alias("end"))
     )
@@ -113,19 +118,60 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
 
 
+def _matching_windows(doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+    """``row_key, item_id, length, start`` of every window of a document that overlaps an item, at least once."""
+
+    def compared(items: DataFrame) -> DataFrame:
+        hits = lookup(doc_seeds, items, ["seed"], "row_key", "inner")
+        return hits.select("row_key", "item_id", "length", F.explode(_verified_starts(rule)).alias("start"))
+
+    crowded = materialize(item_seeds.groupBy("seed").count().where(F.col("count") > _CROWD))
+    if crowded.isEmpty():
+        return compared(item_seeds)
+    items = materialize(lookup(item_seeds, crowded, ["seed"], "item_context"))
+    item_variants = materialize(
+        _variants(items.dropna(subset=["count"]), "item_context", rule)
+        .where(F.col("width") == F.col("length"))
+        .groupBy("variant", "length")
+        .agg(F.min("item_id").alias("item_id"))
+    )
+    doc_variants = _variants(lookup(doc_seeds, crowded, ["seed"], "row_key", "inner"), "context", rule)
+    start = (F.col("position") - rule.lead + F.col("shift")).alias("start")
+    hashed = lookup(doc_variants, item_variants, ["variant"], "row_key", "inner")
+    return compared(items.where(F.col("count").isNull())).union(hashed.select("row_key", "item_id", "length", start))
+
+
+def _variants(seeds: DataFrame, context: str, rule: OverlapRule) -> DataFrame:
+    """A hash of each window in ``context`` for each choice of tokens to ignore. Short windows ignore none."""
+    shapes = [(rule.window, changed) for changed in combinations(range(rule.window), rule.substitutions)]
+    shapes += [(width, ()) for width in range(rule.window - rule.lead, rule.window)]
+    masks = ["".join("0" if place in changed else "1" for place in range(width)) for width, changed in shapes]
+    selected = F.filter("window", lambda _, place: F.substring("mask", place + 1, 1) == "1")
+    return (
+        seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(rule.lead))))
+        .withColumn("mask", F.explode(F.lit(masks)))
+        .withColumn("width", F.length("mask"))
+        .withColumn("window", F.slice(context, F.col("shift") + 1, F.col("width")))
+        .where(F.forall("window", lambda token: token.isNotNull()))
+        .withColumn("variant", F.xxhash64("mask", selected))
+    )
+
+
 def _verified_starts(rule: OverlapRule) -> Column:
     """Where the windows around a hit start that differ from the item in few enough tokens."""
     allowed = F.when(F.col("length") == rule.window, rule.substitutions).otherwise(0)
     # Beyond either end of a text the context is null, which rules out every window that reaches there.
     costs = F.zip_with("context", "item_context", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(rule.window)))
-    totals = F.aggregate(costs, F.array(F.lit(0)), lambda sums, cost: F.array_append(sums, F.element_at(sums, -1) + cost))
+
+    def add(sums: Column, cost: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + cost)
 
     def starts(sums: Column) -> Column:
         shifts = F.sequence(F.lit(0), F.lit(rule.lead))
         close = F.filter(shifts, lambda shift: sums[shift + F.col("length")] - sums[shift] <= allowed)
         return F.transform(close, lambda shift: F.col("position") - rule.lead + shift)
 
-    return F.transform(F.array(totals), starts)[0]
+    return F.aggregate(costs, F.array(F.lit(0)), add, starts)
 
 
 def _seeds(texts: DataFrame, rule: OverlapRule, wanted: Broadcast | None = None) -> DataFrame:

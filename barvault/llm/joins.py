@@ -32,7 +32,7 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: Literal["inner", "left"] = "left"
 ) -> DataFrame:
-    """Join ``rows`` to a checkpointed ``table`` with one row per key, without giving a busy key to one task.
+    """Join ``rows`` to a checkpointed ``table`` with few rows per key, without giving a busy key to one task.
 
     The table is measured and broadcast if it is light. Otherwise the rows of busy keys are salted by ``spread_by``.
     """

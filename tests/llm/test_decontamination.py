@@ -27,12 +27,19 @@ def plain_result(docs, items, rule):
         yield doc_id, bool(covered), min(matched - {None}, default=None), len(covered)
 
 
+@pytest.fixture(params=[64, 1, 0], ids=["compared", "mixed", "hashed"])
+def crowd(request, monkeypatch):
+    """Run a test with none, some and all of the seeds counting as crowded."""
+    monkeypatch.setattr("barvault.llm.decontamination._CROWD", request.param)
+
+
 def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark):
     item = prose(random.Random(1), 13).split()
     changes = [changed for count in (0, 1, 2, 3) for changed in combinations(range(13), count)]
     texts = [" ".join("other" if place in changed else word for place, word in enumerate(item)) for changed in changes]
     found = find_overlaps(table(spark, enumerate(texts)), table(spark, [(7, " ".join(item))], ITEMS))
-    assert bag(found.select("doc_id", "contaminated")) == bag((n, len(changed) < 3) for n, changed in enumerate(changes))
+    expected = [(doc_id, len(changed) < 3) for doc_id, changed in enumerate(changes)]
+    assert bag(found.select("doc_id", "contaminated")) == bag(expected)
 
 
 def test_planted_passages_and_odd_rows(spark, join_strategy):
@@ -55,11 +62,22 @@ def test_planted_passages_and_odd_rows(spark, join_strategy):
     assert bag(drop_contaminated(corpus, benchmark)) == bag(clean)
 
 
-def test_other_masks_over_a_tiny_vocabulary(spark):
+def test_other_masks_over_a_tiny_vocabulary(spark, crowd):
     rng = random.Random(3)
     docs, items = ([(id_, " ".join(rng.choices("abcdefg", k=rng.randint(0, 20)))) for id_ in range(n)] for n in (80, 9))
+    items += [(-1, " ".join(max(docs, key=lambda doc: len(doc[1]))[1].split()[-5:]))]
     rule = OverlapRule(window=6, substitutions=1, masks=("1101",))
-    assert bag(find_overlaps(table(spark, docs), table(spark, items, ITEMS), rule)) == bag(plain_result(docs, items, rule))
+    found = find_overlaps(table(spark, docs), table(spark, items, ITEMS), rule)
+    assert bag(found) == bag(plain_result(docs, items, rule))
+
+
+def test_an_instruction_that_all_items_share(spark):
+    rng = random.Random(5)
+    instruction = prose(rng, 9)
+    items = [(id_, f"{instruction} {prose(rng, 5, 'cc')}") for id_ in range(150)]
+    docs = [(n, f"{prose(rng, n)} {' '.join(items[n][1].split()[: 9 + n])} {prose(rng, 6)}") for n in range(6)]
+    found = find_overlaps(table(spark, docs), table(spark, items, ITEMS))
+    assert bag(found) == bag(plain_result(docs, items, OverlapRule()))
 
 
 def test_a_very_long_text_and_empty_tables(spark):
