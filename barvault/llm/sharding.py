@@ -27,36 +27,36 @@ def write_shards(
 
     Each record gains ``shard`` and ``slot``, its place in the shard from 0 without gaps; columns of those names are
     replaced and all others kept. Shard lengths differ by at most one, and each file is a run of consecutive slots.
-    The order depends on the records and the arguments, never on the partitioning or the cluster.
+    The order depends on the records and the arguments, not on the partitioning or the cluster.
 
     A bucket is sized to hold ``bucket_rows`` records, or fewer if they would exceed ``task_bytes``, and a task takes
     as many buckets as fit into ``task_bytes``. The hash covers ``doc_id`` and ``text``, so equal texts, null texts and
-    null ids scatter like any others. Rows equal in both are all kept and share a bucket. With fewer records than
-    shards some shards have no folder, and an empty table writes none.
+    null ids scatter like any others. Repeated rows are all kept. If one comes more often than a bucket holds,
+    the hash also covers each row's place in the input, and only then does the order depend on that. With fewer
+    records than shards some shards have no folder, and an empty table writes none.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
-    tickets = materialize(docs.select(ticket, record_size().alias("size")))
+    records, tickets = _with_tickets(docs.drop("shard", "slot"), seed, bucket_rows)
     rows, size = (total or 1 for total in tickets.agg(F.count("*"), F.sum("size")).first())
     buckets = max(math.ceil(rows / bucket_rows), math.ceil(size / task_bytes))
     tasks = max(math.ceil(size / task_bytes), docs.sparkSession.sparkContext.defaultParallelism)
 
-    def scatter(records: DataFrame) -> DataFrame:
+    def scatter(ticketed: DataFrame) -> DataFrame:
         """Neighbouring buckets share a task, so that a task writes one stretch of the final order."""
-        in_buckets = records.withColumn("bucket", F.pmod("ticket", F.lit(buckets)))
+        in_buckets = ticketed.withColumn("bucket", F.pmod("ticket", F.lit(buckets)))
         return in_buckets.withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
 
     # This window has one row per task.
     earlier_tasks = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = scatter(tickets).groupBy("task").count()
-    offsets = materialize(counts.select("task", F.coalesce(F.sum("count").over(earlier_tasks), F.lit(0)).alias("offset")))
+    offset = F.coalesce(F.sum("count").over(earlier_tasks), F.lit(0)).alias("offset")
+    offsets = materialize(scatter(tickets).groupBy("task").count().select("task", offset))
 
     in_task = Window.partitionBy("task").orderBy("bucket")
     in_bucket = Window.partitionBy("task", "bucket").orderBy("ticket", "record.doc_id")
     whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     placed = (
-        scatter(docs.drop("shard", "slot").select(F.struct("*").alias("record"), ticket))
+        scatter(records)
         .repartitionById(tasks, "task")
         .withColumns({"arrival": F.row_number().over(in_bucket) - 1, "count": F.count("*").over(whole_bucket)})
         .withColumn("place", fisher_yates_place(F.col("arrival"), F.col("count"), F.xxhash64(F.lit(seed), "bucket")))
@@ -70,6 +70,18 @@ def write_shards(
     return target.read_table(placed.schema)
 
 
+def _with_tickets(docs: DataFrame, seed: int, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``record`` with its ``size`` and the hash that scatters it, and a written table to count the latter two."""
+    ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
+    records = docs.select(F.struct("*").alias("record"), record_size().alias("size"), ticket)
+    tickets = materialize(records.drop("record"))
+    if tickets.groupBy("ticket").count().where(F.col("count") > bucket_rows).isEmpty():
+        return records, tickets
+    # A row's place can differ between attempts, so the records are written down once with the tickets that they drew.
+    records = materialize(records.withColumn("ticket", F.xxhash64("ticket", F.monotonically_increasing_id())))
+    return records, records
+
+
 def fisher_yates_place(arrival: Column, count: Column, seed: Column) -> Column:
     """Where a Fisher-Yates shuffle of ``count`` records leaves the one that starts at ``arrival``, counting from 0.
 

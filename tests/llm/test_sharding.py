@@ -48,6 +48,12 @@ def test_shards_are_even_gapless_and_hold_every_record(spark, folder):
         assert set(np.diff(pq.ParquetFile(path).read(["slot"])["slot"])) <= {1}
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark, folder):
+    docs = spark.range(30_000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), F.lit("").alias("text"))
+    repeats = write_shards(docs, folder / "out", shards=10).where("doc_id IS NULL").groupBy("shard").count().collect()
+    assert len(repeats) == 10 and all(850 < row["count"] < 1150 for row in repeats)
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark, folder):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
 
