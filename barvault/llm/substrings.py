@@ -110,10 +110,8 @@ class _AnchorSearch:
         anchors, counts = np.unique(keys[whole & aligned], return_counts=True)
         # An anchor must not hit itself, so it is a probe only if the part holds it twice.
         probes, _ = np.unique(np.concatenate([keys[whole & ~aligned], anchors[counts > 1]]), return_counts=True)
-        return self._postings(
-            docs,
-            anchors=self._by_bucket(anchors.astype(np.int32), anchors >> 32),
-            probes=self._by_bucket(probes.astype(np.int32), probes >> 32),
+        return _postings(
+            docs, anchors=(anchors.astype(np.int32), anchors >> 32), probes=(probes.astype(np.int32), probes >> 32)
         )
 
     def extend_hits(self, docs: pa.Table, hits: pa.Table) -> pa.Table:
@@ -133,24 +131,25 @@ class _AnchorSearch:
         first = np.flatnonzero(~seen)
         first = first[np.argsort(buckets[first], kind="stable")]
         doc_ids = docs["doc_id"].fill_null(np.iinfo(np.int64).max).to_numpy()[words.owners(places[first])]
-        even_shares = np.linspace(0, seen.sum(), (1 << self.bucket_bits) + 1).astype(np.int32)
-        return self._postings(
+        # Settled places only ride along and come back, so they go to buckets at random, where none can pile up.
+        carriers = np.random.default_rng(docs["part"][0].as_py()).integers(1 << self.bucket_bits, size=seen.sum())
+        return _postings(
             docs,
-            fingerprints=self._by_bucket(fingerprints[first], buckets[first]),
-            doc_ids=self._by_bucket(doc_ids, buckets[first]),
-            places=self._by_bucket(places[first], buckets[first]),
-            settled=to_lists(places[seen], even_shares),
+            fingerprints=(fingerprints[first], buckets[first]),
+            doc_ids=(doc_ids, buckets[first]),
+            places=(places[first], buckets[first]),
+            settled=(places[seen], np.sort(carriers)),
         )
 
     def cut_repeats(self, docs: pa.Table, repeats: pa.Table) -> pa.Table:
         """Merge the repeated windows of each document into maximal spans, and cut those out."""
         docs = _in_corpus_order(docs)
         places = np.sort(np.concatenate([from_lists(repeats[name])[0] for name in ("places", "settled")]))
-        texts = docs["text"].to_pylist()
+        doc_ids, texts = docs["doc_id"].to_pylist(), docs["text"].to_pylist()
         bounds = bounds_of([len((text or b"").split()) for text in texts])
         starts_by_doc = np.split(places, np.searchsorted(places, bounds[1:-1]))
         rows = []
-        for doc_id, text, starts, low, high in zip(docs["doc_id"].to_pylist(), texts, starts_by_doc, bounds, bounds[1:]):
+        for doc_id, text, starts, low, high in zip(doc_ids, texts, starts_by_doc, bounds, bounds[1:]):
             spans = _maximal_spans(starts - low, self.window)
             removed = sum(end - start for start, end in spans)
             rows.append((doc_id, _without(text, spans) if spans else text, high - low, removed, spans))
@@ -160,14 +159,16 @@ class _AnchorSearch:
         """A bucket number above 32 more bits. Buckets grow with the corpus, so chance hits stay equally rare."""
         return (hashes >> np.uint64(32 - self.bucket_bits)).view(np.int64)
 
-    def _by_bucket(self, values: np.ndarray, sorted_buckets: np.ndarray) -> pa.ListArray:
-        return to_lists(values, np.searchsorted(sorted_buckets, np.arange((1 << self.bucket_bits) + 1)))
 
-    def _postings(self, docs: pa.Table, **lists: pa.ListArray) -> pa.Table:
-        """One row for each bucket to which the part has something to send."""
-        buckets = np.arange(1 << self.bucket_bits, dtype=np.int32)
-        rows = pa.table({"bucket": buckets, "part": np.full_like(buckets, docs["part"][0].as_py()), **lists})
-        return rows.filter(sum(column.value_lengths().to_numpy() for column in lists.values()) > 0)
+def _postings(docs: pa.Table, **lists: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """A row for each bucket that gets something from a part. Each list is given as values and their rising buckets."""
+    starts = [addressed[np.diff(addressed, prepend=-1) > 0] for _, addressed in lists.values()]
+    buckets = np.unique(np.concatenate(starts)).astype(np.int32)
+    columns = {
+        name: to_lists(values, np.append(np.searchsorted(addressed, buckets), len(values)))
+        for name, (values, addressed) in lists.items()
+    }
+    return pa.table({"bucket": buckets, "part": np.full_like(buckets, docs["part"][0].as_py()), **columns})
 
 
 def _probe_anchors(postings: pa.Table) -> pa.Table:

@@ -25,7 +25,8 @@ def plain_result(rows, window):
 
 def assert_matches_plain_search(docs, rows, window, **options):
     found = remove_repeats(docs, window, **options).collect()
-    assert bag((row[0], (row.text or "").encode().split(), *row[2:]) for row in found) == bag(plain_result(rows, window))
+    in_words = [(row.doc_id, (row.text or "").encode().split(), *row[2:]) for row in found]
+    assert bag(in_words) == bag(plain_result(rows, window))
 
 
 @pytest.mark.parametrize("window", [1, 4, 7])
