@@ -35,8 +35,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 20 earlier words in a row, with a digest of the words that remain."""
     cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), window=20)
-    words = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(words, F.lit("")), 256).alias("kept_sha256"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 SUBSTRING_DEDUP_SQL = r"""
@@ -102,7 +102,8 @@ FROM split LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document shares 13 tokens in a row with a benchmark item, two substitutions allowed."""
-    return decontamination.find_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_overlaps(docs, benchmark)
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:

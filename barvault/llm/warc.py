@@ -50,7 +50,7 @@ class ArchiveOptions:
     """How archives are written.
 
     Equal payloads of at least ``min_revisit_bytes`` are stored once. The dictionary is built from at most
-    ``sample_records`` records of up to 32 KB. A file is closed once it has ``file_bytes``, which a task holds in memory.
+    ``sample_records`` records of up to 32 KB. A file is held in memory and closed once it has ``file_bytes``.
     """
 
     min_revisit_bytes: int = 0

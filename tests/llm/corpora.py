@@ -24,7 +24,8 @@ def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str = "doc_id long, text string") -> DataFrame:
     """A DataFrame of a few rows in three partitions."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)).coalesce(3)
+    named = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields)).coalesce(3)
 
 
 def with_columns_named(rows: DataFrame, names: str) -> DataFrame:

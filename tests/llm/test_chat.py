@@ -28,7 +28,8 @@ def test_only_maximal_conversations_are_rendered(spark, monkeypatch, join_strate
 
 
 def test_spans_cover_what_the_assistant_wrote(spark):
-    said = [("system", "Be brief."), ("user", "Héllo 😀"), ("assistant", "Hi"), ("user", "?"), ("assistant", "x" * 10**6)]
+    said = [("system", "Be brief."), ("user", "Héllo 😀"), ("assistant", "Hi"), ("user", "?")]
+    said.append(("assistant", "x" * 10**6))
     (row,) = format_conversations(table(spark, [(1, n, *turn) for n, turn in enumerate(said)], TURNS)).collect()
     assert row.text == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in said)
     assert [row.text[start:end] for start, end in row.trained_spans] == [f"{said[n][1]}<|im_end|>\n" for n in (2, 4)]

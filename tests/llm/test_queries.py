@@ -49,7 +49,8 @@ def test_every_copied_benchmark_item_is_found(spark, corpus_dir):
 
 def test_shards_hold_the_texts_unchanged(spark, corpus_dir):
     rows = beside(queries.shuffled_shards(spark, corpus_dir), corpus_dir, "documents", "doc_id")
-    assert list(zip(rows["size"], rows.text_crc32)) == [(len(t) + 8, zlib.crc32(t)) for t in rows.text.str.encode("utf-8")]
+    expected = [(len(text) + 8, zlib.crc32(text)) for text in rows.text.str.encode("utf-8")]
+    assert list(zip(rows["size"], rows.text_crc32)) == expected
     assert set(rows.shard) == set(range(24))
 
 

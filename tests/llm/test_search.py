@@ -30,7 +30,8 @@ def test_many_tiles_with_ties_and_a_vector_that_is_a_third_of_all(spark, reach):
 
 
 def test_huge_short_and_unusable_vectors_and_fewer_candidates_than_k(spark):
-    usable = [(1, [2**29 + 1, 3]), (2, [2**29 + 3, 1]), (3, [2**62, 2**62]), (4, [-(2**63), 1]), (5, []), (6, [1, 2, 3])]
+    usable = [(1, [2**29 + 1, 3]), (2, [2**29 + 3, 1]), (3, [2**62, 2**62]), (4, [-(2**63), 1])]
+    usable += [(5, []), (6, [1, 2, 3])]
     vectors = table(spark, [*usable, (6, [1, 2, 3]), (6, [0]), (7, None), (8, [1, None]), (None, [9, 9])], VECTORS)
     assert bag(top_k(vectors, vectors, k=9, block_rows=2)) == bag(plain_top_k(usable, usable, 9))
 

@@ -66,7 +66,8 @@ def test_each_file_leads_with_the_dictionary_and_each_record_stands_alone(spark,
 
 
 def test_small_payloads_are_not_worth_a_revisit(spark, folder):
-    records = archived(spark, folder, [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "éé"), (4, "d", "éé")], min_revisit_bytes=4)
+    rows = [(1, "a", "abc"), (2, "b", "abc"), (3, "c", "éé"), (4, "d", "éé")]
+    records = archived(spark, folder, rows, min_revisit_bytes=4)
     assert [row.page_id for row in records.where("record_type = 'revisit'").collect()] == [3]
 
 
