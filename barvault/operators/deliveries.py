@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barvault.functions.bars import bar_values
 from barvault.functions.times import MINUTE_MS, bounded, ceil_to, column, floor_div, floor_to
 from barvault.operators.filters import base_rows, with_year
-from barvault.operators.joins import broadcast_if_small
+from barvault.operators.joins import BROADCAST_ROWS, broadcast_if_small, salted_join
 from barvault.operators.presence import cell_of, presence_masks, slot_bit, stretches
 from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PARTITION_KEY, REPAIR, SERIES
 
@@ -50,13 +50,19 @@ def all_versions(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return feed.unionByName(stored, allowMissingColumns=True)
 
 
-def known_at(stored: DataFrame, feed: DataFrame, requests: DataFrame, instant_ms: int) -> DataFrame:
+def known_at(
+    stored: DataFrame, feed: DataFrame, requests: DataFrame, instant_ms: int, max_broadcast: int = BROADCAST_ROWS
+) -> DataFrame:
     """The base bars as they stood once the requests answered by ``instant_ms`` had been applied.
 
     ``source_batch_id`` names the delivery behind each bar and is null for a stored one.
     """
     answered = requests.where(F.col("fetched_at_ms") <= instant_ms).select("batch_id")
-    known = base_rows(feed).join(broadcast_if_small(answered), "batch_id", "left_semi")
+    if answered.count() <= max_broadcast:
+        known = base_rows(feed).join(F.broadcast(answered), "batch_id", "left_semi")
+    else:
+        # Copies of a delivery are merged and a huge batch is dealt out, so that neither piles up in one task.
+        known = salted_join(base_rows(feed).dropDuplicates(list(DELIVERY_ORDER)), answered, ["batch_id"], "pos")
     delivered = last_deliveries(known).select(*BAR_COLUMNS, F.col("batch_id").alias("source_batch_id"))
     kept = base_rows(stored).join(known.select(*SORT_KEY).distinct(), SORT_KEY, "left_anti")
     return delivered.unionByName(kept, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from barvault.functions.klines import require_integer, to_integer, to_measure
+from barvault.location import Location
 from barvault.operators import ingest
 from barvault.plans.intake import UnsoundPageError, ingest_pages, validate_pages
 from barvault.queries.pages import kline_page_scan, kline_project
@@ -101,6 +102,16 @@ def test_empty_files_and_hidden_looking_symbols_are_accounted_for(folder):
         ingest_pages(read_landed_pages(folder), strict=True)
 
 
+def test_files_outside_a_range_of_batch_ids_are_not_opened(folder):
+    land(folder.path, "AAA/1m/1.json", f"[{KLINE}]")
+    land(folder.path, "AAA/1m/2.json", "[]")
+    # With this limit, opening the first file would fail the job.
+    session = folder.spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 10)
+    landed = read_landed_pages(Location(session, folder.path))
+    assert values(landed.where(F.col("batch_id").between(2, 9)), "body") == ["[]"]
+
+
 def test_a_folder_in_which_nothing_has_landed_has_no_pages(folder):
     assert ingest_pages(read_landed_pages(folder)).pages_used == 0
 

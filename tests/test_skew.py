@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from barvault.operators.deliveries import known_at
 from barvault.operators.joins import broadcast_if_small, prefilter, salted_join
 from barvault.operators.ordered import Ordering, as_of, by_time
 from barvault.operators.versions import revision_rates, version_history
@@ -87,3 +88,10 @@ def test_keys_with_many_deliveries_are_ordered_in_slices(spark, awkward_dir):
     assert_same_rows(history, run_sql(BAR_VERSION_HISTORY_SQL, awkward_dir))
     rates = revision_rates(tables.stored_bars, tables.feed_bars, tables.feed_batches, rows_per_slice=4)
     assert_same_rows(rates, run_sql(REVISIONS_BY_AGE_SQL, awkward_dir))
+
+
+def test_requests_too_many_to_broadcast_give_the_same_past_archive(spark, awkward_dir):
+    tables = Tables(spark, awkward_dir)
+    (midway,) = tables.feed_batches.agg(F.median("fetched_at_ms").cast("long")).first()
+    inputs = (tables.stored_bars, tables.feed_bars, tables.feed_batches, midway)
+    assert_same_rows(known_at(*inputs, max_broadcast=0), known_at(*inputs))
