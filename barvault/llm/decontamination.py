@@ -82,8 +82,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
     documents get equal answers and repeated items count once. Other columns are ignored. An empty benchmark leaves
     all documents clean, and no documents give no rows.
     """
-    return with_findings(docs.select("doc_id", "text"), _overlaps(docs, benchmark, rule)).select(
-        "doc.doc_id",
+    judged = docs.select(row_key()).join(_overlaps(docs, benchmark, rule), "row_key", "left")
+    return judged.select(
+        "row_key.doc_id",
         F.col("overlap_tokens").isNotNull().alias("contaminated"),
         "item_id",
         F.coalesce("overlap_tokens", F.lit(0)).alias("overlap_tokens"),
