@@ -77,23 +77,26 @@ def near_pairs(fingerprints: DataFrame, radius: int, bucket_size: int = 128) ->
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_size < 2**radius:
         raise ValueError(f"the radius must be from 0 to {MAX_RADIUS}, and a bucket must hold 2 ** radius fingerprints")
-    pending, masks, pairs = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), [0], []
-    while masks:
-        # There is one row per mask, and the masks depend on the radius alone.
-        families = pa.table({"mask": masks, "family": [covering_masks(radius, mask) for mask in masks]})
-        entries = pending.join(F.broadcast(pending.sparkSession.createDataFrame(families)), "mask")
-        entries = entries.select("fingerprint", F.explode("family").alias("mask"))
-        if len(masks) > 1:
-            # The families of two masks can share one, and a fingerprint must not crowd a bucket by itself.
-            entries = entries.distinct()
+    family = F.lit(covering_masks(radius)).cast("array<long>")
+    entries, pairs = fingerprints.select("fingerprint", F.explode(family).alias("mask")), []
+    while True:
         entries = entries.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(entries.groupBy("mask", "bucket").count().where(F.col("count") > bucket_size))
         entries = lookup(entries, crowded, ["mask", "bucket"], "fingerprint")
         pairs.append(_verified_pairs(entries.where(F.col("count").isNull()), radius))
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-        if masks:
-            pending = materialize(entries.dropna(subset=["count"]).select("fingerprint", "mask"))
-    return reduce(DataFrame.unionByName, pairs)
+        if not masks:
+            return reduce(DataFrame.unionByName, pairs)
+        entries = _in_finer_tables(entries.dropna(subset=["count"]), masks, radius)
+
+
+def _in_finer_tables(entries: DataFrame, masks: list[int], radius: int) -> DataFrame:
+    """Enter each fingerprint under a covering family of the bits that its mask, one of ``masks``, hides."""
+    # There is one row per mask, and which masks there can be depends on the radius alone.
+    families = pa.table({"mask": masks, "family": [covering_masks(radius, mask) for mask in masks]})
+    joined = entries.join(F.broadcast(entries.sparkSession.createDataFrame(families)), "mask")
+    # The families of two masks can share one, and a fingerprint must not crowd a bucket by itself.
+    return materialize(joined.select("fingerprint", F.explode("family").alias("mask")).distinct())
 
 
 def _verified_pairs(entries: DataFrame, radius: int) -> DataFrame:
