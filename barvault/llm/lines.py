@@ -5,6 +5,8 @@ merged by the aggregation, so a line on every page of the web costs one small sk
 estimate is too near the threshold to be trusted have their sites counted exactly.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,13 +43,15 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     split = with_findings(docs, cuts).withColumn("lines", F.split("doc.text", "\n"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cuts")
     kept = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
-    cleaned = (
-        F.col("doc")
-        .withField("text", F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(kept))
-        .withField("n_lines", F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"))
-        .withField("n_removed", F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long"))
-    )
-    return split.select(cleaned.alias("doc")).select("doc.*")
+    outcome = {
+        "text": F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(kept),
+        "n_lines": F.coalesce(F.array_size("lines"), F.lit(0)).cast("long"),
+        "n_removed": F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long"),
+    }
+    # Behind a generator, these cannot be copied into a later filter, where a text would be split anew for each line.
+    computed = F.inline(F.array(F.struct(*outcome.values()))).alias(*outcome)
+    cleaned = reduce(lambda doc, name: doc.withField(name, F.col(name)), outcome, F.col("doc"))
+    return split.select("doc", computed).select(cleaned.alias("doc")).select("doc.*")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:

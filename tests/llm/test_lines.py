@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 from barvault.llm.lines import remove_boilerplate, widespread_lines
+from tests.builders import plan_of
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
 DOCS = "doc_id long, text string, source string"
@@ -38,6 +39,11 @@ def test_lines_on_many_sites_go_and_all_others_stay(spark, join_strategy):
     assert bag(cleaned.select("lines", "cuts", "doc").distinct()) == bag([("extra",) * 3])
 
 
+def test_a_filter_on_the_cleaned_text_does_not_split_it_again(spark, corpus_dir):
+    cleaned = remove_boilerplate(spark.read.parquet(f"{corpus_dir}/documents.parquet"))
+    assert plan_of(cleaned.where("text <> ''")).count("split(") == 1
+
+
 def test_the_threshold_is_exact_where_the_sketches_are_not(spark):
     rows = [(spread, spread * 1000 + site) for spread in (5, *range(190, 211), 900) for site in range(spread)]
     found = widespread_lines(table(spark, rows, "line long, site long"), min_sites=200, sketch_bits=6)
