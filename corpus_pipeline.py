@@ -1,8 +1,8 @@
 """From raw documents to token ids: language filter, boilerplate, near duplicates, benchmark leaks, tokens.
 
 Every stage is a function ``(spark, docs, sf_dir)`` of all that the stage before it kept. All but the last return the
-columns that they were given, whatever their names. Every stage takes texts whole and turns an empty table into an
-empty table.
+columns that they were given. In every stage, extra columns pass through whatever their names, null and repeated ids
+are allowed, texts of any length are taken whole, and an empty table gives an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +21,8 @@ HALF_PROFILE_CHARACTERS = 400
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop the documents that are in none of them.
 
-    Null, empty and letterless texts go. A missing ``lang`` is filled with the prediction. Repeated rows share their
-    fate. If no document has a label, there is nothing to judge by, and only the texts without a letter go.
+    Null, empty and letterless texts go. A missing ``lang`` is filled with the prediction, in a tie the first in the
+    alphabet. Repeated rows share their fate. If no document has a label, only the texts without a letter go.
     """
     model = language.learn_languages(docs)
     if not model.languages:
@@ -37,7 +37,7 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that stand in ten or more sources, and the documents that held nothing else.
 
     ``n_chars`` follows a changed text. Documents that lose no line, null and empty ones included, stay as they are.
-    A null source counts as none, and repeated rows are cleaned alike.
+    A null source counts as none, and repeated rows are cleaned alike. A text that ten sources carry is all boilerplate.
     """
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
     cleaned = lines.remove_boilerplate(wrapped, min_sites=10)
