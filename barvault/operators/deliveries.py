@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barvault.functions.bars import bar_values
 from barvault.functions.times import MINUTE_MS, bounded, ceil_to, column, floor_div, floor_to
 from barvault.operators.filters import base_rows, with_year
-from barvault.operators.joins import BROADCAST_ROWS, broadcast_if_small, salted_join
+from barvault.operators.joins import BROADCAST_ROWS, salted_join
 from barvault.operators.presence import cell_of, presence_masks, slot_bit, stretches
 from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, PARTITION_KEY, REPAIR, SERIES
 
