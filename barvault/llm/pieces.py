@@ -96,6 +96,18 @@ class PieceModel:
         paths = self.best_paths(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
         return to_lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)])
 
+    def texts(self, lists: pa.ListArray) -> pa.StringArray:
+        """The texts of some lists of ids.
+
+        Markers become spaces, but for the one in front, and runs of byte pieces become characters again. Control
+        pieces give nothing, null and unknown ids give `` ⁇ ``, and bytes that are not UTF-8 give U+FFFD.
+        """
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id)
+        pieces = pa.array(self.surfaces, pa.binary()).take(known)
+        joined = pc.binary_join(to_lists(pieces, bounds_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
+        return pa.array([text.removeprefix(b" ").decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
     def best_paths(self, words: list[bytes]) -> pa.ListArray:
         """``best_path`` of many words, whose searches advance together, one character at a time."""
         data, bounds = np.frombuffer(b"".join(words), np.uint8), bounds_of(list(map(len, words)))
@@ -150,39 +162,42 @@ class PieceModel:
         return ids[::-1]
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, *, verify: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the pieces of the whole ``text``, and ``n_tokens``; such columns are replaced.
 
+    With ``verify`` the same task decodes the ids again, and ``round_trip`` tells whether that gave the text back.
+
     A null text gives null ids and an empty text an empty list, both with 0 tokens. Equal texts get equal ids, ties
     included (see ``PieceModel.best_path``). An empty table stays empty.
     """
+    added = {"token_ids": "array<int>", "n_tokens": "long"} | ({"round_trip": "boolean"} if verify else {})
+
+    def encoded(texts: pa.Array) -> pa.StructArray:
+        ids = model.token_ids(texts.to_pylist())
+        columns = [pc.if_else(texts.is_valid(), ids, pa.scalar(None, ids.type)), ids.value_lengths().cast(pa.int64())]
+        if verify:
+            columns.append(pc.equal(model.texts(ids).cast(pa.binary()), texts.fill_null(b"")))
+        return pa.StructArray.from_arrays(columns, list(added))
 
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf(", ".join(map(" ".join, added.items())))
+    def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts, max_bytes=4 << 20):
-                yield model.token_ids(texts[rows].to_pylist())
+            for rows in text_slices(texts, max_bytes=2 << 20):
+                yield encoded(texts[rows])
 
-    encoded = docs.withColumn("token_ids", F.when(F.col("text").isNotNull(), token_ids(F.col("text").cast("binary"))))
-    return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long"))
+    return docs.drop(*added).select("*", F.inline(F.array(encode_batches(F.col("text").cast("binary")))))
 
 
 def decode(rows: DataFrame, model: PieceModel, into: str = "text") -> DataFrame:
     """``rows`` with the text of their ``token_ids`` in the column ``into``, which is added or replaced.
 
-    Markers become spaces, but for the one in front, and runs of byte pieces become characters again. Control pieces
-    give nothing, null and unknown ids give `` ⁇ ``, and bytes that are not UTF-8 give U+FFFD. A null list gives null.
+    A null list gives null, and an empty table stays empty. See ``PieceModel.texts`` for odd ids.
     """
-    surfaces, unknown_id = pa.array(model.surfaces, pa.binary()), model.unknown_id
 
     @F.arrow_udf("string")
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                lists = batch[start : start + 256]
-                ids = lists.flatten().fill_null(unknown_id).to_numpy()
-                pieces = surfaces.take(np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown_id))
-                joined = pc.binary_join(to_lists(pieces, bounds_of(lists.value_lengths().fill_null(0).to_numpy())), b"")
-                yield pa.array([text.removeprefix(b" ").decode(errors="replace") for text in joined.to_pylist()])
-
-    return rows.withColumn(into, F.when(F.col("token_ids").isNotNull(), texts("token_ids")))
+    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            for start in range(0, len(lists), 256):
+                yield model.texts(lists[start : start + 256])
+
+    return rows.withColumn(into, F.when(F.col("token_ids").isNotNull(), decode_batches("token_ids")))

@@ -122,9 +122,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every document, and whether decoding them gives its text back."""
-    model = load_piece_model()
-    decoded = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model, into="decoded")
-    return decoded.select("doc_id", "n_tokens", "token_ids", F.equal_null("decoded", "text").alias("round_trip"))
+    encoded = pieces.encode(read_table(spark, data_dir, "documents"), load_piece_model(), verify=True)
+    return encoded.select("doc_id", "n_tokens", "token_ids", "round_trip")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

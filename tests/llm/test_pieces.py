@@ -79,8 +79,9 @@ def test_searching_words_side_by_side_gives_the_paths_of_whole_texts(piece_model
 def test_every_text_comes_back_exactly(spark, piece_model):
     texts = [None, "", " ", "  two  blanks ", "tab\tand\r\nbreak\n\n", "a ▁ marker▁", "𒀀 \x00�😀", "<s> <0x41>", "same"]
     texts += ["same", prose(random.Random(2), 100_000, "cc"), "日本語" * 20_000]
-    docs = with_columns_named(table(spark, [(None, text) for text in texts]), "token_ids n_tokens decoded")
-    rows = decode(encode(docs, piece_model), piece_model, into="decoded").collect()
+    docs = with_columns_named(table(spark, [(None, text) for text in texts]), "token_ids n_tokens decoded round_trip")
+    rows = decode(encode(docs, piece_model, verify=True), piece_model, into="decoded").collect()
+    assert all(row.round_trip is True for row in rows)
     assert [row.decoded for row in rows] == texts
     assert [row.n_tokens for row in rows] == [len(row.token_ids or []) for row in rows]
     assert (rows[0].token_ids, rows[1].token_ids, rows[8].token_ids) == (None, [], rows[9].token_ids)
