@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -62,9 +63,8 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths inside this folder that match a pattern such as ``a=*/b=*``, relative to it."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside this one; none if it does not exist."""
@@ -73,7 +73,12 @@ class Location:
 
     def has_match(self, pattern: str) -> bool:
         """True if ``glob`` would find something."""
-        return bool(self._file_system.globStatus((self / pattern)._hadoop_path))
+        return len(self._matches(pattern)) > 0
+
+    def _matches(self, pattern: str) -> Sequence:
+        if set(self.path) & set("*?[]{}\\"):
+            raise ValueError(f"{self.path} would be read as a pattern, and its content could be missed")
+        return self._file_system.globStatus((self / pattern)._hadoop_path) or []
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

@@ -120,6 +120,15 @@ def test_only_the_named_folders_are_listed(spark, archive):
     named = archive.scan(with_year(bars(spark, [bar(0), bar(0, "a,{b}"), bar(0, "ABSENT")])))
     assert len(named.inputFiles()) == 2
     assert values(named, *BAR_KEY) == [("AAA", "1m", 0), ("a,{b}", "1m", 0)]
+    # The patterns of these three symbols all match the folder of the first.
+    assert values(archive.read(symbols(spark, "BBB", "BBB ", "")), "symbol") == ["BBB"]
+
+
+def test_a_path_that_reads_as_a_pattern_is_refused_rather_than_taken_for_empty(spark, folder):
+    archive = BarArchive(folder / "[bars]")
+    archive.create(bars(spark, [bar(0)]))
+    with pytest.raises(ValueError, match="pattern"):
+        archive.upsert(bars(spark, [bar(MINUTE)]))
 
 
 def test_too_many_partitions_to_name_are_joined_instead(spark, folder):
@@ -128,6 +137,14 @@ def test_too_many_partitions_to_name_are_joined_instead(spark, folder):
     assert values(table.matching(symbols(spark, *"AABX"), max_named=2), "symbol") == ["A", "B"]
 
 
+@pytest.mark.parametrize("max_named", [1, 9])
+def test_partitions_from_a_value_onward(spark, folder, max_named):
+    table = PartitionedTable(folder / "table", BAR_SCHEMA, ["symbol", "open_time"])
+    table.create(bars(spark, [bar(time, symbol) for time in (-1, 5, 9) for symbol in "ABC"]))
+    found = table.matching(bars(spark, [bar(-1, "A"), bar(5, "A"), bar(6, "B")]), max_named, onward="open_time")
+    assert values(found, "symbol", "open_time") == [("A", -1), ("A", 5), ("A", 9), ("B", 9)]
+
+
 def test_an_upsert_that_was_killed_while_swapping_folders_loses_nothing(spark, archive):
     # Made up for the test: one write died with the old folder of "A b" gone, and another before it had committed.
     archive.create(bars(spark, [bar(0, "KEPT")]))
