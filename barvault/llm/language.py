@@ -25,7 +25,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 1_000
 
 # Characters and distinct n-grams that are worked on at once. Sums of this many are exact in 32-bit floats.
-_STRETCH = 1 << 19
+_STRETCH = 1 << 20
 _SLAB = 512
 
 # An odd number just above every code point, so that up to three letters have a key of their own.
@@ -91,7 +91,8 @@ class ProfileSpace:
             counts = (counts.reshape(len(slab), -1).T * counted[first : first + _SLAB]).astype(np.float32)
             # A set bit stands for -1, so the product of vectors is the exclusive or of their bits.
             bound = np.bitwise_xor.reduce([rotated[place][slab[:, place]] for place in range(self.ngram)])
-            negatives += counts @ np.unpackbits(bound, axis=1).astype(np.float32)
+            holders = np.flatnonzero(counts.any(axis=1))
+            negatives[holders] += counts[holders] @ np.unpackbits(bound, axis=1).astype(np.float32)
             totals += counts.sum(axis=1)
         return (totals[:, None] - 2 * negatives).astype(np.int64)
 
