@@ -25,6 +25,9 @@ _LARGEST_LONG = 2**63 - 1
 # Requests meet bars in shelves of this many consecutive bars.
 _SHELF_SIZE = 128
 
+# This many requests for shelves are sent to the bars, which saves a shuffle. Even on one shelf they fit one task.
+_FEW_REQUESTS = 20_000
+
 # The width of a node and of its parent on each level of the summary tree, in milliseconds: single bars, then
 # about 35 minutes, 19 hours, 25 days and 2 years, below a root that is wider than any range.
 _TREE_LEVELS = tuple(pairwise((1, 2**21, 2**26, 2**31, 2**36, 2 * FAR_FUTURE_MS)))
@@ -61,11 +64,12 @@ def first_pages(ranges: DataFrame, bars: DataFrame, page_size: int = PAGE_SIZE)
     requests = spread_over(checkpoint(spans), _SHELF_SIZE, "shelf")
     position = F.col("position")
     shelved = by_time(SERIES).number(bars, "position").withColumn("shelf", floor_to(position, _SHELF_SIZE))
-    return (
-        salted_join(requests, shelved, ["shelf", *SERIES], "range_id")
-        .where(position.between(F.col("first"), F.col("last")))
-        .select("range_id", (position - F.col("first")).alias("pos"), *BAR_COLUMNS)
-    )
+    if requests.count() <= _FEW_REQUESTS:
+        met = shelved.join(F.broadcast(requests), ["shelf", *SERIES])
+    else:
+        met = salted_join(requests, shelved, ["shelf", *SERIES], "range_id")
+    on_page = met.where(position.between(F.col("first"), F.col("last")))
+    return on_page.select("range_id", (position - F.col("first")).alias("pos"), *BAR_COLUMNS)
 
 
 def _days_in_reach(ranges: DataFrame, bars: DataFrame, page_size: int) -> DataFrame:

@@ -38,7 +38,9 @@ def largest_shuffle(rows):
     return written(rows._jdf.queryExecution().executedPlan())
 
 
-def test_pages_shuffle_only_the_days_that_they_reach(ranges, history):
+@pytest.mark.parametrize("few_requests", [0, 99], ids=["salted", "broadcast"])
+def test_pages_shuffle_only_the_days_that_they_reach(ranges, history, monkeypatch, few_requests):
+    monkeypatch.setattr("barvault.operators.ranges._FEW_REQUESTS", few_requests)
     pages = first_pages(ranges, history, page_size=4)
     assert 0 < largest_shuffle(pages) < 4 * 1440
     expected = [(0, n, 5 * DAY + n * MINUTE) for n in range(3)]
