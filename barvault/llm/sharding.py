@@ -1,19 +1,23 @@
 """A seeded shuffle of a corpus into shards, in two passes over the records and with built-in functions only.
 
-The first pass scatters the records into buckets by a seeded hash. The second gives each bucket a Fisher-Yates shuffle
-and writes it. The buckets in a row are a uniformly random order of the corpus, which is cut into shards of equal
-length. There is no global sort, and the number of tasks follows the size of the data, not the number of shards.
+The first pass scatters the records by a seeded hash into buckets that fit a task's memory. The second gives each bucket
+a Fisher-Yates shuffle and writes it. The buckets in a row are a uniformly random order of the corpus, which is cut into
+shards of equal length. There is no global sort, and the number of tasks follows the data, not the number of shards.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.location import Location, parquet_writer
-from barvault.operators.joins import broadcast_if_small
+from barvault.operators.joins import task_count
 from barvault.scratch import materialize
 
+# A corpus that would fit into fewer buckets still gets this many, so that it keeps a small cluster busy.
+_LEAST_BUCKETS = 24
+
 
 def record_size() -> Column:
     """The bytes of a document: those of its text in UTF-8, and eight for its id."""
@@ -21,7 +25,12 @@ def record_size() -> Column:
 
 
 def write_shards(
-    docs: DataFrame, target: Location, shards: int, seed: int = 0, bucket_rows: int = 256, task_bytes: int = 32 << 20
+    docs: DataFrame,
+    target: Location,
+    shards: int,
+    seed: int = 0,
+    bucket_rows: int = 1 << 16,
+    bucket_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Shuffle ``docs`` into the new folder ``target``, as ``shard=0`` and so on, and return them as read back.
 
@@ -29,70 +38,97 @@ def write_shards(
     replaced and all others kept. Shard lengths differ by at most one, and each file is a run of consecutive slots.
     The order depends on the records and the arguments, not on the partitioning or the cluster.
 
-    A bucket is sized to hold ``bucket_rows`` records, or fewer if they would exceed ``task_bytes``, and a task takes
-    as many buckets as fit into ``task_bytes``. The hash covers ``doc_id`` and ``text``, so equal texts, null texts and
-    null ids scatter like any others. Repeated rows are all kept. If one comes more often than a bucket holds,
-    the hash also covers each row's place in the input, and only then does the order depend on that. With fewer
-    records than shards some shards have no folder, and an empty table writes none.
+    A bucket is one task, sized to hold ``bucket_bytes`` or ``bucket_rows`` records, whichever is less; a longer text
+    is taken whole. The hash covers ``doc_id`` and ``text``, so equal texts, null texts and null ids scatter like any
+    others. Repeated rows are all kept. To scatter them too, the hash also covers each row's place in the input if
+    there are any, and only then does the order depend on that. With fewer records than shards some shards have no
+    folder, and an empty table writes none.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    records, tickets = _with_tickets(docs.drop("shard", "slot"), seed, bucket_rows)
+    records, tickets = _with_tickets(docs.drop("shard", "slot"), seed)
     rows, size = (total or 1 for total in tickets.agg(F.count("*"), F.sum("size")).first())
-    buckets = max(math.ceil(rows / bucket_rows), math.ceil(size / task_bytes))
-    tasks = max(math.ceil(size / task_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-
-    def scatter(ticketed: DataFrame) -> DataFrame:
-        """Neighbouring buckets share a task, so that a task writes one stretch of the final order."""
-        in_buckets = ticketed.withColumn("bucket", F.pmod("ticket", F.lit(buckets)))
-        return in_buckets.withColumn("task", F.expr(f"int(bucket * {tasks} div {buckets})"))
-
-    # This window has one row per task.
-    earlier_tasks = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("count").over(earlier_tasks), F.lit(0)).alias("offset")
-    offsets = materialize(scatter(tickets).groupBy("task").count().select("task", offset))
-
-    in_task = Window.partitionBy("task").orderBy("bucket")
-    in_bucket = Window.partitionBy("task", "bucket").orderBy("ticket", "record.doc_id")
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = max(math.ceil(rows / bucket_rows), math.ceil(size / bucket_bytes), _LEAST_BUCKETS)
+    bucket = F.pmod("ticket", F.lit(buckets)).cast("int").alias("bucket")
+
+    # A bucket's permutation travels to its task as rows without a record, so the records are shuffled only once.
+    arrival = F.row_number().over(Window.partitionBy("bucket").orderBy(F.asc_nulls_last("ticket"), "record.doc_id")) - 1
     placed = (
-        scatter(records)
-        .repartitionById(tasks, "task")
-        .withColumns({"arrival": F.row_number().over(in_bucket) - 1, "count": F.count("*").over(whole_bucket)})
-        .withColumn("place", fisher_yates_place(F.col("arrival"), F.col("count"), F.xxhash64(F.lit(seed), "bucket")))
-        .withColumn("place", F.rank().over(in_task) - 1 + F.col("place"))
-        .join(broadcast_if_small(offsets), "task")
-        .withColumn("shard", F.expr(f"int((offset + place) * {shards} div {rows})"))
-        .withColumn("slot", F.expr(f"offset + place - (shard * {rows}L + {shards - 1}) div {shards}"))
+        records.select(bucket, "ticket", "record")
+        .unionByName(_positions(tickets.groupBy(bucket).count(), seed), allowMissingColumns=True)
+        .repartitionById(buckets, "bucket")
+        .withColumn("arrival", F.coalesce("arrival", arrival))
+        .withColumn("position", F.max("position").over(Window.partitionBy("bucket", "arrival")))
+        .where(F.col("ticket").isNotNull())
+        .withColumn("shard", F.expr(f"int(position * {shards} div {rows})"))
+        .withColumn("slot", F.expr(f"position - (shard * {rows}L + {shards - 1}) div {shards}"))
         .select("record.*", "shard", "slot")
     )
     parquet_writer(placed.sortWithinPartitions("shard", "slot")).partitionBy("shard").save(target.path)
     return target.read_table(placed.schema)
 
 
-def _with_tickets(docs: DataFrame, seed: int, bucket_rows: int) -> tuple[DataFrame, DataFrame]:
+def _with_tickets(docs: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Each ``record`` with its ``size`` and the hash that scatters it, and a written table to count the latter two."""
     ticket = F.xxhash64(F.lit(seed), "doc_id", "text").alias("ticket")
     records = docs.select(F.struct("*").alias("record"), record_size().alias("size"), ticket)
     tickets = materialize(records.drop("record"))
-    if tickets.groupBy("ticket").count().where(F.col("count") > bucket_rows).isEmpty():
+    if tickets.groupBy("ticket").count().where(F.col("count") > 1).isEmpty():
         return records, tickets
     # A row's place can differ between attempts, so the records are written down once with the tickets that they drew.
     records = materialize(records.withColumn("ticket", F.xxhash64("ticket", F.monotonically_increasing_id())))
     return records, records
 
 
-def fisher_yates_place(arrival: Column, count: Column, seed: Column) -> Column:
-    """Where a Fisher-Yates shuffle of ``count`` records leaves the one that starts at ``arrival``, counting from 0.
+def _positions(counts: DataFrame, seed: int) -> DataFrame:
+    """The ``position`` in the final order of each ``arrival`` in each ``bucket``, from the buckets' counts alone."""
+    # This window has one row per bucket.
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        counts.withColumn("offset", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+        .repartition(task_count(counts.sparkSession), "bucket")
+        .select("bucket", "offset", F.inline(fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket"))))
+        .select("bucket", "arrival", (F.col("offset") + F.col("place")).alias("position"))
+    )
+
+
+def fisher_yates(count: Column, seed: Column) -> Column:
+    """A Fisher-Yates shuffle of ``count`` records, as an array of each one's ``arrival`` and final ``place``, from 0.
 
-    Step ``i`` swaps place ``i`` with a place drawn from 0 to ``i``. The draws follow from ``seed``, so each record can
-    replay the swaps and follow its own way through them; no step before its own can move it. That takes time in
-    proportion to ``count``, which is why buckets are bounded in rows as well as in bytes.
+    Step ``i`` swaps place ``i`` with a place drawn from 0 to ``i``. SQL has no array to swap in, so the swaps are
+    traced instead: record ``i`` lands on the place drawn at step ``i``, and the next step that draws the place where
+    it lies moves it to that step's own place. Sorting the visits to each place finds those steps, and pointer
+    doubling follows their chains, which gives exactly the sequential result in ``count * log(count)`` time.
     """
 
-    def swap(place: Column, step: Column) -> Column:
+    def visits_of(step: Column) -> Column:
         drawn = F.pmod(F.xxhash64(seed, step), step + 1)
-        return F.when(place == step, drawn).when(place == drawn, step).otherwise(place)
+        own = F.struct(step.alias("place"), step.alias("step"), F.lit(False).alias("is_drawn"))
+        return F.array(own, F.struct(drawn.alias("place"), step.alias("step"), F.lit(True).alias("is_drawn")))
+
+    def with_exits(visits: Column) -> Column:
+        def with_exit(visit: Column, index: Column) -> Column:
+            following = F.get(visits, index + 1)
+            return visit.withField("exit", F.when(following.place == visit.place, following.step))
+
+        return F.transform(visits, with_exit)
+
+    def moves(visits: Column) -> Column:
+        onward = F.transform(F.filter(visits, lambda v: ~v.is_drawn), lambda v: F.coalesce(v.exit, v.place))
+        doublings = F.sequence(F.lit(0), F.ceil(F.log2(count)))
+
+        def finish(ends: Column) -> Column:
+            return F.transform(
+                F.filter(visits, lambda v: v.is_drawn),
+                lambda v: F.struct(v.step.alias("arrival"), F.coalesce(ends[v.exit], v.place).alias("place")),
+            )
+
+        return F.aggregate(doublings, onward, lambda ends, _: F.transform(ends, lambda end: ends[end]), finish)
+
+    steps = F.sequence(F.lit(0), count.cast("long") - 1)
+    return _once(_once(F.sort_array(F.flatten(F.transform(steps, visits_of))), with_exits), moves)
+
 
-    start = arrival.cast("long")
-    return F.aggregate(F.sequence(start, count.cast("long") - 1), start, swap)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` bound to a variable so that it is not computed anew wherever it is mentioned."""
+    return F.transform(F.array(value), use)[0]

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from barvault.llm.sharding import fisher_yates_place, write_shards
+from barvault.llm.sharding import fisher_yates, write_shards
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
 
@@ -25,12 +25,13 @@ def plain_shuffle(count, seed):
 
 
 def test_places_equal_those_of_swapping_in_an_array(spark):
-    place = fisher_yates_place(F.col("id"), F.lit(100), F.lit(9).cast("long"))
-    assert [row.id for row in spark.range(100).orderBy(place).collect()] == plain_shuffle(100, 9)
+    counts = table(spark, zip([*range(1, 130), 1 << 16]), "size long")
+    for count, moves in counts.select("size", fisher_yates(F.col("size"), F.col("size") + 9)).collect():
+        assert bag(moves) == bag(zip(plain_shuffle(count, count + 9), range(count)))
 
 
 def test_all_orders_are_equally_likely(spark):
-    orders = bag(spark.range(24_000).select(*[fisher_yates_place(F.lit(n), F.lit(4), F.col("id")) for n in range(4)]))
+    orders = bag(spark.range(24_000).select(F.sort_array(fisher_yates(F.lit(4), F.col("id"))).place))
     assert len(orders) == 24 and all(850 < count < 1150 for count in orders.values())
 
 
@@ -38,9 +39,9 @@ def test_shards_are_even_gapless_and_hold_every_record(spark, folder):
     rng = random.Random(1)
     rows = [(doc_id, prose(rng, 8) if doc_id % 3 else "a copy") for doc_id in range(1000)]
     rows += [(None, None), (None, ""), (2000, None), (2001, "long " * 100_000), *[rows[1]] * 300]
-    docs = with_columns_named(table(spark, rows), "bucket record ticket offset count shard slot")
-    written = write_shards(docs, folder / "out", shards=7, bucket_rows=20, task_bytes=50_000)
-    assert bag(written.drop("shard", "slot")) == bag((*row, *["extra"] * 6) for row in rows)
+    docs = with_columns_named(table(spark, rows), "bucket record ticket offset count arrival position shard slot")
+    written = write_shards(docs, folder / "out", shards=7, bucket_rows=20, bucket_bytes=50_000)
+    assert bag(written.drop("shard", "slot")) == bag((*row, *["extra"] * 8) for row in rows)
     lengths = Counter(row.shard for row in written.select("shard").collect())
     assert sorted(lengths) == list(range(7)) and max(lengths.values()) - min(lengths.values()) == 1
     assert bag(written.select("shard", "slot")) == bag((n, slot) for n in lengths for slot in range(lengths[n]))
@@ -54,6 +55,12 @@ def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark, folder):
     assert len(repeats) == 10 and all(850 < row["count"] < 1150 for row in repeats)
 
 
+def test_few_copies_of_a_long_row_do_not_share_one_bucket(spark, folder):
+    write_shards(table(spark, [(1, "long " * 1000)] * 200), folder / "out", shards=1, bucket_bytes=50_000)
+    lengths = [pq.ParquetFile(path).metadata.num_rows for path in Path(folder.path).glob("out/shard=0/*.parquet")]
+    assert sum(lengths) == 200 and max(lengths) < 30
+
+
 def test_the_order_follows_the_seed_and_not_the_partitioning(spark, folder):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
 
