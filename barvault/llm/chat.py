@@ -4,16 +4,18 @@ A service that logs the whole conversation at every request leaves one snapshot
 Every turn gets a rolling hash of the conversation up to it. A conversation whose last hash is an inner hash of another
 is such a snapshot, and an anti-join removes it. Only hashes are compared; texts are shuffled once, to be rendered.
 
-A conversation is handled in *parts* of ``PART_TURNS`` turn numbers, so that even an endless one is spread over tasks.
+A conversation is handled in *parts* of ``PART_TURNS`` turns, so that even an endless one is spread over tasks, however
+its turns are numbered.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barvault.llm.joins import lookup
+from barvault.operators.joins import task_count
+from barvault.operators.ordered import Ordering
 from barvault.scratch import materialize
 
 PART_TURNS = 1024
@@ -36,7 +38,7 @@ class ChatTemplate:
 def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations of a table of ``conv_id, turn, role, text``.
 
-    Returns a row per conversation and ``part``, which is 0 for all turn numbers below ``PART_TURNS``: ``conv_id``,
+    Returns a row per conversation and ``part``, which is 0 for its first ``PART_TURNS`` turns: ``conv_id``,
     ``part``, ``n_turns``, ``copies`` (see ``maximal_conversations``), ``text`` and ``trained_spans``. Those are the
     ranges of characters, ``start`` to exclusive ``end``, that the trained role wrote, with their closing marker.
 
@@ -46,7 +48,8 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     or as nothing. Texts are rendered whole and unchanged. Turns without a ``conv_id`` belong to no conversation and
     are left out. Other columns are ignored, and an empty table gives an empty result.
     """
-    parts = _parts(turns, "text").join(maximal_conversations(turns), ["conv_id", "part"])
+    turns = _in_parts(turns)
+    parts = _gathered(turns, "text").join(_maximal_parts(turns), ["conv_id", "part"])
 
     def rendered(turn: Column) -> Column:
         role = F.coalesce(turn.role, F.lit(template.unknown_role))
@@ -76,6 +79,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of conversations with the same roles and texts only the smallest id stays, and ``copies`` is their number.
     """
+    return _maximal_parts(_in_parts(turns))
+
+
+def _maximal_parts(turns: DataFrame) -> DataFrame:
     prefixes = materialize(_prefix_hashes(turns))
     last_hash = [F.max_by(half, "position").alias(half) for half in _HALVES]
     conversations = prefixes.groupBy("conv_id").agg(*last_hash)
@@ -86,14 +93,33 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return lookup(prefixes.where("opens_part").select("conv_id", "part"), maximal, ["conv_id"], "part", "inner")
 
 
-def _parts(turns: DataFrame, *carried: str) -> DataFrame:
-    """The distinct ``turns`` of each part in order, with a digest for the text and any ``carried`` columns."""
-    numbered = turns.dropna(subset=["conv_id"]).select(
-        "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), "role", "text"
-    )
-    turn = F.struct("turn", "role", F.md5("text").alias("digest"), *carried)
-    by_part = numbered.groupBy("conv_id", F.expr(f"turn div {PART_TURNS}").alias("part"))
-    return by_part.agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+def _in_parts(turns: DataFrame) -> DataFrame:
+    """``conv_id``, ``key``, ``text`` and ``part`` of the turns. The key orders them and tells them apart.
+
+    Only conversations that outgrow one part are numbered here. They are cut into ranges of keys first, which holds
+    even if all their turns have one number.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
+    key = F.struct(number.alias("turn"), "role", F.md5("text").alias("digest"))
+    turns = turns.dropna(subset=["conv_id"]).select("conv_id", key.alias("key"), "text")
+    turns = turns.withColumn("part", F.lit(0).cast("long"))
+    oversized = materialize(turns.groupBy("conv_id").count().where(F.col("count") > PART_TURNS))
+    if oversized.isEmpty():
+        return turns
+    sized = lookup(turns, oversized, ["conv_id"], "key")
+    tasks = task_count(turns.sparkSession)
+    ranges = sized.dropna(subset=["count"]).distinct().repartitionByRange(tasks, "conv_id", "key")
+    # The ranges come from a sample, so they are written down before anything is counted in them.
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    numbered = Ordering(["conv_id"], ["key"], F.col("slice")).number(sliced, "position")
+    split = numbered.withColumn("part", F.expr(f"(position - 1) div {PART_TURNS}")).select(*turns.columns)
+    return sized.where(F.col("count").isNull()).drop("count").unionByName(materialize(split))
+
+
+def _gathered(turns: DataFrame, *carried: str) -> DataFrame:
+    """The distinct ``turns`` of each part in order, with the fields of their key and any ``carried`` columns."""
+    turn = F.struct("key.turn", "key.role", "key.digest", *carried)
+    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -102,18 +128,18 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     The hash is the exclusive or of a term per turn, which covers position, role and text. It rolls on from part to
     part through one summary row each.
     """
-    parts = materialize(_parts(turns))
-    sizes = parts.select("conv_id", "part", F.array_size("turns").alias("position"))
     terms = (
-        parts.join(_carried(sizes, F.sum), ["conv_id", "part"])
-        .select("conv_id", "part", "carried_position", F.posexplode("turns").alias("index", "turn"))
-        .withColumn("position", F.col("carried_position") + F.col("index"))
+        materialize(_gathered(turns))
+        .select("conv_id", "part", F.posexplode("turns").alias("index", "turn"))
+        .withColumn("position", F.col("part") * PART_TURNS + F.col("index"))
         .withColumns({half: F.xxhash64(F.lit(half), "position", "turn.role", "turn.digest") for half in _HALVES})
     )
     totals = terms.groupBy("conv_id", "part").agg(*[F.bit_xor(half).alias(half) for half in _HALVES])
+    earlier_parts = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = [F.coalesce(F.bit_xor(half).over(earlier_parts), F.lit(0)).alias(f"carried_{half}") for half in _HALVES]
     so_far = Window.partitionBy("conv_id", "part").orderBy("position")
     hashes = {half: F.bit_xor(half).over(so_far).bitwiseXOR(F.col(f"carried_{half}")) for half in _HALVES}
-    return terms.join(_carried(totals, F.bit_xor), ["conv_id", "part"]).select(
+    return terms.join(totals.select("conv_id", "part", *carried), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         "position",
@@ -121,11 +147,3 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
         *[hashes[half].alias(half) for half in _HALVES],
         *[hashes[half].bitwiseXOR(F.col(half)).alias(f"{half}_before") for half in _HALVES],
     )
-
-
-def _carried(totals: DataFrame, combine: Callable[[str], Column]) -> DataFrame:
-    """For each part, every total combined over the earlier parts of its conversation, or 0 for the first."""
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    names = totals.drop("conv_id", "part").columns
-    carried = [F.coalesce(combine(name).over(earlier), F.lit(0)).alias(f"carried_{name}") for name in names]
-    return totals.select("conv_id", "part", *carried)

@@ -1,5 +1,6 @@
 """Snapshot collapse and rendering. All chat turns are made up for these tests."""
 
+import hashlib
 import random
 
 from barvault.llm import chat
@@ -16,7 +17,7 @@ def test_only_maximal_conversations_are_rendered(spark, monkeypatch, join_strate
     logs = [tuple(rng.choices(choices, k=rng.randint(1, 9))) for _ in range(60)]
     logs += [log[: rng.randint(1, 9)] for log in logs] + [max(logs, key=len)] * 60
     rng.shuffle(logs)
-    # Logs number their turns differently, so equal conversations fall into different parts.
+    # Equal conversations number their turns differently.
     rows = [(id_, id_ % 3 + n * (1 + id_ % 2), *turn) for id_, log in enumerate(logs) for n, turn in enumerate(log)]
     turns = with_columns_named(table(spark, rng.sample(rows, len(rows)) + rows[:50], TURNS), "part turns copies left")
 
@@ -44,5 +45,21 @@ def test_nulls_and_tied_turn_numbers(spark):
     )
 
 
+def test_a_conversation_numbered_by_the_clock_stays_in_one_piece(spark):
+    rows = [(1, 1_700_000_000_000 + 60_000 * n, "user", str(n)) for n in range(3)] + [(1, -5000, "system", "s")]
+    found = format_conversations(table(spark, rows, TURNS), ChatTemplate("[", "]", ";"))
+    assert bag(found.select("part", "text")) == bag([(0, "[system]s;[user]0;[user]1;[user]2;")])
+
+
+def test_turns_that_share_one_number_are_split_into_full_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 8)
+    texts = sorted(map(str, range(50)), key=lambda text: hashlib.md5(text.encode()).hexdigest())
+    rows = [(conv_id, None, "user", text) for conv_id, said in [(1, texts[:20]), (2, texts * 2)] for text in said]
+    rows += [(3, 0, None, None)] * 30
+    found = format_conversations(table(spark, rows, TURNS), ChatTemplate("[", "]", ";"))
+    parts = [(2, part, "".join(f"[user]{text};" for text in texts[8 * part : 8 * part + 8])) for part in range(7)]
+    assert bag(found.select("conv_id", "part", "text")) == bag([*parts, (3, 0, "[unknown];")])
+
+
 def test_an_empty_table(spark):
     assert format_conversations(table(spark, [], TURNS)).collect() == []
