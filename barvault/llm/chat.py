@@ -2,10 +2,10 @@
 
 A service that logs the whole conversation at every request leaves one snapshot per turn, each a prefix of the next.
 Every turn gets a rolling hash of the conversation up to it. A conversation whose last hash is an inner hash of another
-is such a snapshot, and an anti-join removes it. Only hashes are compared; texts are shuffled once, to be rendered.
+is such a snapshot, and an anti-join removes it. Only hashes are compared; texts are shuffled to be rendered.
 
 A conversation is handled in *parts* of ``PART_TURNS`` turns, so that even an endless one is spread over tasks, however
-its turns are numbered.
+its turns are numbered. Only the texts of one with several parts take a second shuffle, to learn their part.
 """
 
 from dataclasses import dataclass
@@ -23,6 +23,8 @@ PART_TURNS = 1024
 # The rolling hash has 128 bits, in two independent halves.
 _HALVES = ["left", "right"]
 
+_TURN = ["conv_id", "key"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -96,24 +98,25 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
 def _in_parts(turns: DataFrame) -> DataFrame:
     """``conv_id``, ``key``, ``text`` and ``part`` of the turns. The key orders them and tells them apart.
 
-    Only conversations that outgrow one part are numbered here. They are cut into ranges of keys first, which holds
-    even if all their turns have one number.
+    Only conversations that outgrow one part are numbered here, on their keys alone. Those are cut into ranges first,
+    which spreads them over tasks even if all turns have one number.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
-    key = F.struct(number.alias("turn"), "role", F.md5("text").alias("digest"))
+    key = F.struct(number.alias("turn"), "role", F.unhex(F.md5("text")).alias("digest"))
     turns = turns.dropna(subset=["conv_id"]).select("conv_id", key.alias("key"), "text")
     turns = turns.withColumn("part", F.lit(0).cast("long"))
     oversized = materialize(turns.groupBy("conv_id").count().where(F.col("count") > PART_TURNS))
     if oversized.isEmpty():
         return turns
     sized = lookup(turns, oversized, ["conv_id"], "key")
-    tasks = task_count(turns.sparkSession)
-    ranges = sized.dropna(subset=["count"]).distinct().repartitionByRange(tasks, "conv_id", "key")
+    whole, split = sized.where(F.col("count").isNull()), sized.dropna(subset=["count"])
+    keys = split.select(*_TURN).distinct().repartitionByRange(task_count(turns.sparkSession), *_TURN)
     # The ranges come from a sample, so they are written down before anything is counted in them.
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    sliced = materialize(keys.withColumn("slice", F.spark_partition_id()))
     numbered = Ordering(["conv_id"], ["key"], F.col("slice")).number(sliced, "position")
-    split = numbered.withColumn("part", F.expr(f"(position - 1) div {PART_TURNS}")).select(*turns.columns)
-    return sized.where(F.col("count").isNull()).drop("count").unionByName(materialize(split))
+    parts = numbered.select(*_TURN, F.expr(f"(position - 1) div {PART_TURNS}").alias("part"))
+    texts = split.groupBy(*_TURN).agg(F.any_value("text").alias("text"))
+    return whole.drop("count").unionByName(materialize(texts.join(parts, _TURN)))
 
 
 def _gathered(turns: DataFrame, *carried: str) -> DataFrame:
