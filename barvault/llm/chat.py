@@ -51,7 +51,13 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     are left out. Other columns are ignored, and an empty table gives an empty result.
     """
     turns = _in_parts(turns)
-    parts = _gathered(turns, "text").join(_maximal_parts(turns), ["conv_id", "part"])
+    # A part's verdict meets its turns in the grouping itself. A join after it would shuffle the texts again.
+    parts = (
+        turns.unionByName(_maximal_parts(turns), allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(_distinct_turns("text"), F.max("copies").alias("copies"))
+        .dropna(subset=["copies"])
+    )
 
     def rendered(turn: Column) -> Column:
         role = F.coalesce(turn.role, F.lit(template.unknown_role))
@@ -119,10 +125,10 @@ def _in_parts(turns: DataFrame) -> DataFrame:
     return whole.drop("count").unionByName(materialize(texts.join(parts, _TURN)))
 
 
-def _gathered(turns: DataFrame, *carried: str) -> DataFrame:
-    """The distinct ``turns`` of each part in order, with the fields of their key and any ``carried`` columns."""
-    turn = F.struct("key.turn", "key.role", "key.digest", *carried)
-    return turns.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+def _distinct_turns(*carried: str) -> Column:
+    """Aggregate a part into its distinct ``turns`` in order, with their key's fields and any ``carried`` columns."""
+    turn = F.when(F.col("key").isNotNull(), F.struct("key.turn", "key.role", "key.digest", *carried))
+    return F.sort_array(F.collect_set(turn)).alias("turns")
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
@@ -132,7 +138,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     part through one summary row each.
     """
     terms = (
-        materialize(_gathered(turns))
+        materialize(turns.groupBy("conv_id", "part").agg(_distinct_turns()))
         .select("conv_id", "part", F.posexplode("turns").alias("index", "turn"))
         .withColumn("position", F.col("part") * PART_TURNS + F.col("index"))
         .withColumns({half: F.xxhash64(F.lit(half), "position", "turn.role", "turn.digest") for half in _HALVES})
