@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import bar_values
-from barvault.functions.times import DAY_MS, floor_div
+from barvault.functions.times import DAY_MS, floor_div, floor_to
 from barvault.operators.deliveries import SORT_KEY, all_versions
 from barvault.operators.filters import base_rows
 from barvault.operators.joins import broadcast_if_small
 from barvault.operators.ordered import Ordering
-from barvault.schema import BAR_COLUMNS, DELIVERY_ORDER
+from barvault.schema import BAR_COLUMNS, DELIVERY_ORDER, SERIES
 from barvault.scratch import checkpoint, materialize
 
 # A key with more rows than this is split over several tasks.
@@ -35,7 +35,10 @@ def version_history(stored: DataFrame, feed: DataFrame, rows_per_slice: int = RO
         numbered = ordering.lead(ordering.number(changes, "version"), "replaced_by", F.col("batch_id"))
         return numbered.select(*BAR_COLUMNS, F.col("version").cast("int"), "batch_id", "replaced_by")
 
-    return _in_delivery_order(stored, feed, history, rows_per_slice)
+    reached, untouched = _split_by_delivered_days(stored, feed)
+    first_versions = untouched.select(*BAR_COLUMNS, F.lit(1).alias("version"))
+    versions = _in_delivery_order(reached, feed, history, rows_per_slice)
+    return versions.unionByName(first_versions, allowMissingColumns=True)
 
 
 def revision_rates(
@@ -50,7 +53,8 @@ def revision_rates(
         repeated = compared.where(delivery != F.col("previous.id"))
         return repeated.select("symbol", "open_time", "batch_id", revised.alias("is_revised"))
 
-    repeated = _in_delivery_order(base_rows(stored), base_rows(feed), refetches, rows_per_slice)
+    reached, _ = _split_by_delivered_days(base_rows(stored), base_rows(feed))
+    repeated = _in_delivery_order(reached, base_rows(feed), refetches, rows_per_slice)
     age_days = floor_div(F.col("fetched_at_ms") - F.col("open_time"), DAY_MS)
     age_group = F.least(F.greatest(age_days, F.lit(0)), F.lit(OLDEST_AGE_DAYS)).cast("int")
     return (
@@ -61,6 +65,14 @@ def revision_rates(
     )
 
 
+def _split_by_delivered_days(stored: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored bars of the days for which their series has a delivery, and the others, which need no ordering."""
+    day, keys = floor_to("open_time", DAY_MS).alias("day"), ["day", *SERIES]
+    days = broadcast_if_small(checkpoint(feed.select(day, *SERIES).distinct()))
+    dated = stored.select("*", day)
+    return dated.join(days, keys, "left_semi").drop("day"), dated.join(days, keys, "left_anti").drop("day")
+
+
 def _in_delivery_order(
     stored: DataFrame, feed: DataFrame, work: Callable[[DataFrame, Ordering], DataFrame], rows_per_slice: int
 ) -> DataFrame:
