@@ -185,7 +185,7 @@ def _seeds(texts: DataFrame, rule: OverlapRule, wanted: Broadcast | None = None)
     around = np.arange(-rule.lead, rule.window)
 
     def seeds_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        tokens = Tokens.of(map(_tokens, rows["text"].to_pylist()))
+        tokens = Tokens.of(rows["text"].cast(pa.binary()).to_pylist(), _tokens)
         remaining = tokens.remaining()
         for mask in rule.masks:
             seeds = tokens.rolling(_selected(mask))
@@ -229,5 +229,5 @@ def _filter_has(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 6] >> (slots & 63) & 1).astype(bool)
 
 
-def _tokens(text: str | None) -> list[bytes]:
-    return " ".join(_TOKEN.findall((text or "").lower())).encode().split()
+def _tokens(text: bytes) -> list[bytes]:
+    return " ".join(_TOKEN.findall(text.decode().lower())).encode().split()

@@ -30,6 +30,9 @@ _FALLBACK_PENALTY = 10.0
 # Words up to this many bytes are searched side by side. Longer ones are too few for that and are searched alone.
 _SHORT_WORD = 96
 
+# The words of about this many bytes are searched at a time, however long a text is.
+_STRETCH = 2 << 20
+
 # The length of a UTF-8 character by its first byte.
 _CHARACTER_BYTES = 1 + np.searchsorted([0xC0, 0xE0, 0xF0], np.arange(256), side="right")
 
@@ -84,17 +87,22 @@ class PieceModel:
         return cls(surfaces, np.array(scores), np.array(byte_ids, np.int32), model.unk_id(), fallback, trie, breaks)
 
     def token_ids(self, texts: Sequence[bytes | None]) -> pa.ListArray:
-        """The ids of some UTF-8 texts. Each distinct word among them is searched once."""
+        """The ids of some UTF-8 texts. Each distinct word of a stretch is searched once."""
         marked = [b" " + text if text else b"" for text in texts]
         data, text_bounds = np.frombuffer(b"".join(marked), np.uint8), bounds_of([len(text) for text in marked])
         is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[1:-1] = self.breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_bound[1:-1] = self.breaks[data[:-1], data[1:]]
         is_bound[text_bounds] = True
-        bounds = np.flatnonzero(is_bound)
-        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
-        paths = self.best_paths(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        return to_lists(paths.values, paths.offsets.to_numpy()[np.searchsorted(bounds, text_bounds)])
+        marks = np.linspace(0, len(data), max(round(len(data) / _STRETCH), 1) + 1, dtype=np.int64)
+        ids, id_bounds = [np.empty(0, np.int32)], np.zeros_like(text_bounds)
+        for start, end in pairwise(np.unique([mark + is_bound[mark:].argmax() for mark in marks])):
+            bounds = start + np.flatnonzero(is_bound[start : end + 1])
+            buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+            words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+            paths = self.best_paths(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
+            ids.append(paths.values.to_numpy())
+            id_bounds += paths.offsets.to_numpy()[np.searchsorted(bounds, text_bounds.clip(start, end))]
+        return to_lists(np.concatenate(ids), id_bounds)
 
     def texts(self, lists: pa.ListArray) -> pa.StringArray:
         """The texts of some lists of ids.
@@ -182,7 +190,7 @@ def encode(docs: DataFrame, model: PieceModel, *, verify: bool = False) -> DataF
     @F.arrow_udf(", ".join(map(" ".join, added.items())))
     def encode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in text_slices(texts, max_bytes=2 << 20):
+            for rows in text_slices(texts, max_bytes=_STRETCH):
                 yield encoded(texts[rows])
 
     return docs.drop(*added).select("*", F.inline(F.array(encode_batches(F.col("text").cast("binary")))))

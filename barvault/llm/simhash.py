@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from barvault.llm.components import connected_components
 from barvault.llm.joins import lookup, row_key, with_findings
+from barvault.llm.tokens import stretches
 from barvault.scratch import materialize
 
 MAX_RADIUS = 6
 
 _SEED = 42
-_SHINGLES_AT_ONCE = 1 << 15
 
 
 def simhash(text: Column, shingle_words: int = 3) -> Column:
@@ -44,16 +44,16 @@ def simhash(text: Column, shingle_words: int = 3) -> Column:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    count = len(words) - width + 1
-    votes = np.zeros(64, np.int64)
-    for start in range(0, count, _SHINGLES_AT_ONCE):
-        columns = [words[start + place : start + place + _SHINGLES_AT_ONCE] for place in range(width)]
-        hashes = b"".join(map(xxhash.xxh64_digest, map(b" ".join, zip(*columns)), repeat(_SEED)))
-        votes += np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    votes, count, carried = np.zeros(64, np.int64), 0, []
+    for stretch in stretches(text):
+        words = carried + stretch.lower().split()
+        shingles = map(b" ".join, zip(*(words[place:] for place in range(shingle_words))))
+        hashes = b"".join(map(xxhash.xxh64_digest, shingles, repeat(_SEED)))
+        bits = np.unpackbits(np.frombuffer(hashes, np.uint8)).reshape(-1, 64)
+        votes += bits.sum(axis=0, dtype=np.uint16)
+        count, carried = count + len(bits), words[len(bits) :]
+    if carried and not count:
+        return int.from_bytes(xxhash.xxh64_digest(b" ".join(carried), _SEED), "big", signed=True)
     return int.from_bytes(np.packbits(2 * votes > count).tobytes(), "big", signed=True)
 
 

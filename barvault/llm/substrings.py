@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barvault.llm.batches import bounds_of, filter_lists, from_lists, is_in, to_lists
-from barvault.llm.tokens import Tokens
+from barvault.llm.tokens import Tokens, stretches
 from barvault.operators.joins import task_count
 
 _BLOCKS = "bucket int, part int, anchors array<int>, probes array<int>"
@@ -146,7 +146,7 @@ class _AnchorSearch:
         docs = _in_corpus_order(docs)
         places = np.sort(np.concatenate([from_lists(repeats[name])[0] for name in ("places", "settled")]))
         doc_ids, texts = docs["doc_id"].to_pylist(), docs["text"].to_pylist()
-        bounds = bounds_of([len((text or b"").split()) for text in texts])
+        bounds = bounds_of([sum(len(stretch.split()) for stretch in stretches(text or b"")) for text in texts])
         starts_by_doc = np.split(places, np.searchsorted(places, bounds[1:-1]))
         rows = []
         for doc_id, text, starts, low, high in zip(doc_ids, texts, starts_by_doc, bounds, bounds[1:]):
@@ -199,7 +199,7 @@ def _in_corpus_order(docs: pa.Table) -> pa.Table:
 
 
 def _words(docs: pa.Table) -> Tokens:
-    return Tokens.of((text or b"").split() for text in docs["text"].to_pylist())
+    return Tokens.of(docs["text"].to_pylist())
 
 
 def _full_keys(hits: pa.Table, column: str) -> np.ndarray:

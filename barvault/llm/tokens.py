@@ -2,17 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import xxhash
 
-from barvault.llm.batches import bounds_of
-
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A list of words takes some ten times the memory of their text, so about this many bytes are split at a time.
+_STRETCH = 1 << 16
+
+_WHITE_SPACE = re.compile(rb"\s")
+
+
+def stretches(text: bytes) -> Iterator[bytes]:
+    """Cut a text at ASCII white space into consecutive stretches of fewer than ``2 ** 16`` words."""
+    start = 0
+    while blank := _WHITE_SPACE.search(text, start + _STRETCH):
+        yield text[start : blank.start()]
+        start = blank.start()
+    yield text[start:]
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -22,10 +35,15 @@ class Tokens:
     bounds: np.ndarray
 
     @classmethod
-    def of(cls, texts: Iterable[Sequence[bytes]]) -> Tokens:
-        """Hash texts that are given as lists of tokens."""
-        parts = [np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)) for tokens in texts]
-        return cls(np.concatenate([np.empty(0, np.uint64), *parts]), bounds_of([len(part) for part in parts]))
+    def of(cls, texts: Iterable[bytes | None], split: Callable[[bytes], list[bytes]] = bytes.split) -> Tokens:
+        """Hash the tokens that ``split`` finds in UTF-8 texts. No token may span white space; a null text has none."""
+        parts, bounds = [np.empty(0, np.uint64)], [0]
+        for text in texts:
+            bounds.append(bounds[-1])
+            for tokens in map(split, stretches(text or b"")):
+                parts.append(np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)))
+                bounds[-1] += len(tokens)
+        return cls(np.concatenate(parts), np.array(bounds, np.int64))
 
     def owners(self, places: np.ndarray) -> np.ndarray:
         """The text that each of ``places`` lies in."""
