@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from barvault.llm.batches import bounds_of, filter_lists, from_lists, is_in, to_lists
 from barvault.llm.tokens import Tokens, stretches
 from barvault.operators.joins import task_count
+from barvault.scratch import materialize
 
 _BLOCKS = "bucket int, part int, anchors array<int>, probes array<int>"
 _HITS = "part int, bucket int, anchors array<int>, probes array<int>"
@@ -41,6 +42,9 @@ _RESULT = pa.schema(
     }
 )
 
+# The results of a much repeated row are written out in shares of this many.
+_COPIES_PER_SHARE = 10_000
+
 # The bytes that separate words: tab to carriage return, and space.
 _IS_WORD_BYTE = ~np.isin(np.arange(256), list(b"\t\n\v\f\r "))
 
@@ -61,15 +65,46 @@ def remove_repeats(docs: DataFrame, window: int = 20, part_bytes: int = 4 << 20)
     and ``spans``, the maximal removed ranges of words as ``start`` and exclusive ``end``.
 
     Null, empty and short texts stay as they are. Rows that share an id count as successive documents in the order of
-    their texts, so a repeated row is a repeat; rows without an id come last. Other columns are ignored, and an empty
-    table gives an empty result.
+    their texts, so a repeated row is a repeat; rows without an id come last. Such rows are spread over tasks too,
+    however many there are. Other columns are ignored, and an empty table gives an empty result.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    weight = F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long") + 64)
+    ids = docs.groupBy("doc_id").agg(weight.alias("size"), F.when(F.count("*") > 1, weight).alias("shared_size"))
+    size, shared_size = (total or 0 for total in ids.agg(F.sum("size"), F.max("shared_size")).first())
+    part_count = max(math.ceil(size / part_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
+    return (_search_under_own_ids if shared_size > part_bytes else _search)(docs, window, part_count)
+
+
+def _search_under_own_ids(docs: DataFrame, window: int, part_count: int) -> DataFrame:
+    """``_search`` where the rows of one id would overfill a part. They are given rising ids of their own first.
+
+    All further copies of a row fare like its second, so only two are searched.
+    """
+    in_order = docs.groupBy("doc_id", "text").count().orderBy(F.asc_nulls_last("doc_id"), "text")
+    further = F.nullif(F.col("count") - 1, F.lit(0))
+    stand_ins = materialize(
+        in_order.withColumn("copies", F.explode(F.array_compact(F.array(F.lit(1), further))))
+        .withColumn("own_id", F.monotonically_increasing_id())
+        .drop("count")
+    )
+    cleaned = _search(stand_ins.select(F.col("own_id").alias("doc_id"), "text"), window, part_count)
+    share = F.lit(_COPIES_PER_SHARE)
+    return (
+        cleaned.withColumnRenamed("doc_id", "own_id")
+        .join(stand_ins.drop("text").hint("merge"), "own_id")
+        .withColumn("done", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, share)))
+        .repartition(task_count(docs.sparkSession), "own_id", "done")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(F.col("copies") - F.col("done"), share))))
+        .select(*_RESULT.names)
+    )
+
+
+def _search(docs: DataFrame, window: int, part_count: int) -> DataFrame:
+    """The result of ``remove_repeats``, with the documents dealt into parts by their ids."""
     tasks = task_count(docs.sparkSession)
-    (size,) = docs.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)).cast("long") + 64)).first()
-    part_count = max(math.ceil((size or 0) / part_bytes), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     search = _AnchorSearch(window, bucket_bits=part_count.bit_length() - 1)
 
     def grouped(rows: DataFrame, key: str) -> GroupedData:

@@ -5,6 +5,7 @@ from itertools import groupby
 
 import pytest
 
+from barvault.llm import substrings
 from barvault.llm.substrings import remove_repeats
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
@@ -59,6 +60,23 @@ def test_odd_rows_a_shared_passage_and_a_very_long_text(spark):
     assert_matches_plain_search(with_columns_named(table(spark, rows), "part bucket spans n_words"), rows, 20)
 
 
+def test_an_id_that_holds_a_third_of_the_rows_is_spread_over_parts(spark, monkeypatch):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcé", k=rng.randint(0, 30))) for _ in range(120)]
+    rows = [((7, None, number)[number % 3], text) for number, text in enumerate(texts)]
+    rows += [(8, "a b c x y z")] * 60 + [(7, None), (None, None)] * 2
+    search, searched = substrings._search, []
+
+    def watched(docs, *options):
+        searched.extend(row.doc_id for row in docs.collect())
+        return search(docs, *options)
+
+    monkeypatch.setattr(substrings, "_search", watched)
+    monkeypatch.setattr(substrings, "_COPIES_PER_SHARE", 7)
+    assert_matches_plain_search(table(spark, rows), rows, 4, part_bytes=1000)
+    assert len(searched) == len(set(searched)) < 130
+
+
 def test_what_remains_keeps_its_white_space(spark):
     rows = [(1, "a b c"), (2, " x\ta  b\nc\r\ny  z\n"), (3, None)]
     assert {row.doc_id: row.text for row in remove_repeats(table(spark, rows), 3).collect()} == {
