@@ -7,6 +7,7 @@ to be read. Files go through Spark's own writer and reader, and so through its c
 
 import hashlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -40,6 +41,10 @@ _RECORDS = pa.schema(
 )
 _BATCH_BYTES = 4 << 20
 
+# Spark commits the archives under such names. On an object store a renaming is a copy, so many run at once.
+_COMMITTED = "part-*.txt"
+_RENAMES_AT_ONCE = 32
+
 # Zstandard needs this many samples to build a dictionary, and learns from no more than this much of each.
 _LEAST_SAMPLES = 32
 _SAMPLE_BYTES = 1 << 15
@@ -91,9 +96,18 @@ def write_archives(
     # The text writer copies a value's bytes unchanged. Each file gets one value, ended by a frame that means nothing.
     files = records.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
     files.write.option("maxRecordsPerFile", 1).text(target.path, "none", warc_records.EMPTY_FRAME.decode())
-    for name in target.glob("part-*.txt"):
-        if (target / name).size():
-            (target / name).move_to(target / (name.removesuffix(".txt") + SUFFIX))
+    finish_names(target)
+
+
+def finish_names(folder: Location) -> None:
+    """Give committed archives their suffix. Call it again if it was interrupted; they can be read in the meantime."""
+
+    def rename(name: str) -> None:
+        if (archive := folder / name).size():
+            archive.move_to(folder / (name.removesuffix(".txt") + SUFFIX))
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, folder.glob(_COMMITTED)))
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
@@ -153,8 +167,8 @@ def read_archives(folder: Location) -> DataFrame:
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    files = folder.spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(folder.path)
-    parsed = files.select("path", "content").mapInArrow(records, from_arrow_schema(_RECORDS))
+    reader = folder.spark.read.format("binaryFile").option("pathGlobFilter", f"{{*{SUFFIX},{_COMMITTED}}}")
+    parsed = reader.load(folder.path).select("path", "content").mapInArrow(records, from_arrow_schema(_RECORDS))
     return parsed.withColumn("page_id", F.col("page_id").try_cast("long"))
 
 

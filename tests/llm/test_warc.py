@@ -11,7 +11,7 @@ import pytest
 import zstandard
 
 from barvault.llm import warc_records
-from barvault.llm.warc import ArchiveOptions, read_archives, resolve_revisits, write_archives
+from barvault.llm.warc import ArchiveOptions, finish_names, read_archives, resolve_revisits, write_archives
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
 PAGES = "page_id long, url string, html string"
@@ -71,6 +71,14 @@ def test_small_payloads_are_not_worth_a_revisit(spark, folder):
     assert [row.page_id for row in records.where("record_type = 'revisit'").collect()] == [3]
 
 
+def test_a_writer_that_stops_before_the_renaming_loses_no_record(spark, folder, monkeypatch):
+    monkeypatch.setattr("barvault.llm.warc.finish_names", lambda _: None)
+    assert archived(spark, folder, site(40)).count() == 40
+    finish_names(folder / "out")
+    paths = [row.path for row in read_archives(folder / "out").collect()]
+    assert len(paths) == 40 and all(path.endswith(".warc.zst") for path in paths)
+
+
 def test_damage_is_noticed(spark, folder):
     (record,) = archived(spark, folder, [(1, None, None)]).collect()
     (data,) = (path.read_bytes() for path in Path(folder.path).glob("out/*.warc.zst"))
