@@ -10,7 +10,7 @@ from barvault.functions.intervals import DERIVED_INTERVALS, bucket_length_ms, bu
 from barvault.functions.times import HOUR_MS, MINUTE_MS, floor_div, floor_to
 from barvault.operators.deliveries import SORT_KEY
 from barvault.operators.filters import base_rows
-from barvault.operators.joins import broadcast_if_small
+from barvault.operators.joins import broadcast_if_small, prefilter
 from barvault.operators.ordered import BLOCK, context_window, is_original, with_context
 from barvault.operators.presence import slot_bit
 from barvault.operators.rollup import roll_up
@@ -97,12 +97,11 @@ def idle_stretches(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     """Runs of at least ``min_bars`` neighbouring base bars without a trade. A hole ends a run.
 
     Runs are found within day blocks. Only the pieces that cross midnight, two per block at most, meet in a
-    group per symbol to be joined up.
+    group per symbol to be joined up. Bars with trades are shuffled only where they could cut a run.
     """
     time, window = F.col("open_time"), context_window()
-    idle_time = F.when(F.col("number_of_trades") == 0, time)
     linked = (
-        with_context(base_rows(bars).select("symbol", time, idle_time.alias("idle_time")), MINUTE_MS, MINUTE_MS)
+        with_context(_idle_and_between(base_rows(bars)), MINUTE_MS, MINUTE_MS)
         .withColumns(
             {
                 "continues": F.coalesce(time - F.lag("idle_time").over(window) <= MINUTE_MS, F.lit(False)),
@@ -129,6 +128,19 @@ def idle_stretches(bars: DataFrame, min_bars: int = 5) -> DataFrame:
     )
 
 
+def _idle_and_between(bars: DataFrame) -> DataFrame:
+    """The idle bars, with their ``idle_time``, and all others that may lie between two of them within a minute.
+
+    Such a bar is off the minute grid, or shares its minute with an idle bar that is.
+    """
+    time, is_idle = F.col("open_time"), F.col("idle_time").isNotNull()
+    minute = floor_to(time, MINUTE_MS)
+    bars = bars.select("symbol", time, F.when(F.col("number_of_trades") == 0, time).alias("idle_time"))
+    shared = checkpoint(bars.where(is_idle & (time != minute)).select("symbol", minute.alias("open_time")))
+    is_needed = is_idle | (time != minute)
+    return bars.where(is_needed).unionByName(prefilter(bars.where(~is_needed), shared))
+
+
 def neighbour_closes(radius_ms: int) -> Column:
     """The sorted closes of the other bars within ``radius_ms`` of a bar, over blocks from ``with_context``."""
     window = context_window()

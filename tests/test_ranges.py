@@ -1,11 +1,12 @@
-"""Short ranges over a long history shuffle only the bars near them."""
+"""Short ranges and idle runs in a long history shuffle only the bars near them."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from barvault.operators.quality import idle_stretches
 from barvault.operators.ranges import first_pages, summarise_ranges
 from barvault.schema import BAR_SCHEMA, RANGE_SCHEMA
-from tests.builders import DAY, MINUTE, bar, table, values
+from tests.builders import DAY, MINUTE, bar, bars, table, values
 
 DAYS = 200
 
@@ -52,3 +53,17 @@ def test_summaries_shuffle_only_the_bars_at_the_ends(ranges, history):
     summaries = summarise_ranges(ranges, history)
     assert 0 < largest_shuffle(summaries) < DAYS * 1440 / 25
     assert values(summaries, "range_id", "bars") == [(0, 3), (1, 100 * 1440 + 2)]
+
+
+def test_idle_runs_shuffle_hardly_any_bars_with_trades(history):
+    is_idle = F.col("open_time").between(DAY - 3 * MINUTE, DAY + 3 * MINUTE)
+    runs = idle_stretches(history.withColumn("number_of_trades", F.when(is_idle, 0).otherwise(1)))
+    assert 0 < largest_shuffle(runs) < 20
+    assert values(runs, "run_start", "bars") == [(DAY - 3 * MINUTE, 7)]
+
+
+@pytest.mark.parametrize("first", [0, MINUTE // 2], ids=["idle on the grid", "trades on the grid"])
+def test_a_bar_with_trades_cuts_a_run_within_a_minute(spark, first):
+    rows = [bar(first + n * MINUTE, number_of_trades=0) for n in range(5)] + [bar(first + 3 * MINUTE // 2)]
+    runs = idle_stretches(bars(spark, rows), min_bars=2)
+    assert values(runs, "run_start", "bars") == [(first, 2), (first + 2 * MINUTE, 3)]
