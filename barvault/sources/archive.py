@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from barvault.functions.bars import total
+from barvault.functions.intervals import DERIVED_INTERVALS
+from barvault.functions.times import floor_to
 from barvault.location import Location
 from barvault.operators.deliveries import last_deliveries
 from barvault.operators.filters import with_year
 from barvault.operators.joins import task_count
-from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, record
+from barvault.schema import BAR_COLUMNS, BAR_KEY, DELIVERY_ORDER, DELIVERY_SCHEMA, PARTITION_KEY, SERIES, record
 from barvault.scratch import checkpoint
 from barvault.sources.partitions import PartitionedTable
 
 # A year of minute bars has this many rows only with repeats, which are then reduced first in a shuffle of their own.
 MAX_INCOMING_PER_PARTITION = 1_000_000
 
+# A derived year is small, and each task makes its own copy of the folders above it. So a task takes this many in a row.
+_DERIVED_YEARS_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class BarArchive:
@@ -96,7 +101,7 @@ class BarArchive:
         # Nulls sort last: a stored row that has no delivery on record loses to every incoming one.
         precedence = [*DELIVERY_ORDER, "is_incoming"] if self.keeps_delivery_order else ["is_incoming", *DELIVERY_ORDER]
         # This window needs exactly the partitioning and order of the files: one shuffle and one sort do both.
-        versions = Window.partitionBy(*PARTITION_KEY, "open_time").orderBy(*map(F.desc, precedence))
+        versions = Window.partitionBy(*PARTITION_KEY, "open_time", "span").orderBy(*map(F.desc, precedence))
         merged = (
             _by_partition(stored.unionByName(incoming, allowMissingColumns=True))
             .withColumn("rank", F.row_number().over(versions))
@@ -108,7 +113,9 @@ class BarArchive:
 
 
 def _by_partition(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), *PARTITION_KEY)
+    """Bring each partition into one task, together with the others of its series in the same ``span`` of years."""
+    years = F.when(F.col("interval").isin(*DERIVED_INTERVALS), _DERIVED_YEARS_PER_TASK).otherwise(1)
+    return rows.withColumn("span", floor_to("year", years)).repartition(task_count(rows.sparkSession), *SERIES, "span")
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
@@ -124,6 +131,6 @@ def _without_withdrawn(merged: DataFrame) -> DataFrame:
 
     Spark replaces only partitions that it writes to, so where no bar is left those rows stay as placeholders.
     """
-    bars_left = F.count("close_time").over(Window.partitionBy(*PARTITION_KEY))
+    bars_left = F.count("close_time").over(Window.partitionBy(*PARTITION_KEY, "span"))
     keeps = ~_is_placeholder() | (F.col("bars_left") == 0)
     return merged.withColumn("bars_left", bars_left).where(keeps).drop("bars_left")
