@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barvault.llm.copies import copy_families, minhash
 from barvault.llm.joins import lookup, row_key, with_findings
 from barvault.scratch import materialize
 
@@ -19,13 +20,18 @@ _PADDING = " \t\r\v\f"
 _DOUBT = 6
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 12) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", sketch_bits: int = 12, *, spare_copies: bool = False
+) -> DataFrame:
     """``docs`` with every line taken out of ``text`` that stands on at least ``min_sites`` different sites.
 
     Adds ``n_lines`` and ``n_removed``, replacing columns of those names; other columns pass through. Lines end at a
     line feed and are compared, without the white space around them, by a 64-bit hash. Blank lines always stay.
     A sketch has ``2 ** sketch_bits`` registers.
 
+    With ``spare_copies`` a line must also stand in ``min_sites`` unrelated texts, where a text and all its exact and
+    near copies count as one. A widely copied document of any length then keeps its body and still loses its footer.
+
     Every row is returned, with an empty text if nothing is left. A null text stays null and has no lines. A null site
     adds nothing to a line's spread, but its documents are cleaned too. Repeated rows, and lines repeated within a
     site, count once. Long texts are handled whole, and an empty table stays empty.
@@ -37,6 +43,8 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
         .select("row_key", "site", "number", F.when(F.col("line") != "", F.xxhash64("line")).alias("line"))
     ).dropna(subset=["line"])
     boilerplate = widespread_lines(lines, min_sites, sketch_bits)
+    if spare_copies:
+        boilerplate = _in_unrelated_texts(docs, lines, boilerplate, min_sites, sketch_bits)
     found = lookup(lines, boilerplate, ["line"], "row_key", "inner")
     cuts = materialize(found.groupBy("row_key").agg(F.collect_set("number").alias("cuts")))
 
@@ -54,6 +62,21 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     return split.select("doc", computed).select(cleaned.alias("doc")).select("doc.*")
 
 
+def _in_unrelated_texts(
+    docs: DataFrame, lines: DataFrame, candidates: DataFrame, min_texts: int, sketch_bits: int
+) -> DataFrame:
+    """Those of the ``candidates`` that stand in at least ``min_texts`` different families of copies."""
+    held = lookup(lines, candidates, ["line"], "row_key", "inner")
+    held = materialize(held.select("row_key.text_hash", "line").distinct())
+    # Signatures are made where the texts are read, so that no text is shuffled.
+    signed = materialize(docs.select(F.xxhash64("text").alias("text_hash"), minhash(F.col("text")).alias("signature")))
+    holders = materialize(signed.distinct().join(held.hint("merge"), "text_hash", "semi"))
+    by_family = held.join(copy_families(holders).hint("merge"), "text_hash", "left").select(
+        F.col("text_hash").alias("row_key"), F.coalesce("family", "text_hash").alias("site"), "line"
+    )
+    return widespread_lines(materialize(by_family), min_texts, sketch_bits)
+
+
 def widespread_lines(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
     """The values of ``line`` that occur with at least ``min_sites`` different values of ``site``."""
     if min_sites < 2:

@@ -37,10 +37,11 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Remove the lines that stand in ten or more sources, and the documents that held nothing else.
 
     ``n_chars`` follows a changed text. Documents that lose no line, null and empty ones included, stay as they are.
-    A null source counts as none, and repeated rows are cleaned alike. A text that ten sources carry is all boilerplate.
+    A null source counts as none, and repeated rows are cleaned alike. Exact and near copies count as one text, and a
+    line must stand in ten texts too: a widely copied document keeps its body, and the next stage keeps one copy.
     """
     wrapped = docs.select("doc_id", "text", "source", F.struct("*").alias("doc"))
-    cleaned = lines.remove_boilerplate(wrapped, min_sites=10)
+    cleaned = lines.remove_boilerplate(wrapped, min_sites=10, spare_copies=True)
     unchanged = F.col("n_removed") == 0
     shortened = F.col("doc").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     kept = cleaned.where(unchanged | F.col("text").rlike(r"\S"))

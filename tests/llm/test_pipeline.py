@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, keep_known_languages, run
+from corpus_pipeline import STAGES, drop_near_duplicates, keep_known_languages, run, strip_boilerplate
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -47,6 +47,30 @@ def test_the_whole_run_ends_in_the_tokens_of_the_clean_texts(spark, planted, pie
         assert b"".join(piece_model.surfaces[id_] for id_ in row.token_ids).decode() == f" {row.text}"
 
 
+def on_own_sites(spark, texts):
+    return table(spark, [(n, text, "aa", f"site{n}", len(text)) for n, text in enumerate(texts)], DOCUMENTS)
+
+
+def test_one_of_the_copies_in_twelve_sources_survives_without_its_footer(spark):
+    rng = random.Random(2)
+    copied = ["\n".join(prose(rng, 30) for _ in range(5)), prose(rng, 200), prose(rng, 2)]
+    originals = copied + [prose(rng, 40) for _ in range(7)]
+    docs = on_own_sites(spark, [f"{text}\nkaki footer" for text in originals + copied * 11])
+    kept = drop_near_duplicates(spark, strip_boilerplate(spark, docs, ""), "")
+    assert bag(kept.select("doc_id", "text")) == bag(enumerate(originals))
+
+
+def test_near_copies_in_many_sources_and_a_text_that_quotes_them_keep_their_lines(spark, join_strategy):
+    rng = random.Random(3)
+    body = [prose(rng, 40) for _ in range(8)]
+    texts = ["\n".join(body), f"{prose(rng, 300)}\n{body[0]}", *(prose(rng, 40) for _ in range(10))]
+    for count in [1] * 12 + [5] * 40:
+        edited = rng.sample(range(len(body)), count)
+        texts.append("\n".join(f"{line} {prose(rng, 1)}" if n in edited else line for n, line in enumerate(body)))
+    docs = on_own_sites(spark, [f"{text}\nkaki footer" for text in texts] + ["kaki footer"] * 12)
+    assert bag(strip_boilerplate(spark, docs, "").select("doc_id", "text")) == bag(enumerate(texts))
+
+
 @pytest.mark.parametrize("stage", dict(STAGES).values())
 def test_an_empty_table_stays_empty(spark, planted, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), planted[0]).collect() == []
