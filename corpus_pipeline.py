@@ -62,8 +62,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``token_ids`` and ``n_tokens`` in every row. A null text has null ids, an empty one has none."""
-    return pieces.encode(docs, load_piece_model())
+    """Add or replace ``token_ids``, ``n_tokens`` and ``round_trip``, which tells whether the ids decode to the text.
+
+    Every row is encoded, decoded and kept. A null text has null ids, an empty one has none.
+    """
+    return pieces.encode(docs, load_piece_model(), verify=True)
 
 
 STAGES = [

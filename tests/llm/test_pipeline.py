@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from corpus_pipeline import STAGES, drop_near_duplicates, keep_known_languages, run, strip_boilerplate
+from corpus_pipeline import STAGES, drop_near_duplicates, keep_known_languages, run, strip_boilerplate, tokenize
 from tests.llm.corpora import bag, prose, table, with_columns_named
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -71,6 +71,12 @@ def test_near_copies_in_many_sources_and_a_text_that_quotes_them_keep_their_line
     assert bag(strip_boilerplate(spark, docs, "").select("doc_id", "text")) == bag(enumerate(texts))
 
 
+def test_the_last_stage_decodes_every_text_again(spark):
+    texts = ["kaki mato", " schö  жила\n▁ 🙂", "", None]
+    encoded = tokenize(spark, table(spark, enumerate(texts)), "")
+    assert bag(encoded.select("text", "round_trip")) == bag((text, True) for text in texts)
+
+
 @pytest.mark.parametrize("stage", dict(STAGES).values())
 def test_an_empty_table_stays_empty(spark, planted, stage):
     assert stage(spark, table(spark, [], DOCUMENTS), planted[0]).collect() == []
