@@ -9,8 +9,11 @@ fixed size holds back the seeds that no item has. It only saves work: whatever p
 
 A seed that many items share, as in a common instruction, is never paired with each of them. The windows around it are
 hashed once for every way to place the substitutions, and joined on those hashes, which is just as exact.
+
+Items shorter than the window have masks of their own, which the corpus is seeded with only if there are such items.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +31,8 @@ from barvault.llm.joins import lookup, row_key, with_findings
 from barvault.llm.tokens import Tokens
 from barvault.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _TOKEN = re.compile(r"\w+")
 
 # The filter has 2**27 bits, or 16 MB. With ten million benchmark seeds it still holds back 93 % of all others.
@@ -45,16 +50,21 @@ def _selected(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` tokens in a row that equal those of an item but for ``substitutions`` of them.
 
-    Tokens are runs of letters, digits and underscores, in lower case. An item shorter than the window overlaps only
-    if it is copied whole and unchanged, and one shorter than every mask is too short to tell from chance.
-    Masks that could miss an overlap are refused.
+    Tokens are runs of letters, digits and underscores, in lower case. Masks that could miss an overlap are refused.
+
+    An item shorter than the window overlaps where it is copied whole, with one substitution at most, or with none if
+    it is shorter than every mask. One of fewer than ``min_tokens`` is too short to tell from chance: an item such as
+    "yes" would condemn every text with that word. A warning counts those items, and ``min_tokens=1`` matches them too.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("11110111", "1101001111", "11011101001")
+    min_tokens: int = 5
 
     def __post_init__(self) -> None:
+        if self.min_tokens < 1:
+            raise ValueError("an overlap takes at least one token")
         if not all(re.fullmatch("1([01]*1)?", mask) and len(mask) <= self.window for mask in self.masks):
             raise ValueError("a mask is a row of 0 and 1 that starts and ends with 1 and fits into the window")
         placements = [
@@ -71,6 +81,31 @@ class OverlapRule:
         """How far before a seed a window that holds it can start."""
         return self.window - min(map(len, self.masks))
 
+    @property
+    def shortest(self) -> int:
+        """The fewest tokens of an item that is matched. One that holds a whole mask always is."""
+        return min(self.min_tokens, *map(len, self.masks))
+
+    @property
+    def head(self) -> int:
+        """The fewest tokens of a short item that may have a substitution."""
+        return max(self.window - self.lead, 2)
+
+    def allowed(self, length: int) -> int:
+        """The substitutions allowed in ``length`` tokens, which are a window or a whole shorter item."""
+        if length == self.window:
+            return self.substitutions
+        return min(self.substitutions, 1) if length >= self.head else 0
+
+    def masks_for(self, length: int) -> tuple[str, ...]:
+        """Masks that miss no overlap of ``length`` tokens."""
+        if length == self.window:
+            return self.masks
+        if not self.allowed(length):
+            return ("1" * min(length, self.head),)
+        # Each skips every fourth token, so one of them skips the substitution.
+        return tuple("".join("0" if place % 4 == gap else "1" for place in range(self.head)) for gap in range(4))
+
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """For every row of ``docs``, whether its whole ``text`` overlaps that of a ``benchmark`` item.
@@ -98,15 +133,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     """One row for each contaminated ``row_key``."""
+    lengths = _item_lengths(benchmark, rule)
     # Items that share a passage, such as an instruction, leave one seed between them and not one each.
     item_seeds = materialize(
-        _seeds(benchmark.select("item_id", "text"), rule)
+        _seeds(benchmark.select("item_id", "text"), rule, lengths)
         .groupBy("seed", "length", F.col("context").alias("item_context"))
         .agg(F.min("item_id").alias("item_id"))
     )
-    doc_seeds = materialize(_seeds(docs.select(row_key(), "text"), rule, _seed_filter(item_seeds)).drop("length"))
+    wanted = _seed_filter(item_seeds)
+    doc_seeds = materialize(_seeds(docs.select(row_key(), "text"), rule, lengths, wanted).drop("length"))
     windows = (
-        _matching_windows(doc_seeds, item_seeds, rule)
+        _matching_windows(doc_seeds, item_seeds, rule, lengths)
         .groupBy("row_key", "start")
         .agg(F.min("item_id").alias("item_id"), F.max(F.col("start") + F.col("length")).alias("end"))
     )
@@ -119,7 +156,21 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
 
 
-def _matching_windows(doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule) -> DataFrame:
+def _item_lengths(benchmark: DataFrame, rule: OverlapRule) -> list[int]:
+    """The lengths to look for: the window's, and those of shorter items. Warns of the items that are too short."""
+
+    @F.arrow_udf("long")
+    def count_tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([len(Tokens.of([text.as_py()], _tokens).hashes) for text in texts], pa.int64())
+
+    capped = benchmark.select(F.least(count_tokens(F.col("text").cast("binary")), F.lit(rule.window)).alias("length"))
+    counts = dict(capped.groupBy("length").count().collect())
+    if too_short := sum(count for length, count in counts.items() if length < rule.shortest):
+        log.warning("%d of %d benchmark items are too short to be matched", too_short, sum(counts.values()))
+    return sorted({rule.window, *(length for length in counts if length >= rule.shortest)})
+
+
+def _matching_windows(doc_seeds: DataFrame, item_seeds: DataFrame, rule: OverlapRule, lengths: list[int]) -> DataFrame:
     """``row_key, item_id, length, start`` of every window of a document that overlaps an item, at least once."""
 
     def compared(items: DataFrame) -> DataFrame:
@@ -131,21 +182,20 @@ def _matching_windows(doc_seeds: DataFrame, item_seeds: DataFrame, rule: Overlap
         return compared(item_seeds)
     items = materialize(lookup(item_seeds, crowded, ["seed"], "item_context"))
     item_variants = materialize(
-        _variants(items.dropna(subset=["count"]), "item_context", rule)
+        _variants(items.dropna(subset=["count"]), "item_context", rule, lengths)
         .where(F.col("width") == F.col("length"))
         .groupBy("variant", "length")
         .agg(F.min("item_id").alias("item_id"))
     )
-    doc_variants = _variants(lookup(doc_seeds, crowded, ["seed"], "row_key", "inner"), "context", rule)
+    doc_variants = _variants(lookup(doc_seeds, crowded, ["seed"], "row_key", "inner"), "context", rule, lengths)
     start = (F.col("position") - rule.lead + F.col("shift")).alias("start")
     hashed = lookup(doc_variants, item_variants, ["variant"], "row_key", "inner")
     return compared(items.where(F.col("count").isNull())).union(hashed.select("row_key", "item_id", "length", start))
 
 
-def _variants(seeds: DataFrame, context: str, rule: OverlapRule) -> DataFrame:
-    """A hash of each window in ``context`` for each choice of tokens to ignore. Short windows ignore none."""
-    shapes = [(rule.window, changed) for changed in combinations(range(rule.window), rule.substitutions)]
-    shapes += [(width, ()) for width in range(rule.window - rule.lead, rule.window)]
+def _variants(seeds: DataFrame, context: str, rule: OverlapRule, lengths: list[int]) -> DataFrame:
+    """A hash of each window in ``context`` that has one of the ``lengths``, for each choice of tokens to ignore."""
+    shapes = [(width, changed) for width in lengths for changed in combinations(range(width), rule.allowed(width))]
     masks = ["".join("0" if place in changed else "1" for place in range(width)) for width, changed in shapes]
     selected = F.filter("window", lambda _, place: F.substring("mask", place + 1, 1) == "1")
     return (
@@ -160,7 +210,7 @@ def _variants(seeds: DataFrame, context: str, rule: OverlapRule) -> DataFrame:
 
 def _verified_starts(rule: OverlapRule) -> Column:
     """Where the windows around a hit start that differ from the item in few enough tokens."""
-    allowed = F.when(F.col("length") == rule.window, rule.substitutions).otherwise(0)
+    allowed = F.get(F.lit([rule.allowed(length) for length in range(rule.window + 1)]), F.col("length"))
     # Beyond either end of a text the context is null, which rules out every window that reaches there.
     costs = F.zip_with("context", "item_context", lambda a, b: F.coalesce((a != b).cast("int"), F.lit(rule.window)))
 
@@ -175,21 +225,31 @@ def _verified_starts(rule: OverlapRule) -> Column:
     return F.aggregate(costs, F.array(F.lit(0)), add, starts)
 
 
-def _seeds(texts: DataFrame, rule: OverlapRule, wanted: Broadcast | None = None) -> DataFrame:
-    """The seeds of every mask at every position of the texts, whose key is the first column, if they pass ``wanted``.
+def _seeds(texts: DataFrame, rule: OverlapRule, lengths: list[int], wanted: Broadcast | None = None) -> DataFrame:
+    """The seeds at every position of the texts, whose key is the first column.
+
+    Documents get the masks for all ``lengths`` and keep the seeds that pass ``wanted``. Without that filter the texts
+    are items, and each gets the masks for its own length.
 
     ``context`` has the token hashes from ``rule.lead`` before the seed to a window after its start, and ``length``
     is that of a window, or of the text if it is shorter.
     """
     key = texts.columns[0]
     around = np.arange(-rule.lead, rule.window)
+    served = {}
+    for length in lengths:
+        for mask in rule.masks_for(length):
+            served.setdefault(mask, []).append(length)
 
     def seeds_of(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens = Tokens.of(rows["text"].cast(pa.binary()).to_pylist(), _tokens)
-        remaining = tokens.remaining()
-        for mask in rule.masks:
+        remaining, sizes = tokens.remaining(), np.diff(tokens.bounds)
+        for mask, own_lengths in served.items():
             seeds = tokens.rolling(_selected(mask))
-            passing = True if wanted is None else _filter_has(wanted.value, seeds)
+            if wanted is None:
+                passing = np.repeat(np.isin(np.minimum(sizes, rule.window), own_lengths), sizes)
+            else:
+                passing = _filter_has(wanted.value, seeds)
             places = np.flatnonzero((remaining >= len(mask)) & passing)
             owners = tokens.owners(places)
             first, end, nearby = tokens.bounds[owners], tokens.bounds[owners + 1], places[:, None] + around

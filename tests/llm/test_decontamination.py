@@ -18,8 +18,8 @@ def plain_result(docs, items, rule):
         for item_id, item_text in items:
             item = re.findall(r"\w+", (item_text or "").lower())
             width = min(rule.window, len(item))
-            allowed = rule.substitutions if width == rule.window else 0
-            for start in range(len(tokens) - width + 1) if width >= min(map(len, rule.masks)) else ():
+            allowed = rule.substitutions if width == rule.window else int(width >= min(map(len, rule.masks)))
+            for start in range(len(tokens) - width + 1) if width >= min(5, *map(len, rule.masks)) else ():
                 own = tokens[start : start + width]
                 if any(sum(a != b for a, b in zip(own, item[at:])) <= allowed for at in range(len(item) - width + 1)):
                     covered |= set(range(start, start + width))
@@ -42,6 +42,28 @@ def test_two_substitutions_are_caught_wherever_they_fall_and_three_are_not(spark
     assert bag(found.select("doc_id", "contaminated")) == bag(expected)
 
 
+def test_short_items_are_caught_with_one_substitution_and_the_shortest_unchanged(spark, crowd):
+    rng = random.Random(6)
+    items, texts, expected = [(length, prose(rng, length)) for length in range(5, 13)], [], []
+    for length, item in items:
+        for changed in [changed for count in (0, 1, 2) for changed in combinations(range(length), count)]:
+            edited = " ".join("other" if place in changed else word for place, word in enumerate(item.split()))
+            caught = len(changed) <= (1 if length >= 8 else 0)
+            expected.append((len(texts), True, length, length) if caught else (len(texts), False, None, 0))
+            texts.append(f"{prose(rng, len(texts) % 3, 'bb')} {edited} {prose(rng, len(texts) % 2, 'bb')}")
+    assert bag(find_overlaps(table(spark, enumerate(texts)), table(spark, items, ITEMS))) == bag(expected)
+
+
+def test_items_too_short_to_match_are_counted_and_matched_on_request(spark, caplog):
+    docs = table(spark, [(1, "kaki mato nimu"), (2, "tato"), (3, "mato kaki")])
+    benchmark = table(spark, [(1, "kaki mato"), (2, "tato"), (3, prose(random.Random(7), 20))], ITEMS)
+    assert drop_contaminated(docs, benchmark).count() == 3
+    assert "2 of 3 benchmark items are too short" in caplog.text
+    caplog.clear()
+    assert bag(drop_contaminated(docs, benchmark, OverlapRule(min_tokens=1))) == bag([(3, "mato kaki")])
+    assert "too short" not in caplog.text
+
+
 def test_planted_passages_and_odd_rows(spark, join_strategy):
     rng = random.Random(2)
     instruction = prose(rng, 15)
