@@ -1,11 +1,14 @@
 """Following runs live, by matching the stream of requests with the stream of deliveries."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barvault.functions.bars import total
-from barvault.functions.times import MINUTE_MS, floor_div
+from barvault.functions.times import MINUTE_MS
 from barvault.location import Location
+from barvault.operators.joins import broadcast_if_small
 from barvault.operators.presence import SLOTS_PER_CELL, cell_of, has_slot, slot_bit
 from barvault.schema import INTEGER, TEXT, record
 from barvault.scratch import checkpoint
@@ -26,13 +29,14 @@ class RunProgress(StreamJob):
     """Counts requests and delivered rows per run and reason. Start it with both streams, requests first.
 
     Either side may come first with any delay, so a stream-stream join could never drop a row from its state.
-    Instead arrivals are kept in a packed table, in shelves of neighbouring batch ids. A micro-batch compacts the
-    shelves that it touches and counts them again, so its cost does not grow with the number of earlier ones.
+    Instead arrivals are kept in a packed table, in shelves of up to about ``batches_per_shelf`` batches that first
+    came at about the same time. A micro-batch compacts only the shelves that it touches and counts them again.
     Packing also absorbs copied rows before they reach a join, and makes a repeated micro-batch harmless.
     """
 
-    def __init__(self, home: Location) -> None:
+    def __init__(self, home: Location, batches_per_shelf: int = _BATCHES_PER_SHELF) -> None:
         super().__init__(home)
+        self._batches_per_shelf = batches_per_shelf
         self.arrivals = PartitionedTable(home / "arrivals", record(_REQUEST, _PACKED, shelf=INTEGER), ["shelf"])
         counts = record(_COUNTERS, run_id=INTEGER, reason=TEXT, shelf=INTEGER)
         self._counts = PartitionedTable(home / "counts", counts, ["shelf"])
@@ -43,9 +47,12 @@ class RunProgress(StreamJob):
         return requests.select(*_REQUEST.names).unionByName(places, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
-        arrived = checkpoint(_compact(_as_masks(batch)))
+        packed = checkpoint(_compact(_as_masks(batch)))
         self.arrivals.recover()
-        shelves = checkpoint(_compact(self.arrivals.matching(arrived).unionByName(arrived)))
+        places = checkpoint(self._shelve(packed.select("batch_id").distinct()))
+        lookup = broadcast_if_small(places.withColumnRenamed("batch_id", "placed"))
+        arrived = packed.join(lookup, F.col("batch_id").eqNullSafe(F.col("placed"))).drop("placed")
+        shelves = checkpoint(_compact(self.arrivals.matching(places).unionByName(arrived), "shelf"))
         self.arrivals.replace(shelves.hint("rebalance", "shelf"))
         self._counts.replace(_count(shelves).hint("rebalance", "shelf"))
 
@@ -54,11 +61,35 @@ class RunProgress(StreamJob):
         sums = [total(name).alias(name) for name in _COUNTERS.names]
         return self._counts.read().groupBy("run_id", "reason").agg(*sums)
 
+    def _shelve(self, batches: DataFrame) -> DataFrame:
+        """The ``shelf`` of each distinct ``batch_id``: the one that holds it already, or else one with room.
+
+        Ids may lie any distance apart, so a fixed range of them could hold a single batch. As a batch never moves,
+        its late rows and a repeated micro-batch find it again. Parquet skips files whose ids are out of bounds.
+        """
+        batch_id = F.col("batch_id")
+        count, lowest, highest = batches.agg(F.count("*"), F.min(batch_id), F.max(batch_id)).first()
+        stored = self.arrivals.read().select("batch_id", "shelf")
+        nearby = stored.where(batch_id.between(lowest, highest) | batch_id.isNull())
+        wanted = broadcast_if_small(batches.withColumnRenamed("batch_id", "wanted"))
+        known = checkpoint(nearby.join(wanted, batch_id.eqNullSafe(F.col("wanted")), "left_semi").distinct())
+        shelf = F.coalesce(F.max("shelf"), self._shelf_with_room(stored, count - known.count()))
+        return known.unionByName(batches, allowMissingColumns=True).groupBy(batch_id).agg(shelf.alias("shelf"))
+
+    def _shelf_with_room(self, stored: DataFrame, new_batches: int) -> Column:
+        """Where new batches go: into the last shelf if they all fit, or else dealt out over enough further ones."""
+        last = stored.agg(F.max("shelf")).first()[0] or 0
+        held = stored.where(F.col("shelf") == last).distinct().count()
+        if held + new_batches <= self._batches_per_shelf or not new_batches:
+            return F.lit(last)
+        # The salt keeps shelves even where the stream itself was cut by a hash of the id.
+        dealt = F.xxhash64(F.lit(last), "batch_id")
+        return last + 1 + F.pmod(dealt, F.lit(math.ceil(new_batches / self._batches_per_shelf)))
+
 
 def _as_masks(batch: DataFrame) -> DataFrame:
     return batch.withColumns(
         {
-            "shelf": floor_div("batch_id", _BATCHES_PER_SHELF),
             "cell": cell_of("pos", 1),
             "origin": F.col("open_time") - F.col("pos") * MINUTE_MS,
             "mask": slot_bit("pos", 1),
@@ -66,8 +97,8 @@ def _as_masks(batch: DataFrame) -> DataFrame:
     )
 
 
-def _compact(arrivals: DataFrame) -> DataFrame:
-    return arrivals.groupBy(*_REQUEST.names, "shelf", "cell", "origin").agg(F.bit_or("mask").alias("mask"))
+def _compact(arrivals: DataFrame, *keys: str) -> DataFrame:
+    return arrivals.groupBy(*_REQUEST.names, *keys, "cell", "origin").agg(F.bit_or("mask").alias("mask"))
 
 
 def _unpack(packed: DataFrame) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from barvault.schema import REQUEST_SCHEMA
 from barvault.sources.landed_pages import stream_landed_pages
+from barvault.sources.partitions import PartitionedTable
 from barvault.streaming.bars import DailyBars, GapMonitor, LatestBars
 from barvault.streaming.pages import PageLogger, VaultUpdater
 from barvault.streaming.progress import RunProgress
 from barvault.streaming.replay import replay
-from tests.builders import DAY, MINUTE, bar, bars, body, feed, land, pages, symbols, table, values
+from tests.builders import DAY, MINUTE, bar, bars, body, data_files, feed, land, pages, symbols, table, values
 
 
 def test_pages_are_logged_once_although_the_job_dies_after_writing(folder):
@@ -107,3 +108,56 @@ def test_progress_matches_requests_and_bars_whichever_comes_first(spark, folder)
             job.apply(batch, epoch)
         assert [tuple(row) for row in job.totals().collect()] == [(1, "repair", *expected)]
     assert len(job.arrivals.read().inputFiles()) == 1
+
+
+def arrive(job, asked=(), answered=()):
+    """Apply the requests of some batches, and for others an answer with one bar in range and one beyond it."""
+    spark = job.home.spark
+    requests = [{"batch_id": batch, "run_id": 1, "reason": "repair", "start_ms": 0, "end_ms": 0} for batch in asked]
+    sent = feed(spark, {batch: [bar(0), bar(MINUTE)] for batch in answered})
+    job.apply(job.prepare(table(spark, REQUEST_SCHEMA, requests), sent), 0)
+
+
+def counters(job):
+    return values(job.totals(), "requests", "empty_requests", "rows_received", "rows_out_of_range")
+
+
+def test_progress_keeps_batches_together_however_far_apart_their_ids_are(folder):
+    job, batches = RunProgress(folder), [number * 10**15 for number in range(-20, 20)]
+    arrive(job, asked=batches[::2], answered=batches[:10])
+    arrive(job, asked=batches[1::2], answered=batches[10:30])
+    assert counters(job) == [(40, 10, 60, 30)]
+    assert len(job.arrivals.read().inputFiles()) == len(job.totals().inputFiles()) == 1
+
+
+def test_progress_rewrites_only_the_shelves_of_the_batches_that_arrive(folder):
+    job = RunProgress(folder, batches_per_shelf=10)
+    arrive(job)
+    arrive(job, asked=range(0, 60, 2))
+    earlier = data_files(job.arrivals.location.path)
+    assert len(earlier) == 3
+
+    job = RunProgress(folder, batches_per_shelf=10)
+    arrive(job, asked=range(1, 21, 2))
+    grown = data_files(job.arrivals.location.path)
+    assert earlier < grown and len(grown) == 4
+
+    arrive(job, answered=[8])
+    assert len(earlier - data_files(job.arrivals.location.path)) == 1
+    assert len(grown & data_files(job.arrivals.location.path)) == 3
+    assert counters(job) == [(40, 39, 2, 1)]
+
+
+def test_progress_counts_a_batch_once_although_the_job_dies_between_its_writes(folder, monkeypatch):
+    job, replace = RunProgress(folder, batches_per_shelf=2), PartitionedTable.replace
+
+    def dies_after_writing(written, rows):
+        replace(written, rows)
+        raise InterruptedError
+
+    arrive(job, asked=[1, None], answered=[2])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "replace", dies_after_writing)
+        arrive(job, asked=[2, 3, 4, 5, None], answered=[1, 3, 6])
+    arrive(job, asked=[2, 3, 4, 5, None], answered=[1, 3, 6])
+    assert counters(job) == [(6, 3, 6, 3)]
